@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcadence.operators.blocks import MERGE_FAN_IN, ship_with_tasks
-from tripcadence.sources.scratch import materialize_counted
+from tripcadence.sources.scratch import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.functions.draws import DEFAULT_SEED, Draws
@@ -33,6 +33,11 @@ def hold_back(purchases: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     return purchases.where(~recent), purchases.where(recent)
 
 
+def customer_fold(folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """The cross-validation fold of a row's customer, from 0."""
+    return Draws(F.col("email_cliente"), seed=seed).integer("fold", 0, folds - 1)
+
+
 def repurchase_concordance(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Measure how well the customer model orders purchases by their time to repurchase (Harrell's C)."""
     fitted = fit_and_report(spark, source, output_folder(spark, output), "repurchase_concordance")
@@ -98,7 +103,7 @@ def route_backtest(
     guesses = guesses.unpivot(
         ["email_cliente", "bought", probability_name(horizon)], ["model", "most_frequent", "latest"], "method", "route"
     )
-    taken = recent.select("email_cliente", route, F.lit(1).alias("hit")).distinct()
+    taken = recent.dropna(subset=["origem", "destino"]).select("email_cliente", route, F.lit(1).alias("hit")).distinct()
     return guesses.join(taken, ["email_cliente", "route"], "left").groupBy("method").agg(
         F.count("*").alias("customers"),
         F.count("bought").alias("buyers"),
@@ -127,13 +132,12 @@ def route_penalty_search(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
     rows, encoder = route_training_rows(routed_purchases(read_route_input(spark, source)))
-    fold = Draws(F.col("email_cliente"), seed=seed).integer("fold", 0, folds - 1)
     tasks = {
         (penalty, held): CoxTask(penalty, tuple(other for other in range(folds) if other != held), held_out=(held,))
         for penalty in penalties
         for held in range(folds)
     }
-    models = fit_cox_models(rows, encoder.covariates, outcome(), fold, tasks)
+    models = fit_cox_models(rows, encoder.covariates, outcome(), customer_fold(folds, seed), tasks)
 
     results = []
     for penalty in penalties:
