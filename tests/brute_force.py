@@ -152,10 +152,14 @@ class Cox:
         return float(np.interp(day, self.days, self.hazards))
 
 
+def as_arrays(rows):
+    x, duration, event = zip(*((row.x, row.duration, row.event) for row in rows), strict=True)
+    return np.array(x, float), np.array(duration), np.array(event, bool)
+
+
 def fit_cox(rows, penalty=0.0):
     """Fit on rows with `x`, `duration` and `event`, and give each its `score` and 30-day `probability`."""
-    x = np.array([row.x for row in rows], float)
-    duration, event = np.array([row.duration for row in rows]), np.array([row.event for row in rows], bool)
+    x, duration, event = as_arrays(rows)
     deviation = x.std(axis=0, ddof=1)
     z = (x - x.mean(axis=0)) / np.where(deviation > 0, deviation, 1)
     kept = []
@@ -196,7 +200,9 @@ def concordance(scores, durations, events):
 
 def event_pairs(export, calendar):
     """Every customer and event, with the classifier's features `x` and `label`."""
-    rows = sorted((SimpleNamespace(**row) for row in export if row["email_cliente"] is not None), key=lambda r: r.row_seq)
+    rows = sorted(
+        (SimpleNamespace(**row) for row in export if row["email_cliente"] is not None), key=lambda r: r.row_seq
+    )
     days = [event_day(event["data_evento"]) for event in calendar]
     pairs = []
     for email, history in by_email(rows).items():

@@ -36,7 +36,9 @@ class Maker(random.Random):
         return f"{self.choice((0, 0, 1, 9, 15, 23)):02d}:{self.randrange(60):02d}:{self.randrange(60):02d}"
 
     def key(self, prefix, count):
-        return self.mostly(f"{prefix}{int(self.random() ** 3 * count)}", (None, "", f" {prefix}1", f"{prefix.upper()}1"))
+        return self.mostly(
+            f"{prefix}{int(self.random() ** 3 * count)}", (None, "", f" {prefix}1", f"{prefix.upper()}1")
+        )
 
     def export_row(self):
         customer = self.customer()
@@ -74,7 +76,10 @@ class Maker(random.Random):
 
     def fact_row(self):
         return {
-            **{name: self.key("v", 9) if "viacao" in name else self.key("p", 14) for name in schemas.KEY_FIELDS.values()},
+            **{
+                name: self.key("v", 9) if "viacao" in name else self.key("p", 14)
+                for name in schemas.KEY_FIELDS.values()
+            },
             "id_compra": f"{self.getrandbits(64):016x}",
             "id_cliente": self.mostly(self.customer(), (None, "", "C1")),
             "data_compra": self.mostly(self.day(), (None, FIRST_DAY, FIRST_DAY), 0.15),

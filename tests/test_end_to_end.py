@@ -66,7 +66,9 @@ def test_the_daily_run_resumes_with_its_unfinished_stages(spark, odd, tmp_path,
         daily_scoring_run(spark, odd, output, run_id="monday")
     assert not Path(output, "score_sheet").exists()
 
-    assert_same_rows(daily_scoring_run(spark, odd, output, run_id="monday"), expected_sheet(odd, tmp_path / "refreshed"))
+    assert_same_rows(
+        daily_scoring_run(spark, odd, output, run_id="monday"), expected_sheet(odd, tmp_path / "refreshed")
+    )
     writes = Counter(commit.parent.name for commit in Path(output).glob("*/commit=*"))
     assert [name for name, count in writes.items() if count > 1] == ["route_scores"]
     assert all(published_csv(output, name) for name in ("travel_export", *PREDICTIONS))

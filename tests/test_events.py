@@ -78,7 +78,12 @@ def test_every_pair_is_scored_by_a_fit_without_the_held_out_rows(spark, odd, out
     weights = brute_force.fit_logistic([pair.x for pair in training], [pair.label for pair in training])
     scores = brute_force.logistic_probabilities(weights, [[value or 0 for value in pair.x] for pair in pairs])
     expected = [
-        {"event_seq": pair.event_seq, "email_cliente": pair.email_cliente, "label": pair.label, "probabilidade_evento": score}
+        {
+            "event_seq": pair.event_seq,
+            "email_cliente": pair.email_cliente,
+            "label": pair.label,
+            "probabilidade_evento": score,
+        }
         for pair, score in zip(pairs, scores.tolist(), strict=True)
     ]
     assert_same_rows(classifier.event_interest_logistic(spark, odd, output), expected)
@@ -125,7 +130,12 @@ def crowded(tmp_path):
     """Audiences far larger than the sketches."""
     states = ("SP", "RJ", "MG", "BA", "PR")
     trips = [
-        {"row_seq": n, "email_cliente": str(n), "estado_ida_origem": states[n % 2], "estado_retorno_destino": states[n % 5]}
+        {
+            "row_seq": n,
+            "email_cliente": str(n),
+            "estado_ida_origem": states[n % 2],
+            "estado_retorno_destino": states[n % 5],
+        }
         for n in range(90_000)
     ]
     events = [{"row_seq": at, "estado": state} for at, state in enumerate((*states, "SP", "AM", None))]

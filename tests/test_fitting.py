@@ -43,7 +43,7 @@ def leukaemia(spark):
 
 
 def test_cox_reproduces_the_published_leukaemia_fit(spark, leukaemia, tmp_path):
-    fit_cox(leukaemia, Covariates(["x"]), outcome(), std_errors=True).save(spark, str(tmp_path))
+    fit_cox(leukaemia, Covariates(["x"]), outcome(), diagnostics=True).save(spark, str(tmp_path))
     model = CoxModel.load(spark, str(tmp_path))
     assert model.coefficients == pytest.approx([1.572125], abs=1e-6)
     assert model.std_errors == pytest.approx([0.412397], abs=1e-6)
@@ -55,14 +55,18 @@ def test_cox_reproduces_the_published_leukaemia_fit(spark, leukaemia, tmp_path):
 
 def test_ridge_penalty_applies_to_standardised_covariates(leukaemia):
     rescaled = leukaemia.withColumn("x", F.col("x") * 1000 + 1e9)
-    assert fit_cox(rescaled, Covariates(["x"]), outcome(), penalty=0.3).coefficients == pytest.approx([1.044150e-3], rel=1e-6)
+    assert fit_cox(
+        rescaled, Covariates(["x"]), outcome(), penalty=0.3
+    ).coefficients == pytest.approx([1.044150e-3], rel=1e-6)
 
 
 def test_constant_and_redundant_covariates_are_omitted_and_reported(leukaemia):
     rows = leukaemia.selectExpr("*", "0.1D AS flat", "3 - 2 * x AS mirror", "if(x = 1, 'b', 'a') AS arm")
     model = fit_cox(rows, Covariates(["flat", "x", "mirror"], {"arm": ["b", "unseen"]}), outcome())
     assert model.coefficients == pytest.approx([None, 1.572125, None, None, None], abs=1e-6)
-    assert model.fit["omitted"] == {"flat": "constant", "mirror": "redundant", "arm_b": "redundant", "arm_unseen": "constant"}
+    assert model.fit["omitted"] == {
+        "flat": "constant", "mirror": "redundant", "arm_b": "redundant", "arm_unseen": "constant"
+    }
 
 
 def test_a_perfect_predictor_is_reported_as_having_no_optimum(spark):
@@ -84,11 +88,13 @@ def test_heavy_tailed_covariates_converge_through_a_tree_of_merges(spark, monkey
     x = np.column_stack([random.pareto(0.8, 600), random.normal(size=600), random.random(600) < 0.02])
     duration = np.floor(random.exponential(20 * np.exp(-x[:, 1] - 4 * x[:, 2] - np.log1p(x[:, 0]) / 2))).astype(int)
     event = (random.random(600) < 0.8).astype(int)
-    expected = brute_force.fit_cox([SimpleNamespace(x=a, duration=b, event=c) for a, b, c in zip(x, duration, event, strict=True)])
+    expected = brute_force.fit_cox(
+        [SimpleNamespace(x=a, duration=b, event=c) for a, b, c in zip(x, duration, event, strict=True)]
+    )
 
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
     rows = frame(spark, a=x[:, 0], b=x[:, 1], c=x[:, 2], duration=duration, event=event).repartition(10)
-    model = fit_cox(rows, Covariates(["a", "b", "c"]), outcome(), std_errors=True)
+    model = fit_cox(rows, Covariates(["a", "b", "c"]), outcome(), diagnostics=True)
     assert model.fit["status"] == newton.CONVERGED
     assert model.coefficients == pytest.approx(expected.coefficients, rel=1e-7)
     assert model.std_errors == pytest.approx(expected.std_errors, rel=1e-7)

@@ -48,10 +48,23 @@ def applied(spark, function, texts):
         ),
         (
             parsing.parse_count,
-            {"2": 2, "2.0": 2, " 0.2e1": 2, "-0.0": 0, "0e5": 0, "100": 100, "-2147483648": -(2**31), "2147483647.00": 2**31 - 1},
+            {
+                "2": 2,
+                "2.0": 2,
+                " 0.2e1": 2,
+                "-0.0": 0,
+                "0e5": 0,
+                "100": 100,
+                "-2147483648": -(2**31),
+                "2147483647.00": 2**31 - 1,
+            },
             [None, "1.5", "2147483648", "2." + "0" * 30 + "1", "1e-400", "dois"],
         ),
-        (parsing.parse_integer, {" +7 ": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "1.0", "1e1", "-"]),
+        (
+            parsing.parse_integer,
+            {" +7 ": 7, "-9223372036854775808": -(2**63)},
+            ["9223372036854775808", "1.0", "1e1", "-"],
+        ),
         (
             parsing.parse_date,
             {"2024-02-29": datetime.date(2024, 2, 29), "0001-01-01": datetime.date.min},
@@ -63,7 +76,11 @@ def applied(spark, function, texts):
             ["31/02/2025", "3/2/25", "003/2/2025", "1/1/0000", "2025-02-03"],
         ),
         (parsing.null_if_missing, {" NA": " NA", "na": "na"}, [None, "", "NA", "#N/A N/A"]),
-        (split_fields, {"": [""], "a,,": ["a", "", ""], '"a,""b""", c': ['a,"b"', " c"]}, ['"open', 'a"b', '"a"b', ' "a"']),
+        (
+            split_fields,
+            {"": [""], "a,,": ["a", "", ""], '"a,""b""", c': ['a,"b"', " c"]},
+            ['"open', 'a"b', '"a"b', ' "a"'],
+        ),
         (state_region, {"DF": "Centro-Oeste", "df": "Desconhecida", None: "Desconhecida"}, []),
     ],
 )

@@ -35,19 +35,18 @@ def largest_task_share(spark, rows):
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.mark.parametrize("key", [["key"], []])
-def test_split_history_equals_the_plain_window_and_is_balanced(spark, skewed, as_if_huge, key):
+@pytest.mark.parametrize(("key", "column"), [(["key"], "value"), ([], "moment")])
+def test_split_history_equals_the_plain_window_and_is_balanced(spark, skewed, as_if_huge, key, column):
     window = Window.partitionBy(*key).orderBy("moment", "id")
     earlier = F.sum("value").over(window.rowsBetween(Window.unboundedPreceding, -1))
-    expected = skewed.withColumns(
-        {"before": F.lag("value").over(window), "after": F.lead("value").over(window), "sum": F.coalesce(earlier, F.lit(0))}
-    )
+    neighbours = {"before": F.lag(column).over(window), "after": F.lead(column).over(window)}
+    expected = skewed.withColumns({**neighbours, "sum": F.coalesce(earlier, F.lit(0))})
     actual = with_history(
         skewed,
         key,
         ["moment", "id"],
-        previous={"before": "value"},
-        following={"after": "value"},
+        previous={"before": column},
+        following={"after": column},
         earlier_sums={"sum": F.col("value")},
     )
     assert_same_rows(actual, expected)
@@ -88,10 +87,18 @@ def test_a_huge_group_of_copies_is_numbered_across_tasks(spark, monkeypatch):
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = [f"n{n}" for n in random.Random(1).sample(range(1500), 1500)]
     chain, star, ring = nodes[:1000], nodes[1000:1400], nodes[1400:]
-    edges = [*zip(chain, chain[1:], strict=False), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring[:1], strict=True)]
-    found = connected_components(spark.createDataFrame(edges + edges[:50], "a string, b string"), chunk_edges=100).collect()
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((star[0], node) for node in star),
+        *zip(ring, ring[1:] + ring[:1], strict=True),
+    ]
+    found = connected_components(
+        spark.createDataFrame(edges + edges[:50], "a string, b string"), chunk_edges=100
+    ).collect()
     groups = brute_force.grouped(found, lambda row: row.component)
-    assert sorted(sorted(row.node for row in rows) for rows in groups.values()) == sorted(map(sorted, (chain, star, ring)))
+    assert sorted(
+        sorted(row.node for row in rows) for rows in groups.values()
+    ) == sorted(map(sorted, (chain, star, ring)))
 
 
 @pytest.mark.parametrize("points_per_task", [60, 10**6])
@@ -111,7 +118,9 @@ def test_auc_without_both_classes_is_null(spark):
     assert concordance.area_under_curve(spark.range(0), F.col("id"), F.lit(True)).collect() == [(0, 0, None)]
 
 
-@pytest.mark.parametrize(("population", "fraction", "size"), [(150, 0.1, 150), (1500, 0.1, 500), (1500, 0.5, 750), (0, 1, 0)])
+@pytest.mark.parametrize(
+    ("population", "fraction", "size"), [(150, 0.1, 150), (1500, 0.1, 500), (1500, 0.5, 750), (0, 1, 0)]
+)
 def test_samples_have_their_exact_size(spark, population, fraction, size):
     emails = spark.range(population).selectExpr("CAST(id AS string) AS email")
     sample = sampling.draw_keys(emails, fraction, minimum=500)

@@ -22,7 +22,7 @@ from tests.support import (
 from tripcadence.models.cox import CoxModel
 from tripcadence.models.newton import CONVERGED
 from tripcadence.plans.purchases import routed_purchases
-from tripcadence.plans.repurchase import customers, evaluation, regions, routes, saved_models
+from tripcadence.plans.repurchase import customers, evaluation, regions, routes, saved_models, training_tables
 from tripcadence.plans.repurchase.features import route_survival_rows
 from tripcadence.streaming.scores import stream_repurchase_scores
 
@@ -60,7 +60,12 @@ def mean_probabilities(rows):
 def likeliest_routes(rows):
     best = (max(history, key=lambda row: row.probability) for history in brute_force.by_email(rows).values())
     return [
-        {"email_cliente": row.email_cliente, "origem": row.route[0], "destino": row.route[1], "prob_30dias": row.probability}
+        {
+            "email_cliente": row.email_cliente,
+            "origem": row.route[0],
+            "destino": row.route[1],
+            "prob_30dias": row.probability,
+        }
         for row in best
     ]
 
@@ -77,7 +82,9 @@ def test_customer_probabilities_are_right_and_published(spark, source, output):
     assert_same_rows(customers.customer_repurchase(spark, source, output), expected)
 
     published = published_csv(output, "customer_repurchase")
-    assert_same_rows(({"email_cliente": r["EMAIL_CLIENTE"], "prob_30dias": float(r["prob_30dias"])} for r in published), expected)
+    assert_same_rows(
+        ({"email_cliente": r["EMAIL_CLIENTE"], "prob_30dias": float(r["prob_30dias"])} for r in published), expected
+    )
     report = report_of(output, "customer_repurchase")
     emails = {row["email_cliente"] for row in table_rows(source, "travel_export")} - {None}
     assert report["distinct_customers"] == report["sampled_customers"] == len(emails)
@@ -154,7 +161,9 @@ def test_forecast_is_conditional_on_the_idle_days(spark, source, output):
         {
             "email_cliente": row.email_cliente,
             "days_idle": row.duration,
-            "prob_next_30": 1 - math.exp((fit.hazard(row.duration) - fit.hazard(row.duration + 30)) * math.exp(row.score)),
+            "prob_next_30": 1 - math.exp(
+                (fit.hazard(row.duration) - fit.hazard(row.duration + 30)) * math.exp(row.score)
+            ),
         }
         for row in rows
         if not row.event
@@ -172,6 +181,37 @@ def test_concordance_counts_every_comparable_pair(spark, source):
     assert_same_rows(evaluation.repurchase_concordance(spark, source), [expected])
 
 
+def test_drift_scores_equal_those_from_one_residual_per_event(spark, odd):
+    rows, fit = customer_fit(odd)
+    kept = [at for at, value in enumerate(fit.coefficients) if value is not None]
+    x, duration, event = brute_force.as_arrays(rows)
+    x, beta = (x - x.mean(axis=0))[:, kept], np.array([fit.coefficients[at] for at in kept])
+    residuals, ranks = [], []
+    for at in np.flatnonzero(event):
+        tied = event & (duration == duration[at])
+        at_risk = [(duration >= duration[at]) - share * tied for share in np.arange(tied.sum()) / tied.sum()]
+        residuals.append(x[at] - np.mean([np.average(x, 0, risk * np.exp(x @ beta)) for risk in at_risk], axis=0))
+        ranks.append((event & (duration < duration[at])).sum() + tied.sum() / 2)
+    covariance = np.linalg.inv(brute_force.efron(x, duration, event, beta)[2])
+    ranks, scaled = np.array(ranks) - np.mean(ranks), len(ranks) * np.array(residuals) @ covariance
+    expected = ranks @ scaled / np.sqrt(len(ranks) * np.diag(covariance) * (ranks @ ranks))
+
+    actual = evaluation.proportional_hazards_check(spark, odd, significance=0.05).dropna().collect()
+    assert [row.drift for row in actual] == pytest.approx(expected)
+    assert [row.drifts for row in actual] == list(np.abs(expected) > 1.959964)
+
+
+@pytest.mark.parametrize(
+    ("job", "fit"),
+    [(training_tables.customer_training_table, customer_fit), (training_tables.route_training_table, route_fit)],
+)
+def test_training_tables_hold_exactly_the_models_inputs(spark, source, job, fit):
+    expected = {row.row_seq: [row.duration, row.event, *row.x] for row in fit(source)[0]}
+    actual = {row.row_seq: [*row[2:-1], *row.flags] for row in job(spark, source).collect()}
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=1e-6)
+
+
 def test_calibration_bands(spark, odd):
     bands = brute_force.grouped(customer_fit(odd)[0], lambda row: min(int(10 * row.probability), 9))
     expected = [
@@ -194,7 +234,9 @@ def test_backtest_ranks_customers_on_withheld_purchases(spark, source):
     buyers = brute_force.by_email(recent)
     bought = [row.email_cliente in buyers for row in last]
     _, auc = brute_force.concordance([row.score for row in last], [0] * len(last), bought)
-    assert_same_rows(evaluation.repurchase_backtest(spark, source), [{"customers": len(last), "buyers": sum(bought), "auc": auc}])
+    assert_same_rows(
+        evaluation.repurchase_backtest(spark, source), [{"customers": len(last), "buyers": sum(bought), "auc": auc}]
+    )
 
 
 def test_each_region_gets_its_own_ridge_model(spark, source, output):
@@ -227,7 +269,9 @@ def test_route_coefficients_and_the_stored_route_model(spark, source, output):
     actual = records(routes.route_cox_coefficients(spark, source, output))
     assert [row["coefficient"] for row in actual] == pytest.approx(expected.coefficients)
 
-    model, encoder = CoxModel.load(spark, f"{output}/route_model"), routes.RouteEncoder.load(spark, f"{output}/route_model")
+    model, encoder = CoxModel.load(
+        spark, f"{output}/route_model"
+    ), routes.RouteEncoder.load(spark, f"{output}/route_model")
     encoded = encoder.encode(route_survival_rows(routed_purchases(routes.read_route_input(spark, source))))
     assert_same_rows(routes.best_routes(model.covariates.complete(encoded), model), likeliest_routes(rows))
 
@@ -265,7 +309,7 @@ def test_penalty_search_scores_each_penalty_on_held_out_customers(spark, odd):
         for fold in range(3):
             sides = brute_force.grouped(rows, lambda row, fold=fold: fold_of[row.email_cliente] == fold)
             beta = np.array([value or 0.0 for value in brute_force.fit_cox(sides[False], penalty).coefficients])
-            x, duration, event = map(np.array, zip(*((row.x, row.duration, row.event) for row in sides[True]), strict=True))
+            x, duration, event = brute_force.as_arrays(sides[True])
             expected[penalty] += brute_force.efron(x - x.mean(axis=0), duration, event, beta)[0]
 
     actual = evaluation.route_penalty_search(spark, odd, penalties=list(expected)).collect()

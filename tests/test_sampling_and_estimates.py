@@ -16,7 +16,9 @@ def test_the_sample_is_exact_whole_and_independent_of_order_and_repeats(spark, s
     drawn = {row.email_cliente for row in result if row.sampled}
     size = max(500, len(histories) // 4)
     assert len(drawn) == size
-    assert sorted(row[:4] for row in result) == sorted((email, len(own), len(histories), size) for email, own in histories.items())
+    assert sorted(row[:4] for row in result) == sorted(
+        (email, len(own), len(histories), size) for email, own in histories.items()
+    )
     assert_same_rows(stored(spark, output, "sampled_purchases"), [row for row in rows if row["email_cliente"] in drawn])
 
     once_each = write_tables(tmp_path, travel_export=[own[0] for own in reversed(histories.values())])
@@ -28,7 +30,12 @@ def busy(tmp_path):
     """Months with far more customers than a sketch can count exactly, and one month with none."""
     months = ("2023-01", "2023-02", "2023-12", "2024-01", "2024-03")
     rows = [
-        {"row_seq": n, "email_cliente": str(n % 70_001), "estado_ida_origem": "SP", "data_compra": f"{months[n % 5]}-15"}
+        {
+            "row_seq": n,
+            "email_cliente": str(n % 70_001),
+            "estado_ida_origem": "SP",
+            "data_compra": f"{months[n % 5]}-15",
+        }
         for n in range(100_000)
     ]
     return write_tables(tmp_path, travel_export=rows)

@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, records, stated, stored, table_rows, write_as_csv
 from tripcadence.plans.quality import export_files
 from tripcadence.schemas import BIGINT, TEXT, schema_of
+from tripcadence.sources import files
 from tripcadence.sources import stored as stored_tables
 from tripcadence.sources.csv_files import read_csv, write_csv
 from tripcadence.sources.scratch import materialize, scratch_folder, small_table
@@ -23,7 +24,7 @@ def pairs(spark, *rows):
 
 
 def test_csv_files_with_different_headers_are_read_by_name_in_order(spark, tmp_path):
-    (tmp_path / "a b+%.csv").write_text('﻿COD UF,EXTRA,NOME\r\n35,x,"Vila, ""Alta"""\r\nNA,y,NULL\r\n', "utf-8")
+    (tmp_path / "a b+%[1].csv").write_text('﻿COD UF,EXTRA,NOME\r\n35,x,"Vila, ""Alta"""\r\nNA,y,NULL\r\n', "utf-8")
     (tmp_path / "b.csv").write_text('NOME,COD UF\n"two\nlines",33.0\n\nshort\n', "utf-8")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("NOME,COD UF\n São \\ ,1,surplus\n".encode()))
     assert sorted(read_table(spark, {"municipios": str(tmp_path)}, "municipios").collect()) == [
@@ -91,12 +92,22 @@ def test_export_files_in_a_folder_are_read_rejected_and_quarantined(spark, odd,
     assert_same_rows(history, stated(odd, "export_history").drop_columns("row_seq"))
     assert_same_rows(export_files.infer_export_types(spark, source), stated(odd, "export_column_types"))
     rejected = {row["file_name"]: row for row in records(stored(spark, output, "rejected_files"))}
-    assert {name: row["malformed_header"] for name, row in rejected.items()} == {"lacks_time.csv": False, "broken_header.csv": True}
+    assert {
+        name: row["malformed_header"] for name, row in rejected.items()
+    } == {"lacks_time.csv": False, "broken_header.csv": True}
     assert rejected["lacks_time.csv"]["missing_columns"] == ["HORA_COMPRA"]
     quarantined = stored(spark, output, "quarantined_lines").where("file_name = 'plain.csv'").orderBy("row_seq")
     assert [row.csv_line for row in quarantined.collect()] == ['1,"unclosed', '1,a"b', '1,"a"b', '1, "a"']
 
 
+def test_all_export_columns_are_read_under_their_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('SEAT,FEE,A.NOTE\n 7 ,1,12\nNA,"2.5","x,y"\n1,"broken\n')
+    (tmp_path / "b.csv").write_text("FEE,FEE,UNUSED\n1e1,ignored\n")
+    typed = export_files.read_export_inferred(spark, {"export_lines": str(tmp_path)}).drop("row_seq", "file_name")
+    assert typed.dtypes == [("A.NOTE", "string"), ("FEE", "double"), ("SEAT", "bigint"), ("UNUSED", "string")]
+    assert set(typed.collect()) == {("12", 1.0, 7, None), ("x,y", 2.5, None, None), (None, 10.0, None, None)}
+
+
 def test_only_published_commits_are_visible_and_each_label_counts_once(spark, output):
     table = StoredTable(spark, f"{output}/pairs", PAIRS).create()
     table.stage(pairs(spark, (9, "abandoned")), "first")
@@ -108,6 +119,8 @@ def test_only_published_commits_are_visible_and_each_label_counts_once(spark, ou
     table.replace(earlier.selectExpr("key + 1 AS key", "value"), "shifted")
     assert table.append(pairs(spark, (1, "a")), "first") is None
     assert (earlier.collect(), stored(spark, output, "pairs").collect()) == ([(1, "a")], [(2, "a")])
+    (pattern,) = table.superseded_files()
+    assert [Path(file).name for file in files.glob(spark, pattern)] == [Path(earlier.inputFiles()[0]).name]
 
 
 def test_a_keyed_table_keeps_the_last_row_per_key_through_compaction(spark, output, monkeypatch):

@@ -9,6 +9,8 @@ import pytest
 from tests.support import as_arrow, assert_same_rows, stated, stopped_at, stored, table_rows
 from tests.test_statements import STATEMENTS
 from tripcadence.jobs import JOBS
+from tripcadence.plans.warehouse.star import Warehouse
+from tripcadence.sources.tables import read_table
 
 # Per job: the table that arrives, and the table at which its second batch is stopped.
 STREAMS = {
@@ -59,6 +61,19 @@ def test_a_run_without_new_files_reads_none_of_the_old(spark, odd, tmp_path, out
     assert_same_rows(stored(spark, output, "dim_cliente").select(tiers), stated(odd, "refreshed_tiers").select(tiers))
 
 
+def test_the_incremental_refresh_follows_a_warehouse_and_ignores_unpublished_facts(spark, odd, output):
+    warehouse = Warehouse(spark, output).create(odd, ["dim_cliente"])
+    facts, rows = warehouse.tables["fato_compra"], read_table(spark, odd, "fato_compra")
+    assert JOBS["refresh_tiers_incremental"](spark, output, output).where("purchases > 0").count() == 0
+    facts.stage(rows, "abandoned")
+    for label, condition in (("low", "id_compra < '8'"), ("high", "id_compra >= '8'")):
+        facts.append(rows.where(condition), label)
+        tiers = JOBS["refresh_tiers_incremental"](spark, output, output)
+    assert_same_rows(tiers, stated(odd, "incremental_tiers"))
+    warehouse.create_views()
+    assert spark.sql("SELECT id_categoria FROM dim_cliente WHERE id_cliente = 'agency'").collect() == [(3,)]
+
+
 def test_refused_updates_are_quarantined_with_their_reason(spark, odd, output):
     JOBS["stream_upsert_customers"](spark, odd, output)
     expected = [

@@ -80,7 +80,9 @@ def test_a_stopped_load_shows_no_facts_and_its_restart_equals_a_clean_load(spark
 def test_loading_from_csv_files_reports_its_rows(spark, sample, tmp_path, output):
     for name in LOAD_INPUTS:
         write_as_csv(tmp_path / f"{name}.csv", name, table_rows(sample, name))
-    assert_same_rows(loading.load_warehouse(spark, str(tmp_path), output).drop("id_compra"), stated(sample, "loaded_facts"))
+    assert_same_rows(
+        loading.load_warehouse(spark, str(tmp_path), output).drop("id_compra"), stated(sample, "loaded_facts")
+    )
     assert foreign_key_violations(spark, output).count() == 0
     report = report_of(output, "load")
     assert report["rows_inserted"] == {name: stored(spark, output, name).count() for name in report["rows_inserted"]}
@@ -130,7 +132,9 @@ def test_updates_report_their_matches(spark, odd, output):
     update_customers_by_key(spark, odd, output)
     known = {row["id_cliente"] for row in table_rows(odd, "dim_cliente")}
     named = [row["id_cliente"] for row in table_rows(odd, "customer_updates")]
-    expected = {"rows_updated": len(known & set(named)), "updates_without_match": sum(key not in known for key in named)}
+    expected = {
+        "rows_updated": len(known & set(named)), "updates_without_match": sum(key not in known for key in named)
+    }
     assert report_of(output, "update_customers") == expected
 
 
@@ -154,13 +158,18 @@ def test_invented_customers_follow_the_rules_and_depend_only_on_their_id(spark,
     def years_since(day):
         return 2025 - day.year - ((day.month, day.day) > (7, 1))
 
-    mailboxes = [re.fullmatch(re.sub("[^a-z]", "", row.nome_cliente.lower()) + r"([1-9]\d?)@(.+)", row.email_cliente) for row in rows]
+    mailboxes = [
+        re.fullmatch(re.sub("[^a-z]", "", row.nome_cliente.lower()) + r"([1-9]\d?)@(.+)", row.email_cliente)
+        for row in rows
+    ]
     assert all(len(row.nome_cliente.split()) >= 2 and row.telefone is None for row in rows)
     assert {years_since(row.data_nascimento) for row in rows} == set(range(18, 81))
     assert {years_since(row.data_cadastro) for row in rows} == set(range(12))
     assert_roughly_uniform((years_since(row.data_nascimento) for row in rows), 63)
     assert_roughly_uniform((mailbox[1] for mailbox in mailboxes), 99)
-    assert_roughly_uniform(((row.genero, row.id_categoria, box[2]) for row, box in zip(rows, mailboxes, strict=True)), 45)
+    assert_roughly_uniform(
+        ((row.genero, row.id_categoria, box[2]) for row, box in zip(rows, mailboxes, strict=True)), 45
+    )
 
     few = spark.createDataFrame([("7",), ("3",)], "id_cliente string")
     assert set(enrichment.invent_customers(few).collect()) < set(rows)
@@ -171,7 +180,9 @@ def test_locations_draw_each_municipality_row_equally_often(spark, odd, tmp_path
     tables = {name: table_rows(odd, name) for name in ("estados", "municipios")}
     source = write_tables(tmp_path, dim_localidade=[{"id_localidade": str(n)} for n in range(12_000)], **tables)
     drawn = Counter(row[2:] for row in enrichment.enrich_locations(spark, source).collect())
-    listed = Counter((row["cidade"], row["estado"], row["regiao"]) for row in records(stated(odd, "municipality_regions")))
+    listed = Counter(
+        (row["cidade"], row["estado"], row["regiao"]) for row in records(stated(odd, "municipality_regions"))
+    )
     assert drawn.keys() == listed.keys()
     assert all(abs(drawn[place] - 200 * rows) < 5 * (200 * rows) ** 0.5 for place, rows in listed.items())
 
@@ -205,10 +216,14 @@ def test_route_and_tier_lookups_are_pruned(spark, odd, output):
     layouts.cluster_fact_by_route(spark, odd, output)
     for leg, (origin, destination, _) in schemas.LEGS.items():
         found = layouts.BY_ROUTE[leg].fetch(spark, output, "p0", "p1")
-        assert_same_rows(found, [row for row in table_rows(odd, "fato_compra") if (row[origin], row[destination]) == ("p0", "p1")])
+        assert_same_rows(
+            found, [row for row in table_rows(odd, "fato_compra") if (row[origin], row[destination]) == ("p0", "p1")]
+        )
         assert re.search(r"PartitionFilters: \[.*bucket_of_16#\d+ = \d+", physical_plan(found))
 
     layouts.cluster_customers_by_tier(spark, odd, output)
     by_tier = stored(spark, output, "customers_by_tier")
     assert_same_rows(by_tier, table_rows(odd, "dim_cliente"))
-    assert re.search(r"PartitionFilters: \[.*id_categoria#\w+ = 3", physical_plan(by_tier.where(F.col("id_categoria") == 3)))
+    assert re.search(
+        r"PartitionFilters: \[.*id_categoria#\w+ = 3", physical_plan(by_tier.where(F.col("id_categoria") == 3))
+    )

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripcadence.functions.text import text_array
+
 DEFAULT_SEED = 42
 
 
@@ -35,7 +37,7 @@ class Draws:
 
     def choice(self, purpose: str, values: Sequence[str]) -> Column:
         """One of the values."""
-        return F.element_at(F.lit(list(values)), self.integer(purpose, 1, len(values)).cast("int"))
+        return F.element_at(text_array(values), self.integer(purpose, 1, len(values)).cast("int"))
 
     def date(self, purpose: str, first: datetime.date, last: datetime.date) -> Column:
         """A day between the bounds, both included."""

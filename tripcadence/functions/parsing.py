@@ -34,6 +34,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+_SHORT_NUMBER = r"\d{1,15}+\.?\d*+"
 _NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"
 _INTEGER = r" *[+-]?\d++ *"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -54,7 +55,9 @@ def null_if_missing(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite double; outer spaces, a sign and an exponent are allowed."""
     number = text.try_cast("double")
-    return F.when(matches(text, _NUMBER) & (F.abs(number) < math.inf), number)
+    # Nearly all values are short and unsigned, and so need no check that they are finite.
+    usual = F.when(matches(text, _SHORT_NUMBER), number)
+    return usual.when(matches(text, _NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_amount(text: Column) -> Column:
@@ -64,7 +67,8 @@ def parse_amount(text: Column) -> Column:
     checked first, to keep extreme exponents away from decimal arithmetic.
     """
     size = F.abs(parse_number(text))
-    return F.when(size < 0.001, F.lit("0")).when(size < 1e9, text).try_cast("decimal(10,2)")
+    in_range = F.when(matches(text, _SHORT_NUMBER), text).when(size < 0.001, "0").when(size < 1e9, text)
+    return in_range.try_cast("decimal(10,2)")
 
 
 def parse_count(text: Column) -> Column:
@@ -73,7 +77,8 @@ def parse_count(text: Column) -> Column:
     whole = number.try_cast("int")
     # A double cannot see a fraction as small as that of 2.00000000000000001 or 1e-400; the digits can.
     digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    return F.when((whole == number) & (digits <= F.when(whole == 0, 0).otherwise(10)), whole)
+    exact = (whole == number) & (digits <= F.when(whole == 0, 0).otherwise(10))
+    return F.when(matches(text, _INTEGER), text.try_cast("int")).when(exact, whole)
 
 
 def parse_integer(text: Column) -> Column:

@@ -14,6 +14,7 @@ from tripcadence.plans.repurchase import (
     routes,
     sampling,
     saved_models,
+    training_tables,
 )
 from tripcadence.plans.warehouse import enrichment, export, layouts, loading, star, tiers, updates
 from tripcadence.streaming import extracts as extract_streams
@@ -47,6 +48,7 @@ JOBS_BY_AREA = {
         extracts.extract_dimension_keys,
         export_files.read_export_files,
         export_files.infer_export_types,
+        export_files.read_export_inferred,
         dates.check_strict_dates,
         integrity.primary_key_audit,
         integrity.foreign_key_violations,
@@ -62,6 +64,8 @@ JOBS_BY_AREA = {
         encodings.city_encodings,
         encodings.cap_rare_categories,
         encodings.one_hot_categories,
+        training_tables.customer_training_table,
+        training_tables.route_training_table,
     ),
     "Repurchase models": (
         customers.customer_repurchase,
@@ -78,6 +82,7 @@ JOBS_BY_AREA = {
     "Model evaluation": (
         evaluation.repurchase_concordance,
         evaluation.repurchase_calibration,
+        evaluation.proportional_hazards_check,
         evaluation.repurchase_backtest,
         evaluation.route_backtest,
         evaluation.route_penalty_search,

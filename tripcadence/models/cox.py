@@ -15,6 +15,8 @@ from tripcadence.schemas import DOUBLE, INT, TEXT, schema_of
 from tripcadence.sources import files
 from tripcadence.sources.scratch import small_table
 
+_COEFFICIENT_TABLE = schema_of(covariate_no=INT, covariate=TEXT, coefficient=DOUBLE, std_error=DOUBLE, drift=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Covariates:
@@ -41,7 +43,8 @@ class CoxModel:
     """P(event within t days) = 1 - exp(-H(t) · exp(score)), where score = x·coefficients - offset.
 
     H is given by `hazards` at `days`, linear between them and constant outside. The coefficient of
-    a covariate that the fit omitted is None. `fit` describes how the fit went.
+    a covariate that the fit omitted is None. A drift score is standard normal if the covariate's effect
+    is the same at all durations, as the model assumes. `fit` describes how the fit went.
     """
 
     covariates: Covariates
@@ -50,6 +53,7 @@ class CoxModel:
     hazards: Sequence[float]
     offset: float = 0.0
     std_errors: Sequence[float | None] | None = None
+    drift_scores: Sequence[float | None] | None = None
     fit: Mapping[str, Any] = field(default_factory=dict)
 
     def score(self) -> Column:
@@ -66,15 +70,16 @@ class CoxModel:
         """The cumulative baseline hazard H."""
         return np.interp(days, self.days or [0], self.hazards or [0.0])
 
-    def probability(self, horizon: float) -> Column:
-        """The probability of the event within `horizon` days."""
-        return event_probability(F.lit(float(self.hazard_at(horizon))), self.score())
+    def probability(self, horizon: float, score: Column | None = None) -> Column:
+        """The probability of the event within `horizon` days, from a row's covariates or its known score."""
+        return event_probability(F.lit(float(self.hazard_at(horizon))), self.score() if score is None else score)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """One row per covariate, numbered from 1, with its coefficient and standard error."""
+        """One row per covariate, numbered from 1, with its coefficient, standard error and drift score."""
         names = self.covariates.names
-        rows = zip(range(1, len(names) + 1), names, self.coefficients, self.std_errors or [None] * len(names), strict=True)
-        return small_table(spark, rows, schema_of(covariate_no=INT, covariate=TEXT, coefficient=DOUBLE, std_error=DOUBLE))
+        unknown = [None] * len(names)
+        columns = names, self.coefficients, self.std_errors or unknown, self.drift_scores or unknown
+        return small_table(spark, zip(range(1, len(names) + 1), *columns, strict=True), _COEFFICIENT_TABLE)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/cox_model.json", asdict(self))

@@ -7,7 +7,7 @@ Any number of models, on different groups of rows or with different penalties, s
 from __future__ import annotations
 
 import logging
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from types import SimpleNamespace
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripcadence.models import newton
 from tripcadence.models.cox import Covariates, CoxModel
 from tripcadence.models.efron import EfronLikelihood
-from tripcadence.models.risk_sums import Summaries, merge_summaries, recentred, summarize_block
+from tripcadence.models.risk_sums import Summaries, merge_summaries, prepare_block, recentred, summarize_block
 from tripcadence.operators.blocks import Blocks, cached_blocks
 
 log = logging.getLogger("tripcadence")
@@ -38,20 +38,21 @@ class CoxTask:
 
     The fit maximises log-likelihood - penalty · n · |β|² / 2 over n rows, with β on the scale of
     standardised covariates. If `held_out` names groups, the fitted model's log-likelihood on their
-    rows is reported too.
+    rows is reported too. `diagnostics` adds standard errors and drift scores, for one more pass.
     """
 
     penalty: float = 0.0
     groups: tuple[int, ...] | None = None
     held_out: tuple[int, ...] | None = None
-    std_errors: bool = False
+    diagnostics: bool = False
 
 
 def fit_cox(
-    rows: DataFrame, covariates: Covariates, outcome: Column, *, penalty: float = 0.0, std_errors: bool = False
+    rows: DataFrame, covariates: Covariates, outcome: Column, *, penalty: float = 0.0, diagnostics: bool = False
 ) -> CoxModel:
     """Fit one model on the complete rows. `outcome` is an `outcome_code` of whole-day durations."""
-    return fit_cox_models(rows, covariates, outcome, F.lit(0), {"all": CoxTask(penalty, std_errors=std_errors)})["all"]
+    task = CoxTask(penalty, diagnostics=diagnostics)
+    return fit_cox_models(rows, covariates, outcome, F.lit(0), {"all rows": task})["all rows"]
 
 
 def fit_cox_models(
@@ -62,27 +63,10 @@ def fit_cox_models(
     Constant covariates are omitted, and without a penalty so are those that earlier ones determine.
     A fit that does not converge gives its last estimate and says so in the model's `fit`.
     """
-    inputs = covariates.complete(rows).select(
-        *covariates.numeric,
-        *(number.cast("smallint").alias(f"level_{at}") for at, number in enumerate(covariates.level_numbers())),
-        outcome.alias("outcome"),
-        group.alias("group"),
-    )
-    with cached_blocks(inputs, sort_by="outcome") as blocks, np.errstate(all="ignore"):
-        run_pass = partial(_run_pass, blocks, covariates)
-        row_sets = {task.groups for task in tasks.values()} | {task.held_out for task in tasks.values() if task.held_out}
-        unweighted = run_pass({groups: SimpleNamespace(groups=groups, coefficients=None) for groups in row_sets})
-        samples = {groups: _Sample(groups, sums) for groups, sums in unweighted.items()}
-
-        fits = {name: _Fit(task, samples[task.groups]) for name, task in tasks.items() if task.groups in samples}
-        while trials := {name: fit.next_trial() for name, fit in fits.items() if not fit.finished}:
-            for name, sums in run_pass(trials).items():
-                fits[name].advance(sums)
-
-        checks = {name: samples[fit.task.held_out] for name, fit in fits.items() if fit.task.held_out in samples.keys() - {None}}
-        for name, sums in run_pass({name: checks[name].trial(fits[name].coefficients) for name in checks}).items():
-            fits[name].check_on(checks[name], sums)
-
+    # One array column crosses into Python about twice as fast as a column per value.
+    values = F.array(*covariates.numeric, *covariates.level_numbers(), group, outcome.cast("double")).alias("values")
+    with cached_blocks(covariates.complete(rows).select(values), prepare_block) as blocks, np.errstate(all="ignore"):
+        fits = _fit_all(partial(_run_pass, blocks, covariates), tasks)
         models = {name: fits[name].model(covariates) if name in fits else _unfitted(covariates) for name in tasks}
     for name, model in models.items():
         if model.fit["status"] != newton.CONVERGED:
@@ -90,6 +74,24 @@ def fit_cox_models(
     return models
 
 
+def _fit_all(run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable, CoxTask]) -> dict[Hashable, _Fit]:
+    """Run to their end the fits that have any rows, and then check them on their held-out rows."""
+    held_out = {name: task.held_out for name, task in tasks.items() if task.held_out}
+    row_sets = {*(task.groups for task in tasks.values()), *held_out.values()}
+    unweighted = run_pass({groups: SimpleNamespace(groups=groups, coefficients=None) for groups in row_sets})
+    samples = {groups: _RowSet(groups, sums) for groups, sums in unweighted.items()}
+
+    fits = {name: _Fit(task, samples[task.groups]) for name, task in tasks.items() if task.groups in samples}
+    while trials := {name: fit.next_trial() for name, fit in fits.items() if not fit.finished}:
+        for name, sums in run_pass(trials).items():
+            fits[name].advance(sums)
+
+    unseen = {name: samples[groups] for name, groups in held_out.items() if name in fits and groups in samples}
+    for name, sums in run_pass({name: rows.trial(fits[name].coefficients) for name, rows in unseen.items()}).items():
+        fits[name].check_on(unseen[name], sums)
+    return fits
+
+
 def _run_pass(blocks: Blocks, covariates: Covariates, trials: Mapping[Hashable, SimpleNamespace]) -> Summaries:
     level_counts = [len(levels) for levels in covariates.levels.values()]
     waiting, summaries = list(trials.items()), {}
@@ -101,12 +103,11 @@ def _run_pass(blocks: Blocks, covariates: Covariates, trials: Mapping[Hashable,
 
 
 def _unfitted(covariates: Covariates) -> CoxModel:
-    nothing = [None] * len(covariates.names)
     fit = {"status": newton.NO_ROWS, "rows": 0, "events": 0, "omitted": {}}
-    return CoxModel(covariates, nothing, [], [], std_errors=nothing, fit=fit)
+    return CoxModel(covariates, [None] * len(covariates.names), days=[], hazards=[], fit=fit)
 
 
-class _Sample:
+class _RowSet:
     """What the first, unweighted pass tells about one set of rows."""
 
     def __init__(self, groups: tuple[int, ...] | None, sums: SimpleNamespace) -> None:
@@ -154,28 +155,29 @@ class _Sample:
 class _Fit:
     """The state of one model between passes."""
 
-    def __init__(self, task: CoxTask, sample: _Sample) -> None:
+    def __init__(self, task: CoxTask, sample: _RowSet) -> None:
         self.task, self._sample = task, sample
         self._omitted = sample.omitted(allow_redundant=task.penalty > 0)
         self._kept = [at for at in range(len(sample.mean)) if at not in self._omitted]
+        self._deviation = sample.deviation[self._kept]
         first, _ = sample.standardised(sample.sums, self._kept)
         self._likelihood = EfronLikelihood(sample.sums.outcomes, sample.sums.counts, first)
         self._ascent = newton.NewtonAscent(len(self._kept))
         self._first, self._exposures = first, np.ones(len(first))
-        self._information: np.ndarray | None = None
+        self._diagnostics: dict[str, list[float | None]] = {}
         self._findings: dict[str, float] = {}
         self.advance(sample.sums)
 
     @property
     def finished(self) -> bool:
-        """Standard errors take one more pass, for the information matrix at the optimum itself."""
-        return self._ascent.outcome is not None and (self._information is not None or not self.task.std_errors)
+        """Diagnostics take one more pass, for the information matrix at the optimum itself."""
+        return self._ascent.outcome is not None and (bool(self._diagnostics) or not self.task.diagnostics)
 
     @property
     def coefficients(self) -> np.ndarray:
         """The current estimate per original unit, with 0 for omitted covariates."""
         coefficients = np.zeros(len(self._sample.mean))
-        coefficients[self._kept] = self._ascent.trial / self._sample.deviation[self._kept]
+        coefficients[self._kept] = self._ascent.trial / self._deviation
         return coefficients
 
     def next_trial(self) -> SimpleNamespace:
@@ -185,19 +187,23 @@ class _Fit:
         """Take in the result of the pass that `next_trial` asked for."""
         point = self._ascent.trial
         first, second = self._sample.standardised(sums, self._kept)
-        plain, exposures = self._likelihood.evaluate(point, first, second, self._exposures)
+        plain = self._likelihood.evaluate(point, first, second, self._exposures)
         evaluation = plain.penalized(point, np.full(len(point), self.task.penalty * self._sample.rows))
         if self._ascent.outcome is not None:
-            self._information = evaluation.information
+            covariance = np.linalg.pinv(evaluation.information)
+            self._diagnostics = {
+                "std_errors": self._per_covariate(np.sqrt(np.diag(covariance)) / self._deviation),
+                "drift_scores": self._per_covariate(self._likelihood.drift_scores(plain.residuals, covariance)),
+            }
         elif self._ascent.advance(evaluation):
-            self._first, self._exposures = first, exposures
+            self._first, self._exposures = first, plain.exposures
             self._findings["log_likelihood"] = float(plain.value)
 
-    def check_on(self, held_out: _Sample, sums: SimpleNamespace) -> None:
+    def check_on(self, held_out: _RowSet, sums: SimpleNamespace) -> None:
         """Record the log-likelihood of the fitted coefficients on rows that the fit did not see."""
         likelihood = EfronLikelihood(held_out.sums.outcomes, held_out.sums.counts, held_out.sums.first)
         sums = recentred(sums, held_out.sums.centre)
-        evaluation, _ = likelihood.evaluate(self.coefficients, sums.first, sums.second, np.ones(len(sums.first)))
+        evaluation = likelihood.evaluate(self.coefficients, sums.first, sums.second, np.ones(len(sums.first)))
         self._findings["held_out_events"] = int(likelihood.events.sum())
         self._findings["held_out_log_likelihood"] = float(evaluation.value)
 
@@ -205,9 +211,6 @@ class _Fit:
         # The last step is tiny, so its effect on the weights is linear and needs no further pass.
         weights = self._first @ np.append(1.0, self._ascent.trial - self._ascent.accepted)
         days, hazards = self._likelihood.breslow_hazard(weights)
-        std_errors = None
-        if self._information is not None:
-            std_errors = self._per_covariate(np.sqrt(np.abs(np.diag(np.linalg.pinv(self._information)))))
         fit = {
             "status": self._ascent.outcome,
             "rows": self._sample.rows,
@@ -217,9 +220,9 @@ class _Fit:
             **self._findings,
         }
         offset = float(self._sample.mean @ self.coefficients)
-        coefficients = self._per_covariate(self._ascent.trial)
-        return CoxModel(covariates, coefficients, days.tolist(), hazards.tolist(), offset, std_errors, fit)
+        coefficients = self._per_covariate(self._ascent.trial / self._deviation)
+        return CoxModel(covariates, coefficients, days.tolist(), hazards.tolist(), offset, fit=fit, **self._diagnostics)
 
-    def _per_covariate(self, standardised: np.ndarray) -> list[float | None]:
-        values = dict(zip(self._kept, (standardised / self._sample.deviation[self._kept]).tolist(), strict=True))
+    def _per_covariate(self, of_kept: np.ndarray) -> list[float | None]:
+        values = {at: value for at, value in zip(self._kept, of_kept.tolist(), strict=True) if np.isfinite(value)}
         return [values.get(at) for at in range(len(self._sample.mean))]

@@ -15,6 +15,7 @@ converges. The likelihood and its gradient, and so the optimum, are exact.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,15 @@ import numpy as np
 from tripcadence.models.newton import Evaluation
 
 _NODES_PER_PANEL = 10
+_VANISHING_WEIGHT = 1e-290
+
+
+@dataclass(frozen=True)
+class CoxEvaluation(Evaluation):
+    """Also holds, per outcome, its exposure and the sum of its events' Schoenfeld residuals."""
+
+    exposures: np.ndarray
+    residuals: np.ndarray
 
 
 class EfronLikelihood:
@@ -30,15 +40,15 @@ class EfronLikelihood:
     def __init__(self, outcomes: np.ndarray, counts: np.ndarray, first: np.ndarray) -> None:
         self.outcomes = outcomes
         self.events = np.where(outcomes % 2 == 0, counts, 0)
-        self._event_covariates = first[self.events > 0, 1:].sum(axis=0)
+        self._event_covariates = np.where(self.events[:, None] > 0, first[:, 1:], 0)
         rules = [tie_rule(int(events)) for events in self.events]
         self._owner = np.repeat(np.arange(len(rules)), [len(nodes) for nodes, _ in rules])
         self._nodes, self._weights = (np.concatenate(part) for part in zip(*rules, strict=True))
 
     def evaluate(
         self, point: np.ndarray, first: np.ndarray, second: np.ndarray, used_exposures: np.ndarray
-    ) -> tuple[Evaluation, np.ndarray]:
-        """The log-likelihood with its derivatives at `point`, and the exposures there."""
+    ) -> CoxEvaluation:
+        """Evaluate at `point`, from the sums of a pass that weighted `second` by `used_exposures`."""
         outlasting = np.vstack([_from_end(first)[1:], np.zeros(first.shape[1])])
         risk = outlasting[self._owner, 0] + self._nodes * first[self._owner, 0]
 
@@ -47,12 +57,14 @@ class EfronLikelihood:
             return np.bincount(self._owner, terms, len(first)).astype(float)
 
         exposures = np.append(0.0, np.cumsum(term_sums(0, 1))[:-1]) + term_sums(1, 1)
-        value = self._event_covariates @ point - self._weights @ np.log(risk)
+        value = self._event_covariates.sum(axis=0) @ point - self._weights @ np.log(risk)
         weight, own, later = first[:, 0], first[:, 1:], outlasting[:, 1:]
-        gradient = self._event_covariates - exposures @ own
+        residuals = self._event_covariates - (later.T * term_sums(0, 1) + own.T * term_sums(1, 1)).T
 
         rescale = self.events.sum() / max(used_exposures @ weight, np.finfo(float).tiny)
-        correction = np.divide(exposures - rescale * used_exposures, weight, np.zeros(len(weight)), where=weight > 1e-290)
+        # The part of `second` that the outcomes' means explain is moved to the true exposures.
+        shortfall = exposures - rescale * used_exposures
+        correction = np.divide(shortfall, weight, np.zeros(len(weight)), where=weight > _VANISHING_WEIGHT)
         cross = (later.T * term_sums(1, 2)) @ own
         information = (
             rescale * second[1:, 1:]
@@ -61,7 +73,13 @@ class EfronLikelihood:
             - cross
             - cross.T
         )
-        return Evaluation(value, gradient, information), exposures
+        return CoxEvaluation(value, residuals.sum(axis=0), information, exposures, residuals)
+
+    def drift_scores(self, residuals: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        """Test each covariate's scaled residuals for a trend over the events' rank (Grambsch and Therneau 1994)."""
+        total = self.events.sum()
+        rank = np.cumsum(self.events) - self.events / 2 - total / 2
+        return covariance @ (rank @ residuals) * np.sqrt(total / (np.diag(covariance) * (self.events @ rank**2)))
 
     def breslow_hazard(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every distinct duration and the cumulative baseline hazard there, given each outcome's weight."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.models import newton
-from tripcadence.operators.blocks import cached_blocks, ship_with_tasks
+from tripcadence.operators.blocks import Block, cached_blocks, ship_with_tasks
 from tripcadence.sources import files
 
 ship_with_tasks(__name__)
@@ -52,15 +52,15 @@ class LogisticModel:
 def fit_logistic(rows: DataFrame, shared: Sequence[str], cases: Column, c: float = 1.0) -> LogisticModel | None:
     """Minimise the summed log loss plus |weights|² / (2c); None with fewer than two classes.
 
-    `cases` is an array of structs whose last field is the 0/1 label and whose other fields are
-    features. Nothing may be null. Features are not scaled, and the intercept is not penalised.
+    `cases` is an array of structs whose last field is the 0/1 label, after at least one feature.
+    Nothing may be null. Features are not scaled, and the intercept is not penalised.
     """
     inputs = rows.select(*shared, cases.alias("cases"))
     names = [*shared, *inputs.schema["cases"].dataType.elementType.names[:-1]]
-    with cached_blocks(inputs) as blocks, np.errstate(all="ignore"):
+    with cached_blocks(inputs, _prepare_block) as blocks, np.errstate(all="ignore"):
 
         def evaluate(weights: np.ndarray) -> newton.Evaluation | None:
-            sums = blocks.aggregate(partial(_likelihood_sums, weights), _added)
+            sums = blocks.aggregate(partial(_likelihood_sums, len(shared), weights), _added)
             return sums and newton.Evaluation(*sums)
 
         # With zero weights every probability is one half, so this pass yields counts and moments.
@@ -105,16 +105,21 @@ def _with_head_start(weights: np.ndarray, start: newton.Evaluation, c: float) ->
     return np.where(decisive, np.sign(start.gradient) * (height - np.log(height)) - weights[0], weights)
 
 
-def _likelihood_sums(weights: np.ndarray, block: pa.Table) -> tuple[float, np.ndarray, np.ndarray]:
+def _prepare_block(chunk: pa.Table) -> Block:
+    """Each row's number of cases, the shared features, and then the fields of all cases end to end."""
+    cases = chunk["cases"].combine_chunks()
+    return [column.to_numpy() for column in (cases.value_lengths(), *chunk.columns[:-1], *cases.flatten().flatten())]
+
+
+def _likelihood_sums(shared_count: int, weights: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
     """A block's log-likelihood, gradient and information."""
-    shared = np.array([np.ones(block.num_rows), *(column.to_numpy() for column in block.columns[:-1])], float)
-    cases = block["cases"].combine_chunks()
-    fields = np.array([field.to_numpy() for field in cases.flatten().flatten()], float)
-    own, label = fields[:-1], fields[-1]
-    row = np.repeat(np.arange(block.num_rows), cases.value_lengths())
+    lengths, *features, label = block
+    shared = np.array([np.ones(len(lengths)), *features[:shared_count]], float)
+    own = np.array(features[shared_count:], float)
+    row = np.repeat(np.arange(len(lengths)), lengths)
 
     def per_row(values: np.ndarray) -> np.ndarray:
-        return np.bincount(row, values, block.num_rows)
+        return np.bincount(row, values, len(lengths))
 
     with np.errstate(over="ignore", invalid="ignore"):
         sign = 2 * label - 1
@@ -127,7 +132,7 @@ def _likelihood_sums(weights: np.ndarray, block: pa.Table) -> tuple[float, np.nd
         value = np.minimum(margin, 0).sum() - np.log1p(odds).sum()
         gradient = np.append(shared @ per_row(residual), own @ residual)
         weighted = own * variance
-        cross = shared @ np.reshape([per_row(feature) for feature in weighted], (len(own), block.num_rows)).T
+        cross = shared @ np.column_stack([per_row(feature) for feature in weighted])
         information = np.block([[(shared * per_row(variance)) @ shared.T, cross], [cross.T, weighted @ own.T]])
     return value, gradient, information
 

@@ -18,24 +18,33 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from tripcadence.operators.blocks import ship_with_tasks
+from tripcadence.operators.blocks import Block, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Summaries = dict[Hashable, SimpleNamespace]
 
 
+def prepare_block(chunk: pa.Table) -> Block:
+    """Split a column of equally long arrays into one array per position, sorted by the last.
+
+    The positions are the numeric covariates, one level number per categorical column (0 for none),
+    the row's group and its outcome.
+    """
+    values = chunk.column(0).combine_chunks().flatten().to_numpy().reshape(chunk.num_rows, -1)
+    return list(values[np.argsort(values[:, -1], kind="stable")].T.copy())
+
+
 def summarize_block(
-    numeric: int, level_counts: Sequence[int], trials: Mapping[Hashable, SimpleNamespace], block: pa.Table
+    numeric: int, level_counts: Sequence[int], trials: Mapping[Hashable, SimpleNamespace], block: Block
 ) -> Summaries:
-    """Summarize a block, sorted by outcome, for each trial that has rows in it.
+    """Summarize a block for each trial that has rows in it.
 
-    The block's columns are the numeric covariates, one level number per categorical column (0 for
-    none), `outcome` and `group`. A trial names its `groups` (None for all) and, after the first
-    pass, `coefficients`, an `offset` to subtract from scores, and the `exposures` of its `outcomes`.
+    A trial names its `groups` (None for all) and, after the first pass, `coefficients`, an `offset`
+    to subtract from scores, and the `exposures` of its `outcomes`.
     """
     design = _design(block, numeric, level_counts)
-    outcome, group = block["outcome"].to_numpy(), block["group"].to_numpy()
+    group, outcome = block[-2:]
     summaries = {}
     for groups in {trial.groups for trial in trials.values()}:
         chosen = slice(None) if groups is None else np.isin(group, groups)
@@ -70,15 +79,15 @@ def recentred(sums: SimpleNamespace, centre: np.ndarray) -> SimpleNamespace:
     return SimpleNamespace(outcomes=sums.outcomes, counts=sums.counts, first=first, second=second, centre=centre)
 
 
-def _design(block: pa.Table, numeric: int, level_counts: Sequence[int]) -> np.ndarray:
+def _design(block: Block, numeric: int, level_counts: Sequence[int]) -> np.ndarray:
     """A row of ones and then one row per covariate. Indicators are expanded only here, in memory."""
-    design = np.empty((1 + numeric + sum(level_counts), block.num_rows))
+    design = np.empty((1 + numeric + sum(level_counts), len(block[0])))
     design[0] = 1
     for at in range(numeric):
-        design[1 + at] = block.column(at).to_numpy()
+        design[1 + at] = block[at]
     start = 1 + numeric
     for at, levels in enumerate(level_counts, numeric):
-        design[start : start + levels] = np.arange(1, levels + 1)[:, None] == block.column(at).to_numpy()
+        design[start : start + levels] = np.arange(1, levels + 1)[:, None] == block[at]
         start += levels
     return design
 

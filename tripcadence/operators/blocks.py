@@ -1,8 +1,8 @@
 """Repeated numeric passes over a DataFrame, as iterative model fits need them.
 
-The rows are packed once into Arrow blocks and cached on the executors. A pass runs a NumPy function
-on every block and merges the partial results in a tree of tasks, so only a few small results are
-collected. The cache keeps its lineage: the blocks of a lost executor are simply packed again.
+The rows are packed once into blocks of NumPy arrays and cached on the executors. A pass runs a
+function on every block and merges the partial results in a tree of tasks, so only a few small results
+are collected. The cache keeps its lineage: the blocks of a lost executor are simply packed again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 BLOCK_ROWS = 40_000
 MERGE_FAN_IN = 64
 
+Block = list[np.ndarray]
 Merge = Callable[[Any, Any], Any]
 
 
@@ -41,7 +43,7 @@ class Blocks:
     payloads: DataFrame
     partitions: int
 
-    def aggregate(self, summarize: Callable[[pa.Table], Any], merge: Merge) -> Any:
+    def aggregate(self, summarize: Callable[[Block], Any], merge: Merge) -> Any:
         """Summarize each block and merge the summaries; None if there are no rows."""
         partials = self.payloads.mapInArrow(partial(_summarize_blocks, summarize, merge), "payload binary")
         tasks = self.partitions
@@ -52,9 +54,9 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, sort_by: str | None = None) -> Iterator[Blocks]:
-    """Pack the rows into blocks, each sorted by `sort_by`, and keep them cached inside the context."""
-    payloads = rows.mapInArrow(partial(_pack, sort_by), "payload binary").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+def cached_blocks(rows: DataFrame, prepare: Callable[[pa.Table], Block]) -> Iterator[Blocks]:
+    """Turn each chunk of rows into a block with `prepare`, and keep the blocks cached inside the context."""
+    payloads = rows.mapInArrow(partial(_pack, prepare), "payload binary").persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield Blocks(payloads, payloads.rdd.getNumPartitions())
     finally:
@@ -74,26 +76,32 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _pack(sort_by: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in in_chunks(batches, BLOCK_ROWS):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema) as writer:
-            writer.write_table(block.sort_by(sort_by) if sort_by else block)
-        yield _as_batch(sink.getvalue().to_pybytes())
+def _pack(prepare: Callable[[pa.Table], Block], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, BLOCK_ROWS):
+        yield _as_batch([_narrowed(values) for values in prepare(chunk)])
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest integer type that holds them exactly, if there is one."""
+    with np.errstate(invalid="ignore"):
+        for kind in (np.int8, np.int16, np.int32):
+            if np.array_equal(narrow := values.astype(kind), values):
+                return narrow
+    return values
 
 
 def _summarize_blocks(
-    summarize: Callable[[pa.Table], Any], merge: Merge, batches: Iterable[pa.RecordBatch]
+    summarize: Callable[[Block], Any], merge: Merge, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = _fold(merge, (summarize(pa.ipc.open_stream(payload).read_all()) for payload in _payloads(batches)))
+    total = _fold(merge, (summarize(pickle.loads(payload)) for payload in _payloads(batches)))
     if total is not None:
-        yield _as_batch(pickle.dumps(total))
+        yield _as_batch(total)
 
 
 def _merge_partials(merge: Merge, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = _fold(merge, map(pickle.loads, _payloads(batches)))
     if total is not None:
-        yield _as_batch(pickle.dumps(total))
+        yield _as_batch(total)
 
 
 def _fold(merge: Merge, summaries: Iterable[Any]) -> Any:
@@ -107,5 +115,5 @@ def _payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
     return (payload.as_buffer() for batch in batches for payload in batch.column(0))
 
 
-def _as_batch(payload: bytes) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([payload], pa.binary())], ["payload"])
+def _as_batch(content: Any) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([pickle.dumps(content)], pa.binary())], ["payload"])

@@ -34,14 +34,16 @@ def concordance(rows: DataFrame, score: Column, outcome: Column, points_per_task
     A pair is comparable if one row has an event and the other outlasts it. It is concordant if the
     first scores higher; equal scores count half. Without pairs, `concordance` is null.
     """
-    points, size = materialize_counted(rows.groupBy(score.cast("double").alias("score"), outcome.alias("outcome")).count())
+    points = rows.groupBy(score.cast("double").alias("score"), outcome.alias("outcome")).count()
+    points, size = materialize_counted(points)
     points = points.withColumn("concordant", F.lit(0.0))
     tasks, tie_credit = math.ceil(size / points_per_task), 0.5
-    while tasks:
-        points = points.repartitionByRange(tasks, "score").mapInArrow(partial(_collapse, tie_credit), points.schema)
-        # Range bounds are drawn anew on each run, so each stage is written before the next reads it.
-        points = materialize(points) if tasks > 1 else points
-        tasks, tie_credit = math.ceil(tasks / MERGE_FAN_IN) if tasks > 1 else 0, 0.0
+    while tasks > 1:
+        ranges = points.repartitionByRange(tasks, "score")
+        points = materialize(ranges.mapInArrow(partial(_collapse, tie_credit), points.schema))
+        # From here on, rows with equal stand-in scores have been compared already.
+        tasks, tie_credit = math.ceil(tasks / MERGE_FAN_IN), 0.0
+    points = points.coalesce(1).mapInArrow(partial(_collapse, tie_credit), points.schema)
 
     # One bar per outcome remains. The pair count can pass 64 bits, so it is summed as a decimal.
     outlasting = "sum(count) OVER (ORDER BY outcome DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -72,8 +74,9 @@ def _collapse(tie_credit: float, batches: Iterable[pa.RecordBatch]) -> Iterator[
     events = np.where(outcome % 2 == 0, count, 0).astype(float)
 
     tied_and_outlasting = _sums_before(count[::-1], score[::-1])[::-1]
+    credit = _earlier_and_higher(rank, count) + tie_credit * tied_and_outlasting
     concordant = np.zeros(len(outcomes))
-    concordant[0] = counted_before.sum() + events @ (_earlier_and_higher(rank, count) + tie_credit * tied_and_outlasting)
+    concordant[0] = counted_before.sum() + events @ credit
     totals = np.zeros(len(outcomes), np.int64)
     np.add.at(totals, rank, count)
     yield pa.record_batch([np.full(len(outcomes), score[0]), outcomes, totals, concordant], points.column_names)

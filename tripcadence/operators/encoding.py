@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tripcadence.functions.text import text_array
 from tripcadence.operators.skew import lookup
 from tripcadence.sources.scratch import materialize
 
@@ -43,22 +44,24 @@ def indicator_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[
 
 def level_number(value: Column, levels: Sequence[str]) -> Column:
     """The value's position among the levels, from 1; 0 if it is null or not listed."""
-    position = F.array_position(F.lit(list(levels)).cast("array<string>"), value)
-    return F.coalesce(position, F.lit(0)).cast("int")
+    return F.coalesce(F.array_position(text_array(levels), value), F.lit(0)).cast("int")
 
 
 def indicator_flags(levels: Levels) -> Column:
     """An array of 0/1 flags, by column and then level. Null and unlisted levels give only zeros."""
-    flags = [
-        F.equal_null(column, F.lit(level)) for column, column_levels in levels.items() for level in column_levels
-    ]
-    return F.array(*flags).cast("array<int>")
+    parts = []
+    for column, column_levels in levels.items():
+        number, size = level_number(F.col(column), column_levels), len(column_levels)
+        # Slot 0 takes the flag of a row without a level, and is cut off.
+        slots = F.array_insert(F.array_repeat(F.lit(0), size), number + 1, 1)
+        parts.append(F.slice(slots, 2, size))
+    return F.concat(*parts)
 
 
 def active_indicators(levels: Levels) -> Column:
     """The names, `<column>_<level>`, of the flags that are set."""
     names = [
-        F.when(F.col(column).isin(*column_levels), F.concat(F.lit(f"{column}_"), column))
+        F.when(level_number(F.col(column), column_levels) > 0, F.concat(F.lit(f"{column}_"), column))
         for column, column_levels in levels.items()
     ]
     return F.array_compact(F.array(*names))
@@ -78,7 +81,7 @@ def common_levels(rows: DataFrame, columns: Sequence[str], count: int) -> dict[s
 def fold_rare(value: Column, kept: Sequence[str]) -> Column:
     """The level if it is among those kept, else `OTHER`; null first becomes `nan`."""
     level = F.coalesce(value, F.lit(NULL_LEVEL))
-    return F.when(level.isin(*kept), level).otherwise(RARE_LEVEL)
+    return F.when(F.array_contains(text_array(kept), level), level).otherwise(RARE_LEVEL)
 
 
 def level_statistics(rows: DataFrame, columns: Sequence[str], measure: str) -> DataFrame:

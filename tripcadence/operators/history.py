@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripcadence.operators.skew import SAMPLES_PER_PIECE, HeavyKeys, find_heavy_keys
+from tripcadence.functions.text import column_list
+from tripcadence.operators.skew import SAMPLES_PER_PIECE, HeavyKeys, find_heavy_keys, thinned
 from tripcadence.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def with_history(
     if not key:
         rows, key = rows.withColumn("_everything", F.lit(0)), ["_everything"]
 
-    heavy = find_heavy_keys(rows, key)
+    heavy = find_heavy_keys(rows, key, order[-1])
     if heavy is None:
         window = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumns(_over(window, previous, following, earlier_sums)).drop("_everything")
@@ -50,7 +51,7 @@ def with_history(
     window = Window.partitionBy(*key, "_piece").orderBy(*order)
     edges = {"_opens": F.lag("_piece").over(window).isNull(), "_closes": F.lead("_piece").over(window).isNull()}
     inside = pieces.withColumns({**_over(window, previous, following, earlier_sums), **edges})
-    outside = _beyond_each_piece(pieces, key, order, previous, following, earlier_sums)
+    outside = _beyond_each_piece(pieces.where(heavy.is_heavy()), key, order, previous, following, earlier_sums)
     # There is one summary per piece, and `find_heavy_keys` bounds the number of pieces.
     joined = inside.join(F.broadcast(outside), [*key, "_piece"], "left")
     mended = {
@@ -74,23 +75,21 @@ def _over(
 
 def _cut_points(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     """Per heavy key, the sorted positions `_cuts` at which a new piece starts."""
-    positions = rows.select(*heavy.key, F.struct(*order).alias("_position"), heavy.piece_count().alias("_pieces"))
-    drawn = positions.where("_pieces > 1").sample(min(1.0, SAMPLES_PER_PIECE / heavy.piece_rows), seed=0)
+    drawn = thinned(rows, [*heavy.key, order[-1]], SAMPLES_PER_PIECE / heavy.piece_rows).where(heavy.is_heavy())
+    drawn = drawn.select(*heavy.key, F.struct(*order).alias("_position"))
     quantile = F.cume_dist().over(Window.partitionBy(*heavy.key).orderBy("_position"))
-    tiled = drawn.withColumn("_tile", F.ceil(quantile * F.col("_pieces")))
+    tiled = drawn.withColumn("_tile", F.ceil(quantile * heavy.piece_count()))
     starts = tiled.groupBy(*heavy.key, "_tile").agg(F.min("_position").alias("_position"))
     return starts.groupBy(*heavy.key).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
 
 def _cut_into_pieces(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
-    """Add `_is_cut`, and `_piece`: how many cuts lie at or before the row, found by binary search."""
+    """Add `_piece`: how many cuts lie at or before the row, found by binary search."""
     # The cuts are written out, so that every task and every retry sees the same ones.
     cuts = materialize(_cut_points(rows, order, heavy))
-    rows = rows.join(F.broadcast(cuts), list(heavy.key), "left")
-    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_piece": F.lit(0)})
-    position = f"struct({', '.join(f'`{name}`' for name in order)})"
+    rows = rows.join(F.broadcast(cuts), list(heavy.key), "left").withColumn("_piece", F.lit(0))
     for bit in reversed(range(max(heavy.pieces.values()).bit_length())):
-        passed = f"_is_cut AND get(_cuts, _piece + {2**bit - 1}) <= {position}"
+        passed = f"get(_cuts, _piece + {2**bit - 1}) <= struct({column_list(order)})"
         rows = rows.withColumn("_piece", F.expr(f"_piece + if({passed}, {2**bit}, 0)"))
     return rows.drop("_cuts")
 
@@ -104,15 +103,10 @@ def _beyond_each_piece(
     earlier_sums: Mapping[str, Column],
 ) -> DataFrame:
     """Per piece of a heavy key, a struct `_outside` with what its neighbours contribute."""
-    position = F.struct(*order)
-    summaries = (
-        pieces.where("_is_cut")
-        .groupBy(*key, "_piece")
-        .agg(
-            *(F.max_by(source, position).alias(name) for name, source in previous.items()),
-            *(F.min_by(source, position).alias(name) for name, source in following.items()),
-            *(F.sum(value).alias(name) for name, value in earlier_sums.items()),
-        )
+    summaries = pieces.groupBy(*key, "_piece").agg(
+        *(_last_value(source, order).alias(name) for name, source in previous.items()),
+        *(_first_value(source, order).alias(name) for name, source in following.items()),
+        *(F.sum(value).alias(name) for name, value in earlier_sums.items()),
     )
     across = _over(
         Window.partitionBy(*key).orderBy("_piece"),
@@ -122,3 +116,14 @@ def _beyond_each_piece(
     )
     outside = F.struct(*(value.alias(name) for name, value in across.items()))
     return materialize(summaries.select(*key, "_piece", outside.alias("_outside")))
+
+
+def _last_value(column: str, order: Sequence[str]) -> Column:
+    """An aggregate. The leading sort column needs only its maximum, which spares Spark a sort."""
+    return F.max(column) if column == order[0] else F.max_by(column, F.struct(*order))
+
+
+def _first_value(column: str, order: Sequence[str]) -> Column:
+    if column == order[0]:
+        return F.when(F.count(column) == F.count("*"), F.min(column))
+    return F.min_by(column, F.struct(*order))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcadence.session import shuffle_partitions
+
 # Equal rows are numbered in runs of this length, each of which may go to another task.
 COPIES_PER_RUN = 20_000
 
@@ -65,7 +67,6 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
     few = counted.where(f"_copies <= {COPIES_PER_RUN}").selectExpr("*", "1L AS _first")
     many = counted.where(f"_copies > {COPIES_PER_RUN}")
     many = many.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_RUN})) AS _first")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = few.unionByName(many.repartition(tasks, *many.columns))
+    runs = few.unionByName(many.repartition(shuffle_partitions(rows.sparkSession), *many.columns))
     numbers = F.expr(f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_RUN - 1})))")
     return runs.select(*rows.columns, numbers.alias(name))

@@ -22,7 +22,5 @@ def with_pages(rows: DataFrame, entries: DataFrame, name: str, *, entry_id: str,
     pages = max(1, math.ceil(entries.count() / PAGE_ENTRIES))
     page = F.pmod(F.hash(entry_id), F.lit(pages)).alias("_page")
     paged = entries.groupBy(page).agg(F.sort_array(F.collect_list(F.struct("*"))).alias(name))
-    # Pairs multiply the work per row, so the rows are dealt over all tasks whatever their size.
-    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), spread_by)
     wanted = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     return lookup(wanted, paged, ["_page"], "inner", spread_by=spread_by).drop("_page")

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcadence.functions.text import column_list
+from tripcadence.session import shuffle_partitions
+
 ROWS_PER_PIECE = "spark.tripcadence.rowsPerPiece"
 SMALL_INPUT_BYTES = "spark.tripcadence.smallInputBytes"
 _DEFAULTS = {ROWS_PER_PIECE: 25_000, SMALL_INPUT_BYTES: 4 << 20}
@@ -36,24 +39,34 @@ class HeavyKeys:
     pieces: dict[int, int]
     piece_rows: int
 
+    def is_heavy(self) -> Column:
+        """Whether a row's key is one of the heavy ones."""
+        return F.expr(f"{_digest(self.key)} IN ({', '.join(f'{digest}L' for digest in self.pieces)})")
+
     def piece_count(self) -> Column:
         """The number of pieces for a row's key, which is 1 for an ordinary key."""
-        digest = _digest(self.key)
-        known = ", ".join(f"{value}L" for value in self.pieces)
-        counts = ", ".join(f"{value}L, {pieces}" for value, pieces in self.pieces.items())
-        return F.expr(f"if({digest} IN ({known}), map({counts})[{digest}], 1)")
+        counts = ", ".join(f"{digest}L, {pieces}" for digest, pieces in self.pieces.items())
+        return F.when(self.is_heavy(), F.expr(f"map({counts})[{_digest(self.key)}]")).otherwise(1)
+
 
+def thinned(rows: DataFrame, columns: Sequence[str], fraction: float) -> DataFrame:
+    """About a fraction of the rows, for estimates. Unlike `sample`, this filter moves down to the scan."""
+    return rows.where(f"pmod({_digest(columns)}, {2**40}) < {math.ceil(fraction * 2**40)}")
 
-def find_heavy_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys | None:
-    """Estimate the sizes of the largest keys, and return those worth splitting, if there are any."""
+
+def find_heavy_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> HeavyKeys | None:
+    """Estimate the sizes of the largest keys, and return those worth splitting, if there are any.
+
+    The column `row_id` tells the rows of one key apart.
+    """
     if _input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES):
         return None
     least = _setting(rows, ROWS_PER_PIECE)
     fraction = min(1.0, SAMPLES_PER_PIECE / least)
-    counts = rows.selectExpr(f"{_digest(key)} AS digest").sample(fraction, seed=0).groupBy("digest").count()
+    counts = thinned(rows, [*key, row_id], fraction).groupBy(F.expr(_digest(key))).count()
     largest = counts.where(F.col("count") > least * fraction).orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
     sizes = {digest: count / fraction for digest, count in largest.collect()}
-    useful_pieces = min(MAX_PIECES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    useful_pieces = min(MAX_PIECES, 4 * shuffle_partitions(rows.sparkSession))
     piece_rows = max(least, math.ceil(sum(sizes.values()) / useful_pieces))
     pieces = {digest: math.ceil(size / piece_rows) for digest, size in sizes.items() if size > piece_rows}
     return HeavyKeys(key, pieces, piece_rows) if pieces else None
@@ -83,7 +96,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    heavy = find_heavy_keys(rows if keys_from is None else keys_from, on)
+    heavy = find_heavy_keys(rows if keys_from is None else keys_from, on, spread_by)
     if heavy is None:
         return rows.join(table, list(on), how)
     pieces = heavy.piece_count()
@@ -93,7 +106,7 @@ def lookup(
 
 
 def _digest(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    return f"xxhash64({column_list(key)})"
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -23,8 +23,6 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """
     values = [name for name in updates.columns if name != key]
     joined = target.join(updates.select(key, F.struct(*values).alias("_new")), key, "left")
-    return joined.selectExpr(
-        *(f"nvl2(_new, _new.`{name}`, `{name}`) AS `{name}`" if name in values else f"`{name}`" for name in target.columns),
-        *(f"_new.`{name}`" for name in values if name not in target.columns),
-        "_new IS NOT NULL AS updated",
-    )
+    old = {name: f"`{name}`" for name in target.columns}
+    merged = {name: F.expr(f"nvl2(_new, _new.`{name}`, {old.get(name, 'NULL')})") for name in values}
+    return joined.select(*target.columns, "_new").withColumns({**merged, "updated": F.isnotnull("_new")}).drop("_new")

@@ -84,7 +84,8 @@ def daily_scoring_run(
         spark, source, ["fato_compra", "dim_cliente", "dim_categoria_cliente", "dim_localidade", "event_calendar"]
     ).values()
 
-    refreshed = run.stage("dim_cliente", lambda: with_refreshed_tiers(customers, purchase_counts(facts)).to(schemas.CUSTOMERS))
+    counts = purchase_counts(facts)
+    refreshed = run.stage("dim_cliente", lambda: with_refreshed_tiers(customers, counts).to(schemas.CUSTOMERS))
     flattened = run.stage(
         "flat_purchases",
         lambda: ExportDimensions(refreshed, tiers, locations).flatten(facts),
@@ -116,4 +117,5 @@ def raw_extract_to_predictions(
     calendar = locate(spark, source, "event_calendar")
     warehouse = Warehouse(spark, output_folder(spark, output)).create()
     label = load_and_enrich(warehouse, source, today=today, seed=seed)
-    return daily_scoring_run(spark, {OTHER_TABLES: warehouse.path, "event_calendar": calendar}, warehouse.path, run_id=label)
+    loaded = {OTHER_TABLES: warehouse.path, "event_calendar": calendar}
+    return daily_scoring_run(spark, loaded, warehouse.path, run_id=label)

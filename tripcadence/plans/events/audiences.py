@@ -35,11 +35,12 @@ def approx_event_audience_overlap(spark: SparkSession, source: Source) -> DataFr
     """
     visited = visits(read_table(spark, source, "travel_export", VISIT_COLUMNS))
     # Sketches skip empty text, which is a valid customer key, so they are given its hash.
-    sketches = visited.groupBy("estado").agg(F.theta_sketch_agg(F.xxhash64("email_cliente"), _SKETCH_BITS).alias("sketch"))
+    sketch = F.theta_sketch_agg(F.xxhash64("email_cliente"), _SKETCH_BITS)
+    sketches = visited.groupBy("estado").agg(sketch.alias("sketch"))
     events = materialize(read_events(spark, source).join(sketches, "estado").select("event_seq", "sketch"))
     paired = with_pages(events, events, "others", entry_id="event_seq", spread_by="event_seq")
-    pairs = paired.select("event_seq", "sketch", F.explode("others").alias("other")).where("event_seq < other.event_seq")
-    estimates = pairs.select(
+    pairs = paired.select("event_seq", "sketch", F.explode("others").alias("other"))
+    estimates = pairs.where("event_seq < other.event_seq").select(
         F.col("event_seq").alias("event_a"),
         F.col("other.event_seq").alias("event_b"),
         F.theta_sketch_estimate(F.theta_union("sketch", "other.sketch", _SKETCH_BITS)).alias("reach"),
@@ -54,9 +55,8 @@ def event_demand_lift(spark: SparkSession, source: Source, *, days: int = 30) ->
     Each event is expanded to its days, which turns the date range into an ordinary join key.
     """
     events = read_events(spark, source).where("data_evento IS NOT NULL")
-    run_up = events.withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(2 * days)))).select(
-        "event_seq", "cidade", "estado", F.date_sub("data_evento", "lead").alias("day"), (F.col("lead") <= days).alias("near")
-    )
+    run_up = events.withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(2 * days))))
+    run_up = run_up.withColumns({"day": F.date_sub("data_evento", "lead"), "near": F.col("lead") <= days})
     destination = {"cidade_ida_destino": "cidade", "estado_ida_destino": "estado"}
     export = read_table(spark, source, "travel_export", ["row_seq", "email_cliente", "data_compra", *destination])
     trips = export.withColumnsRenamed(destination).withColumn("day", purchase_date())

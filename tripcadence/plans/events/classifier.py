@@ -24,7 +24,7 @@ from tripcadence.plans.events.interest import (
     write_event_predictions,
 )
 from tripcadence.schemas import DOUBLE, INT, TEXT, schema_of
-from tripcadence.session import in_parallel
+from tripcadence.session import in_parallel, shuffle_partitions
 from tripcadence.sources.files import report
 from tripcadence.sources.scratch import materialize, output_folder, small_table
 from tripcadence.sources.tables import Source, read_table
@@ -46,9 +46,13 @@ class EventPairs:
         export, events = read_table(spark, source, "travel_export", PROFILE_COLUMNS), read_events(spark, source)
         hosts = events.selectExpr("estado", "estado AS host").distinct()
         # Only states that host an event are listed, so the calendar bounds the list.
-        states = lookup(visits(export).distinct(), hosts, ["estado"], spread_by="email_cliente").groupBy("email_cliente")
-        states = states.agg(F.count("*").alias("states"), F.collect_list("host").alias("visited"))
-        customers = materialize(profile_features(export).join(states, "email_cliente", "left"))
+        states = lookup(visits(export).distinct(), hosts, ["estado"], spread_by="email_cliente")
+        states = states.groupBy("email_cliente").agg(
+            F.count("*").alias("states"), F.collect_list("host").alias("visited")
+        )
+        customers = profile_features(export).join(states, "email_cliente", "left")
+        # Each customer unfolds into many pairs, so they are dealt over all tasks however little room they take.
+        customers = materialize(customers.repartition(shuffle_partitions(spark), "email_cliente"))
         return cls(with_pages(customers, events, "events", entry_id="event_seq", spread_by="email_cliente"), seed)
 
     def fit(self, *, hold_out: bool) -> LogisticModel | None:
@@ -108,8 +112,8 @@ def event_interest_logistic(
     _, accuracy = in_parallel(
         spark, lambda: write_event_predictions(scored, output, "event_interest_logistic"), pairs.accuracy(tested).first
     )
-    scoring = {"scored_by": "model", "fit": model.fit} if model else {"scored_by": "historical share", "fit": _ONE_CLASS}
-    report(spark, output, "event_interest_logistic", **scoring, **accuracy.asDict())
+    scored_by, fit = ("model", model.fit) if model else ("historical share", _ONE_CLASS)
+    report(spark, output, "event_interest_logistic", scored_by=scored_by, fit=fit, **accuracy.asDict())
     return scored.select("event_seq", "email_cliente", "label", "probabilidade_evento")
 
 

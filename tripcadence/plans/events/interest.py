@@ -41,7 +41,8 @@ def read_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_features(export: DataFrame) -> DataFrame:
     """Customer profiles, with their measures named as the `PROFILE_FEATURES`."""
-    return profiles(export).withColumnsRenamed({"purchases": "compras_historicas", "mean_amount": "valor_medio_historico"})
+    names = {"purchases": "compras_historicas", "mean_amount": "valor_medio_historico"}
+    return profiles(export).withColumnsRenamed(names)
 
 
 def pair_features(event_date: Column, event_state: Column) -> dict[str, Column]:
@@ -85,7 +86,9 @@ def publish_event_interest(export: DataFrame, calendar: DataFrame, output: str,
     return shares
 
 
-def event_interest(spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def event_interest(
+    spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Publish each customer's interest in the events of the states they have travelled in.
 
     The score is 1 over the customer's number of states. An event that matches nobody is listed once
@@ -107,15 +110,17 @@ def event_candidate_features(spark: SparkSession, source: Source) -> DataFrame:
     return candidates.select("event_seq", "email_cliente", label, *features, *PROFILE_FEATURES)
 
 
-def top_events_per_customer(spark: SparkSession, source: Source, output: str | None = None, *, count: int = 3) -> DataFrame:
+def top_events_per_customer(
+    spark: SparkSession, source: Source, output: str | None = None, *, count: int = 3
+) -> DataFrame:
     """Publish for each customer the events after their last purchase whose states they visit most."""
     export = read_table(spark, source, "travel_export", [*VISIT_COLUMNS, "data_compra"])
     last_dates = export.groupBy("email_cliente").agg(F.max(purchase_date()).alias("last_purchase_date"))
     candidates = with_events(state_shares(visits(export)).join(last_dates, "email_cliente"), read_events(spark, source))
-    rank = F.row_number().over(Window.partitionBy("email_cliente").orderBy(F.desc("visits"), "data_evento", "event_seq"))
+    best_first = Window.partitionBy("email_cliente").orderBy(F.desc("visits"), "data_evento", "event_seq")
     ranked = candidates.where("data_evento > last_purchase_date").select(
         "email_cliente",
-        rank.alias("event_rank"),
+        F.row_number().over(best_first).alias("event_rank"),
         "event_seq",
         "evento",
         F.datediff("data_evento", "last_purchase_date").alias("dias_para_evento"),
@@ -127,6 +132,5 @@ def top_events_per_customer(spark: SparkSession, source: Source, output: str | N
 
 
 def _historical_interest(shares: DataFrame, events: DataFrame) -> DataFrame:
-    return event_candidates(shares, events).selectExpr(
-        "event_seq", "email_cliente", "coalesce(prob_historica, 0) AS probabilidade_evento", "evento", "data_evento", "cidade"
-    )
+    scored = event_candidates(shares, events).withColumn("probabilidade_evento", F.expr("coalesce(prob_historica, 0)"))
+    return scored.select("event_seq", *PREDICTION_HEADERS)

@@ -34,7 +34,10 @@ def purchase_timestamp(*, default_to_midnight: bool = False) -> Column:
 
 def timed_purchases(export: DataFrame, *, default_to_midnight: bool = False) -> DataFrame:
     """The purchases that have a customer and a valid `purchase_ts`, with their numbers parsed."""
-    timed = export.withColumn("purchase_ts", purchase_timestamp(default_to_midnight=default_to_midnight))
+    # Passing the timestamp through a generator keeps Spark from parsing it a second time for the null
+    # filter, and lets filters on other columns run before the parsing.
+    timestamp = F.explode(F.array(purchase_timestamp(default_to_midnight=default_to_midnight)))
+    timed = export.withColumn("purchase_ts", timestamp)
     kept = timed.where("email_cliente IS NOT NULL AND purchase_ts IS NOT NULL")
     return with_numbers(kept.drop("data_compra", "hora_compra"))
 

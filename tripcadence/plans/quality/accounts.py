@@ -45,7 +45,8 @@ def link_accounts(holdings: DataFrame) -> DataFrame:
         F.min("id_cliente").alias("owner"), (F.min("id_cliente") < F.max("id_cliente")).alias("shared")
     )
     addresses = materialize(addresses)
-    links = lookup(held.distinct(), addresses.where("shared"), ["email_cliente"], "inner", spread_by="id_cliente", keys_from=held)
+    shared = addresses.where("shared")
+    links = lookup(held.distinct(), shared, ["email_cliente"], "inner", spread_by="id_cliente", keys_from=held)
     components = connected_components(links.where("id_cliente <> owner").select("id_cliente", "owner"))
 
     # Each address is counted once, with its lowest holder.

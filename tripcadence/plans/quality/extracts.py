@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcadence import schemas
 from tripcadence.functions.parsing import is_valid_time, parse_amount, parse_count, parse_date, parse_number
+from tripcadence.functions.text import longer_than
 from tripcadence.operators.encoding import stack_columns
 from tripcadence.operators.keys import key_mentions, stacked_keys
 from tripcadence.sources.scratch import output_folder, small_table
@@ -18,7 +19,7 @@ _FIELDS = schemas.PURCHASE_FIELDS.names
 
 def field_problems() -> dict[str, Column]:
     """Per checked field, what is wrong with a non-null value; null if nothing is."""
-    problems = {name: F.when(F.length(name) > width, "too_long") for name, width in schemas.FIELD_WIDTHS.items()}
+    problems = {name: F.when(longer_than(name, width), "too_long") for name, width in schemas.FIELD_WIDTHS.items()}
     problems["time_purchase"] = problems["time_purchase"].when(~is_valid_time(F.col("time_purchase")), "bad_time")
     problems["date_purchase"] = F.when(parse_date(F.col("date_purchase")).isNull(), "bad_date")
     for name, parse in (("gmv_success", parse_amount), ("total_tickets_quantity_success", parse_count)):
@@ -33,7 +34,9 @@ def validate_raw_purchases(spark: SparkSession, source: Source, output: str | No
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
     problems = field_problems()
     judged = raw.withColumns({f"{name}_problem": problem for name, problem in problems.items()})
-    fields = ", ".join(f"struct('{name}' AS column_name, {name}_problem AS problem, {name} AS raw_value)" for name in problems)
+    fields = ", ".join(
+        f"struct('{name}' AS column_name, {name}_problem AS problem, {name} AS raw_value)" for name in problems
+    )
     findings = judged.selectExpr("nk_ota_localizer_id", "received_on", f"inline(array({fields}))")
     return store(findings.dropna(subset=["problem", "raw_value"]), output_folder(spark, output), "extract_findings")
 
@@ -58,10 +61,9 @@ def profile_raw_purchases(spark: SparkSession, source: Source) -> DataFrame:
 def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Find orders delivered more than once. The load drops the order code, so it would count each delivery."""
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
-    versions = (
-        raw.where("nk_ota_localizer_id IS NOT NULL")
-        .groupBy(*_FIELDS)
-        .agg(F.count("*").alias("copies"), F.min("received_on").alias("first"), F.max("received_on").alias("last"))
+    versions = raw.where("nk_ota_localizer_id IS NOT NULL").groupBy(*_FIELDS)
+    versions = versions.agg(
+        F.count("*").alias("copies"), F.min("received_on").alias("first"), F.max("received_on").alias("last")
     )
     orders = versions.groupBy("nk_ota_localizer_id").agg(
         F.sum("copies").alias("deliveries"),
@@ -76,7 +78,8 @@ def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
 def extract_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Collect the extract's customer, location and carrier keys, and tell which the warehouse lacks."""
     parents = {field: schemas.FOREIGN_KEYS["fato_compra"][column] for field, column in schemas.KEY_FIELDS.items()}
-    used = key_mentions(read_table(spark, source, "raw_purchases", list(parents)), parents).groupBy("parent", "key").count()
+    raw = read_table(spark, source, "raw_purchases", list(parents))
+    used = key_mentions(raw, parents).groupBy("parent", "key").count()
     keys = {name: schemas.PRIMARY_KEYS[name] for name in schemas.FACT_DIMENSIONS}
     known = stacked_keys({name: read_table(spark, source, name, [key]) for name, key in keys.items()}, keys)
     matched = used.join(known.selectExpr("table_name AS parent", "key", "true AS known"), ["parent", "key"], "left")

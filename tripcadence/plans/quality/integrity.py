@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcadence import schemas
 from tripcadence.operators.keys import offending_keys, orphan_keys, stacked_keys
+from tripcadence.schemas import TEXT, schema_of
 from tripcadence.sources.scratch import output_folder, small_table
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source, read_tables
@@ -29,7 +30,7 @@ def primary_key_audit(spark: SparkSession, source: Source, output: str | None =
         F.expr("sum(key_rows - 1) FILTER (WHERE key IS NOT NULL)").alias("surplus_rows"),
     )
     sizes = stacked_keys(tables, AUDITED_KEYS).groupBy("table_name").agg(F.count("*").alias("total_rows"))
-    audited = small_table(spark, AUDITED_KEYS.items(), schemas.schema_of(table_name=schemas.TEXT, key_column=schemas.TEXT))
+    audited = small_table(spark, AUDITED_KEYS.items(), schema_of(table_name=TEXT, key_column=TEXT))
     return audited.join(sizes, "table_name", "left").join(faults, "table_name", "left").fillna(0)
 
 

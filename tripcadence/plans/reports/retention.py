@@ -31,7 +31,9 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     months = export.groupBy("email_cliente", F.trunc(purchase_date(), "month").alias("month")).count().dropna()
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email_cliente")))
     age = (month_number(F.col("month")) - month_number(F.col("cohort_month"))).alias("months_since")
-    cohorts = months.groupBy("cohort_month", age).agg(F.count("*").alias("active_customers"), F.sum("count").alias("purchases"))
+    cohorts = months.groupBy("cohort_month", age).agg(
+        F.count("*").alias("active_customers"), F.sum("count").alias("purchases")
+    )
     # Everyone is active in their first month, so the largest count is the cohort's size.
     sized = cohorts.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", F.expr("active_customers / cohort_size"))
@@ -65,7 +67,8 @@ def approx_repurchase_gap_quantiles(spark: SparkSession, source: Source) -> Data
     purchases = timed_purchases(read_table(spark, source, "travel_export", [*TIMELINE_COLUMNS, *group]))
     bars = with_next_purchase(purchases).where("evento = 1").groupBy(*group, "tempo_prox").count()
     quantiles = (histograms.percentile("tempo_prox", percent).alias(f"p{percent}") for percent in GAP_PERCENTILES)
-    return histograms.with_positions(bars, group, "tempo_prox").groupBy(*group).agg(F.sum("count").alias("gaps"), *quantiles)
+    positioned = histograms.with_positions(bars, group, "tempo_prox")
+    return positioned.groupBy(*group).agg(F.sum("count").alias("gaps"), *quantiles)
 
 
 def repurchase_survival_curves(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +89,8 @@ def route_repeat_rates(spark: SparkSession, source: Source, *, days: int = 30) -
     rows = with_next_purchase(purchases.dropna(subset=route), ["email_cliente", *route])
     bars = rows.groupBy(*route, F.expr("if(evento = 1, tempo_prox, NULL)").alias("gap")).count()
     repeats = F.sum(F.when(F.col("gap") <= days, F.col("count")).otherwise(0))
-    return histograms.with_positions(bars, route, "gap").groupBy(*route).agg(
+    positioned = histograms.with_positions(bars, route, "gap")
+    return positioned.groupBy(*route).agg(
         F.sum("count").alias("purchases"),
         # Exactly one of a customer's purchases on a route has no gap: their last.
         F.expr("sum(count) FILTER (WHERE gap IS NULL)").alias("customers"),

@@ -36,7 +36,8 @@ def carrier_route_shares(spark: SparkSession, source: Source, *, leaders: int =
     stacked = F.stack(F.lit(len(schemas.LEGS)), *(column for leg in schemas.LEGS.values() for column in leg))
     legs = facts.select(stacked.alias(*schemas.LEG_COLUMNS)).dropna()
     route = Window.partitionBy("id_origem", "id_destino")
-    ranked = legs.groupBy(*schemas.LEG_COLUMNS).agg(F.count("*").alias("legs")).withColumns(
+    counted = legs.groupBy(*schemas.LEG_COLUMNS).agg(F.count("*").alias("legs"))
+    ranked = counted.withColumns(
         {
             "carrier_rank": F.row_number().over(route.orderBy(F.desc("legs"), "id_viacao")),
             "leg_share": F.col("legs") / F.sum("legs").over(route),

@@ -20,7 +20,7 @@ from tripcadence.operators.skew import lookup
 from tripcadence.plans.purchases import NUMBERS, TIMELINE_COLUMNS, end_of_data, timed_purchases
 from tripcadence.plans.repurchase.encodings import CATEGORIES
 from tripcadence.plans.repurchase.features import PURCHASE_FEATURES, customer_survival_rows, outcome
-from tripcadence.plans.repurchase.sampling import draw_customers
+from tripcadence.plans.repurchase.sampling import run_on_sample
 from tripcadence.schemas import BIGINT, DOUBLE, schema_of
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
@@ -38,6 +38,16 @@ def probability_name(horizon: int) -> str:
     return f"prob_{horizon}dias"
 
 
+def customer_training_rows(purchases: DataFrame, censored_at: Column | None = None) -> tuple[DataFrame, Covariates]:
+    """The complete survival rows of timed purchases, and covariates with the levels found in them all."""
+    rows, levels = in_parallel(
+        purchases.sparkSession,
+        lambda: materialize(customer_survival_rows(purchases, censored_at).dropna(subset=PURCHASE_FEATURES)),
+        lambda: indicator_levels(purchases, CATEGORIES),
+    )
+    return rows, Covariates(PURCHASE_FEATURES, levels)
+
+
 @dataclass(frozen=True)
 class FittedCustomerModel:
     """The model, with the complete survival rows that it was fitted on."""
@@ -47,15 +57,11 @@ class FittedCustomerModel:
 
     @classmethod
     def fit(
-        cls, purchases: DataFrame, *, censored_at: Column | None = None, std_errors: bool = False
+        cls, purchases: DataFrame, *, censored_at: Column | None = None, diagnostics: bool = False
     ) -> FittedCustomerModel:
-        """Fit on timed purchases. Levels are fixed before incomplete rows are dropped."""
-        rows, levels = in_parallel(
-            purchases.sparkSession,
-            lambda: materialize(customer_survival_rows(purchases, censored_at).dropna(subset=PURCHASE_FEATURES)),
-            lambda: indicator_levels(purchases, CATEGORIES),
-        )
-        return cls(fit_cox(rows, Covariates(PURCHASE_FEATURES, levels), outcome(), std_errors=std_errors), rows)
+        """Fit on timed purchases."""
+        rows, covariates = customer_training_rows(purchases, censored_at)
+        return cls(fit_cox(rows, covariates, outcome(), diagnostics=diagnostics), rows)
 
     def customer_probabilities(self, horizon: int = HORIZON_DAYS) -> DataFrame:
         """Per e-mail, the mean probability of its purchases being followed by another in time."""
@@ -80,10 +86,10 @@ def read_model_input(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fit_and_report(
-    spark: SparkSession, source: Source, output: str, job: str, *, std_errors: bool = False
+    spark: SparkSession, source: Source, output: str, job: str, *, diagnostics: bool = False
 ) -> FittedCustomerModel:
     """Fit on the whole export, and report convergence and omitted covariates under the job's name."""
-    fitted = FittedCustomerModel.fit(timed_purchases(read_model_input(spark, source)), std_errors=std_errors)
+    fitted = FittedCustomerModel.fit(timed_purchases(read_model_input(spark, source)), diagnostics=diagnostics)
     report(spark, output, job, fit=fitted.model.fit)
     return fitted
 
@@ -92,25 +98,18 @@ def publish_customer_predictions(
     export: DataFrame, output: str, horizon: int = HORIZON_DAYS, sample_fraction: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit on an export, and write `customer_repurchase.csv` and a report."""
-    spark = export.sparkSession
-    sample = draw_customers(export, sample_fraction, seed)
-    sampled = export.select(*_INPUT_COLUMNS).where(sample.includes(F.col("email_cliente")))
-    fitted = FittedCustomerModel.fit(timed_purchases(sampled))
-    predictions = fitted.customer_probabilities(horizon)
-    _, top = in_parallel(
-        spark,
-        lambda: write_csv(predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE"), output, "customer_repurchase"),
-        lambda: fitted.top_purchases(horizon=horizon).collect(),
-    )
-    report(
-        spark,
-        output,
-        "customer_repurchase",
-        distinct_customers=sample.population,
-        sampled_customers=sample.size,
-        fit=fitted.model.fit,
-        top_purchases=[row.asDict() for row in top],
+
+    def fit(sampled: DataFrame) -> FittedCustomerModel:
+        return FittedCustomerModel.fit(timed_purchases(sampled))
+
+    fitted, counts = run_on_sample(fit, export.select(*_INPUT_COLUMNS), sample_fraction, seed)
+    predictions, top = in_parallel(
+        export.sparkSession,
+        lambda: materialize(fitted.customer_probabilities(horizon)),
+        lambda: [row.asDict() for row in fitted.top_purchases(horizon=horizon).collect()],
     )
+    write_csv(predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE"), output, "customer_repurchase")
+    report(export.sparkSession, output, "customer_repurchase", **counts, fit=fitted.model.fit, top_purchases=top)
     return predictions
 
 
@@ -134,9 +133,9 @@ def customer_repurchase(
 def customer_cox_coefficients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fit the customer model, store it as `customer_model`, and list its coefficients with standard errors."""
     output = output_folder(spark, output)
-    model = fit_and_report(spark, source, output, "customer_cox_coefficients", std_errors=True).model
+    model = fit_and_report(spark, source, output, "customer_cox_coefficients", diagnostics=True).model
     model.save(spark, f"{output}/customer_model")
-    return model.coefficient_table(spark)
+    return model.coefficient_table(spark).drop("drift")
 
 
 def top_scored_purchases(

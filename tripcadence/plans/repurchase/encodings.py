@@ -53,6 +53,5 @@ def one_hot_categories(spark: SparkSession, source: Source, output: str | None =
     export = read_table(spark, source, "travel_export", ["row_seq", *CATEGORIES])
     levels = encoding.indicator_levels(export, CATEGORIES)
     write_json(spark, f"{output_folder(spark, output)}/indicator_levels.json", levels)
-    return export.select(
-        "row_seq", encoding.indicator_flags(levels).alias("flags"), encoding.active_indicators(levels).alias("active_names")
-    )
+    flags, names = encoding.indicator_flags(levels), encoding.active_indicators(levels)
+    return export.select("row_seq", flags.alias("flags"), names.alias("active_names"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.functions.draws import DEFAULT_SEED, Draws
-from tripcadence.models.cox_fit import CoxTask, fit_cox, fit_cox_models
+from tripcadence.models.cox_fit import CoxTask, fit_cox_models
 from tripcadence.models.newton import CONVERGED
 from tripcadence.operators.concordance import area_under_curve, concordance
 from tripcadence.plans.purchases import end_of_data, routed_purchases, timed_purchases
@@ -20,7 +21,7 @@ from tripcadence.plans.repurchase.customers import (
     read_model_input,
 )
 from tripcadence.plans.repurchase.features import TIME_ORDER, outcome
-from tripcadence.plans.repurchase.routes import RIDGE_PENALTY, best_routes, read_route_input, route_training_rows
+from tripcadence.plans.repurchase.routes import RIDGE_PENALTY, fit_and_predict, read_route_input, route_training_rows
 from tripcadence.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from tripcadence.sources.files import report
 from tripcadence.sources.scratch import output_folder, small_table
@@ -58,6 +59,19 @@ def repurchase_calibration(
     )
 
 
+def proportional_hazards_check(
+    spark: SparkSession, source: Source, output: str | None = None, *, significance: float = 0.01
+) -> DataFrame:
+    """Test whether each covariate of the customer model acts alike on quick and on slow repurchases.
+
+    The model assumes so. A positive `drift` means that the coefficient grows with the time since a
+    purchase, and `drifts` marks those beyond chance; for them one horizon's scores mislead at another.
+    """
+    model = fit_and_report(spark, source, output_folder(spark, output), "hazards_check", diagnostics=True).model
+    drifts = F.abs("drift") > NormalDist().inv_cdf(1 - significance / 2)
+    return model.coefficient_table(spark).drop("std_error").withColumn("drifts", drifts)
+
+
 def repurchase_backtest(
     spark: SparkSession, source: Source, output: str | None = None, *, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -65,7 +79,8 @@ def repurchase_backtest(
     earlier, recent = hold_back(timed_purchases(read_model_input(spark, source)), horizon)
     fitted = FittedCustomerModel.fit(earlier)
     report(spark, output_folder(spark, output), "repurchase_backtest", fit=fitted.model.fit)
-    scores = fitted.rows.groupBy("email_cliente").agg(F.max_by(fitted.model.score(), "compras_ate_agora").alias("score"))
+    last_score = F.max_by(fitted.model.score(), "compras_ate_agora")
+    scores = fitted.rows.groupBy("email_cliente").agg(last_score.alias("score"))
     buyers = recent.selectExpr("email_cliente", "true AS bought").distinct()
     ranking = area_under_curve(scores.join(buyers, "email_cliente", "left"), F.col("score"), F.isnotnull("bought"))
     return ranking.toDF("customers", "buyers", "auc")
@@ -87,24 +102,24 @@ def route_backtest(
     are learned from the earlier purchases only. A route with an unknown city is never a hit.
     """
     earlier, recent = hold_back(routed_purchases(read_route_input(spark, source)), horizon)
-    rows, encoder = route_training_rows(earlier)
-    model = fit_cox(rows, encoder.covariates, outcome(), penalty=penalty)
+    predicted, model = fit_and_predict(earlier, penalty, horizon)
     report(spark, output_folder(spark, output), "route_backtest", fit=model.fit)
 
     route = F.struct("origem", "destino").alias("route")
     tried = earlier.dropna(subset=["origem", "destino"]).groupBy("email_cliente", route)
     tried = tried.agg(F.count("*").alias("purchases"), F.max(F.struct(*TIME_ORDER)).alias("last"))
     habits = tried.groupBy("email_cliente").agg(
-        F.max_by("route", F.struct("purchases", "last")).alias("most_frequent"), F.max_by("route", "last").alias("latest")
+        F.max_by("route", F.struct("purchases", "last")).alias("most_frequent"),
+        F.max_by("route", "last").alias("latest"),
     )
-    predicted = best_routes(rows, model, horizon).withColumn("model", route)
-    guesses = predicted.join(habits, "email_cliente", "left")
+    guesses = predicted.withColumn("model", route).join(habits, "email_cliente", "left")
     guesses = guesses.join(recent.selectExpr("email_cliente", "1 AS bought").distinct(), "email_cliente", "left")
     guesses = guesses.unpivot(
         ["email_cliente", "bought", probability_name(horizon)], ["model", "most_frequent", "latest"], "method", "route"
     )
     taken = recent.dropna(subset=["origem", "destino"]).select("email_cliente", route, F.lit(1).alias("hit")).distinct()
-    return guesses.join(taken, ["email_cliente", "route"], "left").groupBy("method").agg(
+    judged = guesses.join(taken, ["email_cliente", "route"], "left")
+    return judged.groupBy("method").agg(
         F.count("*").alias("customers"),
         F.count("bought").alias("buyers"),
         F.count("hit").alias("hits"),

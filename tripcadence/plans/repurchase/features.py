@@ -72,7 +72,7 @@ def customer_survival_rows(purchases: DataFrame, censored_at: Column | None = No
         "valor_medio_historico": F.try_divide("spent", "priced"),
         **calendar_features(F.col("purchase_ts")),
     }
-    return rows.withColumns(features).drop("previous_ts", "next_ts", "spent", "priced")
+    return rows.withColumns(features).select(*purchases.columns, "compras_ate_agora", *features)
 
 
 def route_survival_rows(purchases: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def route_survival_rows(purchases: DataFrame) -> DataFrame:
         "valor_medio_historico": F.expr("nvl2(previous_amount, try_divide(spent, compras_ate_agora), NULL)"),
         **calendar_features(F.col("purchase_ts")),
     }
-    return rows.withColumns(features).drop("previous_ts", "previous_amount", "next_ts", "next_origem", "next_destino", "spent")
+    return rows.withColumns(features).select(*purchases.columns, "compras_ate_agora", *features)
 
 
 def purchase_calendar_features(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,7 +32,8 @@ def cox_models_by_region(
     rows = materialize(rows.dropna())
     regions = distinct_levels(rows.where("evento = 1"), [_REGION])[_REGION]
     tasks = {region: CoxTask(penalty, groups=(number,)) for number, region in enumerate(regions, 1)}
-    models = fit_cox_models(rows, Covariates(PURCHASE_FEATURES), outcome(), level_number(F.col(_REGION), regions), tasks)
+    group = level_number(F.col(_REGION), regions)
+    models = fit_cox_models(rows, Covariates(PURCHASE_FEATURES), outcome(), group, tasks)
 
     fits = {region: model.fit for region, model in models.items()}
     report(spark, output_folder(spark, output), "cox_models_by_region", fits=fits)

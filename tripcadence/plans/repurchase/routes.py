@@ -18,7 +18,7 @@ from tripcadence.plans.purchases import CITIES, NUMBERS, TIMELINE_COLUMNS, route
 from tripcadence.plans.repurchase.customers import HORIZON_DAYS, probability_name
 from tripcadence.plans.repurchase.encodings import CITY_FEATURES, KEPT_LEVELS, city_statistics, with_city_features
 from tripcadence.plans.repurchase.features import PURCHASE_FEATURES, outcome, route_survival_rows
-from tripcadence.plans.repurchase.sampling import draw_customers
+from tripcadence.plans.repurchase.sampling import run_on_sample
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
 from tripcadence.sources.files import read_json, report, write_json
@@ -52,7 +52,7 @@ class RouteEncoder:
 
     def encode(self, survival_rows: DataFrame) -> DataFrame:
         """Add the city features and fold rare categories."""
-        folded = {column: fold_rare(F.col(column), ranked[:KEPT_LEVELS]) for column, ranked in self.ranked_levels.items()}
+        folded = {name: fold_rare(F.col(name), ranked[:KEPT_LEVELS]) for name, ranked in self.ranked_levels.items()}
         return with_city_features(survival_rows, self.cities).withColumns(folded)
 
     def save(self, folder: str) -> None:
@@ -88,7 +88,15 @@ def best_routes(rows: DataFrame, model: CoxModel, horizon: int = HORIZON_DAYS) -
     """
     rank = F.row_number().over(Window.partitionBy("email_cliente").orderBy(F.desc("probability"), "compras_ate_agora"))
     best = rows.withColumn("probability", model.probability(horizon)).withColumn("rank", rank).where("rank = 1")
-    return best.selectExpr("email_cliente", "origem", "destino", f"CAST(probability AS float) AS {probability_name(horizon)}")
+    probability = F.col("probability").cast("float").alias(probability_name(horizon))
+    return best.select("email_cliente", "origem", "destino", probability)
+
+
+def fit_and_predict(purchases: DataFrame, penalty: float, horizon: int) -> tuple[DataFrame, CoxModel]:
+    """Fit the model on routed purchases, and return each customer's best route along with it."""
+    rows, encoder = route_training_rows(purchases)
+    model = fit_cox(rows, encoder.covariates, outcome(), penalty=penalty)
+    return materialize(best_routes(rows, model, horizon)), model
 
 
 def publish_route_predictions(
@@ -100,21 +108,14 @@ def publish_route_predictions(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit on an export, and write `route_repurchase.csv`, most probable first, and a report."""
-    sample = draw_customers(export, sample_fraction, seed)
-    sampled = export.select(*_INPUT_COLUMNS).where(sample.includes(F.col("email_cliente")))
-    rows, encoder = route_training_rows(routed_purchases(sampled))
-    model = fit_cox(rows, encoder.covariates, outcome(), penalty=penalty)
-    predictions = materialize(best_routes(rows, model, horizon))
+
+    def predict(sampled: DataFrame) -> tuple[DataFrame, CoxModel]:
+        return fit_and_predict(routed_purchases(sampled), penalty, horizon)
+
+    (predictions, model), counts = run_on_sample(predict, export.select(*_INPUT_COLUMNS), sample_fraction, seed)
     ranked = predictions.orderBy(F.desc(probability_name(horizon)), "email_cliente")
     write_csv(ranked.toDF("EMAIL_CLIENTE", "ORIGEM", "DESTINO", probability_name(horizon)), output, "route_repurchase")
-    report(
-        export.sparkSession,
-        output,
-        "route_repurchase",
-        distinct_customers=sample.population,
-        sampled_customers=sample.size,
-        fit=model.fit,
-    )
+    report(export.sparkSession, output, "route_repurchase", **counts, fit=model.fit)
     return predictions
 
 
@@ -146,4 +147,4 @@ def route_cox_coefficients(
     )
     model.save(spark, f"{output}/route_model")
     report(spark, output, "route_cox_coefficients", fit=model.fit)
-    return model.coefficient_table(spark).drop("std_error")
+    return model.coefficient_table(spark).drop("std_error", "drift")

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.functions.draws import DEFAULT_SEED
 from tripcadence.operators.sampling import KeySample, draw_keys
+from tripcadence.session import in_parallel
 from tripcadence.sources.scratch import materialize, output_folder
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source, read_table
 
 MINIMUM_CUSTOMERS = 500
 
+Result = TypeVar("Result")
+
 
-def draw_customers(export: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> KeySample:
-    """Draw a share of the export's distinct e-mails, but no fewer than `MINIMUM_CUSTOMERS`."""
+def run_on_sample(
+    work: Callable[[DataFrame], Result], export: DataFrame, fraction: float, seed: int
+) -> tuple[Result, dict[str, int]]:
+    """Run `work` on the purchases of a share of the customers, and count the distinct and sampled ones."""
     emails = export.select("email_cliente").dropna().distinct()
-    return draw_keys(emails if fraction == 1 else materialize(emails), fraction, MINIMUM_CUSTOMERS, seed)
+    if fraction == 1:
+        result, customers = in_parallel(export.sparkSession, lambda: work(export), emails.count)
+        sample = KeySample(customers, customers)
+    else:
+        sample = draw_keys(materialize(emails), fraction, MINIMUM_CUSTOMERS, seed)
+        result = work(export.where(sample.includes(F.col("email_cliente"))))
+    return result, {"distinct_customers": sample.population, "sampled_customers": sample.size}
 
 
 def sample_customers(

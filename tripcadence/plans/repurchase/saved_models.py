@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcadence.models.cox import Covariates, CoxModel, event_probability
+from tripcadence.models.cox import Covariates, CoxModel
 from tripcadence.operators.life_tables import breslow_hazard
 from tripcadence.plans.purchases import NUMBERS, TIMELINE_COLUMNS, timed_purchases
 from tripcadence.plans.repurchase.customers import probability_name
@@ -19,7 +19,10 @@ from tripcadence.sources.tables import Source, read_table
 
 # A compact model to score with until one has been fitted on a deployment's own data.
 STARTER_MODEL = CoxModel(
-    Covariates(["amount", "tickets", "dias_desde_ultima", "compras_ate_agora", "compra_fds"], {"nome_categoria": ["VIP"]}),
+    Covariates(
+        numeric=["amount", "tickets", "dias_desde_ultima", "compras_ate_agora", "compra_fds"],
+        levels={"nome_categoria": ["VIP"]},
+    ),
     coefficients=[-0.0002, -0.05, -0.002, 0.00001, -0.1, 0.6],
     days=[0, 7, 45, 365],
     hazards=[0.2, 0.5, 1.1, 2.0],
@@ -30,7 +33,10 @@ THIRTY_DAY_MODEL = replace(STARTER_MODEL, days=[30], hazards=[0.85])
 
 # Coefficients for the timing of purchases alone, which come without a baseline.
 TIMING_MODEL = CoxModel(
-    Covariates(["dias_desde_ultima", "compra_fds", "compra_mes"]), coefficients=[-0.004, -0.05, -0.01], days=[], hazards=[]
+    Covariates(["dias_desde_ultima", "compra_fds", "compra_mes"]),
+    coefficients=[-0.004, -0.05, -0.01],
+    days=[],
+    hazards=[],
 )
 
 
@@ -57,9 +63,7 @@ def score_with_saved_model(
     output = output_folder(spark, output)
     stored = load_or_install(spark, model, STARTER_MODEL, output)
     scores = _complete_rows(spark, source, stored).select("row_seq", "email_cliente", stored.score().alias("score"))
-    probabilities = {
-        probability_name(days): event_probability(F.lit(float(stored.hazard_at(days))), F.col("score")) for days in horizons
-    }
+    probabilities = {probability_name(days): stored.probability(days, F.col("score")) for days in horizons}
     scored = materialize(scores).withColumns(probabilities).drop("score")
     write_csv(scored, output, "purchase_scores")
     return scored
@@ -76,5 +80,6 @@ def baseline_hazard(spark: SparkSession, source: Source, *, model: str | None =
 
 
 def _complete_rows(spark: SparkSession, source: Source, model: CoxModel) -> DataFrame:
-    export = read_table(spark, source, "travel_export", [*TIMELINE_COLUMNS, *NUMBERS.values(), *model.covariates.levels])
+    columns = [*TIMELINE_COLUMNS, *NUMBERS.values(), *model.covariates.levels]
+    export = read_table(spark, source, "travel_export", columns)
     return model.covariates.complete(customer_survival_rows(timed_purchases(export)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import calendar
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ DEFAULT_TODAY = datetime.date(2025, 7, 1)
 YOUNGEST, OLDEST, YEARS_IN_BUSINESS = 18, 80, 12
 
 
+@dataclass(frozen=True)
+class Places:
+    """The municipalities to draw from: `count` rows, numbered from 0 in the column `place`."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: Source) -> Places:
+        numbered = with_history(municipality_regions(spark, source), [], ["row_seq"], earlier_sums={"place": F.lit(1)})
+        return cls(*materialize_counted(numbered.drop("row_seq")))
+
+
 def email_from_name(name: Column, draws: Draws) -> Column:
     """The name's letters a to z in lower case, a number from 1 to 99 and a domain."""
     letters = F.lower(F.regexp_replace(name, "[^A-Za-z]", ""))
@@ -58,10 +72,8 @@ def invent_customers(keys: DataFrame, *, today: datetime.date = DEFAULT_TODAY, s
     )
 
 
-def invent_locations(keys: DataFrame, geography: DataFrame, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A street name for each `id_localidade`, and one row of `geography` drawn with replacement."""
-    numbered = with_history(geography, [], ["row_seq"], earlier_sums={"place": F.lit(1)})
-    places, count = materialize_counted(numbered.select("place", "cidade", "estado", "regiao"))
+def invent_locations(keys: DataFrame, places: Places, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A street name for each `id_localidade`, and one of the places, drawn with replacement."""
     draws = Draws(F.col("id_localidade"), seed=seed)
     street = F.concat_ws(
         " ",
@@ -69,17 +81,18 @@ def invent_locations(keys: DataFrame, geography: DataFrame, *, seed: int = DEFAU
         draws.choice("street given name", names.GIVEN_NAMES),
         draws.choice("street surname", names.SURNAMES),
     )
-    place = draws.integer("municipality", 0, max(count, 1) - 1)
+    place = draws.integer("municipality", 0, max(places.count, 1) - 1)
     drawn = keys.select("id_localidade", street.alias("nome_localidade"), place.alias("place"))
-    placed = lookup(drawn, places, ["place"], spread_by="id_localidade")
+    placed = lookup(drawn, places.rows, ["place"], spread_by="id_localidade")
     return placed.drop("place").fillna(UNKNOWN_PLACE, ["estado", "regiao"])
 
 
 def invent_carriers(keys: DataFrame, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """A two-word name for each `id_viacao`; names may repeat."""
     draws = Draws(F.col("id_viacao"), seed=seed)
-    words = draws.choice("first word", names.CARRIER_FIRST_WORDS), draws.choice("second word", names.CARRIER_SECOND_WORDS)
-    return keys.select("id_viacao", F.concat_ws(" ", *words).alias("nome_viacao"))
+    first = draws.choice("first word", names.CARRIER_FIRST_WORDS)
+    second = draws.choice("second word", names.CARRIER_SECOND_WORDS)
+    return keys.select("id_viacao", F.concat_ws(" ", first, second).alias("nome_viacao"))
 
 
 def municipality_regions(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,7 +125,7 @@ def enrich_locations(
 ) -> DataFrame:
     """Give every location an invented street and a drawn municipality, and store the dimension."""
     keys = read_table(spark, source, "dim_localidade", ["id_localidade"])
-    locations = invent_locations(keys, municipality_regions(spark, source), seed=seed)
+    locations = invent_locations(keys, Places.read(spark, source), seed=seed)
     return _store_enriched(locations, output, "dim_localidade")
 
 

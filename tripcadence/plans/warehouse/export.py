@@ -49,7 +49,8 @@ class ExportDimensions:
 
 def as_predictor_input(export: DataFrame) -> DataFrame:
     """The flattened star as the text columns that the predictors expect, ordered by `id_compra`."""
-    return export.selectExpr("id_compra AS row_seq", *(f"CAST({name} AS string) AS {name}" for name in EXPORT_COLUMNS[1:]))
+    as_text = (f"CAST({name} AS string) AS {name}" for name in EXPORT_COLUMNS[1:])
+    return export.selectExpr("id_compra AS row_seq", *as_text)
 
 
 def write_export(export: DataFrame, output: str) -> None:

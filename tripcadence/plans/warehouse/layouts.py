@@ -43,8 +43,8 @@ def cluster_fact_by_route(spark: SparkSession, source: Source, output: str | Non
 
     def store_leg(leg: str) -> DataFrame:
         stored = BY_ROUTE[leg].write(facts.dropna("all", subset=schemas.LEGS[leg]), output)
-        named = stored.withColumnsRenamed(dict(zip(schemas.LEGS[leg], schemas.LEG_COLUMNS, strict=True)))
-        return named.select(F.lit(leg).alias("leg"), *schemas.LEG_COLUMNS, "id_cliente", "quantidade_passagens", "data_compra")
+        ids = dict(zip(schemas.LEG_COLUMNS, map(F.col, schemas.LEGS[leg]), strict=True))
+        return stored.withColumns({"leg": F.lit(leg), **ids})
 
     legs = union_all(in_parallel(spark, *(partial(store_leg, leg) for leg in schemas.LEGS)))
     return legs.groupBy("leg", *schemas.LEG_COLUMNS).agg(

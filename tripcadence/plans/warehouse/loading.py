@@ -18,6 +18,7 @@ from tripcadence import schemas
 from tripcadence.functions.draws import DEFAULT_SEED
 from tripcadence.functions.identity import as_uuid, content_digest
 from tripcadence.functions.parsing import parse_amount, parse_count, parse_date
+from tripcadence.functions.text import longer_than
 from tripcadence.operators.keys import number_copies, offending_keys, orphan_keys, stacked_keys, union_all
 from tripcadence.plans.warehouse import enrichment
 from tripcadence.plans.warehouse.star import Warehouse
@@ -39,10 +40,10 @@ class IntegrityError(ValueError):
 def quarantine_reason() -> Column:
     """Why a raw purchase doesn't fit the warehouse; null if it does."""
     problems = (
-        f"if(length({field}) > {width}, '{field} exceeds {width} characters', NULL)"
+        F.when(longer_than(field, width), f"{field} exceeds {width} characters")
         for field, width in schemas.FIELD_WIDTHS.items()
     )
-    return F.expr(f"coalesce({', '.join(problems)})")
+    return F.coalesce(*problems)
 
 
 def quarantine_of(warehouse: Warehouse) -> StoredTable:
@@ -162,12 +163,10 @@ def load_and_enrich(warehouse: Warehouse, source: Source, *, today: datetime.dat
     """Load the source's extract with invented attributes, report the counts, and return its label."""
     spark = warehouse.spark
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
-    label, geography = in_parallel(
-        spark, lambda: extract_label(raw), lambda: enrichment.municipality_regions(spark, source)
-    )
+    label, places = in_parallel(spark, lambda: extract_label(raw), lambda: enrichment.Places.read(spark, source))
     enrichers = {
         "dim_cliente": partial(enrichment.invent_customers, today=today, seed=seed),
-        "dim_localidade": partial(enrichment.invent_locations, geography=geography, seed=seed),
+        "dim_localidade": partial(enrichment.invent_locations, places=places, seed=seed),
         "dim_viacao": partial(enrichment.invent_carriers, seed=seed),
     }
     inserted = load_extract(warehouse, raw, label, enrichers)
@@ -184,7 +183,7 @@ def _check_keys(warehouse: Warehouse, staged: Mapping[str, Commit]) -> None:
         for name, table in warehouse.tables.items()
         if name != "fato_compra"
     }
-    repeated = offending_keys({**new, **dimensions}, {name: schemas.PRIMARY_KEYS[name] for name in new})
+    repeated = offending_keys(new, {name: schemas.PRIMARY_KEYS[name] for name in new})
     parents = stacked_keys(dimensions, {name: schemas.PRIMARY_KEYS[name] for name in dimensions})
     orphans = orphan_keys(new, {name: keys for name, keys in schemas.FOREIGN_KEYS.items() if name in new}, parents)
     for examples in in_parallel(warehouse.spark, partial(repeated.take, 5), partial(orphans.take, 5)):

@@ -46,6 +46,11 @@ class Warehouse:
         in_parallel(self.spark, *(partial(start, name) for name in self.tables))
         return self
 
+    def create_views(self) -> None:
+        """Offer the tables' present content to `spark.sql`, as temporary views under their names."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
 
 def column_census(name: str, rows: DataFrame) -> DataFrame:
     """Per column of a table: its position, the table's rows and the rows in which it isn't null."""

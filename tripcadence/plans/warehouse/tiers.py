@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripcadence import schemas
 from tripcadence.functions.tiers import NEW_UP_TO, RECURRING_UP_TO, customer_tier
 from tripcadence.operators.skew import lookup
-from tripcadence.sources.scratch import output_folder
+from tripcadence.sources.scratch import materialize, output_folder
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source, read_table
 
@@ -58,7 +58,7 @@ def refresh_customer_tiers(
     Name the warehouse as both `source` and `output` to refresh it in place. Readers see the earlier
     dimension until the new one is complete.
     """
-    counts = purchase_counts(read_table(spark, source, "fato_compra", ["id_cliente"]))
+    counts = materialize(purchase_counts(read_table(spark, source, "fato_compra", ["id_cliente"])))
     refreshed = with_refreshed_tiers(read_table(spark, source, "dim_cliente"), counts, new_up_to, recurring_up_to)
     store(refreshed.to(schemas.CUSTOMERS), output_folder(spark, output), "dim_cliente")
     return refreshed.select("id_cliente", "purchases", "previous_categoria", "id_categoria")
@@ -67,7 +67,9 @@ def refresh_customer_tiers(
 def tier_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many customers, purchases and how much revenue the next refresh moves between tiers."""
     facts = read_table(spark, source, "fato_compra", ["id_cliente", "valor_total_passagem"])
-    totals = facts.groupBy("id_cliente").agg(F.count("*").alias("purchases"), F.sum("valor_total_passagem").alias("spent"))
+    totals = facts.groupBy("id_cliente").agg(
+        F.count("*").alias("purchases"), F.sum("valor_total_passagem").alias("spent")
+    )
     refreshed = with_refreshed_tiers(read_table(spark, source, "dim_cliente", ["id_cliente", "id_categoria"]), totals)
     moves = refreshed.withColumnsRenamed({"previous_categoria": "from_categoria", "id_categoria": "to_categoria"})
     return moves.groupBy("from_categoria", "to_categoria").agg(

@@ -70,8 +70,8 @@ def write_csv(rows: DataFrame, output: str, name: str, headers: Mapping[str, str
     files. A path that holds anything but an earlier Spark output is refused, not overwritten.
     """
     spark, path = rows.sparkSession, f"{output}/{name}.csv"
-    present = (found.rpartition("/")[2] for found in files.glob(spark, f"{path}/*"))
-    if files.is_file(spark, path) or not all(entry.startswith(("part-", "_", ".")) for entry in present):
+    foreign = files.count_matches(spark, f"{path}/[^_.]*") - files.count_matches(spark, f"{path}/part-*")
+    if foreign or files.is_file(spark, path):
         raise FileExistsError(f"{path} is not an earlier output of this job")
     if headers:
         rows = rows.select(*headers).toDF(*headers.values())
@@ -102,7 +102,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     )
     grouped = defaultdict(list)
     for file, header, spans_lines in sorted(layouts.collect()):
-        grouped[header, spans_lines].append(unquote(file))
+        grouped[header, spans_lines].append(files.as_pattern(unquote(file)))
     if not grouped:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     return grouped

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from typing import Any
 
@@ -30,16 +31,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def as_pattern(name: str) -> str:
+    """A glob pattern that matches exactly this name."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a Hadoop glob pattern; unlike `glob`, it doesn't fetch each one."""
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -69,7 +69,7 @@ class StoredTable:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether anything has been written to a table at this path."""
-        return files.any_match(spark, f"{path}/commit=*")
+        return files.count_matches(spark, f"{path}/commit=*") > 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -103,6 +103,14 @@ class StoredTable:
         start = max((at for at, commit in enumerate(commits) if commit.kind == "replace"), default=0)
         return commits[start:]
 
+    def superseded_files(self) -> list[str]:
+        """Patterns of the data files that no new reader needs, for the storage's retention tooling.
+
+        The markers must stay, because they are the record of which labels have been applied.
+        """
+        live = self.live_commits()
+        return [f"{self.path}/{commit.folder}/[^_]*" for commit in self.commits() if commit not in live]
+
     def find(self, label: str) -> Commit | None:
         """The latest published commit with this label."""
         return next((commit for commit in reversed(self.commits()) if commit.label == label), None)
@@ -139,15 +147,23 @@ class StoredTable:
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or the chosen commits. Later writes don't affect the result."""
         commits = self.live_commits() if commits is None else commits
+        rows = self.versions(commits)
+        return self.newest(rows) if self.key and len(commits) > 1 else rows.select(*self.schema.names)
+
+    def versions(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """Every stored row with its `commit`, superseded upserts included. This needs no shuffle."""
+        commits = self.live_commits() if commits is None else commits
+        schema = schema_of(self.schema, commit=TEXT)
         if not commits:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(schema_of(self.schema, commit=TEXT)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
-        if self.key and len(commits) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.key))
-            newest = F.max_by(values, F.struct(self.newest_by)).alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.select(*self.schema.names)
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The current row of each key among the `versions`, which may first be narrowed to some keys."""
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        newest = versions.groupBy(*self.key).agg(F.max_by(values, F.struct(self.newest_by)).alias("newest"))
+        return newest.select(*(name if name in self.key else f"newest.{name}" for name in self.schema.names))
 
 
 def store(rows: DataFrame, output: str, name: str) -> DataFrame:

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, source: Source, name: str, columns: Sequence
     declared = schemas.TABLES[name]
     schema = StructType([declared[column] for column in columns or declared.names])
     path = locate(spark, source, name)
-    if path.endswith(".parquet") or files.any_match(spark, f"{path}/*.parquet"):
+    if path.endswith(".parquet") or files.count_matches(spark, f"{path}/*.parquet"):
         rows = spark.read.parquet(path)
     elif files.exists(spark, f"{path}/{DEFINITION}"):
         rows = StoredTable.open(spark, path).read()

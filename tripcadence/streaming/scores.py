@@ -21,7 +21,9 @@ from tripcadence.sources.stored import StoredTable
 from tripcadence.sources.tables import Source
 from tripcadence.streaming.runner import arriving, drain
 
-_PURCHASE = schema_of(row_seq=BIGINT, email_cliente=TEXT, purchase_ts=TIMESTAMP)
+_GAPS = schema_of(
+    row_seq=BIGINT, email_cliente=TEXT, purchase_ts=TIMESTAMP, next_seq=BIGINT, tempo_prox=BIGINT, evento=INT
+)
 _TOTALS = schema_of(purchases=BIGINT, spent=DOUBLE, priced=BIGINT)
 
 
@@ -30,28 +32,29 @@ def stream_purchase_gaps(
 ) -> DataFrame:
     """Keep each purchase's time to the next one current, revising the row before a late purchase."""
     output = output_folder(spark, output)
-    schema = schema_of(_PURCHASE, next_ts=TIMESTAMP, next_seq=BIGINT, tempo_prox=BIGINT, evento=INT)
-    gaps = StoredTable(spark, f"{output}/purchase_gaps", schema, key=["email_cliente", "row_seq"]).create()
+    gaps = StoredTable(spark, f"{output}/purchase_gaps", _GAPS, key=["email_cliente", "row_seq"]).create()
     purchases = timed_purchases(arriving(spark, source, "travel_export", files_per_batch).select(*TIMELINE_COLUMNS))
-    drain(purchases, output, "gaps", lambda batch, label: gaps.append(changed_gaps(gaps.read(), batch), label))
-    return gaps.read().select("row_seq", "email_cliente", "next_seq", "tempo_prox", "evento")
+    drain(purchases, output, "gaps", lambda batch, label: gaps.append(changed_gaps(gaps.versions(), batch), label))
+    return gaps.read().drop("purchase_ts")
 
 
 def changed_gaps(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's purchases with their gaps, and the stored ones that now have another successor.
+    """The batch's purchases with their gaps, and the stored ones that one of them now follows.
 
-    Only the tail of a history is reordered, from the last purchase before the batch's earliest.
+    Only the tail of a history is reordered. All that lies before the batch's earliest purchase
+    shrinks to its last row before any shuffle.
     """
     earliest = batch.groupBy("email_cliente").agg(F.min("purchase_ts").alias("since"))
-    tails = lookup(stored, earliest, ["email_cliente"], "inner", spread_by="row_seq").where("next_ts IS NULL OR next_ts >= since")
-    tails = tails.selectExpr(*_PURCHASE.names, "true AS is_stored", "next_seq AS stored_next")
+    touched = lookup(stored, earliest, ["email_cliente"], "inner", spread_by="row_seq")
+    tails = touched.groupBy("email_cliente", F.expr("if(purchase_ts < since, NULL, row_seq)"))
+    tails = tails.agg(F.max(F.struct(*TIME_ORDER)).alias("last")).select("email_cliente", "last.*")
     rows = with_history(
-        batch.unionByName(tails, allowMissingColumns=True),
+        batch.withColumn("is_new", F.lit(True)).unionByName(tails, allowMissingColumns=True),
         ["email_cliente"],
         TIME_ORDER,
-        following={"next_ts": "purchase_ts", "next_seq": "row_seq"},
+        following={"next_ts": "purchase_ts", "next_seq": "row_seq", "next_is_new": "is_new"},
     )
-    return rows.where("is_stored IS NULL OR next_seq IS DISTINCT FROM stored_next").withColumns(durations(F.col("next_ts")))
+    return rows.where("is_new OR next_is_new").withColumns(durations(F.col("next_ts")))
 
 
 def stream_repurchase_scores(
@@ -73,16 +76,20 @@ def stream_repurchase_scores(
     purchases = timed_purchases(export.select(*TIMELINE_COLUMNS, *NUMBERS.values(), *stored.covariates.levels))
     schema = schema_of([*purchases.schema, *_TOTALS], previous_ts=TIMESTAMP, prob_30dias=DOUBLE)
     scores = StoredTable(spark, f"{output}/repurchase_scores", schema, key=["email_cliente"]).create()
-    drain(purchases, output, "scores", lambda batch, label: scores.append(changed_scores(scores.read(), batch, stored), label))
+
+    def rescore(batch: DataFrame, label: str) -> None:
+        known = scores.versions().join(batch.select("email_cliente").distinct(), "email_cliente", "left_semi")
+        scores.append(changed_scores(scores.newest(known), batch, stored), label)
+
+    drain(purchases, output, "scores", rescore)
     return scores.read().selectExpr("email_cliente", "purchases", "purchase_ts AS last_ts", "prob_30dias")
 
 
-def changed_scores(stored: DataFrame, batch: DataFrame, model: CoxModel) -> DataFrame:
-    """The new summary and score of each customer with a purchase in the batch."""
+def changed_scores(known: DataFrame, batch: DataFrame, model: CoxModel) -> DataFrame:
+    """The new summary and score of each customer in the batch, given the `known` ones' stored rows."""
     added = batch.groupBy("email_cliente").agg(
         F.count("*").alias("purchases"), F.sum("amount").alias("spent"), F.count("amount").alias("priced")
     )
-    known = stored.join(added, "email_cliente", "left_semi")
     totals = added.union(known.select(*added.columns)).groupBy("email_cliente")
     totals = totals.agg(*(F.sum(name).alias(name) for name in _TOTALS.names))
 
@@ -99,7 +106,8 @@ def changed_scores(stored: DataFrame, batch: DataFrame, model: CoxModel) -> Data
         "valor_medio_historico": F.expr("try_divide(spent - coalesce(amount, 0), priced - nvl2(amount, 1, 0))"),
         **calendar_features(F.col("purchase_ts")),
     }
-    return latest.join(totals, "email_cliente").withColumns(features).withColumn("prob_30dias", model.probability(HORIZON_DAYS))
+    summaries = latest.join(totals, "email_cliente").withColumns(features)
+    return summaries.withColumn("prob_30dias", model.probability(HORIZON_DAYS))
 
 
 def stream_event_interest(

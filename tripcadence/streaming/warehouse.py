@@ -32,7 +32,8 @@ def stream_load_purchases(
     enriched. Facts keep their `received_on`. Returns what each arrival day has added.
     """
     output = output_folder(spark, output)
-    warehouse = Warehouse(spark, output, schema_of(schemas.FACTS, received_on=DATE)).create(source, schemas.FACT_DIMENSIONS)
+    dated_facts = schema_of(schemas.FACTS, received_on=DATE)
+    warehouse = Warehouse(spark, output, dated_facts).create(source, schemas.FACT_DIMENSIONS)
     raw = arriving(spark, source, "raw_purchases", files_per_batch).drop("order_note")
     drain(raw, output, "load", partial(load_extract, warehouse))
     return _additions_by_day(warehouse)
@@ -51,8 +52,9 @@ def refresh_tiers_incremental(
     counts = StoredTable(spark, f"{output}/purchase_counts", totals.schema, key=["id_cliente"]).create()
     drain_aggregate(totals, output, "tiers", counts)
     refreshed = with_refreshed_tiers(read_table(spark, source, "dim_cliente"), counts.read())
-    store(refreshed.to(schemas.CUSTOMERS), output, "dim_cliente")
-    return refreshed.select("id_cliente", "purchases", "id_categoria")
+    customers = store(refreshed.to(schemas.CUSTOMERS), output, "dim_cliente")
+    counted = customers.join(counts.read(), "id_cliente", "left").fillna(0, "purchases")
+    return counted.select("id_cliente", "purchases", "id_categoria")
 
 
 def stream_upsert_customers(
