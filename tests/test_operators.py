@@ -104,12 +104,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 @pytest.mark.parametrize("points_per_task", [60, 10**6])
 def test_concordance_with_tied_scores_and_durations(spark, monkeypatch, points_per_task):
     monkeypatch.setattr(concordance, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(concordance, "FEWEST_POINTS", points_per_task)
     draw = random.Random(2)
     rows = [(draw.choice((0.0, draw.randrange(40) / 7)), draw.randrange(300), draw.randrange(2)) for _ in range(900)]
     pairs, share = brute_force.concordance(*zip(*rows, strict=True))
     outcome = concordance.outcome_code(F.col("duration"), F.col("event"))
     frame = spark.createDataFrame(rows, "score double, duration long, event int")
-    actual = concordance.concordance(frame, F.col("score"), outcome, points_per_task).first()
+    actual = concordance.concordance(frame, F.col("score"), outcome).first()
     assert (actual.rows, actual.comparable_pairs, actual.concordance) == (900, pairs, pytest.approx(share, rel=1e-12))
 
 

@@ -25,7 +25,7 @@ from tripcadence.operators.blocks import Blocks, cached_blocks
 log = logging.getLogger("tripcadence")
 
 # Limits the size of a pass's result; further models take further passes.
-MODELS_PER_PASS = 32
+MODELS_PER_PASS = 16
 
 # A covariate is constant if its deviation is below this share of its mean, and redundant if the
 # earlier covariates leave less than this share of its variance unexplained.
@@ -65,7 +65,8 @@ def fit_cox_models(
     """
     # One array column crosses into Python about twice as fast as a column per value.
     values = F.array(*covariates.numeric, *covariates.level_numbers(), group, outcome.cast("double")).alias("values")
-    with cached_blocks(covariates.complete(rows).select(values), prepare_block) as blocks, np.errstate(all="ignore"):
+    inputs = covariates.complete(rows).select(values)
+    with cached_blocks(inputs, prepare_block, 1 + len(covariates.names)) as blocks, np.errstate(all="ignore"):
         fits = _fit_all(partial(_run_pass, blocks, covariates), tasks)
         models = {name: fits[name].model(covariates) if name in fits else _unfitted(covariates) for name in tasks}
     for name, model in models.items():
@@ -136,19 +137,19 @@ class _RowSet:
 
     def omitted(self, *, allow_redundant: bool) -> dict[int, str]:
         """The covariates that cannot be estimated, each with the reason."""
-        reasons, basis = {}, []
-        correlation = self.covariance / np.outer(self.deviation, self.deviation)
+        reasons = {}
+        unexplained = self.covariance / np.outer(self.deviation, self.deviation)
         for at, deviation in enumerate(self.deviation):
             if not np.isfinite(deviation):
                 reasons[at] = "too large"
             elif deviation <= _CONSTANT * abs(self.mean[at]):
                 reasons[at] = "constant"
-            elif not allow_redundant:
-                link = correlation[basis, at]
-                if 1 - link @ np.linalg.solve(correlation[np.ix_(basis, basis)], link) < _REDUNDANT:
-                    reasons[at] = "redundant"
-                else:
-                    basis.append(at)
+            elif allow_redundant:
+                continue
+            elif unexplained[at, at] < _REDUNDANT:
+                reasons[at] = "redundant"
+            else:
+                unexplained -= np.outer(unexplained[at], unexplained[at]) / unexplained[at, at]
         return reasons
 
 

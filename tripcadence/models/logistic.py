@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 
 log = logging.getLogger("tripcadence")
 
+_USUAL_CASES_PER_ROW = 100
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -57,7 +59,7 @@ def fit_logistic(rows: DataFrame, shared: Sequence[str], cases: Column, c: float
     """
     inputs = rows.select(*shared, cases.alias("cases"))
     names = [*shared, *inputs.schema["cases"].dataType.elementType.names[:-1]]
-    with cached_blocks(inputs, _prepare_block) as blocks, np.errstate(all="ignore"):
+    with cached_blocks(inputs, _prepare_block, _USUAL_CASES_PER_ROW) as blocks, np.errstate(all="ignore"):
 
         def evaluate(weights: np.ndarray) -> newton.Evaluation | None:
             sums = blocks.aggregate(partial(_likelihood_sums, len(shared), weights), _added)
@@ -70,7 +72,7 @@ def fit_logistic(rows: DataFrame, shared: Sequence[str], cases: Column, c: float
         if positives in (0, total):
             return None
         mean_square = 4 * np.diag(start.information) / total
-        scale = np.sqrt(np.where(mean_square > 0, mean_square, 1.0))
+        scale = np.sqrt(np.where(np.isfinite(mean_square) & (mean_square > 0), mean_square, 1.0))
         penalties = np.append(0.0, np.full(len(names), 1 / c))
 
         ascent = newton.NewtonAscent(len(scale))

@@ -12,6 +12,7 @@ import numpy as np
 CONVERGED = "converged"
 NO_ROWS = "no rows to fit"
 NO_FINITE_OPTIMUM = "did not converge: the likelihood has no single finite optimum"
+OVERFLOW = "did not converge: the inputs are too large to compute with"
 OUT_OF_PASSES = "did not converge within the allowed passes"
 
 MAX_PASSES = 80
@@ -75,6 +76,8 @@ class NewtonAscent:
                 self.outcome = CONVERGED if unique else NO_FINITE_OPTIMUM
             elif length > _LONG_STEP and evaluation.gradient @ step < _NEGLIGIBLE_GAIN:
                 self.trial, self.outcome = self.accepted, NO_FINITE_OPTIMUM
+        elif self.passes == 1:
+            self.outcome = OVERFLOW
         else:
             self.trial = self.accepted + (self.trial - self.accepted) * (0.5 if evaluation.finite else 0.1)
         if self.outcome is None and self.passes >= MAX_PASSES:

@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-BLOCK_ROWS = 40_000
-MERGE_FAN_IN = 64
+# About how many numbers a block unfolds into during a pass, which bounds a task's memory.
+BLOCK_VALUES = 1_000_000
+# The most partial results that one task merges, or that are collected.
+MERGE_FAN_IN = 32
 
 Block = list[np.ndarray]
 Merge = Callable[[Any, Any], Any]
@@ -54,9 +56,13 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, prepare: Callable[[pa.Table], Block]) -> Iterator[Blocks]:
-    """Turn each chunk of rows into a block with `prepare`, and keep the blocks cached inside the context."""
-    payloads = rows.mapInArrow(partial(_pack, prepare), "payload binary").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+def cached_blocks(rows: DataFrame, prepare: Callable[[pa.Table], Block], row_values: int) -> Iterator[Blocks]:
+    """Turn each chunk of rows into a block with `prepare`, and keep the blocks cached inside the context.
+
+    `row_values` is about how many numbers a pass makes of one row.
+    """
+    pack = partial(_pack, prepare, math.ceil(BLOCK_VALUES / row_values))
+    payloads = rows.mapInArrow(pack, "payload binary").persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield Blocks(payloads, payloads.rdd.getNumPartitions())
     finally:
@@ -76,8 +82,10 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _pack(prepare: Callable[[pa.Table], Block], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, BLOCK_ROWS):
+def _pack(
+    prepare: Callable[[pa.Table], Block], rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, rows):
         yield _as_batch([_narrowed(values) for values in prepare(chunk)])
 
 

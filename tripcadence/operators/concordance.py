@@ -18,17 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcadence.operators.blocks import MERGE_FAN_IN, ship_with_tasks
+from tripcadence.session import shuffle_partitions
 from tripcadence.sources.scratch import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
+# A task holds its distinct pairs of score and outcome in memory: at least and at most about this many.
+FEWEST_POINTS, MOST_POINTS = 50_000, 5_000_000
+
 
 def outcome_code(duration: Column, event: Column) -> Column:
     """One number that orders outcomes: by duration, an event (even) before a censored row (odd)."""
     return (duration * 2 + 1 - event).cast("bigint")
 
 
-def concordance(rows: DataFrame, score: Column, outcome: Column, points_per_task: int = 250_000) -> DataFrame:
+def concordance(rows: DataFrame, score: Column, outcome: Column) -> DataFrame:
     """One row with `rows`, `events`, `comparable_pairs` and `concordance`, given an `outcome_code`.
 
     A pair is comparable if one row has an event and the other outlasts it. It is concordant if the
@@ -37,7 +41,8 @@ def concordance(rows: DataFrame, score: Column, outcome: Column, points_per_task
     points = rows.groupBy(score.cast("double").alias("score"), outcome.alias("outcome")).count()
     points, size = materialize_counted(points)
     points = points.withColumn("concordant", F.lit(0.0))
-    tasks, tie_credit = math.ceil(size / points_per_task), 0.5
+    tasks = math.ceil(max(size / MOST_POINTS, min(size / FEWEST_POINTS, shuffle_partitions(rows.sparkSession))))
+    tie_credit = 0.5
     while tasks > 1:
         ranges = points.repartitionByRange(tasks, "score")
         points = materialize(ranges.mapInArrow(partial(_collapse, tie_credit), points.schema))

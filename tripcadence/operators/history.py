@@ -31,7 +31,8 @@ def with_history(
     """Add columns that depend on a row's place among the rows of its key.
 
     `order` sorts ascending, nulls first, and must be unique within a key. An empty `key` makes the
-    whole table one history. Each mapping goes from the name of a new column to its source:
+    whole table one history; a null key is never split. Each mapping goes from the name of a new
+    column to its source:
 
     * `previous`: a column's value in the row before, null in the first row;
     * `following`: a column's value in the row after, null in the last row;

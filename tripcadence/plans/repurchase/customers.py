@@ -106,7 +106,7 @@ def publish_customer_predictions(
     predictions, top = in_parallel(
         export.sparkSession,
         lambda: materialize(fitted.customer_probabilities(horizon)),
-        lambda: [row.asDict() for row in fitted.top_purchases(horizon=horizon).collect()],
+        lambda: [row.asDict() for row in fitted.top_purchases(horizon=horizon).drop("email_cliente").collect()],
     )
     write_csv(predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE"), output, "customer_repurchase")
     report(export.sparkSession, output, "customer_repurchase", **counts, fit=fitted.model.fit, top_purchases=top)

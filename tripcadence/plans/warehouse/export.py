@@ -37,14 +37,15 @@ class ExportDimensions:
 
     def flatten(self, facts: DataFrame) -> DataFrame:
         """One export row per fact; a null or unknown key gives nulls."""
-        customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
-        rows = lookup(facts, customers, ["id_cliente"], spread_by="id_compra")
-        rows = lookup(rows, self.tiers, ["id_categoria"], spread_by="id_compra")
+        rows = facts
+        # Locations come first: their attributes are shorter than their ids, which lightens any later shuffle.
         for role, attributes in _ROLE_ATTRIBUTES.items():
             columns = ["id_localidade", *attributes]
             places = self.locations.selectExpr(*(f"{column} AS {column}_{role}" for column in columns))
             rows = lookup(rows, places, [f"id_localidade_{role}"], spread_by="id_compra", keys_from=facts)
-        return rows.select(*EXPORT_COLUMNS)
+        customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
+        rows = lookup(rows, customers, ["id_cliente"], spread_by="id_compra", keys_from=facts)
+        return lookup(rows, self.tiers, ["id_categoria"], spread_by="id_compra").select(*EXPORT_COLUMNS)
 
 
 def as_predictor_input(export: DataFrame) -> DataFrame:

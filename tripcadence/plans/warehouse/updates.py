@@ -26,7 +26,9 @@ def update_customers_by_key(spark: SparkSession, source: Source, output: str | N
     )
     seen = Observation()
     counted = merged.observe(seen, F.count_if("updated").alias("rows"), F.sum("versions").alias("updates"))
-    _, offered = in_parallel(spark, lambda: store(counted.to(schemas.CUSTOMERS), output, "dim_cliente"), updates.count)
+    dimension = counted.to(schemas.CUSTOMERS)
+    stored, offered = in_parallel(spark, lambda: store(dimension, output, "dim_cliente"), updates.count)
     unmatched = offered - (seen.get["updates"] or 0)
     report(spark, output, "update_customers", rows_updated=seen.get["rows"], updates_without_match=unmatched)
-    return merged.select(*schemas.CUSTOMERS.names, "updated")
+    named = updates.selectExpr("id_cliente", "true AS updated").distinct()
+    return stored.join(named, "id_cliente", "left").fillna(False, "updated")

@@ -31,6 +31,7 @@ def read_csv(
     `headers` maps each wanted column to its name in the files. Files may order their columns
     differently and hold others, but one that lacks a column stops the read, unless that column is
     `optional`. With `numbered`, `row_seq` counts the rows from 1, by file name and position.
+    The files are parsed once, into a scratch table, however often the result is used.
     """
     parts = []
     for (header, spans_lines), paths in _files_by_layout(spark, path).items():
@@ -53,7 +54,7 @@ def read_csv(
         values = (null_if_missing(text).alias(column) for column, text in picked.items())
         parts.append(fields.select(*values, *(_position() if numbered else ())))
     rows = reduce(DataFrame.unionByName, parts)
-    return _numbered(rows).select("row_seq", *headers) if numbered else rows
+    return _numbered(rows).select("row_seq", *headers) if numbered else materialize(rows)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ OTHER_TABLES = "*"
 
 def locate(spark: SparkSession, source: Source, name: str) -> str:
     """The path of a table; a missing table stops the job."""
-    paths = {OTHER_TABLES: source} if isinstance(source, str) else source
+    paths = source if isinstance(source, Mapping) else {OTHER_TABLES: str(source)}
     if name in paths:
         candidates = [paths[name].rstrip("/")]
     elif OTHER_TABLES in paths:
