@@ -187,6 +187,26 @@ def fit_cox(rows, penalty=0.0):
     return model
 
 
+def mean_probabilities(rows):
+    return [
+        {"email_cliente": email, "prob_30dias": fmean(row.probability for row in history)}
+        for email, history in by_email(rows).items()
+    ]
+
+
+def likeliest_routes(rows):
+    best = (max(history, key=lambda row: row.probability) for history in by_email(rows).values())
+    return [
+        {
+            "email_cliente": row.email_cliente,
+            "origem": row.route[0],
+            "destino": row.route[1],
+            "prob_30dias": row.probability,
+        }
+        for row in best
+    ]
+
+
 def concordance(scores, durations, events):
     """The number of comparable pairs, and the concordant share of them."""
     scores, durations, events = np.array(scores), np.array(durations), np.array(events, bool)

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
-from tripcadence.operators.skew import ROWS_PER_PIECE, SMALL_INPUT_BYTES
+from tests.support import large_table_paths, write_tables
 from tripcadence.session import build_session
 
 
@@ -45,10 +44,5 @@ def output(tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of large ones: nothing is broadcast, and busy keys are split."""
-    settings = {ROWS_PER_PIECE: "15", SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_table_paths(spark):
+        yield

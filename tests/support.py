@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripcadence import schemas
+from tripcadence.operators.skew import ROWS_PER_PIECE, SMALL_INPUT_BYTES
 from tripcadence.sources.stored import StoredTable
 from tripcadence.statements import statement
 
@@ -95,6 +96,23 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark, values):
+    """Apply session settings for the enclosed code."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def large_table_paths(spark):
+    """Make small tables take the paths of large ones: no table is broadcast, and busy keys are split."""
+    return settings(spark, {ROWS_PER_PIECE: "15", SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @contextmanager
 def stopped_at(table, label="", *, published=False):
     """Expect the enclosed job to be stopped just before, or just after, it publishes to the named table."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
+from tests.brute_force import likeliest_routes, mean_probabilities
 from tests.support import (
     assert_same_rows,
     published_csv,
@@ -17,7 +18,6 @@ from tests.support import (
     table_rows,
     write_tables,
 )
-from tests.test_repurchase_models import likeliest_routes, mean_probabilities
 from tripcadence import cli, schemas
 from tripcadence.jobs import JOBS
 from tripcadence.plans.daily import daily_scoring_run, raw_extract_to_predictions

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, settings
 from tripcadence.operators import concordance, encoding, keys, sampling
 from tripcadence.operators.components import connected_components
 from tripcadence.operators.history import with_history
@@ -27,11 +27,8 @@ def skewed(spark):
 
 
 def largest_task_share(spark, rows):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return max(tasks.values()) / tasks.total()
 
 
@@ -75,6 +72,11 @@ def test_lookup_broadcasts_only_a_table_that_is_known_to_be_small(spark, skewed)
     assert "Broadcast" not in plan(10**9)
 
 
+def test_lookup_refuses_keys_of_different_types(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, spark.range(3).selectExpr("CAST(id AS int)"), ["id"], spread_by="id")
+
+
 def test_a_huge_group_of_copies_is_numbered_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(keys, "COPIES_PER_RUN", 50)
     copies = {"many": 3001, "exactly one run": 50, "one": 1, None: 2}

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.brute_force import likeliest_routes, mean_probabilities
 from tests.support import (
     assert_same_rows,
     published_csv,
@@ -50,26 +51,6 @@ def route_fit(folder):
     return rows, brute_force.fit_cox(rows, penalty=0.3)
 
 
-def mean_probabilities(rows):
-    return [
-        {"email_cliente": email, "prob_30dias": fmean(row.probability for row in history)}
-        for email, history in brute_force.by_email(rows).items()
-    ]
-
-
-def likeliest_routes(rows):
-    best = (max(history, key=lambda row: row.probability) for history in brute_force.by_email(rows).values())
-    return [
-        {
-            "email_cliente": row.email_cliente,
-            "origem": row.route[0],
-            "destino": row.route[1],
-            "prob_30dias": row.probability,
-        }
-        for row in best
-    ]
-
-
 def split_at_last_month(rows):
     end = max(row.ts for row in rows)
     parts = brute_force.grouped(rows, lambda row: end - row.ts < datetime.timedelta(days=30))
@@ -308,14 +289,14 @@ def test_penalty_search_scores_each_penalty_on_held_out_customers(spark, odd):
     for penalty in (0.01, 0.3, 10.0):
         for fold in range(3):
             sides = brute_force.grouped(rows, lambda row, fold=fold: fold_of[row.email_cliente] == fold)
-            beta = np.array([value or 0.0 for value in brute_force.fit_cox(sides[False], penalty).coefficients])
+            beta = [value or 0.0 for value in brute_force.fit_cox(sides[False], penalty).coefficients]
             x, duration, event = brute_force.as_arrays(sides[True])
-            expected[penalty] += brute_force.efron(x - x.mean(axis=0), duration, event, beta)[0]
+            expected[penalty] += brute_force.concordance((x * beta).sum(axis=1), duration, event)[1] / 3
 
     actual = evaluation.route_penalty_search(spark, odd, penalties=list(expected)).collect()
-    assert {row.penalty: row.log_likelihood for row in actual} == pytest.approx(dict(expected), rel=1e-9)
+    assert {row.penalty: row.concordance for row in actual} == pytest.approx(dict(expected), rel=1e-9)
     assert [row.penalty for row in actual if row.chosen] == [expected.most_common(1)[0][0]]
-    assert {(row.held_out_events, row.converged) for row in actual} == {(sum(row.event for row in rows), True)}
+    assert {(row.folds, row.held_out_rows, row.converged) for row in actual} == {(3, len(rows), True)}
 
 
 @pytest.mark.parametrize("job", [customers.customer_repurchase, routes.route_repurchase, customers.repurchase_forecast])

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, records, stated, stored, table_rows, write_as_csv
+from tests.support import assert_same_rows, records, settings, stated, stored, table_rows, write_as_csv
 from tripcadence.plans.quality import export_files
 from tripcadence.schemas import BIGINT, TEXT, schema_of
 from tripcadence.sources import files
@@ -38,11 +38,8 @@ def test_csv_files_with_different_headers_are_read_by_name_in_order(spark, tmp_p
 
 def test_rows_keep_their_file_order_across_splits(spark, tmp_path):
     (tmp_path / "estados.csv").write_text("COD,SIGLA\n" + "".join(f"{n},SP\n" for n in range(1, 3001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_table(spark, str(tmp_path), "estados").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((row.row_seq, row.cod) for row in rows) == [(n, n) for n in range(1, 3001)]
 
 

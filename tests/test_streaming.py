@@ -7,28 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import as_arrow, assert_same_rows, stated, stopped_at, stored, table_rows
-from tests.test_statements import STATEMENTS
 from tripcadence.jobs import JOBS
 from tripcadence.plans.warehouse.star import Warehouse
 from tripcadence.sources.tables import read_table
 
-# Per job: the table that arrives, and the table at which its second batch is stopped.
+# Per job: the table that arrives, the table and label at which it is stopped, and its SQL statement.
 STREAMS = {
-    "stream_load_purchases": ("raw_purchases", "dim_localidade", "load-1"),
-    "refresh_tiers_incremental": ("fato_compra", "purchase_counts", "tiers-1"),
-    "stream_upsert_customers": ("customer_updates", "dim_cliente", "updates-1"),
-    "stream_travel_export": ("fato_compra", "export_by_year", "export-1"),
-    "stream_distinct_orders": ("raw_purchases", "distinct_orders", "orders-1"),
-    "stream_daily_carrier_sales": ("raw_purchases", "daily_carrier_sales", "sales-1"),
-    "stream_purchase_gaps": ("travel_export", "purchase_gaps", "gaps-1"),
-    "stream_repurchase_scores": ("travel_export", "repurchase_scores", "scores-1"),
-    "stream_event_interest": ("travel_export", "event_scores", "interest-1"),
+    "stream_load_purchases": ("raw_purchases", "dim_localidade", "load-1", "additions_by_day"),
+    "refresh_tiers_incremental": ("fato_compra", "purchase_counts", "tiers-1", "incremental_tiers"),
+    "stream_upsert_customers": ("customer_updates", "dim_cliente", "updates-1", "upserted_customers"),
+    "stream_travel_export": ("fato_compra", "export_by_year", "export-1", "flattened_star"),
+    "stream_distinct_orders": ("raw_purchases", "distinct_orders", "orders-1", "distinct_orders"),
+    "stream_daily_carrier_sales": ("raw_purchases", "daily_carrier_sales", "sales-1", "daily_carrier_sales"),
+    "stream_purchase_gaps": ("travel_export", "purchase_gaps", "gaps-1", "purchase_gaps"),
+    "stream_repurchase_scores": ("travel_export", "repurchase_scores", "scores-1", "latest_scores"),
+    "stream_event_interest": ("travel_export", "event_scores", "interest-1", "event_scores"),
 }
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_deliveries_with_stops_give_the_batch_result(spark, odd, tmp_path, output, job):
-    arriving, table, label = STREAMS[job]
+    arriving, table, label, statement = STREAMS[job]
     rows = table_rows(odd, arriving)
     random.Random(job).shuffle(rows)
     arrivals = tmp_path / "arrivals"
@@ -47,7 +46,7 @@ def test_shuffled_deliveries_with_stops_give_the_batch_result(spark, odd, tmp_pa
     with stopped_at(table, label, published=True):
         run()
     deliver(2)
-    assert_same_rows(run(), stated(odd, STATEMENTS[job]))
+    assert_same_rows(run(), stated(odd, statement))
 
 
 def test_a_run_without_new_files_reads_none_of_the_old(spark, odd, tmp_path, output):

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcadence.models.newton import CONVERGED
 from tripcadence.operators.encoding import level_number
 from tripcadence.schemas import DOUBLE, INT, TEXT, schema_of
 from tripcadence.sources import files
@@ -56,6 +57,10 @@ class CoxModel:
     drift_scores: Sequence[float | None] | None = None
     fit: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def converged(self) -> bool:
+        return self.fit.get("status") == CONVERGED
+
     def score(self) -> Column:
         """The log of a row's relative risk; null if a numeric covariate is null."""
         weights = iter(coefficient or 0.0 for coefficient in self.coefficients)

@@ -37,13 +37,11 @@ class CoxTask:
     """One model to fit, on the rows of `groups` (None for all rows).
 
     The fit maximises log-likelihood - penalty · n · |β|² / 2 over n rows, with β on the scale of
-    standardised covariates. If `held_out` names groups, the fitted model's log-likelihood on their
-    rows is reported too. `diagnostics` adds standard errors and drift scores, for one more pass.
+    standardised covariates. `diagnostics` adds standard errors and drift scores, for one more pass.
     """
 
     penalty: float = 0.0
     groups: tuple[int, ...] | None = None
-    held_out: tuple[int, ...] | None = None
     diagnostics: bool = False
 
 
@@ -70,26 +68,21 @@ def fit_cox_models(
         fits = _fit_all(partial(_run_pass, blocks, covariates), tasks)
         models = {name: fits[name].model(covariates) if name in fits else _unfitted(covariates) for name in tasks}
     for name, model in models.items():
-        if model.fit["status"] != newton.CONVERGED:
+        if not model.converged:
             log.warning("Cox model %r: %s", name, model.fit["status"])
     return models
 
 
 def _fit_all(run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable, CoxTask]) -> dict[Hashable, _Fit]:
-    """Run to their end the fits that have any rows, and then check them on their held-out rows."""
-    held_out = {name: task.held_out for name, task in tasks.items() if task.held_out}
-    row_sets = {*(task.groups for task in tasks.values()), *held_out.values()}
+    """Run to their end the fits that have any rows."""
+    row_sets = {task.groups for task in tasks.values()}
     unweighted = run_pass({groups: SimpleNamespace(groups=groups, coefficients=None) for groups in row_sets})
-    samples = {groups: _RowSet(groups, sums) for groups, sums in unweighted.items()}
+    samples = {groups: _RowSet(sums) for groups, sums in unweighted.items()}
 
     fits = {name: _Fit(task, samples[task.groups]) for name, task in tasks.items() if task.groups in samples}
     while trials := {name: fit.next_trial() for name, fit in fits.items() if not fit.finished}:
         for name, sums in run_pass(trials).items():
             fits[name].advance(sums)
-
-    unseen = {name: samples[groups] for name, groups in held_out.items() if name in fits and groups in samples}
-    for name, sums in run_pass({name: rows.trial(fits[name].coefficients) for name, rows in unseen.items()}).items():
-        fits[name].check_on(unseen[name], sums)
     return fits
 
 
@@ -111,24 +104,13 @@ def _unfitted(covariates: Covariates) -> CoxModel:
 class _RowSet:
     """What the first, unweighted pass tells about one set of rows."""
 
-    def __init__(self, groups: tuple[int, ...] | None, sums: SimpleNamespace) -> None:
-        self.groups = groups
+    def __init__(self, sums: SimpleNamespace) -> None:
         self.rows = int(sums.counts.sum())
         self.mean = sums.centre[1:] + sums.first[:, 1:].sum(axis=0) / self.rows
         self.sums = recentred(sums, np.append(0.0, self.mean))
         self.covariance = self.sums.second[1:, 1:] / max(self.rows - 1, 1)
         self.deviation = np.sqrt(np.maximum(np.diag(self.covariance), 0))
 
-    def trial(self, coefficients: np.ndarray, exposures: np.ndarray | None = None) -> SimpleNamespace:
-        """The instructions for a pass over these rows."""
-        return SimpleNamespace(
-            groups=self.groups,
-            coefficients=coefficients,
-            offset=self.mean @ coefficients,
-            outcomes=self.sums.outcomes,
-            exposures=np.ones(len(self.sums.outcomes)) if exposures is None else exposures,
-        )
-
     def standardised(self, sums: SimpleNamespace, kept: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The first and second sums of a pass, for the kept covariates at mean 0 and deviation 1."""
         sums = recentred(sums, self.sums.centre)
@@ -166,7 +148,7 @@ class _Fit:
         self._ascent = newton.NewtonAscent(len(self._kept))
         self._first, self._exposures = first, np.ones(len(first))
         self._diagnostics: dict[str, list[float | None]] = {}
-        self._findings: dict[str, float] = {}
+        self._log_likelihood: float | None = None
         self.advance(sample.sums)
 
     @property
@@ -182,7 +164,14 @@ class _Fit:
         return coefficients
 
     def next_trial(self) -> SimpleNamespace:
-        return self._sample.trial(self.coefficients, self._exposures)
+        """The instructions for this model's next pass."""
+        return SimpleNamespace(
+            groups=self.task.groups,
+            coefficients=self.coefficients,
+            offset=self._sample.mean @ self.coefficients,
+            outcomes=self._likelihood.outcomes,
+            exposures=self._exposures,
+        )
 
     def advance(self, sums: SimpleNamespace) -> None:
         """Take in the result of the pass that `next_trial` asked for."""
@@ -198,15 +187,7 @@ class _Fit:
             }
         elif self._ascent.advance(evaluation):
             self._first, self._exposures = first, plain.exposures
-            self._findings["log_likelihood"] = float(plain.value)
-
-    def check_on(self, held_out: _RowSet, sums: SimpleNamespace) -> None:
-        """Record the log-likelihood of the fitted coefficients on rows that the fit did not see."""
-        likelihood = EfronLikelihood(held_out.sums.outcomes, held_out.sums.counts, held_out.sums.first)
-        sums = recentred(sums, held_out.sums.centre)
-        evaluation = likelihood.evaluate(self.coefficients, sums.first, sums.second, np.ones(len(sums.first)))
-        self._findings["held_out_events"] = int(likelihood.events.sum())
-        self._findings["held_out_log_likelihood"] = float(evaluation.value)
+            self._log_likelihood = float(plain.value)
 
     def model(self, covariates: Covariates) -> CoxModel:
         # The last step is tiny, so its effect on the weights is linear and needs no further pass.
@@ -218,7 +199,7 @@ class _Fit:
             "events": int(self._likelihood.events.sum()),
             "omitted": {covariates.names[at]: reason for at, reason in self._omitted.items()},
             "passes": self._ascent.passes,
-            **self._findings,
+            "log_likelihood": self._log_likelihood,
         }
         offset = float(self._sample.mean @ self.coefficients)
         coefficients = self._per_covariate(self._ascent.trial / self._deviation)

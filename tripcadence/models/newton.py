@@ -19,6 +19,8 @@ MAX_PASSES = 80
 
 # Convergence is faster than linear, so the error after a step this small is far smaller still.
 _STEP_TOLERANCE = 1e-6
+# A step's gain is its squared length in standard errors; below this it is rounding noise.
+_NO_GAIN = 1e-16
 # A long step that gains next to nothing means that a coefficient is drifting off to infinity.
 _LONG_STEP, _NEGLIGIBLE_GAIN = 1e-2, 1e-8
 
@@ -71,11 +73,11 @@ class NewtonAscent:
             self.accepted, self._value = self.trial, evaluation.value
             step, unique = evaluation.newton_step()
             self.trial = self.accepted + step
-            length = np.abs(step).max(initial=0)
-            if length < _STEP_TOLERANCE:
-                self.outcome = CONVERGED if unique else NO_FINITE_OPTIMUM
-            elif length > _LONG_STEP and evaluation.gradient @ step < _NEGLIGIBLE_GAIN:
+            length, gain = np.abs(step).max(initial=0), evaluation.gradient @ step
+            if length > _LONG_STEP and gain < _NEGLIGIBLE_GAIN:
                 self.trial, self.outcome = self.accepted, NO_FINITE_OPTIMUM
+            elif length < _STEP_TOLERANCE or abs(gain) < _NO_GAIN:
+                self.outcome = CONVERGED if unique else NO_FINITE_OPTIMUM
         elif self.passes == 1:
             self.outcome = OVERFLOW
         else:

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcadence.operators.blocks import MERGE_FAN_IN, ship_with_tasks
@@ -32,34 +32,43 @@ def outcome_code(duration: Column, event: Column) -> Column:
     return (duration * 2 + 1 - event).cast("bigint")
 
 
-def concordance(rows: DataFrame, score: Column, outcome: Column) -> DataFrame:
-    """One row with `rows`, `events`, `comparable_pairs` and `concordance`, given an `outcome_code`.
+def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome: Column) -> DataFrame:
+    """Per numbered `group`: its `rows`, `events`, `comparable_pairs` and `concordance`.
 
-    A pair is comparable if one row has an event and the other outlasts it. It is concordant if the
-    first scores higher; equal scores count half. Without pairs, `concordance` is null.
+    `outcome` is an `outcome_code`. A pair is comparable if one row has an event and the other
+    outlasts it. It is concordant if the first scores higher; equal scores count half. Without pairs,
+    `concordance` is null.
     """
-    points = rows.groupBy(score.cast("double").alias("score"), outcome.alias("outcome")).count()
-    points, size = materialize_counted(points)
+    point = group.cast("bigint").alias("group"), score.cast("double").alias("score"), outcome.alias("outcome")
+    points, size = materialize_counted(rows.groupBy(*point).count())
     points = points.withColumn("concordant", F.lit(0.0))
     tasks = math.ceil(max(size / MOST_POINTS, min(size / FEWEST_POINTS, shuffle_partitions(rows.sparkSession))))
     tie_credit = 0.5
     while tasks > 1:
-        ranges = points.repartitionByRange(tasks, "score")
+        ranges = points.repartitionByRange(tasks, "group", "score")
         points = materialize(ranges.mapInArrow(partial(_collapse, tie_credit), points.schema))
         # From here on, rows with equal stand-in scores have been compared already.
         tasks, tie_credit = math.ceil(tasks / MERGE_FAN_IN), 0.0
-    points = points.coalesce(1).mapInArrow(partial(_collapse, tie_credit), points.schema)
-
-    # One bar per outcome remains. The pair count can pass 64 bits, so it is summed as a decimal.
-    outlasting = "sum(count) OVER (ORDER BY outcome DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    bars = points.selectExpr("*", "if(outcome % 2 = 0, count, 0) AS events", f"{outlasting} AS outlasting")
-    pairs = "sum(CAST(events AS decimal(18)) * CAST(outlasting AS decimal(18)))"
-    return bars.selectExpr(
-        "coalesce(sum(count), 0) AS rows",
-        "coalesce(sum(events), 0) AS events",
-        f"try_cast(coalesce({pairs}, 0) AS bigint) AS comparable_pairs",
-        f"try_divide(sum(concordant), {pairs}) AS concordance",
+    points = points.repartition("group").mapInArrow(partial(_collapse, tie_credit), points.schema)
+
+    # One bar per group and outcome remains. The pair count can pass 64 bits, so it is summed as a decimal.
+    longer = Window.partitionBy("group").orderBy(F.desc("outcome")).rowsBetween(Window.unboundedPreceding, -1)
+    bars = points.withColumns(
+        {"events": F.expr("if(outcome % 2 = 0, count, 0)"), "outlasting": F.sum("count").over(longer)}
     )
+    pairs = F.expr("coalesce(sum(CAST(events AS decimal(18)) * CAST(outlasting AS decimal(18))), 0)")
+    return bars.groupBy("group").agg(
+        F.sum("count").alias("rows"),
+        F.sum("events").alias("events"),
+        pairs.try_cast("bigint").alias("comparable_pairs"),
+        F.try_divide(F.sum("concordant"), pairs).alias("concordance"),
+    )
+
+
+def concordance(rows: DataFrame, score: Column, outcome: Column) -> DataFrame:
+    """Like `concordance_by_group` over all rows together: exactly one row, even for no input."""
+    counts = (f"coalesce(max({name}), 0) AS {name}" for name in ("rows", "events", "comparable_pairs"))
+    return concordance_by_group(rows, F.lit(0), score, outcome).selectExpr(*counts, "max(concordance) AS concordance")
 
 
 def area_under_curve(rows: DataFrame, score: Column, positive: Column) -> DataFrame:
@@ -69,12 +78,18 @@ def area_under_curve(rows: DataFrame, score: Column, positive: Column) -> DataFr
 
 
 def _collapse(tie_credit: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the concordant pairs within one partition, and reduce it to one row per outcome."""
+    """Count the concordant pairs within one partition, and reduce it to one row per group and outcome."""
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
-    points = pa.Table.from_batches(batches).sort_by([("score", "ascending"), ("outcome", "ascending")])
-    score, outcome, count, counted_before = (column.to_numpy() for column in points.columns)
+    points = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("group", "score", "outcome")])
+    _, starts, sizes = np.unique(points["group"].to_numpy(), return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes, strict=True):
+        yield _collapse_group(tie_credit, points.slice(start, size))
+
+
+def _collapse_group(tie_credit: float, points: pa.Table) -> pa.RecordBatch:
+    group, score, outcome, count, counted_before = (column.to_numpy() for column in points.columns)
     outcomes, rank = np.unique(outcome, return_inverse=True)
     events = np.where(outcome % 2 == 0, count, 0).astype(float)
 
@@ -84,7 +99,8 @@ def _collapse(tie_credit: float, batches: Iterable[pa.RecordBatch]) -> Iterator[
     concordant[0] = counted_before.sum() + events @ credit
     totals = np.zeros(len(outcomes), np.int64)
     np.add.at(totals, rank, count)
-    yield pa.record_batch([np.full(len(outcomes), score[0]), outcomes, totals, concordant], points.column_names)
+    stand_ins = np.full(len(outcomes), group[0]), np.full(len(outcomes), score[0])
+    return pa.record_batch([*stand_ins, outcomes, totals, concordant], points.column_names)
 
 
 def _earlier_and_higher(rank: np.ndarray, count: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripcadence.functions.text import column_list
-from tripcadence.operators.skew import SAMPLES_PER_PIECE, HeavyKeys, find_heavy_keys, thinned
+from tripcadence.operators.skew import SAMPLES_PER_PIECE, HeavyKeys, find_heavy_keys, size_sample, thinned
 from tripcadence.sources.scratch import materialize
 
 
@@ -43,12 +43,16 @@ def with_history(
     if not key:
         rows, key = rows.withColumn("_everything", F.lit(0)), ["_everything"]
 
-    heavy = find_heavy_keys(rows, key, order[-1])
+    heavy = None
+    if (sample := size_sample(rows, key, order[-1])) is not None:
+        sample = materialize(sample.select(*key, *order))
+        heavy = find_heavy_keys(sample, key)
     if heavy is None:
         window = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumns(_over(window, previous, following, earlier_sums)).drop("_everything")
 
-    pieces = _cut_into_pieces(rows, order, heavy)
+    # The cuts are written out, so that every task and every retry sees the same ones.
+    pieces = _cut_into_pieces(rows, order, heavy, materialize(_cut_points(sample, order, heavy)))
     window = Window.partitionBy(*key, "_piece").orderBy(*order)
     edges = {"_opens": F.lag("_piece").over(window).isNull(), "_closes": F.lead("_piece").over(window).isNull()}
     inside = pieces.withColumns({**_over(window, previous, following, earlier_sums), **edges})
@@ -74,9 +78,9 @@ def _over(
     }
 
 
-def _cut_points(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+def _cut_points(sample: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     """Per heavy key, the sorted positions `_cuts` at which a new piece starts."""
-    drawn = thinned(rows, [*heavy.key, order[-1]], SAMPLES_PER_PIECE / heavy.piece_rows).where(heavy.is_heavy())
+    drawn = thinned(sample, [*heavy.key, order[-1]], SAMPLES_PER_PIECE / heavy.piece_rows).where(heavy.is_heavy())
     drawn = drawn.select(*heavy.key, F.struct(*order).alias("_position"))
     quantile = F.cume_dist().over(Window.partitionBy(*heavy.key).orderBy("_position"))
     tiled = drawn.withColumn("_tile", F.ceil(quantile * heavy.piece_count()))
@@ -84,10 +88,9 @@ def _cut_points(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> Data
     return starts.groupBy(*heavy.key).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
 
-def _cut_into_pieces(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, order: Sequence[str], heavy: HeavyKeys, cuts: DataFrame) -> DataFrame:
     """Add `_piece`: how many cuts lie at or before the row, found by binary search."""
-    # The cuts are written out, so that every task and every retry sees the same ones.
-    cuts = materialize(_cut_points(rows, order, heavy))
+    # There is one cut per piece, and `find_heavy_keys` bounds the number of pieces.
     rows = rows.join(F.broadcast(cuts), list(heavy.key), "left").withColumn("_piece", F.lit(0))
     for bit in reversed(range(max(heavy.pieces.values()).bit_length())):
         passed = f"get(_cuts, _piece + {2**bit - 1}) <= struct({column_list(order)})"

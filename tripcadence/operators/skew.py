@@ -50,23 +50,31 @@ class HeavyKeys:
 
 
 def thinned(rows: DataFrame, columns: Sequence[str], fraction: float) -> DataFrame:
-    """About a fraction of the rows, for estimates. Unlike `sample`, this filter moves down to the scan."""
+    """About a fraction of the rows, for size estimates only.
+
+    Unlike `DataFrame.sample`, this filter moves down to the scan, and a smaller fraction picks a
+    subset of a larger one.
+    """
     return rows.where(f"pmod({_digest(columns)}, {2**40}) < {math.ceil(fraction * 2**40)}")
 
 
-def find_heavy_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> HeavyKeys | None:
-    """Estimate the sizes of the largest keys, and return those worth splitting, if there are any.
+def size_sample(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame | None:
+    """Enough rows to estimate the sizes of heavy keys; None if the input is too small to have any.
 
     The column `row_id` tells the rows of one key apart.
     """
     if _input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES):
         return None
-    least = _setting(rows, ROWS_PER_PIECE)
-    fraction = min(1.0, SAMPLES_PER_PIECE / least)
-    counts = thinned(rows, [*key, row_id], fraction).groupBy(F.expr(_digest(key))).count()
+    return thinned(rows, [*key, row_id], _sample_fraction(rows))
+
+
+def find_heavy_keys(sample: DataFrame, key: Sequence[str]) -> HeavyKeys | None:
+    """From a `size_sample`, the keys that are worth splitting, if there are any."""
+    least, fraction = _setting(sample, ROWS_PER_PIECE), _sample_fraction(sample)
+    counts = sample.groupBy(F.expr(_digest(key))).count()
     largest = counts.where(F.col("count") > least * fraction).orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
     sizes = {digest: count / fraction for digest, count in largest.collect()}
-    useful_pieces = min(MAX_PIECES, 4 * shuffle_partitions(rows.sparkSession))
+    useful_pieces = min(MAX_PIECES, 4 * shuffle_partitions(sample.sparkSession))
     piece_rows = max(least, math.ceil(sum(sizes.values()) / useful_pieces))
     pieces = {digest: math.ceil(size / piece_rows) for digest, size in sizes.items() if size > piece_rows}
     return HeavyKeys(key, pieces, piece_rows) if pieces else None
@@ -94,9 +102,12 @@ def lookup(
     rows for that key are copied to each piece. `how` is left, inner, left_semi or left_anti.
     `keys_from` is a cheaper frame with the same keys as `rows`, in which to look for heavy ones.
     """
+    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides, or they would hash differently")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    heavy = find_heavy_keys(rows if keys_from is None else keys_from, on, spread_by)
+    sample = size_sample(rows if keys_from is None else keys_from, on, spread_by)
+    heavy = None if sample is None else find_heavy_keys(sample, on)
     if heavy is None:
         return rows.join(table, list(on), how)
     pieces = heavy.piece_count()
@@ -113,6 +124,10 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    return min(1.0, SAMPLES_PER_PIECE / _setting(rows, ROWS_PER_PIECE))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables that the frame reads, known without running it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcadence.functions.draws import DEFAULT_SEED, Draws
 from tripcadence.models.cox_fit import CoxTask, fit_cox_models
-from tripcadence.models.newton import CONVERGED
-from tripcadence.operators.concordance import area_under_curve, concordance
+from tripcadence.operators.concordance import area_under_curve, concordance, concordance_by_group
+from tripcadence.operators.keys import union_all
 from tripcadence.plans.purchases import end_of_data, routed_purchases, timed_purchases
 from tripcadence.plans.repurchase.customers import (
     HORIZON_DAYS,
@@ -22,9 +23,10 @@ from tripcadence.plans.repurchase.customers import (
 )
 from tripcadence.plans.repurchase.features import TIME_ORDER, outcome
 from tripcadence.plans.repurchase.routes import RIDGE_PENALTY, fit_and_predict, read_route_input, route_training_rows
-from tripcadence.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
+from tripcadence.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 from tripcadence.sources.files import report
 from tripcadence.sources.scratch import output_folder, small_table
+from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source
 
 
@@ -134,39 +136,45 @@ def route_penalty_search(
     source: Source,
     output: str | None = None,
     *,
-    penalties: Sequence[float] = (0.003, 0.03, RIDGE_PENALTY, 3.0),
+    penalties: Sequence[float] = (0.003, 0.03, RIDGE_PENALTY, 3.0, 30.0),
     folds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose the route model's ridge penalty by cross-validation over customers.
 
-    Each penalty is judged by the partial log-likelihood of held-out customers, summed over the folds;
-    the highest is `chosen`, and the stronger penalty wins a tie. All fits share their passes over the
-    data. City and category encodings use no outcome, so they are learned once from all purchases.
+    Each penalty is judged by its concordance on held-out customers, averaged over the folds. The
+    highest is `chosen`, and the stronger penalty wins a tie. Ranks are what the route job uses, and
+    unlike the likelihood they are not swamped by one unseen account far larger than any other.
+
+    All fits share their passes over the data. City and category encodings use no outcome, so they
+    are learned once from all purchases.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
+    penalties = sorted(set(map(float, penalties)))
     rows, encoder = route_training_rows(routed_purchases(read_route_input(spark, source)))
-    tasks = {
-        (penalty, held): CoxTask(penalty, tuple(other for other in range(folds) if other != held), held_out=(held,))
-        for penalty in penalties
-        for held in range(folds)
-    }
-    models = fit_cox_models(rows, encoder.covariates, outcome(), customer_fold(folds, seed), tasks)
-
-    results = []
-    for penalty in penalties:
-        fits = [models[penalty, held].fit for held in range(folds)]
-        events = sum(fit.get("held_out_events", 0) for fit in fits)
-        likelihood = sum(fit.get("held_out_log_likelihood", 0.0) for fit in fits) if events else None
-        results.append((float(penalty), folds, all(fit["status"] == CONVERGED for fit in fits), events, likelihood))
-    judged = [(likelihood, penalty) for penalty, *_, likelihood in results if likelihood is not None]
-    chosen = max(judged)[1] if judged else None
-    report(spark, output_folder(spark, output), "route_penalty_search", chosen_penalty=chosen)
-    columns = schema_of(penalty=DOUBLE, folds=INT, converged=BOOLEAN, held_out_events=BIGINT, log_likelihood=DOUBLE)
-    return small_table(spark, results, columns).withColumns(
-        {
-            "log_likelihood_per_event": F.try_divide("log_likelihood", "held_out_events"),
-            "chosen": F.col("penalty").eqNullSafe(chosen),
-        }
+    fold = customer_fold(folds, seed)
+    trials = list(itertools.product(range(folds), penalties))
+    tasks = {(held, penalty): CoxTask(penalty, tuple(set(range(folds)) - {held})) for held, penalty in trials}
+    models = fit_cox_models(rows, encoder.covariates, outcome(), fold, tasks)
+
+    def held_out_scores(held: int) -> DataFrame:
+        scores = F.posexplode(F.array(*(models[held, penalty].score() for penalty in penalties)))
+        scored = rows.where(fold == held).select(outcome().alias("outcome"), scores.alias("at", "score"))
+        return scored.withColumn("trial", F.col("at") + held * len(penalties))
+
+    scored = union_all(map(held_out_scores, range(folds)))
+    measured = concordance_by_group(scored, F.col("trial"), F.col("score"), F.col("outcome"))
+    fits = [(at, penalty, models[held, penalty].converged) for at, (held, penalty) in enumerate(trials)]
+    fits = small_table(spark, fits, schema_of(group=BIGINT, penalty=DOUBLE, converged=BOOLEAN))
+    by_penalty = fits.join(measured, "group", "left").groupBy("penalty")
+    summary = by_penalty.agg(
+        F.count("concordance").alias("folds"),
+        F.bool_and("converged").alias("converged"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("held_out_rows"),
+        F.avg("concordance").alias("concordance"),
+        F.stddev("concordance").alias("concordance_deviation"),
     )
+    rank = F.row_number().over(Window.orderBy(F.desc("concordance"), F.desc("penalty")))
+    chosen = summary.withColumn("chosen", (rank == 1) & F.isnotnull("concordance"))
+    return store(chosen, output_folder(spark, output), "route_penalties")

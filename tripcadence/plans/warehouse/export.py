@@ -45,7 +45,9 @@ class ExportDimensions:
             rows = lookup(rows, places, [f"id_localidade_{role}"], spread_by="id_compra", keys_from=facts)
         customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
         rows = lookup(rows, customers, ["id_cliente"], spread_by="id_compra", keys_from=facts)
-        return lookup(rows, self.tiers, ["id_categoria"], spread_by="id_compra").select(*EXPORT_COLUMNS)
+        buyers = facts.join(customers, "id_cliente", "left")
+        rows = lookup(rows, self.tiers, ["id_categoria"], spread_by="id_compra", keys_from=buyers)
+        return rows.select(*EXPORT_COLUMNS)
 
 
 def as_predictor_input(export: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripcadence.functions.parsing import null_if_missing
 from tripcadence.operators.history import with_history
 from tripcadence.operators.skew import lookup
+from tripcadence.schemas import TEXT
 from tripcadence.sources import files
 from tripcadence.sources.scratch import materialize
 
@@ -41,12 +43,12 @@ def read_csv(
             raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
         fields = spark.read.csv(
             paths,
-            schema=", ".join(f"field_{at} string" for at in range(len(names))),
+            schema=_text_schema(names),
             header=True,
             escape='"',
             multiLine=spans_lines,
             unescapedQuoteHandling="RAISE_ERROR" if spans_lines else "STOP_AT_DELIMITER",
-        )
+        ).toDF(*(f"field_{at}" for at in range(len(names))))
         picked = {
             column: F.col(f"field_{names.index(name)}") if name in names else F.lit(None).cast("string")
             for column, name in headers.items()
@@ -81,6 +83,13 @@ def write_csv(rows: DataFrame, output: str, name: str, headers: Mapping[str, str
     )
 
 
+def _text_schema(header: Sequence[str]) -> StructType:
+    """A text column per header name; Spark needs a repeated or empty name to be made distinct."""
+    folded = [name.lower() for name in header]
+    names = (name if name and folded.index(folded[at]) == at else f"{name}#{at}" for at, name in enumerate(header))
+    return StructType([StructField(name, TEXT) for name in names])
+
+
 def _position() -> list[Column]:
     """Where a row was read: its file, the start of its split and a number that rises within the split."""
     return [
