@@ -54,6 +54,13 @@ def test_a_missing_file_or_column_stops_the_read(spark, tmp_path):
         read_table(spark, str(tmp_path), "dim_viacao")
 
 
+@pytest.mark.parametrize("lines", ['1,"SP\n2,RJ\n3,MG\n', '1,"SP\n2,RJ\n3,"MG\n4,BA\n'])
+def test_unclosed_quotes_stop_the_read_rather_than_lose_rows(spark, tmp_path, lines):
+    (tmp_path / "estados.csv").write_text("COD,SIGLA\n" + lines)
+    with pytest.raises(Exception, match="(?i)unclosed quote|unescaped quote"):
+        read_table(spark, str(tmp_path), "estados")
+
+
 def test_typed_tables_read_the_same_from_csv(spark, sample, tmp_path):
     rows = table_rows(sample, "fato_compra")
     write_as_csv(tmp_path / "fato_compra.csv", "fato_compra", rows)

@@ -69,6 +69,7 @@ def test_a_stopped_load_shows_no_facts_and_its_restart_equals_a_clean_load(spark
         rows = stored(spark, output, name).collect()
         assert sorted(row[0] for row in rows) == sorted(used)
         assert all(row[1] for row in rows)
+    assert report_of(output, "load")["rows_inserted"]["dim_cliente"] == stored(spark, output, "dim_cliente").count()
     refused = records(stored(spark, output, loading.QUARANTINE))
     assert len(refused) == len(table_rows(odd, "raw_purchases")) - len(ids)
     assert all(len(row[field]) > int(width) for row in refused for field, _, width, _ in [row["reason"].split()])

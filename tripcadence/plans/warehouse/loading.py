@@ -82,45 +82,39 @@ def extract_label(raw: DataFrame) -> str:
     """A name for an extract that depends on its purchases alone, not on their order or their files."""
     fingerprint = F.sum(F.xxhash64(F.to_json(F.struct(*schemas.PURCHASE_FIELDS.names))).cast("decimal(28)"))
     rows, total = raw.agg(F.count("*"), fingerprint).first()
-    return f"extract-{hashlib.sha256(f'{rows}:{total}'.encode()).hexdigest()[:24]}"
+    return "extract-" + hashlib.sha256(f"{rows}:{total}".encode()).hexdigest()[:24]
 
 
-def load_extract(
-    warehouse: Warehouse, raw: DataFrame, label: str, enrichers: Enrichers | None = None
-) -> dict[str, int]:
-    """Add an extract to the warehouse, and return how many rows this run inserted into each table.
+def load_extract(warehouse: Warehouse, raw: DataFrame, label: str, enrichers: Enrichers | None = None) -> None:
+    """Add an extract to the warehouse under a label, finishing whatever an earlier attempt left undone.
 
     `enrichers` turn a dimension's new keys into whole rows; without them the attributes stay null.
     """
     spark, facts = warehouse.spark, warehouse.tables["fato_compra"]
+    if facts.find(label):
+        return
     judged = raw.withColumn("reason", quarantine_reason())
     quarantine = quarantine_of(warehouse).create()
-    inserted = dict.fromkeys([*schemas.FACT_DIMENSIONS, "fato_compra", QUARANTINE], 0)
-    earlier_loads = facts.commits()
-    if any(commit.label == label for commit in earlier_loads):
-        return inserted
-
     carried = [name for name in facts.schema.names if name not in schemas.FACTS.names]
-    new_facts = purchase_facts(judged.where("reason IS NULL"), f"{len(earlier_loads)}:{label}", carried)
-    fact_commit, refused = in_parallel(
+    new_facts = purchase_facts(judged.where("reason IS NULL"), f"{len(facts.commits())}:{label}", carried)
+    fact_commit, _ = in_parallel(
         spark,
         lambda: facts.stage(new_facts, label),
         lambda: quarantine.append(judged.where("reason IS NOT NULL").to(quarantine.schema), label),
     )
-    new_facts = facts.read([fact_commit])
+    staged_facts = facts.read([fact_commit])
 
     def stage_keys(name: str) -> Commit:
         table = warehouse.tables[name]
-        keys = missing_keys(new_facts, name, table.read())
+        keys = missing_keys(staged_facts, name, table.read())
         return table.stage(enrichers[name](keys) if enrichers else keys.to(table.schema), label)
 
     pending = [name for name in schemas.FACT_DIMENSIONS if not warehouse.tables[name].find(label)]
     staged = dict(zip(pending, in_parallel(spark, *(partial(stage_keys, name) for name in pending)), strict=True))
-    staged["fato_compra"] = fact_commit
-    _check_keys(warehouse, staged)
+    _check_keys(warehouse, {**staged, "fato_compra": fact_commit})
     for name, commit in staged.items():
-        inserted[name] = warehouse.tables[name].publish(commit).rows
-    return {**inserted, QUARANTINE: refused.rows if refused else 0}
+        warehouse.tables[name].publish(commit)
+    facts.publish(fact_commit)
 
 
 def load_warehouse(
@@ -169,7 +163,9 @@ def load_and_enrich(warehouse: Warehouse, source: Source, *, today: datetime.dat
         "dim_localidade": partial(enrichment.invent_locations, places=places, seed=seed),
         "dim_viacao": partial(enrichment.invent_carriers, seed=seed),
     }
-    inserted = load_extract(warehouse, raw, label, enrichers)
+    load_extract(warehouse, raw, label, enrichers)
+    loaded = {**warehouse.tables, QUARANTINE: quarantine_of(warehouse)}
+    inserted = {name: commit.rows for name, table in loaded.items() if (commit := table.find(label))}
     enriched = {name: inserted[name] for name in enrichers}
     report(spark, warehouse.path, "load", extract=label, rows_inserted=inserted, rows_enriched=enriched)
     return label
@@ -186,9 +182,8 @@ def _check_keys(warehouse: Warehouse, staged: Mapping[str, Commit]) -> None:
     repeated = offending_keys(new, {name: schemas.PRIMARY_KEYS[name] for name in new})
     parents = stacked_keys(dimensions, {name: schemas.PRIMARY_KEYS[name] for name in dimensions})
     orphans = orphan_keys(new, {name: keys for name, keys in schemas.FOREIGN_KEYS.items() if name in new}, parents)
-    for examples in in_parallel(warehouse.spark, partial(repeated.take, 5), partial(orphans.take, 5)):
-        if examples:
-            raise IntegrityError(f"The load was not published. Among the broken keys: {examples}")
+    if any(in_parallel(warehouse.spark, repeated.count, orphans.count)):
+        raise IntegrityError(f"The load was not published. Among the broken keys: {repeated.take(5) + orphans.take(5)}")
 
 
 def _growth(name: str, table: StoredTable, label: str) -> DataFrame:

@@ -108,11 +108,13 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], l
     lines = spark.read.text(path).select("value", *_position()).where("trim(value) <> ''")
     layouts = lines.groupBy("file").agg(
         F.min_by("value", F.struct("split", "read_order")),
-        F.expr("""bool_or((length(value) - length(replace(value, '"'))) % 2 = 1)"""),
+        F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1)"""),
     )
     grouped = defaultdict(list)
-    for file, header, spans_lines in sorted(layouts.collect()):
-        grouped[header, spans_lines].append(files.as_pattern(unquote(file)))
+    for file, header, open_ended_lines in sorted(layouts.collect()):
+        if open_ended_lines % 2:
+            raise ValueError(f"{file} has an unclosed quote, which would swallow the lines after it")
+        grouped[header, open_ended_lines > 0].append(files.as_pattern(unquote(file)))
     if not grouped:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     return grouped

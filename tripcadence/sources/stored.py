@@ -1,11 +1,12 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
 Plain Parquet has no update, and a failed overwrite loses the old data. So every write goes to a
-new numbered subfolder, a *commit*, which readers ignore until it holds a marker file:
+new numbered subfolder, a *commit*, which readers ignore until it holds an empty marker file that is
+named after its number of rows:
 
     dim_cliente/_table.json
-    dim_cliente/commit=00000001.append.opening/{_PUBLISHED, part-*.parquet}
-    dim_cliente/commit=00000002.replace.tiers/{_PUBLISHED, part-*.parquet}
+    dim_cliente/commit=00000001.append.opening/{_PUBLISHED-2000, part-*.parquet}
+    dim_cliente/commit=00000002.replace.tiers/{_PUBLISHED-2000, part-*.parquet}
 
 The table is its latest `replace` commit plus the `append` commits after it. Nothing is renamed or
 removed, so this is as safe on object stores as on HDFS. A table has one writer at a time.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tripcadence.sources import files
 from tripcadence.sources.scratch import small_table
 
 DEFINITION = "_table.json"
-_MARKER = "_PUBLISHED"
+_MARKER = "_PUBLISHED-"
 
 # A keyed table is rewritten once reading it takes more commits than this.
 COMPACT_AFTER = 16
@@ -34,21 +35,22 @@ COMPACT_AFTER = 16
 
 @dataclass(frozen=True)
 class Commit:
-    """One write to a table. `rows` is known only to the run that made it."""
+    """One write to a table."""
 
     number: int
     kind: str
     label: str
-    rows: int | None = field(default=None, compare=False)
+    rows: int = 0
 
     @property
     def folder(self) -> str:
         return f"commit={self.number:08d}.{self.kind}.{self.label}"
 
     @classmethod
-    def of_folder(cls, folder: str) -> Commit:
+    def of_marker(cls, path: str) -> Commit:
+        *_, folder, marker = path.split("/")
         number, kind, label = folder.removeprefix("commit=").split(".", 2)
-        return cls(int(number), kind, label)
+        return cls(int(number), kind, label, int(marker.removeprefix(_MARKER)))
 
 
 @dataclass(frozen=True)
@@ -94,8 +96,8 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """Every published commit, oldest first, superseded ones included."""
-        markers = files.glob(self.spark, f"{self.path}/commit=*/{_MARKER}")
-        return [Commit.of_folder(marker.split("/")[-2]) for marker in markers]
+        markers = files.glob(self.spark, f"{self.path}/commit=*/{_MARKER}*")
+        return [Commit.of_marker(marker) for marker in markers]
 
     def live_commits(self, before: Commit | None = None) -> list[Commit]:
         """The commits that make up the table now, or did just `before` a given commit."""
@@ -120,7 +122,7 @@ class StoredTable:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         taken = files.glob(self.spark, f"{self.path}/commit=*")
-        number = Commit.of_folder(taken[-1].split("/")[-1]).number + 1 if taken else 1
+        number = int(taken[-1].rpartition("commit=")[2].partition(".")[0]) + 1 if taken else 1
         written = Observation()
         writer = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("rows")).write
         writer.parquet(f"{self.path}/{Commit(number, kind, label).folder}", partitionBy=list(self.partition_by) or None)
@@ -128,7 +130,7 @@ class StoredTable:
 
     def publish(self, commit: Commit) -> Commit:
         """Make a staged commit visible, in one step."""
-        files.touch(self.spark, f"{self.path}/{commit.folder}/{_MARKER}")
+        files.touch(self.spark, f"{self.path}/{commit.folder}/{_MARKER}{commit.rows}")
         return commit
 
     def append(self, rows: DataFrame, label: str) -> Commit | None:
