@@ -87,7 +87,8 @@ def test_a_raw_extract_becomes_a_warehouse_and_three_prediction_files(spark, sam
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_every_job_has_a_command(job):
+def test_every_job_has_a_command_and_is_documented(job):
+    assert f"| `{job}` |" in Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
     assert cli.build_parser().parse_args([job, "--input", "in", "--output", "out"]).job == job
 
 

@@ -101,6 +101,22 @@ def test_heavy_tailed_covariates_converge_through_a_tree_of_merges(spark, monkey
     assert model.hazards == pytest.approx(expected.hazards, rel=1e-7)
 
 
+def test_a_fit_survives_losing_its_cached_blocks_after_every_pass(spark, leukaemia, monkeypatch):
+    aggregate, context, lost = blocks.Blocks.aggregate, spark.sparkContext._jsc, []
+
+    def aggregate_and_lose(*arguments):
+        result = aggregate(*arguments)
+        for cached in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        return result
+
+    monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate_and_lose)
+    assert fit_cox(leukaemia, Covariates(["x"]), outcome()).coefficients == pytest.approx([1.572125], abs=1e-6)
+    assert len(lost) > 2
+    assert not context.getPersistentRDDs()
+
+
 @pytest.mark.parametrize("events", [1, 2, 11, 37, 1000, 2_345_678])
 @pytest.mark.parametrize("outlasting", [0.0, 1e-4, 1.0, 1e9])
 def test_tie_quadrature_equals_the_full_sum(events, outlasting):

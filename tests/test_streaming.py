@@ -1,6 +1,7 @@
 """Incremental jobs give the batch result whatever the arrival order, batching and stops."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +74,13 @@ def test_the_incremental_refresh_follows_a_warehouse_and_ignores_unpublished_fac
     assert spark.sql("SELECT id_categoria FROM dim_cliente WHERE id_cliente = 'agency'").collect() == [(3,)]
 
 
+def test_an_output_without_its_checkpoint_is_refused(spark, odd, tmp_path, output):
+    JOBS["stream_purchase_gaps"](spark, odd, output)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(ValueError, match="is missing"):
+        JOBS["stream_purchase_gaps"](spark, odd, str(copy))
+
+
 def test_refused_updates_are_quarantined_with_their_reason(spark, odd, output):
     JOBS["stream_upsert_customers"](spark, odd, output)
     expected = [

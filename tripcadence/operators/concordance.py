@@ -37,7 +37,7 @@ def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome:
 
     `outcome` is an `outcome_code`. A pair is comparable if one row has an event and the other
     outlasts it. It is concordant if the first scores higher; equal scores count half. Without pairs,
-    `concordance` is null.
+    `concordance` is null. So is a number of pairs that doesn't fit 64 bits.
     """
     point = group.cast("bigint").alias("group"), score.cast("double").alias("score"), outcome.alias("outcome")
     points, size = materialize_counted(rows.groupBy(*point).count())
@@ -67,7 +67,7 @@ def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome:
 
 def concordance(rows: DataFrame, score: Column, outcome: Column) -> DataFrame:
     """Like `concordance_by_group` over all rows together: exactly one row, even for no input."""
-    counts = (f"coalesce(max({name}), 0) AS {name}" for name in ("rows", "events", "comparable_pairs"))
+    counts = (f"if(count(*) = 0, 0, max({name})) AS {name}" for name in ("rows", "events", "comparable_pairs"))
     return concordance_by_group(rows, F.lit(0), score, outcome).selectExpr(*counts, "max(concordance) AS concordance")
 
 

@@ -43,16 +43,13 @@ def with_history(
     if not key:
         rows, key = rows.withColumn("_everything", F.lit(0)), ["_everything"]
 
-    heavy = None
-    if (sample := size_sample(rows, key, order[-1])) is not None:
-        sample = materialize(sample.select(*key, *order))
-        heavy = find_heavy_keys(sample, key)
-    if heavy is None:
+    split = _plan_split(rows, key, order)
+    if split is None:
         window = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumns(_over(window, previous, following, earlier_sums)).drop("_everything")
 
-    # The cuts are written out, so that every task and every retry sees the same ones.
-    pieces = _cut_into_pieces(rows, order, heavy, materialize(_cut_points(sample, order, heavy)))
+    heavy, cuts = split
+    pieces = _cut_into_pieces(rows, order, heavy, cuts)
     window = Window.partitionBy(*key, "_piece").orderBy(*order)
     edges = {"_opens": F.lag("_piece").over(window).isNull(), "_closes": F.lead("_piece").over(window).isNull()}
     inside = pieces.withColumns({**_over(window, previous, following, earlier_sums), **edges})
@@ -78,6 +75,20 @@ def _over(
     }
 
 
+def _plan_split(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[HeavyKeys, DataFrame] | None:
+    """The heavy keys and their cut points, from one sample; None if no key needs splitting."""
+    sample = size_sample(rows, key, order[-1])
+    if sample is None:
+        return None
+    sample = sample.select(*key, *order).persist()
+    try:
+        heavy = find_heavy_keys(sample, key)
+        # The cuts are written out, so that every task and every retry sees the same ones.
+        return (heavy, materialize(_cut_points(sample, order, heavy))) if heavy else None
+    finally:
+        sample.unpersist()
+
+
 def _cut_points(sample: DataFrame, order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
     """Per heavy key, the sorted positions `_cuts` at which a new piece starts."""
     drawn = thinned(sample, [*heavy.key, order[-1]], SAMPLES_PER_PIECE / heavy.piece_rows).where(heavy.is_heavy())

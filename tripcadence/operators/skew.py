@@ -20,7 +20,7 @@ from tripcadence.session import shuffle_partitions
 
 ROWS_PER_PIECE = "spark.tripcadence.rowsPerPiece"
 SMALL_INPUT_BYTES = "spark.tripcadence.smallInputBytes"
-_DEFAULTS = {ROWS_PER_PIECE: 25_000, SMALL_INPUT_BYTES: 4 << 20}
+_DEFAULTS = {ROWS_PER_PIECE: 25_000, SMALL_INPUT_BYTES: 1 << 20}
 
 # A key outside the heaviest thousand holds under a thousandth of the rows.
 MAX_HEAVY_KEYS = 1_000

@@ -33,11 +33,11 @@ def validate_raw_purchases(spark: SparkSession, source: Source, output: str | No
     """List and store every field of the extract that doesn't fit the warehouse's types and widths."""
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
     problems = field_problems()
-    judged = raw.withColumns({f"{name}_problem": problem for name, problem in problems.items()})
+    checked = raw.withColumns({f"{name}_problem": problem for name, problem in problems.items()})
     fields = ", ".join(
         f"struct('{name}' AS column_name, {name}_problem AS problem, {name} AS raw_value)" for name in problems
     )
-    findings = judged.selectExpr("nk_ota_localizer_id", "received_on", f"inline(array({fields}))")
+    findings = checked.selectExpr("nk_ota_localizer_id", "received_on", f"inline(array({fields}))")
     return store(findings.dropna(subset=["problem", "raw_value"]), output_folder(spark, output), "extract_findings")
 
 

@@ -59,7 +59,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_repurchase_gap_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Give quantiles of the days between purchases per tier and origin region, to judge the horizon.
+    """Give quantiles of the days between purchases per tier and origin region, to help choose the horizon.
 
     A histogram of whole days is as small as a quantile sketch, and has no error.
     """

@@ -1,4 +1,4 @@
-"""Judging the repurchase models, in sample and on purchases or customers that they did not see."""
+"""Assessing the repurchase models, in sample and on purchases or customers that they did not see."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def route_backtest(
     """Train the route model without the last days, and count how often its route was bought in them.
 
     There is one row for the model and one for each of two rules of thumb, the customer's most
-    frequent and their latest route, all judged on the customers that the model scores. `hit_rate`
+    frequent and their latest route, all measured on the customers that the model scores. `hit_rate`
     is over those customers, and `buyer_hit_rate` over the ones who bought anything. Encodings too
     are learned from the earlier purchases only. A route with an unknown city is never a hit.
     """
@@ -120,8 +120,8 @@ def route_backtest(
         ["email_cliente", "bought", probability_name(horizon)], ["model", "most_frequent", "latest"], "method", "route"
     )
     taken = recent.dropna(subset=["origem", "destino"]).select("email_cliente", route, F.lit(1).alias("hit")).distinct()
-    judged = guesses.join(taken, ["email_cliente", "route"], "left")
-    return judged.groupBy("method").agg(
+    outcomes = guesses.join(taken, ["email_cliente", "route"], "left")
+    return outcomes.groupBy("method").agg(
         F.count("*").alias("customers"),
         F.count("bought").alias("buyers"),
         F.count("hit").alias("hits"),
@@ -142,7 +142,7 @@ def route_penalty_search(
 ) -> DataFrame:
     """Choose the route model's ridge penalty by cross-validation over customers.
 
-    Each penalty is judged by its concordance on held-out customers, averaged over the folds. The
+    Each penalty is rated by its concordance on held-out customers, averaged over the folds. The
     highest is `chosen`, and the stronger penalty wins a tie. Ranks are what the route job uses, and
     unlike the likelihood they are not swamped by one unseen account far larger than any other.
 

@@ -80,7 +80,7 @@ def route_survival_rows(purchases: DataFrame) -> DataFrame:
 
     A customer's rows are ordered by route and then by time. So the row before may be a later
     purchase, and `dias_desde_ultima` negative: these rows describe past behaviour, and a forecast
-    must be judged on purchases that were held back. The running mean divides by all earlier rows,
+    must be tested on purchases that were held back. The running mean divides by all earlier rows,
     and is null right after a row without an amount. A row without both cities is always censored.
     """
     rows = with_history(

@@ -93,14 +93,14 @@ def load_extract(warehouse: Warehouse, raw: DataFrame, label: str, enrichers: En
     spark, facts = warehouse.spark, warehouse.tables["fato_compra"]
     if facts.find(label):
         return
-    judged = raw.withColumn("reason", quarantine_reason())
+    checked = raw.withColumn("reason", quarantine_reason())
     quarantine = quarantine_of(warehouse).create()
     carried = [name for name in facts.schema.names if name not in schemas.FACTS.names]
-    new_facts = purchase_facts(judged.where("reason IS NULL"), f"{len(facts.commits())}:{label}", carried)
+    new_facts = purchase_facts(checked.where("reason IS NULL"), f"{len(facts.commits())}:{label}", carried)
     fact_commit, _ = in_parallel(
         spark,
         lambda: facts.stage(new_facts, label),
-        lambda: quarantine.append(judged.where("reason IS NOT NULL").to(quarantine.schema), label),
+        lambda: quarantine.append(checked.where("reason IS NOT NULL").to(quarantine.schema), label),
     )
     staged_facts = facts.read([fact_commit])
 

@@ -79,11 +79,11 @@ def stream_upsert_customers(
     """
 
     def merge(updates: DataFrame, label: str) -> None:
-        judged = lookup(updates, tiers, ["id_categoria"], spread_by="row_seq").withColumn("reason", F.expr(reason))
-        accepted = judged.where("reason IS NULL").withColumnRenamed("row_seq", "last_seq").to(stored)
+        checked = lookup(updates, tiers, ["id_categoria"], spread_by="row_seq").withColumn("reason", F.expr(reason))
+        accepted = checked.where("reason IS NULL").withColumnRenamed("row_seq", "last_seq").to(stored)
         in_parallel(
             spark,
-            lambda: quarantine.append(judged.where("reason IS NOT NULL"), label),
+            lambda: quarantine.append(checked.where("reason IS NOT NULL"), label),
             lambda: dimension.append(latest_by_key(accepted, "id_cliente", "last_seq"), label),
         )
 
