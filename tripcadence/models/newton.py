@@ -23,6 +23,8 @@ _STEP_TOLERANCE = 1e-6
 _NO_GAIN = 1e-16
 # A long step that gains next to nothing means that a coefficient is drifting off to infinity.
 _LONG_STEP, _NEGLIGIBLE_GAIN = 1e-2, 1e-8
+# A direction whose curvature is below this share of the largest is flat to double precision.
+_FLAT = 1e-15
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class Evaluation:
     def newton_step(self) -> tuple[np.ndarray, bool]:
         """The step to the top of the local quadratic, and whether that top is unique."""
         scale = np.sqrt(np.maximum(np.diag(self.information), 1.0))
-        step, _, rank, _ = np.linalg.lstsq(self.information / np.outer(scale, scale), self.gradient / scale, 1e-13)
+        step, _, rank, _ = np.linalg.lstsq(self.information / np.outer(scale, scale), self.gradient / scale, _FLAT)
         return step / scale, rank == len(step)
 
 
