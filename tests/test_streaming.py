@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 
-from tests.support import as_arrow, assert_same_rows, stated, stopped_at, stored, table_rows
+from tests.support import as_arrow, assert_same_rows, records, stated, stopped_at, stored, table_rows, write_as_csv
 from tripcadence.jobs import JOBS
 from tripcadence.plans.warehouse.star import Warehouse
+from tripcadence.schemas import PURCHASE_FIELDS
 from tripcadence.sources.tables import read_table
 
 # Per job: the table that arrives, the table and label at which it is stopped, and its SQL statement.
@@ -81,6 +83,33 @@ def test_an_output_without_its_checkpoint_is_refused(spark, odd, tmp_path, outpu
         JOBS["stream_purchase_gaps"](spark, odd, str(copy))
 
 
+def test_extracts_may_arrive_as_csv(spark, sample, tmp_path):
+    write_as_csv(tmp_path / "extract.csv", "raw_purchases", table_rows(sample, "raw_purchases"))
+    loaded = JOBS["stream_load_purchases"](spark, {"*": sample, "raw_purchases": str(tmp_path / "extract.csv")})
+    assert_same_rows(loaded, stated(sample, "additions_by_day"))
+
+
+def test_csv_arrivals_need_only_the_purchase_fields_but_must_share_a_header(spark, sample, tmp_path, output):
+    fields = as_arrow("raw_purchases", table_rows(sample, "raw_purchases")).select(PURCHASE_FIELDS.names)
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    source = {"raw_purchases": str(arrivals)}
+    write_csv(fields, arrivals / "first.csv")
+    # In a CSV file, the text NaN is a missing value.
+    orders = records(stated(sample, "distinct_orders"))
+    expected = [{name: None if text == "NaN" else text for name, text in order.items()} for order in orders]
+    assert_same_rows(JOBS["stream_distinct_orders"](spark, source, output), expected)
+    # The file was written just now, long after the purchases in it.
+    assert all(
+        day.late_purchases == day.purchases for day in JOBS["stream_daily_carrier_sales"](spark, source).collect()
+    )
+
+    write_csv(fields, arrivals / "second.csv")
+    write_csv(fields.select(PURCHASE_FIELDS.names[::-1]), arrivals / "reordered.csv")
+    with pytest.raises(Exception, match="header does not conform"):
+        JOBS["stream_distinct_orders"](spark, source, output)
+
+
 def test_refused_updates_are_quarantined_with_their_reason(spark, odd, output):
     JOBS["stream_upsert_customers"](spark, odd, output)
     expected = [
