@@ -63,7 +63,7 @@ def size_sample(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame |
 
     The column `row_id` tells the rows of one key apart.
     """
-    if _input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES):
+    if input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES):
         return None
     return thinned(rows, [*key, row_id], _sample_fraction(rows))
 
@@ -128,7 +128,7 @@ def _sample_fraction(rows: DataFrame) -> float:
     return min(1.0, SAMPLES_PER_PIECE / _setting(rows, ROWS_PER_PIECE))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that the frame reads, known without running it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
