@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def as_pattern(name: str) -> str:
     """A glob pattern that matches exactly this name."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", name)
