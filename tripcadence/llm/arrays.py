@@ -105,7 +105,7 @@ def list_offsets(lists: ArrowColumn) -> np.ndarray:
     return offsets_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
 
 
-def parcels(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def parcels(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per distinct key, with the key's values of each column as a list.
 
     Records of a few bytes shuffle several times faster and smaller in such parcels than as rows.

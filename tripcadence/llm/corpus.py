@@ -35,15 +35,15 @@ def text_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def part_count(docs: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of about `part_bytes` the texts divide; one at least."""
-    return math.ceil((docs.agg(F.sum(text_size())).first()[0] or 1) / part_bytes)
+def batch_count(docs: DataFrame, batch_bytes: int) -> int:
+    """How many batches it takes to hold about `batch_bytes` of text in each, and to keep the cores busy."""
+    size, cores = docs.agg(F.sum(text_size())).first()[0] or 1, docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / batch_bytes), min(2 * cores, size // _LEAST_TASK_BYTES))
 
 
 def batch_number(batches: int) -> Column:
-    """The batch of a document. It follows from the id; rows without one are dealt out by their text."""
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    return F.pmod(key, F.lit(batches)).cast("int")
+    """The batch of a document, which follows from its id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.llm.corpus import id_and_text, spread, text_size
+from tripcadence.llm.graph_search import nearest_neighbours
+from tripcadence.llm.jaccard_join import near_duplicate_classes
 from tripcadence.llm.language_id import fit_language_model, identify_language
+from tripcadence.llm.lm_scoring import score_documents, train_corpus_model
+from tripcadence.llm.nn_descent import build_graph
 from tripcadence.llm.packing import Layout, pack_documents
 from tripcadence.llm.quality_rules import judge_quality, learn_quality_rules
+from tripcadence.llm.repeats import remove_repeats
+from tripcadence.llm.sentence_pieces import encode_pieces
 from tripcadence.llm.sharding import shuffle_into_shards
+from tripcadence.llm.token_labels import train_from_document_labels
+from tripcadence.llm.toxicity import tag_toxicity
 from tripcadence.sources.tables import Source, locate
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -40,6 +48,17 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return judge_quality(docs, rules).select("doc_id", "verdict.*")
 
 
+def duplicate_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's class under links of 85% Jaccard similarity between sets of four-word shingles."""
+    return near_duplicate_classes(read_corpus(spark, source), shingle_words=4, threshold=0.85)
+
+
+def similar_vectors(spark: SparkSession, source: Source) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 largest inner products found among all others."""
+    embeddings = read_corpus(spark, source, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_pieces(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, source), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), Layout())
@@ -56,6 +75,16 @@ def predicted_languages(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's log10 probability under word counts and under the neural model, with a tenth held out."""
+    docs, held_out = read_corpus(spark, source), _in_fold(0, of=10)
+    model = train_corpus_model(docs.where(~held_out))
+    seen = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", seen, "base_score", "score"
+    )
+
+
 def shard_places(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's place in a uniform shuffle into 16 shards of equal row counts."""
     return shuffle_into_shards(id_and_text(read_corpus(spark, source)), shards=16).select(
@@ -69,5 +98,33 @@ def shard_places(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def best_segmentations(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
+    """The four best segmentations of each document: score, size, checksum, and whether it decodes to the text."""
+    model_file = tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir)
+    paths = encode_pieces(read_corpus(spark, source), model_file, n_best=4, verify=True)
+    return paths.selectExpr(
+        "doc_id", "rank", "score", "length(ids) div 4 AS n_pieces", "crc32(ids) AS ids_crc32", "round_trip"
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's toxicity and offending spans, from a tagger that never saw a fifth of the labels."""
+    docs, held_out = read_corpus(spark, source), _in_fold(0, of=5)
+    tagger = train_from_document_labels(docs, read_corpus(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return tag_toxicity(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def removed_repeats(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each document repeats 100 bytes that start earlier, with a digest of what remains."""
+    return remove_repeats(id_and_text(read_corpus(spark, source)), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
