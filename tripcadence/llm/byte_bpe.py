@@ -58,8 +58,9 @@ class ByteBpe:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens around them, and each text's offsets into them."""
         # The tokenizer never merges across the last white space before a word.
-        spaces = (texts.data[:-1] == ord(" ")) | (texts.data[:-1] == ord("\n"))
-        words = fragments(texts, spaces & self._opens_word.take(texts.data[1:]))
+        spaces = (texts.data == ord(" ")) | (texts.data == ord("\n"))
+        spaces[texts.offsets[texts.offsets > 0] - 1] = False
+        words = fragments(texts, spaces[:-1] & self._opens_word.take(texts.data[1:]))
         entries = np.array(pc.index_in(words.distinct, self._words).fill_null(-1))
         unseen = words.distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(unseen))
