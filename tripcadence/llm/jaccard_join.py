@@ -28,6 +28,8 @@ from tripcadence.operators.skew import lookup
 
 # In a tile, a set weighs this many shingles more than it has, which bounds the number of small ones.
 _SET_WEIGHT = 256
+# A tile takes this many sets however large, or a few very long documents would be copied to many tiles.
+_LEAST_SETS_PER_TILE = 8
 _LINKS_PER_BATCH = 100_000
 
 
@@ -59,7 +61,7 @@ def near_duplicate_classes(
     # The largest set that a member's reach allows it to link to. The smaller set of a link can match its own size.
     partner = F.expr(f"reach * {similarity.numerator + similarity.denominator} div {similarity.numerator} - size")
     large = members.groupBy("block").agg(
-        _tiles_for(F.sum(_weight()), tile_shingles).alias("tiles"),
+        _tiles_for(F.sum(_weight(tile_shingles)), tile_shingles).alias("tiles"),
         F.min(F.when(partner >= F.col("size"), F.col("size"))).alias("least_partner"),
     )
     large = store(large.where("tiles > 1"))
@@ -80,7 +82,7 @@ def near_duplicate_classes(
 
 def _links_of_outsiders(members: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame | None:
     """In each split block, join the members outside its largest class with all members; None if there are none."""
-    classes = members.groupBy("block", "label").agg(F.sum(_weight()).alias("weight"))
+    classes = members.groupBy("block", "label").agg(F.sum(_weight(tile_shingles)).alias("weight"))
     blocks = classes.groupBy("block").agg(
         F.max(F.struct("weight", "label"))["label"].alias("inside"),
         _tiles_for(F.max("weight"), tile_shingles).alias("inner_tiles"),
@@ -99,8 +101,8 @@ def _links_of_outsiders(members: DataFrame, similarity: Fraction, tile_shingles:
     return _links(paired, tile, F.sign(own - other).cast("int"), similarity)
 
 
-def _weight() -> Column:
-    return F.col("size") + _SET_WEIGHT
+def _weight(tile_shingles: int) -> Column:
+    return F.least(F.col("size") + _SET_WEIGHT, F.lit(tile_shingles // _LEAST_SETS_PER_TILE + 1))
 
 
 def _tiles_for(weight: Column, tile_shingles: int) -> Column:
