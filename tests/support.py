@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripcadence import schemas
@@ -96,6 +96,20 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Collect the physical plans of all the frames that the enclosed code writes."""
+    plans, construct = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(physical_plan(rows))
+        construct(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", watched)
+        yield plans
+
+
 @contextmanager
 def settings(spark, values):
     """Apply session settings for the enclosed code."""

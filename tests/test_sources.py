@@ -1,18 +1,30 @@
 """Reading inputs, publishing CSV, and stored tables."""
 
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, records, settings, stated, stored, table_rows, write_as_csv
+from tests.support import (
+    assert_same_rows,
+    published_csv,
+    records,
+    report_of,
+    settings,
+    stated,
+    stored,
+    table_rows,
+    write_as_csv,
+    written_plans,
+)
 from tripcadence.plans.quality import export_files
 from tripcadence.schemas import BIGINT, TEXT, schema_of
 from tripcadence.sources import files
 from tripcadence.sources import stored as stored_tables
 from tripcadence.sources.csv_files import read_csv, write_csv
-from tripcadence.sources.scratch import materialize, scratch_folder, small_table
+from tripcadence.sources.scratch import discard, materialize, scratch_folder, small_table
 from tripcadence.sources.stored import StoredTable
 from tripcadence.sources.tables import read_table
 
@@ -151,3 +163,54 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_values_that_span_lines_and_splits_are_read_by_many_tasks(spark, tmp_path):
+    draw = random.Random(0)
+    names = ["x" + "".join(draw.choices(['"', ",", "\n", "a", '""', "\n\n"], k=draw.randrange(9))) for _ in range(1500)]
+    names[700] = 'long,"\n' * 1000
+    rows = [{"row_seq": at, "nome": name, "cod_uf": at} for at, name in enumerate(names, 1)]
+    write_as_csv(tmp_path / "municipios.csv", "municipios", rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), written_plans() as plans:
+        assert_same_rows(read_table(spark, str(tmp_path), "municipios"), rows)
+    assert "FileScan text" in plans[0] and "FileScan csv" not in "".join(plans)
+
+
+def test_a_quote_inside_an_unquoted_value_is_an_ordinary_character(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('NOME,COD UF\nmala de 28",1\nnext,2\n')
+    (tmp_path / "b.csv").write_text('NOME,COD UF\nmala de 30",3\n"two\nlines",4\n')
+    names = [row.nome for row in sorted(read_table(spark, {"municipios": str(tmp_path)}, "municipios").collect())]
+    assert names == ['mala de 28"', "next", 'mala de 30"', "two\nlines"]
+
+
+def test_partitioned_parquet_is_read_as_parquet(spark, odd, tmp_path):
+    states = read_table(spark, odd, "estados")
+    states.selectExpr("*", "row_seq % 2 AS p", "1 AS q").write.partitionBy("p", "q").parquet(str(tmp_path / "estados"))
+    assert_same_rows(read_table(spark, str(tmp_path), "estados"), states)
+
+
+def test_files_of_one_name_keep_their_own_headers_and_no_line_goes_unreported(spark, tmp_path, output):
+    folder = tmp_path / "all exports"
+    for day, content in enumerate(['A,B\n1,x\n2,"broken\n', "B,A\ny,3\n", '"A,B\n4,z\n']):
+        (folder / f"day={day}").mkdir(parents=True)
+        (folder / f"day={day}" / "export.csv").write_text(content)
+    typed = export_files.read_export_inferred(spark, {"export_lines": str(folder)}, output).drop("row_seq")
+    assert sorted(typed.collect()) == [("day=0/export.csv", 1, "x"), ("day=1/export.csv", 3, "y")]
+    left_out = stored(spark, output, "unreadable_lines").select("csv_line", "reason")
+    assert sorted(left_out.collect()) == [('2,"broken', "broken quoting"), ("4,z", "broken header")]
+    assert report_of(output, "read_export_inferred")["lines_quarantined"] == 2
+
+
+def test_a_failed_publication_leaves_the_last_good_one(spark, output):
+    write_csv(pairs(spark, (1, "good")), output, "result")
+    with pytest.raises(Exception, match="no result"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('no result')) AS value"), output, "result")
+    assert published_csv(output, "result") == [{"key": "1", "value": "good"}]
+
+
+def test_only_scratch_tables_can_be_freed(spark, tmp_path):
+    table = materialize(pairs(spark, (1, "a")))
+    discard(table)
+    assert not files.exists(spark, table.inputFiles()[0])
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()

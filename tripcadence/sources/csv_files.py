@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,60 +17,71 @@ from tripcadence.operators.history import with_history
 from tripcadence.operators.skew import lookup
 from tripcadence.schemas import TEXT
 from tripcadence.sources import files
-from tripcadence.sources.scratch import materialize
+from tripcadence.sources.csv_records import data_records, ends_inside_quotes, quote_states
+from tripcadence.sources.scratch import discard, materialize
+
+_DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     headers: Mapping[str, str],
     *,
     optional: Collection[str] = (),
     numbered: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text columns; missing-value tokens become null.
+    """Read CSV files, or folders of them, as text columns; missing-value tokens become null.
 
     `headers` maps each wanted column to its name in the files. Files may order their columns
     differently and hold others, but one that lacks a column stops the read, unless that column is
     `optional`. With `numbered`, `row_seq` counts the rows from 1, by file name and position.
     The files are parsed once, into a scratch table, however often the result is used.
     """
-    parts = []
+    parts, scratch = [], []
     for (header, spans_lines), paths in _files_by_layout(spark, path).items():
         names = next(csv.reader([header.removeprefix("\ufeff")]))
         missing = [name for column, name in headers.items() if name not in names and column not in optional]
         if missing:
             raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
-        fields = spark.read.csv(
-            paths,
-            schema=_text_schema(names),
-            header=True,
-            escape='"',
-            multiLine=spans_lines,
-            unescapedQuoteHandling="RAISE_ERROR" if spans_lines else "STOP_AT_DELIMITER",
-        ).toDF(*(f"field_{at}" for at in range(len(names))))
+        schema = _text_schema(names)
+        if spans_lines:
+            scratch.append(quote_states(_lines(spark, paths)))
+            parsed = F.from_csv("value", schema.toDDL(), _DIALECT)
+            # Behind a generator, a record is parsed once rather than once for each of its fields.
+            fields = data_records(scratch[-1]).withColumn("value", F.explode_outer(F.array(parsed)))
+            gapless = F.row_number().over(Window.partitionBy("file", "split").orderBy("read_order"))
+            fields = fields.select("value.*", "file", "split", gapless.cast("long").alias("read_order"))
+        else:
+            fields = spark.read.csv(paths, schema=schema, header=True, **_DIALECT).select("*", *_position())
+        fields = fields.toDF(*(f"field_{at}" for at in range(len(names))), *fields.columns[len(names) :])
         picked = {
             column: F.col(f"field_{names.index(name)}") if name in names else F.lit(None).cast("string")
             for column, name in headers.items()
         }
         values = (null_if_missing(text).alias(column) for column, text in picked.items())
-        parts.append(fields.select(*values, *(_position() if numbered else ())))
-    rows = reduce(DataFrame.unionByName, parts)
-    return _numbered(rows).select("row_seq", *headers) if numbered else materialize(rows)
+        parts.append(fields.select(*values, *(fields.columns[len(names) :] if numbered else ())))
+    rows = materialize(reduce(DataFrame.unionByName, parts))
+    discard(*scratch)
+    return _numbered(rows).select("row_seq", *headers) if numbered else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files unsplit, as `row_seq`, `file_name` and `csv_line`."""
-    lines = spark.read.text(path).select(F.col("value").alias("csv_line"), *_position())
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    return _numbered(lines).select("row_seq", name.alias("file_name"), "csv_line")
+    """Read text files unsplit, as `row_seq`, `file_name` and `csv_line`. A name is the path below the folder."""
+    folder = files.qualified(spark, path)
+    depth = folder.partition(":")[2].lstrip("/").count("/") + (not files.is_file(spark, path))
+    below = F.regexp_replace("file", f"^[^:]+:/+([^/]+/){{{depth}}}", "")
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    lines = _numbered(materialize(_lines(spark, path)))
+    return lines.select("row_seq", name.alias("file_name"), F.col("value").alias("csv_line"))
 
 
 def write_csv(rows: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None) -> None:
     """Publish rows as the CSV folder `<output>/<name>.csv`, in place of its earlier content.
 
     `headers` picks and renames columns. Sorted rows keep their order across the numbered part
-    files. A path that holds anything but an earlier Spark output is refused, not overwritten.
+    files. The new folder is written in full before it takes the earlier one's place, and that one is
+    kept under `<output>/_superseded`. A path that holds anything but an earlier Spark output is refused.
     """
     spark, path = rows.sparkSession, f"{output}/{name}.csv"
     foreign = files.count_matches(spark, f"{path}/[^_.]*") - files.count_matches(spark, f"{path}/part-*")
@@ -78,9 +89,16 @@ def write_csv(rows: DataFrame, output: str, name: str, headers: Mapping[str, str
         raise FileExistsError(f"{path} is not an earlier output of this job")
     if headers:
         rows = rows.select(*headers).toDF(*headers.values())
-    rows.write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    version = f"{name}-{uuid.uuid4().hex}.csv"
+    staged = f"{output}/_staged/{version}"
+    rows.write.csv(staged, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    if files.exists(spark, path):
+        files.move(spark, path, f"{output}/_superseded/{version}")
+    files.move(spark, staged, path)
+
+
+def _lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).select("value", *_position())
 
 
 def _text_schema(header: Sequence[str]) -> StructType:
@@ -99,30 +117,28 @@ def _position() -> list[Column]:
     ]
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
-    """Group the files by their header and by whether a quoted value spans lines.
+def _files_by_layout(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, bool], list[str]]:
+    """Group the files by their header and by whether a quoted value spans lines, which takes extra work.
 
-    Spark cannot split a file of the second kind, so the others are told apart and stay splittable.
-    One row per file is collected, no more than Spark's own file listing holds.
+    One row per layout is collected; their paths are no more than Spark's own file listing holds.
     """
-    lines = spark.read.text(path).select("value", *_position()).where("trim(value) <> ''")
-    layouts = lines.groupBy("file").agg(
-        F.min_by("value", F.struct("split", "read_order")),
-        F.expr("""count_if((length(value) - length(replace(value, '"'))) % 2 = 1)"""),
+    layouts = _lines(spark, path).where("trim(value) <> ''").groupBy("file")
+    layouts = layouts.agg(
+        F.min_by("value", F.struct("split", "read_order")).alias("header"),
+        F.max(ends_inside_quotes(F.col("value"))).alias("spans_lines"),
     )
-    grouped = defaultdict(list)
-    for file, header, open_ended_lines in sorted(layouts.collect()):
-        if open_ended_lines % 2:
-            raise ValueError(f"{file} has an unclosed quote, which would swallow the lines after it")
-        grouped[header, open_ended_lines > 0].append(files.as_pattern(unquote(file)))
+    layouts = layouts.groupBy("header", "spans_lines").agg(F.sort_array(F.collect_list("file")))
+    grouped = {
+        (header, spans_lines): [files.as_pattern(unquote(file)) for file in found]
+        for header, spans_lines, found in sorted(layouts.collect())
+    }
     if not grouped:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     return grouped
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add `row_seq`, by shifting each split's rows past those of the splits before it."""
-    rows = materialize(rows)
+    """Add `row_seq` to stored rows, by shifting each split's rows past those of the splits before it."""
     splits = rows.groupBy("file", "split").agg(F.min("read_order").alias("first"), F.count("*").alias("size"))
     splits = with_history(materialize(splits), [], ["file", "split"], earlier_sums={"before": F.col("size")})
     shifts = splits.selectExpr("file", "split", "before - first + 1 AS shift")

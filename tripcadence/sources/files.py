@@ -54,6 +54,25 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def first_data_file(spark: SparkSession, path: str) -> str:
+    """The name of one file at any depth of the path that Spark would read; empty if there is none."""
+    system, location = _resolve(spark, path)
+    root, listing = qualified(spark, path), system.listFiles(location, True)
+    while listing.hasNext():
+        file = listing.next().getPath().toString()
+        if not re.search(r"/[_.]", file.removeprefix(root)):
+            return file.rpartition("/")[2]
+    return ""
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    (system, location), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be renamed to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder inside `parent` that lasts until the application ends."""
     path = f"{parent}/tripcadence-{uuid.uuid4().hex}"
@@ -63,6 +82,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application got from `make_temporary_folder`; any other path is left alone."""
+    system, location = _resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = _resolve(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tripcadence.sources import files
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends.
@@ -36,9 +39,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, which cuts their lineage and reveals their size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing that derives from them will be read again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -29,7 +29,7 @@ from tripcadence.sources.scratch import small_table
 DEFINITION = "_table.json"
 _MARKER = "_PUBLISHED-"
 
-# A keyed table is rewritten once reading it takes more commits than this.
+# A keyed table is rewritten once it has more commits than this, and they have doubled its rows.
 COMPACT_AFTER = 16
 
 
@@ -69,9 +69,9 @@ class StoredTable:
     newest_by: str = "commit"
 
     @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        """Whether anything has been written to a table at this path."""
-        return files.count_matches(spark, f"{path}/commit=*") > 0
+    def exists(spark: SparkSession, path: str, *, published: bool = False) -> bool:
+        """Whether anything has been written, or even published, to a table at this path."""
+        return files.count_matches(spark, f"{path}/commit=*" + published * f"/{_MARKER}*") > 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -138,7 +138,8 @@ class StoredTable:
         if self.find(label):
             return None
         commit = self.publish(self.stage(rows, label))
-        if self.key and len(self.live_commits()) > COMPACT_AFTER:
+        sizes = [live.rows for live in self.live_commits()] if self.key else []
+        if len(sizes) > COMPACT_AFTER and sum(sizes) >= 2 * sizes[0]:
             self.replace(self.read(), "compacted")
         return commit
 

@@ -2,11 +2,13 @@
 
 A job's `source` is either a folder that holds each table as `<name>.parquet`, `<name>.csv` or
 `<name>/`, or a mapping from table names to paths. A table may be Parquet, CSV with a header, or a
-stored table that another job wrote; Parquet and CSV may be one file or a folder of files.
+stored table that another job wrote; Parquet and CSV may be one file or a folder of files at any depth.
+What a job has stored as `<name>/` supersedes the plain files of that name beside it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
@@ -25,21 +27,42 @@ Source = str | Mapping[str, str]
 
 # In a mapping, this entry names the folder of all the tables that have no entry of their own.
 OTHER_TABLES = "*"
+_PLAIN_SUFFIXES = (".parquet", ".csv")
 
 
 def locate(spark: SparkSession, source: Source, name: str) -> str:
     """The path of a table; a missing table stops the job."""
-    paths = source if isinstance(source, Mapping) else {OTHER_TABLES: str(source)}
-    if name in paths:
-        candidates = [paths[name].rstrip("/")]
-    elif OTHER_TABLES in paths:
-        candidates = [f"{paths[OTHER_TABLES].rstrip('/')}/{name}{suffix}" for suffix in (".parquet", ".csv", "")]
-    else:
-        raise FileNotFoundError(f"No location was given for the table {name}")
-    for path in candidates:
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"The table {name} is not at {' or '.join(candidates)}")
+    first, *others = _locations(spark, source, name)
+    return others[-1] if others and StoredTable.exists(spark, others[-1], published=True) else first
+
+
+def has_plain_files(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder holds the table as `<name>.parquet` or `<name>.csv`."""
+    return any(files.exists(spark, f"{folder}/{name}{suffix}") for suffix in _PLAIN_SUFFIXES)
+
+
+def stored_at(spark: SparkSession, path: str) -> StoredTable | None:
+    """The stored table at a path; None if the path holds plain files."""
+    return StoredTable.open(spark, path) if files.exists(spark, f"{path}/{DEFINITION}") else None
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the plain files at a path are Parquet rather than text. A folder without files counts as Parquet."""
+    return path.endswith(".parquet") or (files.first_data_file(spark, path) or ".parquet").endswith(".parquet")
+
+
+def version_of(spark: SparkSession, source: Source, names: Sequence[str], *, ignoring: str) -> str:
+    """A digest that changes whenever one of the tables does, other than by commits whose label starts with `ignoring`.
+
+    It follows from commits and from the names, sizes and times of plain files; no data is read.
+    """
+    found = {path: stored_at(spark, path) for name in names for path in _locations(spark, source, name)}
+    commits = [(path, commit) for path, table in found.items() if table for commit in table.commits()]
+    state = [f"{path}/{commit.folder}" for path, commit in commits if not commit.label.startswith(ignoring)]
+    if plain := [path for path, table in found.items() if table is None]:
+        listing = spark.read.load(plain, "binaryFile", recursiveFileLookup=True)
+        state.append(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:24]
 
 
 def read_table(spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,10 +70,10 @@ def read_table(spark: SparkSession, source: Source, name: str, columns: Sequence
     declared = schemas.TABLES[name]
     schema = StructType([declared[column] for column in columns or declared.names])
     path = locate(spark, source, name)
-    if path.endswith(".parquet") or files.count_matches(spark, f"{path}/*.parquet"):
+    if table := stored_at(spark, path):
+        rows = table.read()
+    elif is_parquet(spark, path):
         rows = spark.read.parquet(path)
-    elif files.exists(spark, f"{path}/{DEFINITION}"):
-        rows = StoredTable.open(spark, path).read()
     elif name == "export_lines":
         rows = read_lines(spark, path)
     else:
@@ -68,6 +91,20 @@ def read_tables(spark: SparkSession, source: Source, names: Collection[str]) ->
     return dict(zip(names, tables, strict=True))
 
 
+def _locations(spark: SparkSession, source: Source, name: str) -> list[str]:
+    """The existing paths that may hold a table, of which there must be one."""
+    paths = source if isinstance(source, Mapping) else {OTHER_TABLES: str(source)}
+    if name in paths:
+        candidates = [paths[name].rstrip("/")]
+    elif OTHER_TABLES in paths:
+        candidates = [f"{paths[OTHER_TABLES].rstrip('/')}/{name}{suffix}" for suffix in (*_PLAIN_SUFFIXES, "")]
+    else:
+        raise FileNotFoundError(f"No location was given for the table {name}")
+    if existing := [path for path in candidates if files.exists(spark, path)]:
+        return existing
+    raise FileNotFoundError(f"The table {name} is not at {' or '.join(candidates)}")
+
+
 def _read_csv_table(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
     fields = [field for field in schema if field.name != "row_seq"]
     wanted = {field.name: headers.get(field.name, field.name) for field in fields}
