@@ -149,3 +149,24 @@ def test_logistic_fit_on_nested_rows_equals_the_flat_optimum(spark, tmp_path):
     expected = brute_force.fit_logistic([row[:-1] for row in flat], [row[-1] for row in flat], c=0.5)
     assert [model.intercept, *model.weights.values()] == pytest.approx(expected, rel=1e-8)
     assert fit_logistic(nested, ["shared"], F.expr("filter(cases, case -> case.label = 1)")) is None
+
+
+def test_a_covariate_whose_variance_overflows_is_still_fitted(leukaemia):
+    model = fit_cox(leukaemia.withColumn("x", F.col("x") * 1e200), Covariates(["x"]), outcome(), diagnostics=True)
+    assert [1e200 * model.coefficients[0], 1e200 * model.std_errors[0]] == pytest.approx([1.572125, 0.412397], abs=1e-6)
+
+
+@pytest.mark.parametrize("amount", [1e9, 1e12, 1e30])
+def test_two_features_that_are_huge_in_one_row_keep_their_own_weights(spark, amount):
+    random = np.random.default_rng(6)
+    x = np.vstack([random.normal(100, 40, (600, 3)), [[amount, amount, 0], [amount, amount, 1]]])
+    labels = np.append(random.random(600) < 1 / (1 + np.exp((x[:600, 1] - x[:600, 0]) / 50)), [0, 1]).astype(int)
+    rows = frame(spark, last=x[:, 0], mean=x[:, 1], own=x[:, 2], label=labels)
+    model = fit_logistic(rows, ["last", "mean"], F.array(F.struct("own", "label")))
+
+    # A rotation leaves the penalty as it is, and gives the brute-force fit a problem that it can solve.
+    rotated = np.column_stack([(x[:, 0] + x[:, 1]) / 2**0.5, (x[:, 0] - x[:, 1]) / 2**0.5, x[:, 2]])
+    intercept, total, gap, own = brute_force.fit_logistic(rotated, labels)
+    expected = [intercept, (total + gap) / 2**0.5, (total - gap) / 2**0.5, own]
+    assert [model.intercept, *model.weights.values()] == pytest.approx(expected, rel=1e-6)
+    assert model.fit["status"] == newton.CONVERGED

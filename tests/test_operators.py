@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, settings, stored
 from tripcadence.operators import concordance, encoding, keys, sampling
 from tripcadence.operators.components import connected_components
 from tripcadence.operators.history import with_history
@@ -139,7 +139,12 @@ def test_histogram_selection_draws_the_same_sample_as_sorting(spark, monkeypatch
     assert sampling.draw_keys(emails, 0.37, minimum=1, seed=43).last_drawn != by_sorting.last_drawn
 
 
-def test_an_oversized_vocabulary_is_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="over 5 levels"):
-        encoding.indicator_levels(spark.range(6).selectExpr("CAST(id AS string) AS level"), ["level"])
+def test_a_large_vocabulary_is_a_stored_table_that_encodes_later_data(spark, output):
+    levels = spark.range(12_000).selectExpr("id", "format_string('%05d', id) AS level")
+    encoding.Vocabulary.learn(levels, ["level"], output, "levels")
+    vocabulary = encoding.Vocabulary.of(stored(spark, output, "levels"), ["level"])
+    later = spark.createDataFrame(list(enumerate(["00000", "00001", "11999", "new", None])), "id long, level string")
+    encoded = vocabulary.encode(later, spread_by="id").orderBy("id").collect()
+    assert {len(row.flags) for row in encoded} == {11_999}
+    assert [[at for at, flag in enumerate(row.flags) if flag] for row in encoded] == [[], [0], [11_998], [], []]
+    assert [row.active_names for row in encoded] == [[], ["level_00001"], ["level_11999"], [], []]

@@ -7,8 +7,8 @@ Any number of models, on different groups of rows or with different penalties, s
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Hashable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from types import SimpleNamespace
 
@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tripcadence.models import newton
 from tripcadence.models.cox import Covariates, CoxModel
 from tripcadence.models.efron import EfronLikelihood
-from tripcadence.models.risk_sums import Summaries, merge_summaries, prepare_block, recentred, summarize_block
+from tripcadence.models.risk_sums import (
+    Summaries,
+    largest_values,
+    merge_summaries,
+    prepare_block,
+    recentred,
+    summarize_block,
+)
 from tripcadence.operators.blocks import Blocks, cached_blocks
 
 log = logging.getLogger("tripcadence")
@@ -64,21 +71,35 @@ def fit_cox_models(
     # One array column crosses into Python about twice as fast as a column per value.
     values = F.array(*covariates.numeric, *covariates.level_numbers(), group, outcome.cast("double")).alias("values")
     inputs = covariates.complete(rows).select(values)
-    with cached_blocks(inputs, prepare_block, 1 + len(covariates.names)) as blocks, np.errstate(all="ignore"):
-        fits = _fit_all(partial(_run_pass, blocks, covariates), tasks)
-        models = {name: fits[name].model(covariates) if name in fits else _unfitted(covariates) for name in tasks}
+    row_values = 3 * (1 + len(covariates.numeric)) + len(covariates.levels)
+    with cached_blocks(inputs, prepare_block, row_values) as blocks, np.errstate(all="ignore"):
+        scales = np.ones(len(covariates.numeric))
+        samples = _describe(partial(_run_pass, blocks, covariates, scales), tasks)
+        if not all(np.isfinite(sample.deviation).all() for sample in samples.values()):
+            # A variance has overflowed. Scaling by powers of two cures that, and changes no digit of the fit.
+            largest = blocks.aggregate(partial(largest_values, len(scales)), np.maximum)
+            scales = np.ldexp(1.0, -np.frexp(largest)[1].clip(0, 1000))
+            samples = _describe(partial(_run_pass, blocks, covariates, scales), tasks)
+        fits = _fit_all(partial(_run_pass, blocks, covariates, scales), tasks, samples)
+        fitted = {name: _in_original_units(fit.model(covariates), scales) for name, fit in fits.items()}
+    models = {name: fitted.get(name) or _unfitted(covariates) for name in tasks}
     for name, model in models.items():
         if not model.converged:
             log.warning("Cox model %r: %s", name, model.fit["status"])
     return models
 
 
-def _fit_all(run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable, CoxTask]) -> dict[Hashable, _Fit]:
-    """Run to their end the fits that have any rows."""
+def _describe(run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable, CoxTask]) -> dict[Hashable, _RowSet]:
+    """The first, unweighted pass over each task's rows."""
     row_sets = {task.groups for task in tasks.values()}
     unweighted = run_pass({groups: SimpleNamespace(groups=groups, coefficients=None) for groups in row_sets})
-    samples = {groups: _RowSet(sums) for groups, sums in unweighted.items()}
+    return {groups: _RowSet(sums) for groups, sums in unweighted.items()}
+
 
+def _fit_all(
+    run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable, CoxTask], samples: Mapping[Hashable, _RowSet]
+) -> dict[Hashable, _Fit]:
+    """Run to their end the fits that have any rows."""
     fits = {name: _Fit(task, samples[task.groups]) for name, task in tasks.items() if task.groups in samples}
     while trials := {name: fit.next_trial() for name, fit in fits.items() if not fit.finished}:
         for name, sums in run_pass(trials).items():
@@ -86,16 +107,27 @@ def _fit_all(run_pass: Callable[[Mapping], Summaries], tasks: Mapping[Hashable,
     return fits
 
 
-def _run_pass(blocks: Blocks, covariates: Covariates, trials: Mapping[Hashable, SimpleNamespace]) -> Summaries:
+def _run_pass(
+    blocks: Blocks, covariates: Covariates, scales: np.ndarray, trials: Mapping[Hashable, SimpleNamespace]
+) -> Summaries:
     level_counts = [len(levels) for levels in covariates.levels.values()]
     waiting, summaries = list(trials.items()), {}
     for start in range(0, len(waiting), MODELS_PER_PASS):
         share = dict(waiting[start : start + MODELS_PER_PASS])
-        summarize = partial(summarize_block, len(covariates.numeric), level_counts, share)
-        summaries |= blocks.aggregate(summarize, merge_summaries) or {}
+        summarize = partial(summarize_block, scales, level_counts, share)
+        summaries |= blocks.aggregate(summarize, merge_summaries, len(share) * (1 + len(covariates.names)) ** 2) or {}
     return summaries
 
 
+def _in_original_units(model: CoxModel, scales: np.ndarray) -> CoxModel:
+    factors = [*scales.tolist(), *[1.0] * (len(model.coefficients) - len(scales))]
+
+    def per_unit(values: Sequence[float | None] | None) -> Sequence[float | None] | None:
+        return values and [value and value * factor for value, factor in zip(values, factors, strict=True)]
+
+    return replace(model, coefficients=per_unit(model.coefficients), std_errors=per_unit(model.std_errors))
+
+
 def _unfitted(covariates: Covariates) -> CoxModel:
     fit = {"status": newton.NO_ROWS, "rows": 0, "events": 0, "omitted": {}}
     return CoxModel(covariates, [None] * len(covariates.names), days=[], hazards=[], fit=fit)
@@ -123,7 +155,7 @@ class _RowSet:
         unexplained = self.covariance / np.outer(self.deviation, self.deviation)
         for at, deviation in enumerate(self.deviation):
             if not np.isfinite(deviation):
-                reasons[at] = "too large"
+                reasons[at] = "not finite"
             elif deviation <= _CONSTANT * abs(self.mean[at]):
                 reasons[at] = "constant"
             elif allow_redundant:

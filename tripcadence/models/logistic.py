@@ -60,35 +60,65 @@ def fit_logistic(rows: DataFrame, shared: Sequence[str], cases: Column, c: float
     inputs = rows.select(*shared, cases.alias("cases"))
     names = [*shared, *inputs.schema["cases"].dataType.elementType.names[:-1]]
     with cached_blocks(inputs, _prepare_block, _USUAL_CASES_PER_ROW) as blocks, np.errstate(all="ignore"):
+        extremes = blocks.aggregate(partial(_extreme_rows, len(shared)), _more_extreme)
+        if extremes is None:
+            return None
+        mixing, basis = _separating_basis(extremes), np.eye(1 + len(names))
+        basis[1 : 1 + len(shared), 1 : 1 + len(shared)] = mixing
 
-        def evaluate(weights: np.ndarray) -> newton.Evaluation | None:
-            sums = blocks.aggregate(partial(_likelihood_sums, len(shared), weights), _added)
-            return sums and newton.Evaluation(*sums)
+        def evaluate(point: np.ndarray) -> newton.Evaluation:
+            return newton.Evaluation(*blocks.aggregate(partial(_likelihood_sums, mixing, point), _added))
 
         # With zero weights every probability is one half, so this pass yields counts and moments.
         start = evaluate(np.zeros(1 + len(names)))
-        total = round(4 * start.information[0, 0]) if start else 0
-        positives = round(start.gradient[0] + total / 2) if start else 0
+        total = round(4 * start.information[0, 0])
+        positives = round(start.gradient[0] + total / 2)
         if positives in (0, total):
             return None
         mean_square = 4 * np.diag(start.information) / total
         scale = np.sqrt(np.where(np.isfinite(mean_square) & (mean_square > 0), mean_square, 1.0))
         penalties = np.append(0.0, np.full(len(names), 1 / c))
 
-        ascent = newton.NewtonAscent(len(scale))
-        ascent.advance(_rescaled(start.penalized(ascent.trial, penalties), scale))
+        ascent = newton.NewtonAscent(len(scale), has_optimum=True)
+        ascent.advance(_rescaled(start.penalized(ascent.trial, penalties, basis), scale))
         ascent.trial = _with_head_start(ascent.trial / scale, start, c) * scale
         while ascent.outcome is None:
-            weights = ascent.trial / scale
-            ascent.advance(_rescaled(evaluate(weights).penalized(weights, penalties), scale))
+            point = ascent.trial / scale
+            ascent.advance(_rescaled(evaluate(point).penalized(point, penalties, basis), scale))
 
     if ascent.outcome != newton.CONVERGED:
         log.warning("Logistic model: %s", ascent.outcome)
-    intercept, *weights = (ascent.trial / scale).tolist()
+    intercept, *weights = (basis @ (ascent.trial / scale)).tolist()
     fit = {"status": ascent.outcome, "rows": total, "positives": positives, "passes": ascent.passes}
     return LogisticModel(intercept, dict(zip(names, weights, strict=True)), fit)
 
 
+def _extreme_rows(shared_count: int, block: Block) -> np.ndarray:
+    """For each shared feature, the shared features of the row with cases in which it is largest."""
+    shared = np.array(block[1 : 1 + shared_count], float).reshape(shared_count, len(block[0])).T
+    return _more_extreme(shared[block[0] > 0], np.zeros((1, shared_count)))
+
+
+def _more_extreme(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    rows = np.vstack([some, others])
+    return rows[np.abs(rows).argmax(axis=0)]
+
+
+def _separating_basis(extremes: np.ndarray) -> np.ndarray:
+    """Combinations of the shared features of which each extreme row dominates only one, by Gaussian elimination.
+
+    Two features that are huge in the same row would otherwise look alike to double precision.
+    """
+    rows, basis = extremes.copy(), np.eye(len(extremes))
+    while rows.any():
+        row, column = np.unravel_index(np.abs(rows).argmax(), rows.shape)
+        factors, pivot, size = rows[row] / rows[row, column], basis[:, column].copy(), rows[row, column]
+        rows -= np.outer(rows[:, column], factors)
+        basis -= np.outer(pivot, factors)
+        rows[row], basis[:, column] = 0, np.ldexp(pivot, -max(np.frexp(size)[1] - 1, 0))
+    return basis
+
+
 def _rescaled(evaluation: newton.Evaluation, scale: np.ndarray) -> newton.Evaluation:
     return newton.Evaluation(
         evaluation.value, evaluation.gradient / scale, evaluation.information / np.outer(scale, scale)
@@ -113,11 +143,12 @@ def _prepare_block(chunk: pa.Table) -> Block:
     return [column.to_numpy() for column in (cases.value_lengths(), *chunk.columns[:-1], *cases.flatten().flatten())]
 
 
-def _likelihood_sums(shared_count: int, weights: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
-    """A block's log-likelihood, gradient and information."""
+def _likelihood_sums(mixing: np.ndarray, weights: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
+    """A block's log-likelihood, gradient and information, with the shared features combined by `mixing`."""
     lengths, *features, label = block
-    shared = np.array([np.ones(len(lengths)), *features[:shared_count]], float)
-    own = np.array(features[shared_count:], float)
+    shared = np.array([np.ones(len(lengths)), *features[: len(mixing)]], float)
+    shared[1:] = mixing.T @ shared[1:]
+    own = np.array(features[len(mixing) :], float)
     row = np.repeat(np.arange(len(lengths)), lengths)
 
     def per_row(values: np.ndarray) -> np.ndarray:

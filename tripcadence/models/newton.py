@@ -15,7 +15,7 @@ NO_FINITE_OPTIMUM = "did not converge: the likelihood has no single finite optim
 OVERFLOW = "did not converge: the inputs are too large to compute with"
 OUT_OF_PASSES = "did not converge within the allowed passes"
 
-MAX_PASSES = 80
+MAX_PASSES = 100
 
 # Convergence is faster than linear, so the error after a step this small is far smaller still.
 _STEP_TOLERANCE = 1e-6
@@ -23,8 +23,6 @@ _STEP_TOLERANCE = 1e-6
 _NO_GAIN = 1e-16
 # A long step that gains next to nothing means that a coefficient is drifting off to infinity.
 _LONG_STEP, _NEGLIGIBLE_GAIN = 1e-2, 1e-8
-# A direction whose curvature is below this share of the largest is flat to double precision.
-_FLAT = 1e-15
 
 
 @dataclass(frozen=True)
@@ -39,28 +37,36 @@ class Evaluation:
     def finite(self) -> bool:
         return all(np.isfinite(part).all() for part in (self.value, self.gradient, self.information))
 
-    def penalized(self, point: np.ndarray, penalties: np.ndarray) -> Evaluation:
-        """Subtract half of each penalty times its coordinate squared."""
-        return Evaluation(
-            self.value - penalties @ point**2 / 2,
-            self.gradient - penalties * point,
-            self.information + np.diag(penalties),
-        )
+    def penalized(self, point: np.ndarray, penalties: np.ndarray, basis: np.ndarray | None = None) -> Evaluation:
+        """Subtract half of each penalty times its weight squared. The weights are the point, or `basis` times it."""
+        if basis is None:
+            weights, slope, curvature = point, penalties * point, np.diag(penalties)
+        else:
+            weights = basis @ point
+            slope, curvature = basis.T @ (penalties * weights), (basis.T * penalties) @ basis
+        return Evaluation(self.value - penalties @ weights**2 / 2, self.gradient - slope, self.information + curvature)
+
+    def newton_step(self, least_curvature: float) -> tuple[np.ndarray, bool]:
+        """The step to the top of the local quadratic, and whether that top is unique.
 
-    def newton_step(self) -> tuple[np.ndarray, bool]:
-        """The step to the top of the local quadratic, and whether that top is unique."""
-        scale = np.sqrt(np.maximum(np.diag(self.information), 1.0))
-        step, _, rank, _ = np.linalg.lstsq(self.information / np.outer(scale, scale), self.gradient / scale, _FLAT)
-        return step / scale, rank == len(step)
+        No direction is left out. One whose curvature is lost in rounding counts as having that much.
+        """
+        scale = np.sqrt(np.maximum(np.diag(self.information), least_curvature))
+        curvatures, directions = np.linalg.eigh(self.information / np.outer(scale, scale))
+        rounding = len(scale) * np.finfo(float).eps
+        step = directions @ (directions.T @ (self.gradient / scale) / np.maximum(curvatures, rounding))
+        return step / scale, bool((curvatures > rounding).all())
 
 
 class NewtonAscent:
     """Evaluate the objective at `trial` and call `advance`, until `outcome` is set.
 
     `trial` is then the answer. The coordinates should be scaled alike, as by standardising features.
+    An objective that `has_optimum` for certain, as under a penalty, is followed however flat it gets.
     """
 
-    def __init__(self, size: int) -> None:
+    def __init__(self, size: int, *, has_optimum: bool = False) -> None:
+        self._has_optimum = has_optimum
         self.trial = np.zeros(size)
         self.accepted = self.trial
         self.outcome: str | None = None
@@ -73,10 +79,14 @@ class NewtonAscent:
         good = evaluation.finite and evaluation.value >= self._value - 1e-11 * (1 + abs(self._value))
         if good:
             self.accepted, self._value = self.trial, evaluation.value
-            step, unique = evaluation.newton_step()
+            step, unique = evaluation.newton_step(np.finfo(float).tiny if self._has_optimum else 1.0)
             self.trial = self.accepted + step
-            length, gain = np.abs(step).max(initial=0), evaluation.gradient @ step
-            if length > _LONG_STEP and gain < _NEGLIGIBLE_GAIN:
+            lengths = np.abs(step) / (np.maximum(np.abs(self.trial), 1) if self._has_optimum else 1)
+            length, gain = lengths.max(initial=0), evaluation.gradient @ step
+            if self._has_optimum:
+                if length < _STEP_TOLERANCE or (length < _LONG_STEP and abs(gain) < _NO_GAIN):
+                    self.outcome = CONVERGED
+            elif length > _LONG_STEP and gain < _NEGLIGIBLE_GAIN:
                 self.trial, self.outcome = self.accepted, NO_FINITE_OPTIMUM
             elif length < _STEP_TOLERANCE or abs(gain) < _NO_GAIN:
                 self.outcome = CONVERGED if unique else NO_FINITE_OPTIMUM

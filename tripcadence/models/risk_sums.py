@@ -7,7 +7,9 @@ with the length of the history and not with the number of rows. A summary has th
 * `first`: per outcome, the weighted sum of the vector (1, covariates - centre);
 * `second`: the weighted sum of that vector's outer product over all rows, each row also multiplied
   by its outcome's exposure;
-* `centre`: a point near the covariates' mean, which keeps the sums free of cancellation.
+* `centre`: a point near the numeric covariates' mean, which keeps the sums free of cancellation.
+
+Indicators are never expanded: their terms are summed by level number.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from tripcadence.operators.blocks import Block, ship_with_tasks
 ship_with_tasks(__name__)
 
 Summaries = dict[Hashable, SimpleNamespace]
+# Per categorical column: the rows' level numbers, and how many levels have an indicator.
+LevelColumns = Sequence[tuple[np.ndarray, int]]
 
 
 def prepare_block(chunk: pa.Table) -> Block:
@@ -36,34 +40,46 @@ def prepare_block(chunk: pa.Table) -> Block:
 
 
 def summarize_block(
-    numeric: int, level_counts: Sequence[int], trials: Mapping[Hashable, SimpleNamespace], block: Block
+    scales: np.ndarray, level_counts: Sequence[int], trials: Mapping[Hashable, SimpleNamespace], block: Block
 ) -> Summaries:
     """Summarize a block for each trial that has rows in it.
 
     A trial names its `groups` (None for all) and, after the first pass, `coefficients`, an `offset`
-    to subtract from scores, and the `exposures` of its `outcomes`.
+    to subtract from scores, and the `exposures` of its `outcomes`. The numeric covariates are first
+    multiplied by their `scales`.
     """
-    design = _design(block, numeric, level_counts)
+    numeric = len(scales)
+    dense = np.array([np.ones(len(block[0])), *block[:numeric]], float) * np.append(1.0, scales)[:, None]
     group, outcome = block[-2:]
     summaries = {}
     for groups in {trial.groups for trial in trials.values()}:
         chosen = slice(None) if groups is None else np.isin(group, groups)
-        outcomes, starts, counts = np.unique(outcome[chosen], return_index=True, return_counts=True)
+        outcomes, counts = np.unique(outcome[chosen], return_counts=True)
         if not len(outcomes):
             continue
-        centred = design[:, chosen]
+        levels = [(block[at][chosen].astype(np.intp), size) for at, size in enumerate(level_counts, numeric)]
         with np.errstate(over="ignore", invalid="ignore"):
-            centre = np.append(0.0, centred[1:].mean(axis=1))
-            centred = np.subtract(centred, centre[:, None], order="C")
+            centre = np.concatenate([[0.0], dense[1:, chosen].mean(axis=1), np.zeros(sum(level_counts))])
+            centred = np.subtract(dense[:, chosen], centre[: len(dense), None], order="C")
             for name, trial in trials.items():
                 if trial.groups == groups:
-                    first, second = _weighted_sums(centred, centre, trial, outcomes, starts, counts)
+                    weights, exposed = _weights(centred, levels, centre, trial, outcomes, counts)
                     summaries[name] = SimpleNamespace(
-                        outcomes=outcomes, counts=counts, first=first, second=second, centre=centre
+                        outcomes=outcomes,
+                        counts=counts,
+                        first=_first_sums(centred, levels, weights, counts),
+                        second=_second_sums(centred, levels, exposed),
+                        centre=centre,
                     )
     return summaries
 
 
+def largest_values(numeric: int, block: Block) -> np.ndarray:
+    """The largest finite magnitude of each numeric covariate."""
+    magnitudes = np.abs(np.array(block[:numeric], float))
+    return magnitudes.max(axis=1, initial=0, where=np.isfinite(magnitudes))
+
+
 def merge_summaries(left: Summaries, right: Summaries) -> Summaries:
     """Add up the summaries of two sets of rows."""
     return {**left, **right, **{name: _merged(left[name], right[name]) for name in left.keys() & right.keys()}}
@@ -79,35 +95,46 @@ def recentred(sums: SimpleNamespace, centre: np.ndarray) -> SimpleNamespace:
     return SimpleNamespace(outcomes=sums.outcomes, counts=sums.counts, first=first, second=second, centre=centre)
 
 
-def _design(block: Block, numeric: int, level_counts: Sequence[int]) -> np.ndarray:
-    """A row of ones and then one row per covariate. Indicators are expanded only here, in memory."""
-    design = np.empty((1 + numeric + sum(level_counts), len(block[0])))
-    design[0] = 1
-    for at in range(numeric):
-        design[1 + at] = block[at]
-    start = 1 + numeric
-    for at, levels in enumerate(level_counts, numeric):
-        design[start : start + levels] = np.arange(1, levels + 1)[:, None] == block[at]
-        start += levels
-    return design
-
-
-def _weighted_sums(
+def _weights(
     centred: np.ndarray,
+    levels: LevelColumns,
     centre: np.ndarray,
     trial: SimpleNamespace,
     outcomes: np.ndarray,
-    starts: np.ndarray,
     counts: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's relative risk, and that risk times its outcome's exposure."""
     if trial.coefficients is None:
-        return np.add.reduceat(centred, starts, axis=1).T, centred @ centred.T
-    weights = np.exp(trial.coefficients @ centred[1:] + (trial.coefficients @ centre[1:] - trial.offset))
-    exposures = np.repeat(trial.exposures[np.searchsorted(trial.outcomes, outcomes)], counts)
+        return centred[0], centred[0]
+    numeric, *by_level, _ = np.split(trial.coefficients, np.cumsum([len(centred) - 1, *(size for _, size in levels)]))
+    scores = numeric @ centred[1:] + (trial.coefficients @ centre[1:] - trial.offset)
+    for (numbers, _), coefficients in zip(levels, by_level, strict=True):
+        scores += np.append(0.0, coefficients)[numbers]
+    weights = np.exp(scores)
+    return weights, weights * np.repeat(trial.exposures[np.searchsorted(trial.outcomes, outcomes)], counts)
+
+
+def _first_sums(centred: np.ndarray, levels: LevelColumns, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    outcomes = np.repeat(np.arange(1, len(counts) + 1), counts), len(counts)
+    numeric = np.add.reduceat(centred * weights, np.cumsum(counts) - counts, axis=1).T
+    return np.hstack([numeric, *(_cross_table(outcomes, column, weights) for column in levels)])
+
+
+def _second_sums(centred: np.ndarray, levels: LevelColumns, weights: np.ndarray) -> np.ndarray:
     weighted = centred * weights
-    first = np.add.reduceat(weighted, starts, axis=1).T
-    np.multiply(centred, np.sqrt(weights * exposures), out=weighted)
-    return first, weighted @ weighted.T
+    upper = {(0, 0): weighted @ centred.T}
+    for at, (numbers, size) in enumerate(levels, 1):
+        upper[0, at] = np.array([np.bincount(numbers, row, size + 1)[1:] for row in weighted])
+        for other in range(1, at + 1):
+            upper[other, at] = _cross_table(levels[other - 1], (numbers, size), weights)
+    parts = range(len(levels) + 1)
+    return np.block([[upper[row, at] if row <= at else upper[at, row].T for at in parts] for row in parts])
+
+
+def _cross_table(rows: tuple[np.ndarray, int], columns: tuple[np.ndarray, int], weights: np.ndarray) -> np.ndarray:
+    """The sum of the weights for each two numbers from 1 up to their sizes."""
+    height, width = rows[1] + 1, columns[1] + 1
+    return np.bincount(rows[0] * width + columns[0], weights, height * width).reshape(height, width)[1:, 1:]
 
 
 def _merged(left: SimpleNamespace, right: SimpleNamespace) -> SimpleNamespace:

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 BLOCK_VALUES = 1_000_000
 # The most partial results that one task merges, or that are collected.
 MERGE_FAN_IN = 32
+# About how many numbers those results may hold together. Larger ones are merged in pairs, down to one.
+MERGED_VALUES = 8_000_000
 
 Block = list[np.ndarray]
 Merge = Callable[[Any, Any], Any]
@@ -45,12 +47,12 @@ class Blocks:
     payloads: DataFrame
     partitions: int
 
-    def aggregate(self, summarize: Callable[[Block], Any], merge: Merge) -> Any:
-        """Summarize each block and merge the summaries; None if there are no rows."""
+    def aggregate(self, summarize: Callable[[Block], Any], merge: Merge, summary_values: int = 1) -> Any:
+        """Summarize each block, in about `summary_values` numbers, and merge the summaries; None without rows."""
         partials = self.payloads.mapInArrow(partial(_summarize_blocks, summarize, merge), "payload binary")
-        tasks = self.partitions
-        while tasks > MERGE_FAN_IN:
-            tasks = math.ceil(tasks / MERGE_FAN_IN)
+        tasks, at_once = self.partitions, min(MERGE_FAN_IN, MERGED_VALUES // summary_values)
+        while tasks > max(at_once, 1):
+            tasks = math.ceil(tasks / max(at_once, 2))
             partials = partials.repartition(tasks).mapInArrow(partial(_merge_partials, merge), "payload binary")
         return _fold(merge, (pickle.loads(row.payload) for row in partials.collect()))
 
@@ -70,11 +72,11 @@ def cached_blocks(rows: DataFrame, prepare: Callable[[pa.Table], Block], row_val
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather Arrow batches into tables of about `rows` rows, none of them empty."""
+    """Regroup Arrow batches into tables of `rows` to twice as many rows; the last may be shorter, but not empty."""
     held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
+    for part in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
+        held.append(part)
+        size += part.num_rows
         if size >= rows:
             yield pa.Table.from_batches(held).combine_chunks()
             held, size = [], 0

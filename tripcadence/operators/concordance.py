@@ -37,7 +37,7 @@ def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome:
 
     `outcome` is an `outcome_code`. A pair is comparable if one row has an event and the other
     outlasts it. It is concordant if the first scores higher; equal scores count half. Without pairs,
-    `concordance` is null. So is a number of pairs that doesn't fit 64 bits.
+    `concordance` is null. The number of pairs can pass 64 bits, so it is a decimal.
     """
     point = group.cast("bigint").alias("group"), score.cast("double").alias("score"), outcome.alias("outcome")
     points, size = materialize_counted(rows.groupBy(*point).count())
@@ -51,7 +51,7 @@ def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome:
         tasks, tie_credit = math.ceil(tasks / MERGE_FAN_IN), 0.0
     points = points.repartition("group").mapInArrow(partial(_collapse, tie_credit), points.schema)
 
-    # One bar per group and outcome remains. The pair count can pass 64 bits, so it is summed as a decimal.
+    # One bar per group and outcome remains.
     longer = Window.partitionBy("group").orderBy(F.desc("outcome")).rowsBetween(Window.unboundedPreceding, -1)
     bars = points.withColumns(
         {"events": F.expr("if(outcome % 2 = 0, count, 0)"), "outlasting": F.sum("count").over(longer)}
@@ -60,7 +60,7 @@ def concordance_by_group(rows: DataFrame, group: Column, score: Column, outcome:
     return bars.groupBy("group").agg(
         F.sum("count").alias("rows"),
         F.sum("events").alias("events"),
-        pairs.try_cast("bigint").alias("comparable_pairs"),
+        pairs.alias("comparable_pairs"),
         F.try_divide(F.sum("concordant"), pairs).alias("concordance"),
     )
 

@@ -7,19 +7,19 @@ applied to later data. Levels compare exactly and sort by code point.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripcadence.functions.text import text_array
+from tripcadence.operators.history import with_history
 from tripcadence.operators.skew import lookup
 from tripcadence.sources.scratch import materialize
+from tripcadence.sources.stored import store
 
 NULL_LEVEL, RARE_LEVEL = "nan", "OTHER"
 
-# A vocabulary is part of a model and held in memory. A larger one is refused, never cut short.
-MAX_LEVELS = 10_000
-
 Levels = Mapping[str, Sequence[str]]
 
 
@@ -28,12 +28,52 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The levels of some columns as a table of any size: `column_name`, `value`, and its `number` from 0.
+
+    Every level but number 0 has an indicator; `indicators` counts them per column.
+    """
+
+    levels: DataFrame
+    indicators: Mapping[str, int]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, columns: Sequence[str], output: str, name: str) -> Vocabulary:
+        """Number each column's non-null levels in ascending order, and store them as the table `name`."""
+        distinct = materialize(stack_columns(rows, columns).dropna().distinct())
+        numbered = with_history(distinct, ["column_name"], ["value"], earlier_sums={"number": F.lit(1)})
+        return cls.of(store(numbered, output, name), columns)
+
+    @classmethod
+    def of(cls, levels: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """The vocabulary that a stored table of levels holds for these columns."""
+        highest = dict(levels.groupBy("column_name").agg(F.max("number")).collect())
+        return cls(levels, {column: highest.get(column, 0) for column in columns})
+
+    def encode(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
+        """Add the 0/1 `flags`, by column and then level, and the `active_names`, `<column>_<level>`, of those set.
+
+        Null and unknown levels give only zeros.
+        """
+        encoded, flags, names = rows, [], []
+        for column, size in self.indicators.items():
+            own = self.levels.where(F.col("column_name") == column).drop("column_name").toDF(column, f"_{column}")
+            encoded = lookup(encoded, own, [column], spread_by=spread_by, keys_from=rows)
+            number = F.coalesce(f"_{column}", F.lit(0)).cast("int")
+            # Slot 0 takes the flag of a row without an indicator, and is cut off.
+            flags.append(F.slice(F.array_insert(F.array_repeat(F.lit(0), size), number + 1, 1), 2, size))
+            names.append(F.when(number > 0, F.concat(F.lit(f"{column}_"), column)))
+        added = F.concat(*flags).alias("flags"), F.array_compact(F.array(*names)).alias("active_names")
+        return encoded.select(*rows.columns, *added)
+
+
 def distinct_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Per column, its non-null levels in ascending order."""
-    distinct = stack_columns(rows, columns).where("value IS NOT NULL").distinct()
-    found = distinct.orderBy("value").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"The columns {', '.join(columns)} have over {MAX_LEVELS} levels; fold rare ones first")
+    """Per column, its non-null levels in ascending order.
+
+    This is for models, which hold a coefficient per level anyway. To encode a table, use a `Vocabulary`.
+    """
+    found = sorted(stack_columns(rows, columns).dropna().distinct().collect())
     return {column: [level for name, level in found if name == column] for column in columns}
 
 
@@ -47,26 +87,6 @@ def level_number(value: Column, levels: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(text_array(levels), value), F.lit(0)).cast("int")
 
 
-def indicator_flags(levels: Levels) -> Column:
-    """An array of 0/1 flags, by column and then level. Null and unlisted levels give only zeros."""
-    parts = []
-    for column, column_levels in levels.items():
-        number, size = level_number(F.col(column), column_levels), len(column_levels)
-        # Slot 0 takes the flag of a row without a level, and is cut off.
-        slots = F.array_insert(F.array_repeat(F.lit(0), size), number + 1, 1)
-        parts.append(F.slice(slots, 2, size))
-    return F.concat(*parts)
-
-
-def active_indicators(levels: Levels) -> Column:
-    """The names, `<column>_<level>`, of the flags that are set."""
-    names = [
-        F.when(level_number(F.col(column), column_levels) > 0, F.concat(F.lit(f"{column}_"), column))
-        for column, column_levels in levels.items()
-    ]
-    return F.array_compact(F.array(*names))
-
-
 def common_levels(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[str]]:
     """Per column, its `count` commonest levels, commonest first; the lower level wins a tie.
 

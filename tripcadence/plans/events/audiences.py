@@ -10,6 +10,7 @@ from tripcadence.operators.skew import lookup
 from tripcadence.plans.events.customers import VISIT_COLUMNS, last_known, state_shares, visits
 from tripcadence.plans.events.interest import read_events
 from tripcadence.plans.purchases import purchase_date
+from tripcadence.session import shuffle_partitions
 from tripcadence.sources.scratch import materialize
 from tripcadence.sources.tables import Source, read_table
 
@@ -31,22 +32,25 @@ def event_audiences(spark: SparkSession, source: Source) -> DataFrame:
 def approx_event_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate, for each two events, their joint reach and the customers that they share.
 
-    One scan builds a fixed-size sketch per state. Only sketches are paired, never customers.
+    One scan builds a fixed-size sketch per state. Each two states are compared once, and their
+    numbers are joined to the events.
     """
     visited = visits(read_table(spark, source, "travel_export", VISIT_COLUMNS))
     # Sketches skip empty text, which is a valid customer key, so they are given its hash.
     sketch = F.theta_sketch_agg(F.xxhash64("email_cliente"), _SKETCH_BITS)
     sketches = visited.groupBy("estado").agg(sketch.alias("sketch"))
-    events = materialize(read_events(spark, source).join(sketches, "estado").select("event_seq", "sketch"))
-    paired = with_pages(events, events, "others", entry_id="event_seq", spread_by="event_seq")
-    pairs = paired.select("event_seq", "sketch", F.explode("others").alias("other"))
-    estimates = pairs.where("event_seq < other.event_seq").select(
-        F.col("event_seq").alias("event_a"),
-        F.col("other.event_seq").alias("event_b"),
-        F.theta_sketch_estimate(F.theta_union("sketch", "other.sketch", _SKETCH_BITS)).alias("reach"),
-        F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")).alias("shared_customers"),
-    )
-    return estimates.withColumn("shared_customers", F.least("shared_customers", "reach"))
+    events = read_events(spark, source).select("estado", "event_seq")
+    states = materialize(sketches.join(events, "estado", "left_semi"))
+    dealt = states.repartition(shuffle_partitions(spark), "estado")
+    pairs = with_pages(dealt, states, "others", entry_id="estado", spread_by="estado")
+    reach = F.theta_sketch_estimate(F.theta_union("sketch", "other.sketch", _SKETCH_BITS))
+    shared = F.least(reach, F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch")))
+    estimates = pairs.select("estado", "sketch", F.explode("others").alias("other"))
+    estimates = estimates.select("estado", "other.estado", reach, shared)
+    estimates = materialize(estimates.toDF("state_a", "state_b", "reach", "shared_customers"))
+    for side in ("a", "b"):
+        estimates = estimates.join(events.toDF(f"state_{side}", f"event_{side}"), f"state_{side}")
+    return estimates.where("event_a < event_b").select("event_a", "event_b", "reach", "shared_customers")
 
 
 def event_demand_lift(spark: SparkSession, source: Source, *, days: int = 30) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence.functions.draws import DEFAULT_SEED, Draws
@@ -17,6 +17,7 @@ from tripcadence.operators.pairing import with_pages
 from tripcadence.operators.skew import lookup
 from tripcadence.plans.events.customers import PROFILE_COLUMNS, visits
 from tripcadence.plans.events.interest import (
+    PREDICTION_HEADERS,
     PROFILE_FEATURES,
     pair_features,
     profile_features,
@@ -24,7 +25,7 @@ from tripcadence.plans.events.interest import (
     write_event_predictions,
 )
 from tripcadence.schemas import DOUBLE, INT, TEXT, schema_of
-from tripcadence.session import in_parallel, shuffle_partitions
+from tripcadence.session import shuffle_partitions
 from tripcadence.sources.files import report
 from tripcadence.sources.scratch import materialize, output_folder, small_table
 from tripcadence.sources.tables import Source, read_table
@@ -79,18 +80,6 @@ class EventPairs:
             }
         )
 
-    def accuracy(self, model: LogisticModel | None) -> DataFrame:
-        """One row of class counts over the complete pairs and, given a model, its held-out accuracy."""
-        correct = (model.probability() > 0.5).cast("int") == F.col("label") if model else F.lit(None)
-        tested = self.unfolded().dropna(subset=FEATURES).withColumn("correct", F.when(F.col("held_out"), correct))
-        return tested.selectExpr(
-            "count(*) AS complete_rows",
-            "count_if(label = 1) AS positives",
-            "coalesce(max(label) - min(label) + 1, 0) AS classes",
-            "nullif(count(correct), 0) AS test_rows",
-            "avg(CAST(correct AS double)) AS accuracy",
-        )
-
     def _held_out(self, event_seq: Column) -> Column:
         return Draws(F.col("email_cliente"), event_seq, seed=self.seed).chance("test", TEST_FRACTION)
 
@@ -109,11 +98,12 @@ def event_interest_logistic(
     model = tested or pairs.fit(hold_out=False)
     probability = model.probability() if model else F.expr("coalesce(label / states, 0)")
     scored = pairs.unfolded().withColumn("probabilidade_evento", probability)
-    _, accuracy = in_parallel(
-        spark, lambda: write_event_predictions(scored, output, "event_interest_logistic"), pairs.accuracy(tested).first
-    )
+    accuracy = Observation()
+    scored = scored.observe(accuracy, *_accuracy(tested))
+    scored = materialize(scored.select("event_seq", "label", *PREDICTION_HEADERS))
+    write_event_predictions(scored, output, "event_interest_logistic")
     scored_by, fit = ("model", model.fit) if model else ("historical share", _ONE_CLASS)
-    report(spark, output, "event_interest_logistic", scored_by=scored_by, fit=fit, **accuracy.asDict())
+    report(spark, output, "event_interest_logistic", scored_by=scored_by, fit=fit, **accuracy.get)
     return scored.select("event_seq", "email_cliente", "label", "probabilidade_evento")
 
 
@@ -133,7 +123,21 @@ def event_logistic_coefficients(spark: SparkSession, source: Source, output: str
 def event_model_accuracy(spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Count the classes, train the classifier on four fifths of the pairs and test it on the rest."""
     pairs = EventPairs.read(spark, source, seed)
-    return pairs.accuracy(pairs.fit(hold_out=True))
+    return pairs.unfolded().agg(*_accuracy(pairs.fit(hold_out=True)))
+
+
+def _accuracy(model: LogisticModel | None) -> list[Column]:
+    """Aggregates of unfolded pairs: the class counts of the complete ones and, given a model, its held-out accuracy."""
+    label = F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES)), F.col("label"))
+    predicted = (model.probability() > 0.5 if model else F.lit(None)).cast("int")
+    correct = F.when(F.col("held_out"), predicted == label).cast("double")
+    return [
+        F.count(label).alias("complete_rows"),
+        F.count_if(label == 1).alias("positives"),
+        F.coalesce(F.max(label) - F.min(label) + 1, F.lit(0)).alias("classes"),
+        F.sum(F.when(correct.isNotNull(), 1)).alias("test_rows"),
+        F.avg(correct).alias("accuracy"),
+    ]
 
 
 def _label(event_state: Column) -> Column:

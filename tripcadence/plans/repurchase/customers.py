@@ -25,7 +25,7 @@ from tripcadence.schemas import BIGINT, DOUBLE, schema_of
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
 from tripcadence.sources.files import report
-from tripcadence.sources.scratch import materialize, output_folder, small_table
+from tripcadence.sources.scratch import discard, materialize, output_folder, small_table
 from tripcadence.sources.tables import Source, read_table
 
 HORIZON_DAYS = 30
@@ -38,30 +38,26 @@ def probability_name(horizon: int) -> str:
     return f"prob_{horizon}dias"
 
 
-def customer_training_rows(purchases: DataFrame, censored_at: Column | None = None) -> tuple[DataFrame, Covariates]:
-    """The complete survival rows of timed purchases, and covariates with the levels found in them all."""
-    rows, levels = in_parallel(
-        purchases.sparkSession,
-        lambda: materialize(customer_survival_rows(purchases, censored_at).dropna(subset=PURCHASE_FEATURES)),
-        lambda: indicator_levels(purchases, CATEGORIES),
-    )
-    return rows, Covariates(PURCHASE_FEATURES, levels)
-
-
 @dataclass(frozen=True)
 class FittedCustomerModel:
-    """The model, with the complete survival rows that it was fitted on."""
+    """The model, with the scratch table of all survival rows."""
 
     model: CoxModel
-    rows: DataFrame
+    survival: DataFrame
 
     @classmethod
     def fit(
         cls, purchases: DataFrame, *, censored_at: Column | None = None, diagnostics: bool = False
     ) -> FittedCustomerModel:
-        """Fit on timed purchases."""
-        rows, covariates = customer_training_rows(purchases, censored_at)
-        return cls(fit_cox(rows, covariates, outcome(), diagnostics=diagnostics), rows)
+        """Fit on timed purchases. Incomplete rows are left out, but their levels count."""
+        survival = materialize(customer_survival_rows(purchases, censored_at))
+        covariates = Covariates(PURCHASE_FEATURES, indicator_levels(survival, CATEGORIES))
+        return cls(fit_cox(survival, covariates, outcome(), diagnostics=diagnostics), survival)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The complete survival rows, on which the model was fitted."""
+        return self.model.covariates.complete(self.survival)
 
     def customer_probabilities(self, horizon: int = HORIZON_DAYS) -> DataFrame:
         """Per e-mail, the mean probability of its purchases being followed by another in time."""
@@ -108,6 +104,7 @@ def publish_customer_predictions(
         lambda: materialize(fitted.customer_probabilities(horizon)),
         lambda: [row.asDict() for row in fitted.top_purchases(horizon=horizon).drop("email_cliente").collect()],
     )
+    discard(fitted.survival)
     write_csv(predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE"), output, "customer_repurchase")
     report(export.sparkSession, output, "customer_repurchase", **counts, fit=fitted.model.fit, top_purchases=top)
     return predictions

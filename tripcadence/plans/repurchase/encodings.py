@@ -51,7 +51,5 @@ def cap_rare_categories(
 def one_hot_categories(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Encode gender, tier and both regions as flags, without each column's first level; store the vocabulary."""
     export = read_table(spark, source, "travel_export", ["row_seq", *CATEGORIES])
-    levels = encoding.indicator_levels(export, CATEGORIES)
-    write_json(spark, f"{output_folder(spark, output)}/indicator_levels.json", levels)
-    flags, names = encoding.indicator_flags(levels), encoding.active_indicators(levels)
-    return export.select("row_seq", flags.alias("flags"), names.alias("active_names"))
+    vocabulary = encoding.Vocabulary.learn(export, CATEGORIES, output_folder(spark, output), "indicator_levels")
+    return vocabulary.encode(export, spread_by="row_seq").select("row_seq", "flags", "active_names")

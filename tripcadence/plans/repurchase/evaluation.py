@@ -42,10 +42,16 @@ def customer_fold(folds: int, seed: int = DEFAULT_SEED) -> Column:
 
 
 def repurchase_concordance(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Measure how well the customer model orders purchases by their time to repurchase (Harrell's C)."""
-    fitted = fit_and_report(spark, source, output_folder(spark, output), "repurchase_concordance")
-    counted = concordance(fitted.rows, fitted.model.score(), outcome())
-    return counted.selectExpr("rows AS model_rows", "comparable_pairs", "concordance")
+    """Measure how well the customer model orders purchases by their time to repurchase (Harrell's C).
+
+    `comparable_pairs` is null if it doesn't fit 64 bits; the report always has the exact number.
+    """
+    fitted = FittedCustomerModel.fit(timed_purchases(read_model_input(spark, source)))
+    counted = concordance(fitted.rows, fitted.model.score(), outcome()).first()
+    pairs = int(counted.comparable_pairs)
+    report(spark, output_folder(spark, output), "repurchase_concordance", fit=fitted.model.fit, comparable_pairs=pairs)
+    measured = counted.rows, pairs if pairs < 2**63 else None, counted.concordance
+    return small_table(spark, [measured], schema_of(model_rows=BIGINT, comparable_pairs=BIGINT, concordance=DOUBLE))
 
 
 def repurchase_calibration(

@@ -22,7 +22,7 @@ from tripcadence.plans.repurchase.sampling import run_on_sample
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
 from tripcadence.sources.files import read_json, report, write_json
-from tripcadence.sources.scratch import materialize, output_folder
+from tripcadence.sources.scratch import discard, materialize, output_folder
 from tripcadence.sources.stored import StoredTable, store
 from tripcadence.sources.tables import Source, read_table
 
@@ -41,6 +41,16 @@ class RouteEncoder:
     cities: DataFrame
     ranked_levels: Levels
 
+    @classmethod
+    def learn(cls, survival_rows: DataFrame) -> RouteEncoder:
+        """Learn from all stored survival rows, complete or not."""
+        cities, levels = in_parallel(
+            survival_rows.sparkSession,
+            lambda: city_statistics(survival_rows),
+            lambda: common_levels(survival_rows, _CATEGORIES, KEPT_LEVELS + 1),
+        )
+        return cls(cities, levels)
+
     @property
     def covariates(self) -> Covariates:
         folded = {
@@ -71,14 +81,12 @@ def read_route_input(spark: SparkSession, source: Source) -> DataFrame:
 
 def route_training_rows(purchases: DataFrame) -> tuple[DataFrame, RouteEncoder]:
     """The complete, encoded survival rows of routed purchases, and the encoder learned from them all."""
-    rows, cities, levels = in_parallel(
-        purchases.sparkSession,
-        lambda: materialize(route_survival_rows(purchases).dropna(subset=PURCHASE_FEATURES)),
-        lambda: city_statistics(purchases),
-        lambda: common_levels(purchases, _CATEGORIES, KEPT_LEVELS + 1),
-    )
-    encoder = RouteEncoder(cities, levels)
-    return encoder.encode(rows), encoder
+    return _encoded(materialize(route_survival_rows(purchases)))
+
+
+def _encoded(survival_rows: DataFrame) -> tuple[DataFrame, RouteEncoder]:
+    encoder = RouteEncoder.learn(survival_rows)
+    return encoder.encode(survival_rows.dropna(subset=PURCHASE_FEATURES)), encoder
 
 
 def best_routes(rows: DataFrame, model: CoxModel, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -94,9 +102,12 @@ def best_routes(rows: DataFrame, model: CoxModel, horizon: int = HORIZON_DAYS) -
 
 def fit_and_predict(purchases: DataFrame, penalty: float, horizon: int) -> tuple[DataFrame, CoxModel]:
     """Fit the model on routed purchases, and return each customer's best route along with it."""
-    rows, encoder = route_training_rows(purchases)
+    survival = materialize(route_survival_rows(purchases))
+    rows, encoder = _encoded(survival)
     model = fit_cox(rows, encoder.covariates, outcome(), penalty=penalty)
-    return materialize(best_routes(rows, model, horizon)), model
+    predictions = materialize(best_routes(rows, model, horizon))
+    discard(survival)
+    return predictions, model
 
 
 def publish_route_predictions(

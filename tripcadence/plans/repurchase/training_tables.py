@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcadence.models.cox import Covariates
-from tripcadence.operators.encoding import indicator_flags
+from tripcadence.operators.encoding import Vocabulary
 from tripcadence.plans.purchases import routed_purchases, timed_purchases
-from tripcadence.plans.repurchase.customers import customer_training_rows, read_model_input
+from tripcadence.plans.repurchase.customers import read_model_input
+from tripcadence.plans.repurchase.encodings import CATEGORIES
+from tripcadence.plans.repurchase.features import PURCHASE_FEATURES, customer_survival_rows
 from tripcadence.plans.repurchase.routes import read_route_input, route_training_rows
-from tripcadence.sources.files import write_json
-from tripcadence.sources.scratch import output_folder
+from tripcadence.schemas import BIGINT, TEXT, schema_of
+from tripcadence.sources.scratch import output_folder, small_table
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source
 
 
 def customer_training_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the complete rows that the customer model is fitted on, and the levels behind its flags."""
-    rows, covariates = customer_training_rows(timed_purchases(read_model_input(spark, source)))
-    return _store_narrowed(rows, covariates, output_folder(spark, output), "customer_training")
+    purchases, output = timed_purchases(read_model_input(spark, source)), output_folder(spark, output)
+    vocabulary = Vocabulary.learn(purchases, CATEGORIES, output, "customer_training_levels")
+    rows = customer_survival_rows(purchases).dropna(subset=PURCHASE_FEATURES)
+    return store(_narrowed(rows, PURCHASE_FEATURES, vocabulary), output, "customer_training")
 
 
 def route_training_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the complete, encoded rows that the route model is fitted on, and the levels behind its flags."""
     rows, encoder = route_training_rows(routed_purchases(read_route_input(spark, source)))
-    return _store_narrowed(rows, encoder.covariates, output_folder(spark, output), "route_training")
+    covariates, output = encoder.covariates, output_folder(spark, output)
+    levels = [(name, level, at) for name, kept in covariates.levels.items() for at, level in enumerate(kept, 1)]
+    levels = small_table(spark, levels, schema_of(column_name=TEXT, value=TEXT, number=BIGINT))
+    vocabulary = Vocabulary.of(store(levels, output, "route_training_levels"), list(covariates.levels))
+    return store(_narrowed(rows, covariates.numeric, vocabulary), output, "route_training")
 
 
-def _store_narrowed(rows: DataFrame, covariates: Covariates, output: str, name: str) -> DataFrame:
+def _narrowed(rows: DataFrame, numeric: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
     """Numbers become 32-bit floats, and the indicators one array of bytes, so the schema is fixed."""
-    write_json(rows.sparkSession, f"{output}/{name}_levels.json", covariates.levels)
-    narrowed = rows.select(
+    return vocabulary.encode(rows, spread_by="row_seq").select(
         "row_seq",
         "email_cliente",
         "tempo_prox",
         "evento",
-        *(F.col(column).cast("float") for column in covariates.numeric),
-        indicator_flags(covariates.levels).cast("array<tinyint>").alias("flags"),
+        *(F.col(column).cast("float") for column in numeric),
+        F.col("flags").cast("array<tinyint>"),
     )
-    return store(narrowed, output, name)
