@@ -1,14 +1,17 @@
 """The daily run, the run from a raw extract, and the command line."""
 
 import json
+import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import likeliest_routes, mean_probabilities
 from tests.support import (
+    as_arrow,
     assert_same_rows,
     published_csv,
     records,
@@ -63,17 +66,67 @@ def expected_sheet(folder, scratch):
 
 def test_the_daily_run_resumes_with_its_unfinished_stages(spark, odd, tmp_path, output):
     with stopped_at("route_scores"):
-        daily_scoring_run(spark, odd, output, run_id="monday")
+        daily_scoring_run(spark, odd, output)
     assert not Path(output, "score_sheet").exists()
 
-    assert_same_rows(
-        daily_scoring_run(spark, odd, output, run_id="monday"), expected_sheet(odd, tmp_path / "refreshed")
-    )
+    assert_same_rows(daily_scoring_run(spark, odd, output), expected_sheet(odd, tmp_path / "refreshed"))
     writes = Counter(commit.parent.name for commit in Path(output).glob("*/commit=*"))
     assert [name for name, count in writes.items() if count > 1] == ["route_scores"]
     assert all(published_csv(output, name) for name in ("travel_export", *PREDICTIONS))
 
 
+def test_the_daily_run_scores_anew_only_when_its_inputs_have_changed(spark, sample, tmp_path):
+    folder = str(shutil.copytree(sample, tmp_path / "tables", copy_function=shutil.copyfile))
+    Path(folder).chmod(0o755)
+
+    def scored_purchases():
+        return sum(row.purchases for row in daily_scoring_run(spark, folder, folder).collect())
+
+    before = scored_purchases()
+    assert scored_purchases() == before and len(list(Path(folder).glob("score_sheet/commit=*"))) == 1
+    JOBS["append_purchase_extract"](spark, folder, folder)
+    assert scored_purchases() > before
+
+
+def test_all_jobs_share_one_warehouse_across_deliveries_and_stops(spark, sample, tmp_path, output):
+    blanked = {"row_seq": 10**9, "id_cliente": table_rows(sample, "fato_compra")[0]["id_cliente"]}
+    delivered = {name: table_rows(sample, name) for name in ("raw_purchases", "customer_updates")}
+    delivered["customer_updates"].insert(0, dict.fromkeys(schemas.CUSTOMERS.names) | blanked)
+    source = {"*": sample, **{name: str(tmp_path / name) for name in delivered}}
+
+    def deliver_and_run(half):
+        for name, rows in delivered.items():
+            Path(source[name]).mkdir(exist_ok=True)
+            pq.write_table(as_arrow(name, rows[half::2]), Path(source[name], f"{half}.parquet"))
+        return JOBS["shared_warehouse_run"](spark, source, output)
+
+    with stopped_at("purchase_counts"):
+        deliver_and_run(0)
+    rows = {row["id_cliente"]: row for row in records(deliver_and_run(1))}
+
+    given = {row["id_cliente"]: row for row in table_rows(sample, "dim_cliente")}
+    updates = sorted(delivered["customer_updates"], key=lambda row: row["row_seq"])
+    updated = {row["id_cliente"]: row for row in updates if row["id_categoria"] in (None, 1, 2, 3)}
+    streamed = Counter(row["id_cliente"] for row in records(stated(sample, "loaded_facts")))
+    bought = streamed + Counter(row["id_cliente"] for row in table_rows(sample, "fato_compra"))
+    assert rows.keys() == bought.keys() & {*given, *streamed, *updated} - {None}
+    sheet = {row["email_cliente"]: row for row in records(stored(spark, output, "score_sheet"))}
+    for key, row in rows.items():
+        assert (row["purchases"], row["streamed_purchases"]) == (bought[key], streamed[key])
+        assert row["id_categoria"] == 1 + (bought[key] > 10) + (bought[key] > 100)
+        sources = {"dim_cliente": given, "raw_purchases": streamed, "customer_updates": updated}
+        assert row["first_source"] == next(name for name, keys in sources.items() if key in keys)
+        described = any(given.get(key, {}).get(name) is not None for name in schemas.CUSTOMERS.names[1:-1])
+        if key in updated or described:
+            origin = ("update", updated[key]) if key in updated else ("given", given[key])
+            assert (row["attributes_from"], row["email_cliente"]) == (origin[0], origin[1]["email_cliente"])
+        else:
+            assert row["attributes_from"] == "invented" and row["email_cliente"] in sheet
+        assert row["prob_30dias"] == sheet.get(row["email_cliente"], {}).get("prob_30dias")
+    assert any(row["prob_30dias"] for row in rows.values() if row["first_source"] == "raw_purchases")
+    assert stored(spark, output, "fato_compra").select("id_compra").distinct().count() == bought.total()
+
+
 def test_a_raw_extract_becomes_a_warehouse_and_three_prediction_files(spark, sample, tmp_path, output):
     with stopped_at("flat_purchases"):
         raw_extract_to_predictions(spark, sample, output)

@@ -89,7 +89,7 @@ def test_extracts_may_arrive_as_csv(spark, sample, tmp_path):
     assert_same_rows(loaded, stated(sample, "additions_by_day"))
 
 
-def test_csv_arrivals_need_only_the_purchase_fields_but_must_share_a_header(spark, sample, tmp_path, output):
+def test_csv_arrivals_need_only_the_purchase_fields_in_any_order(spark, sample, tmp_path, output):
     fields = as_arrow("raw_purchases", table_rows(sample, "raw_purchases")).select(PURCHASE_FIELDS.names)
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
@@ -106,7 +106,11 @@ def test_csv_arrivals_need_only_the_purchase_fields_but_must_share_a_header(spar
 
     write_csv(fields, arrivals / "second.csv")
     write_csv(fields.select(PURCHASE_FIELDS.names[::-1]), arrivals / "reordered.csv")
-    with pytest.raises(Exception, match="header does not conform"):
+    uncoded = [order for order in expected if order["nk_ota_localizer_id"] is None]
+    assert_same_rows(JOBS["stream_distinct_orders"](spark, source, output), expected + 2 * uncoded)
+
+    write_csv(fields.drop_columns("gmv_success"), arrivals / "short.csv")
+    with pytest.raises(Exception, match="lacks the columns gmv_success"):
         JOBS["stream_distinct_orders"](spark, source, output)
 
 
@@ -124,3 +128,41 @@ def test_the_streamed_export_is_partitioned_by_year(spark, odd, output):
     JOBS["stream_travel_export"](spark, odd, output)
     years = {folder.name.partition("=")[2] for folder in Path(output).glob("export_by_year/*/purchase_year=*")}
     assert years == {"2018", "2019", "__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_a_file_without_a_needed_column_stops_the_stream_until_it_is_mended(spark, odd, tmp_path, output):
+    raw, file = as_arrow("raw_purchases", table_rows(odd, "raw_purchases")), tmp_path / "in" / "day=1" / "raw.parquet"
+    file.parent.mkdir(parents=True)
+    source = {"raw_purchases": str(tmp_path / "in")}
+    pq.write_table(raw.drop_columns("gmv_success"), file)
+    with pytest.raises(Exception, match="lacks the column gmv_success"):
+        JOBS["stream_daily_carrier_sales"](spark, source, output)
+    assert stored(spark, output, "daily_carrier_sales").isEmpty()
+    pq.write_table(raw.drop_columns("fk_contact"), file)
+    assert_same_rows(JOBS["stream_daily_carrier_sales"](spark, source, output), stated(odd, "daily_carrier_sales"))
+
+
+def test_an_on_time_batch_reads_only_the_open_gaps(spark, tmp_path, output):
+    def deliver(months):
+        purchase = {"email_cliente": "a", "hora_compra": "10:00:00"}
+        rows = [{"row_seq": month, "data_compra": f"2024-{month:02d}-01", **purchase} for month in months]
+        pq.write_table(as_arrow("travel_export", rows), arrivals / f"{months[0]}.parquet")
+        return JOBS["stream_purchase_gaps"](spark, {"travel_export": str(arrivals)}, output)
+
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    deliver(range(1, 12))
+    closed = {file: file.read_bytes() for file in Path(output).glob("purchase_gaps/*/end_month=2024*/*.parquet")}
+    assert len(closed) == 10
+    for file in closed:
+        file.write_bytes(b"made unreadable for the test")
+    deliver([12])
+    for file, content in closed.items():
+        file.write_bytes(content)
+    following = stored(spark, output, "purchase_gaps").orderBy("row_seq").select("next_seq")
+    assert [row.next_seq for row in following.collect()] == [*range(2, 13), None]
+
+
+def test_events_that_match_nobody_are_in_the_stored_table(spark, odd, output):
+    JOBS["stream_event_interest"](spark, odd, output)
+    assert_same_rows(stored(spark, output, "event_scores"), stated(odd, "event_scores"))

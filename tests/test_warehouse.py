@@ -2,6 +2,7 @@
 
 import datetime
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from tests.support import (
     write_tables,
 )
 from tripcadence import schemas
-from tripcadence.plans.quality.integrity import foreign_key_violations, primary_key_audit
+from tripcadence.plans.quality.integrity import column_width_audit, foreign_key_violations, primary_key_audit
 from tripcadence.plans.warehouse import enrichment, layouts, loading
 from tripcadence.plans.warehouse.export import build_travel_export
 from tripcadence.plans.warehouse.star import Warehouse, create_warehouse
@@ -228,3 +229,73 @@ def test_route_and_tier_lookups_are_pruned(spark, odd, output):
     assert re.search(
         r"PartitionFilters: \[.*id_categoria#\w+ = 3", physical_plan(by_tier.where(F.col("id_categoria") == 3))
     )
+
+
+def test_a_copy_remembers_its_extracts_and_never_repeats_an_id(spark, odd, tmp_path, output):
+    inputs = {name: f"{odd}/{name}.parquet" for name in LOAD_INPUTS}
+    facts = loading.append_purchase_extract(spark, odd, output).collect()[-1]
+    again = loading.append_purchase_extract(spark, {"*": output, **inputs}, str(tmp_path / "copy")).collect()[-1]
+    assert (again.rows_added, again.rows_after) == (0, facts.rows_after)
+
+    plain = write_tables(tmp_path / "plain", **{name: records(stored(spark, output, name)) for name in schemas.STAR})
+    loading.append_purchase_extract(spark, {"*": plain, **inputs}, plain)
+    ids = stored(spark, plain, "fato_compra").select("id_compra")
+    assert ids.distinct().count() == facts.rows_after + facts.rows_added
+
+
+def test_a_load_that_would_reuse_a_stored_id_is_not_published(spark, odd, output, monkeypatch):
+    taken, build = F.lit(table_rows(odd, "fato_compra")[0]["id_compra"]), loading.purchase_facts
+    monkeypatch.setattr(loading, "purchase_facts", lambda *raw: build(*raw).limit(1).withColumn("id_compra", taken))
+    with pytest.raises(loading.IntegrityError):
+        loading.append_purchase_extract(spark, odd, output)
+
+
+def test_a_second_refresh_beside_plain_files_changes_no_tier(spark, odd, tmp_path):
+    folder = str(shutil.copytree(odd, tmp_path / "tables"))
+    runs = [refresh_customer_tiers(spark, folder, folder) for _ in range(2)]
+    assert [run.where("NOT previous_categoria <=> id_categoria").isEmpty() for run in runs] == [False, True]
+
+
+def test_invented_addresses_do_not_merge_strangers(spark):
+    customers = enrichment.invent_customers(spark.range(300_000).selectExpr("string(id) AS id_cliente"))
+    assert customers.select("email_cliente").distinct().count() == 300_000
+
+
+def test_only_key_only_rows_are_enriched_and_only_once(spark, odd, tmp_path, output):
+    customers = [{"id_cliente": "bare"}, {"id_cliente": "tiered", "id_categoria": 9}, {"id_cliente": "x", "genero": ""}]
+    folder = write_tables(tmp_path, dim_cliente=customers, dim_viacao=[{"id_viacao": "bare"}], dim_localidade=[])
+    source = {"*": folder, **{name: f"{odd}/{name}.parquet" for name in LOAD_INPUTS}}
+    with stopped_at("dim_cliente", "enriched"):
+        enrichment.enrich_key_only_rows(spark, source, output)
+    assert_same_rows(stored(spark, output, "dim_cliente"), table_rows(folder, "dim_cliente"))
+
+    rows = enrichment.enrich_key_only_rows(spark, source, output)
+    assert {row.dimension_key for row in rows.where("enriched").collect()} == {"bare", "tiered"}
+    bare, tiered, _ = records(enrichment.enrich_customers(spark, folder).orderBy("id_cliente"))
+    expected = [bare, {**tiered, "id_categoria": 9}, table_rows(folder, "dim_cliente")[2]]
+    assert enrichment.enrich_key_only_rows(spark, source, output).where("enriched").isEmpty()
+    assert set(report_of(output, "enrich_key_only_rows")["rows_enriched"].values()) == {0}
+    assert_same_rows(stored(spark, output, "dim_cliente"), expected)
+    assert_same_rows(stored(spark, output, "dim_viacao"), enrichment.enrich_carriers(spark, folder))
+
+
+def test_lookups_need_only_the_stored_copy_and_learn_its_bucket_count(spark, odd, output):
+    facts = table_rows(odd, "fato_compra")
+    layouts.cluster_fact_by_customer(spark, odd, output, buckets=5)
+    layouts.cluster_fact_by_route(spark, odd, output, buckets=5)
+    history = layouts.lookup_customer_purchases(spark, {}, output, customers=["eleven", "eleven"])
+    assert_same_rows(history, [row for row in facts if row["id_cliente"] == "eleven"])
+    legs = layouts.lookup_route_purchases(spark, {}, output, origin="p0", destination="p1")
+    routes = {leg: columns[:2] for leg, columns in schemas.LEGS.items()}
+    expected = [{"leg": leg, **row} for row in facts for leg in routes if [*map(row.get, routes[leg])] == ["p0", "p1"]]
+    assert_same_rows(legs, expected)
+    for rows in (history, legs):
+        assert re.search(r"PartitionFilters: \[.*bucket_of_5#\d+ = \d", physical_plan(rows))
+
+
+def test_overlong_values_are_stored_with_their_row(spark, tmp_path, output):
+    updates = [{"row_seq": 7, "nome_cliente": "é" * 150, "email_cliente": "x" * 150 + " "}]
+    folder = write_tables(tmp_path, **dict.fromkeys(schemas.STAR, []), customer_updates=updates)
+    assert column_width_audit(spark, folder, output).count() == 28
+    expected = ("customer_updates", "7", "email_cliente", updates[0]["email_cliente"])
+    assert stored(spark, output, "overlong_values").collect() == [expected]

@@ -20,9 +20,10 @@ from tripcadence.plans.warehouse import enrichment, export, layouts, loading, st
 from tripcadence.streaming import extracts as extract_streams
 from tripcadence.streaming import scores as score_streams
 from tripcadence.streaming import warehouse as warehouse_streams
+from tripcadence.streaming.shared_run import shared_warehouse_run
 
 JOBS_BY_AREA = {
-    "End to end": (daily.daily_scoring_run, daily.raw_extract_to_predictions),
+    "End to end": (daily.daily_scoring_run, daily.raw_extract_to_predictions, shared_warehouse_run),
     "Warehouse": (
         star.create_warehouse,
         loading.load_warehouse,
@@ -30,6 +31,7 @@ JOBS_BY_AREA = {
         enrichment.enrich_customers,
         enrichment.enrich_locations,
         enrichment.enrich_carriers,
+        enrichment.enrich_key_only_rows,
         enrichment.municipality_regions,
         updates.update_customers_by_key,
         tiers.refresh_customer_tiers,
@@ -40,6 +42,8 @@ JOBS_BY_AREA = {
         layouts.cluster_fact_by_customer,
         layouts.cluster_fact_by_route,
         layouts.cluster_customers_by_tier,
+        layouts.lookup_customer_purchases,
+        layouts.lookup_route_purchases,
     ),
     "Data quality": (
         extracts.validate_raw_purchases,
@@ -52,6 +56,7 @@ JOBS_BY_AREA = {
         dates.check_strict_dates,
         integrity.primary_key_audit,
         integrity.foreign_key_violations,
+        integrity.column_width_audit,
         accounts.shared_email_customers,
         accounts.link_customer_accounts,
     ),

@@ -23,7 +23,10 @@ from tripcadence.plans.warehouse.tiers import purchase_counts, with_refreshed_ti
 from tripcadence.session import in_parallel
 from tripcadence.sources.scratch import output_folder
 from tripcadence.sources.stored import StoredTable
-from tripcadence.sources.tables import OTHER_TABLES, Source, locate, read_tables
+from tripcadence.sources.tables import OTHER_TABLES, Source, locate, read_tables, version_of
+
+_RUN = "run-"
+_INPUTS = ("fato_compra", "dim_cliente", "dim_categoria_cliente", "dim_localidade", "event_calendar")
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,10 @@ class Run:
         self, name: str, build: Callable[[], DataFrame], finish: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """This run's version of the table `name`. It is published once `build` and `finish` have both ended."""
-        path, label = f"{self.output}/{name}", f"run-{self.run_id}"
+        path, label = f"{self.output}/{name}", _RUN + self.run_id
         if StoredTable.exists(self.spark, path):
             table = StoredTable.open(self.spark, path)
-            if commit := table.find(label):
+            if (commit := table.find(label)) in table.live_commits():
                 return table.read([commit])
         rows = build()
         table = StoredTable(self.spark, path, rows.schema).create()
@@ -75,14 +78,13 @@ def daily_scoring_run(
 ) -> DataFrame:
     """Refresh tiers, build the export, run the three predictors and publish one score sheet per customer.
 
-    `run_id` defaults to today's date. Started again under the same id, the run continues with its
-    unfinished stages. The sheet is the last stage, so it appears only when all else is in place.
+    `run_id` defaults to the version of the inputs, so changed inputs are always scored anew. Started
+    again under the same id, on any day, the run continues with its unfinished stages. The sheet is the
+    last stage, so it appears only when all else is in place.
     """
     output = output_folder(spark, output)
-    run = Run(spark, output, run_id or datetime.date.today().isoformat())
-    facts, customers, tiers, locations, calendar = read_tables(
-        spark, source, ["fato_compra", "dim_cliente", "dim_categoria_cliente", "dim_localidade", "event_calendar"]
-    ).values()
+    run = Run(spark, output, run_id or version_of(spark, source, _INPUTS, ignoring=_RUN))
+    facts, customers, tiers, locations, calendar = read_tables(spark, source, _INPUTS).values()
 
     counts = purchase_counts(facts)
     refreshed = run.stage("dim_cliente", lambda: with_refreshed_tiers(customers, counts).to(schemas.CUSTOMERS))
@@ -111,11 +113,11 @@ def raw_extract_to_predictions(
 ) -> DataFrame:
     """Load a raw extract into a warehouse under `output`, and make the daily run on it.
 
-    The extract's content names the run, so a restart continues wherever the job stopped. Returns the
-    score sheet; the export and the three prediction files lie beside the warehouse's tables.
+    A restart continues wherever the job stopped. Returns the score sheet; the export and the three
+    prediction files lie beside the warehouse's tables.
     """
     calendar = locate(spark, source, "event_calendar")
     warehouse = Warehouse(spark, output_folder(spark, output)).create()
-    label = load_and_enrich(warehouse, source, today=today, seed=seed)
+    load_and_enrich(warehouse, source, today=today, seed=seed)
     loaded = {OTHER_TABLES: warehouse.path, "event_calendar": calendar}
-    return daily_scoring_run(spark, loaded, warehouse.path, run_id=label)
+    return daily_scoring_run(spark, loaded, warehouse.path)

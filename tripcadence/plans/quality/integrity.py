@@ -1,4 +1,4 @@
-"""Audits of the warehouse's primary and foreign keys."""
+"""Audits of the warehouse's keys and column widths."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence import schemas
-from tripcadence.operators.keys import offending_keys, orphan_keys, stacked_keys
+from tripcadence.operators.keys import offending_keys, orphan_keys, stacked_keys, union_all
 from tripcadence.schemas import TEXT, schema_of
 from tripcadence.sources.scratch import output_folder, small_table
 from tripcadence.sources.stored import store
@@ -39,3 +39,36 @@ def foreign_key_violations(spark: SparkSession, source: Source, output: str | No
     tables = read_tables(spark, source, schemas.STAR)
     parents = stacked_keys(tables, {name: key for name, key in schemas.PRIMARY_KEYS.items() if name != "fato_compra"})
     return store(orphan_keys(tables, schemas.FOREIGN_KEYS, parents), output_folder(spark, output), "orphan_keys")
+
+
+def column_width_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Check each text column of the warehouse and of the customer updates against its declared width.
+
+    Lengths count code points. Every value that is too long is stored in `overlong_values`, with the
+    first column of its row.
+    """
+    tables = read_tables(spark, source, [*schemas.STAR, "customer_updates"])
+    texts = {name: [field.name for field in rows.schema if field.dataType == TEXT] for name, rows in tables.items()}
+
+    def overlong(name: str) -> DataFrame:
+        rows = tables[name]
+        entries = (f"struct('{column}', if({_too_long(column)}, {column}, NULL))" for column in texts[name])
+        offenders = rows.where(" OR ".join(map(_too_long, texts[name])))
+        values = offenders.selectExpr(f"'{name}'", f"string({rows.columns[0]})", f"inline(array({', '.join(entries)}))")
+        return values.toDF("table_name", "row_key", "column_name", "value").dropna(subset="value")
+
+    def measured(name: str) -> DataFrame:
+        entries = (
+            f"struct('{column}', {schemas.COLUMN_WIDTHS[column]}, max(length({column})), count_if({_too_long(column)}))"
+            for column in texts[name]
+        )
+        totals = tables[name].selectExpr(f"array({', '.join(entries)}) AS totals")
+        totals = totals.selectExpr(f"'{name}'", "inline(totals)")
+        return totals.toDF("table_name", "column_name", "allowed_length", "max_length", "overlong_rows")
+
+    store(union_all(map(overlong, tables)), output_folder(spark, output), "overlong_values")
+    return union_all(map(measured, tables))
+
+
+def _too_long(column: str) -> str:
+    return f"length({column}) > {schemas.COLUMN_WIDTHS[column]}"

@@ -8,17 +8,22 @@ from __future__ import annotations
 
 import calendar
 import datetime
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcadence import schemas
 from tripcadence.functions.draws import DEFAULT_SEED, Draws
 from tripcadence.functions.geography import UNKNOWN_PLACE, state_region
 from tripcadence.functions.tiers import TIER_ROWS
 from tripcadence.operators.history import with_history
 from tripcadence.operators.skew import lookup
 from tripcadence.plans.warehouse import names
+from tripcadence.plans.warehouse.star import Warehouse
+from tripcadence.session import in_parallel
 from tripcadence.sources.files import report
 from tripcadence.sources.scratch import materialize_counted, output_folder
 from tripcadence.sources.stored import StoredTable
@@ -27,6 +32,11 @@ from tripcadence.sources.tables import Source, read_table
 # The day from which ages and sign-up dates are counted, unless the caller names another.
 DEFAULT_TODAY = datetime.date(2025, 7, 1)
 YOUNGEST, OLDEST, YEARS_IN_BUSINESS = 18, 80, 12
+# The e-mail is made from the name and is the predictors' key. These parts allow about 10^17 addresses.
+GIVEN_NAME_COUNT, SURNAME_COUNT = 2, 7
+
+# Per dimension, what turns a table of its keys into whole rows.
+Enrichers = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -53,9 +63,8 @@ def invent_customers(keys: DataFrame, *, today: datetime.date = DEFAULT_TODAY, s
     draws = Draws(F.col("id_cliente"), seed=seed)
     name = F.concat_ws(
         " ",
-        draws.choice("given name", names.GIVEN_NAMES),
-        draws.choice("first surname", names.SURNAMES),
-        draws.choice("second surname", names.SURNAMES),
+        *(draws.choice(f"given name {part}", names.GIVEN_NAMES) for part in range(GIVEN_NAME_COUNT)),
+        *(draws.choice(f"surname {part}", names.SURNAMES) for part in range(SURNAME_COUNT)),
     )
     day = datetime.timedelta(days=1)
     signed_up = draws.date("sign-up", _years_before(today, YEARS_IN_BUSINESS) + day, today)
@@ -95,6 +104,63 @@ def invent_carriers(keys: DataFrame, *, seed: int = DEFAULT_SEED) -> DataFrame:
     return keys.select("id_viacao", F.concat_ws(" ", first, second).alias("nome_viacao"))
 
 
+def enrichers(spark: SparkSession, source: Source, *, today: datetime.date, seed: int) -> Enrichers:
+    """The inventors of all three dimensions, with locations drawn from the source's municipalities."""
+    return {
+        "dim_cliente": partial(invent_customers, today=today, seed=seed),
+        "dim_localidade": partial(invent_locations, places=Places.read(spark, source), seed=seed),
+        "dim_viacao": partial(invent_carriers, seed=seed),
+    }
+
+
+def is_key_only(name: str) -> Column:
+    """Whether a row of the dimension has no attribute. A tier doesn't count, as a refresh may have come first."""
+    attributes = (column for column in schemas.STAR[name].names[1:] if column != "id_categoria")
+    return F.expr(" AND ".join(f"{column} IS NULL" for column in attributes))
+
+
+def enrich_in_place(
+    table: StoredTable, name: str, invent: Callable[[DataFrame], DataFrame], spared: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """Fill a stored dimension's key-only rows, but for the `spared` keys. Returns the keys filled, and how many."""
+    rows, key = table.read(), schemas.PRIMARY_KEYS[name]
+    bare = rows.where(is_key_only(name))
+    bare, count = materialize_counted(bare if spared is None else bare.join(spared, key, "left_anti"))
+    if count:
+        kept = (F.coalesce(f"given.{column}", f"new.{column}").alias(column) for column in rows.columns[1:])
+        filled = bare.alias("given").join(invent(bare.select(key)).alias("new"), key).select(key, *kept)
+        others = rows.where(~is_key_only(name)).union(rows.where(is_key_only(name)).join(bare, key, "left_anti"))
+        table.replace(others.union(filled), "enriched")
+    return bare.select(key), count
+
+
+def enrich_key_only_rows(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    today: datetime.date = DEFAULT_TODAY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Invent attributes for the customers, locations and carriers that were loaded as bare keys; leave the rest.
+
+    If `output` holds no dimensions yet, they start as copies of those in `source`. Returns the rows
+    of all three as stored afterwards, with `enriched` set on those that this run filled.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    inventors, counts = enrichers(spark, source, today=today, seed=seed), {}
+
+    def enrich(name: str) -> DataFrame:
+        table, key = warehouse.start(name, source), schemas.PRIMARY_KEYS[name]
+        filled, counts[name] = enrich_in_place(table, name, inventors[name])
+        rows = table.read().join(filled.withColumn("enriched", F.lit(True)), key, "left").fillna(False, "enriched")
+        return rows.selectExpr(f"'{name}' AS table_name", f"{key} AS dimension_key", "enriched", *rows.columns[1:-1])
+
+    dimensions = in_parallel(spark, *(partial(enrich, name) for name in inventors))
+    report(spark, warehouse.path, "enrich_key_only_rows", rows_enriched=counts)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), dimensions)
+
+
 def municipality_regions(spark: SparkSession, source: Source) -> DataFrame:
     """Give each municipality its state and region; of repeated state codes, the last row is right."""
     states = read_table(spark, source, "estados").groupBy(F.col("cod").alias("cod_uf"))

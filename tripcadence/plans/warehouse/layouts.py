@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tripcadence import schemas
 from tripcadence.operators.keys import union_all
+from tripcadence.schemas import TEXT, schema_of
 from tripcadence.session import in_parallel
-from tripcadence.sources.clustered import Clustering
-from tripcadence.sources.scratch import output_folder
+from tripcadence.sources.clustered import DEFAULT_BUCKETS, Clustering
+from tripcadence.sources.scratch import materialize, output_folder, small_table
 from tripcadence.sources.stored import StoredTable
 from tripcadence.sources.tables import Source, read_table
 
@@ -20,11 +22,17 @@ BY_ROUTE = {
     leg: Clustering(f"facts_by_route_{leg}", [origin, destination], [carrier, "id_compra"])
     for leg, (origin, destination, carrier) in schemas.LEGS.items()
 }
+_ROUTE_REQUEST = schema_of(origin=TEXT, destination=TEXT, carrier=TEXT)
 
 
-def cluster_fact_by_customer(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the facts for `BY_CUSTOMER.fetch`, and read each customer's totals back from the copy."""
-    stored = BY_CUSTOMER.write(read_table(spark, source, "fato_compra"), output_folder(spark, output))
+def cluster_fact_by_customer(
+    spark: SparkSession, source: Source, output: str | None = None, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Store the facts for lookups by customer, and read each customer's totals back from the copy.
+
+    A lookup opens one of the `buckets`, so choose about one per gigabyte of facts.
+    """
+    stored = BY_CUSTOMER.write(read_table(spark, source, "fato_compra"), output_folder(spark, output), buckets)
     return stored.groupBy("id_cliente").agg(
         F.count("*").alias("purchases"),
         F.sum("quantidade_passagens").alias("tickets"),
@@ -34,15 +42,17 @@ def cluster_fact_by_customer(spark: SparkSession, source: Source, output: str |
     )
 
 
-def cluster_fact_by_route(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the facts once per leg for `BY_ROUTE[leg].fetch`, and read totals per route and carrier back.
+def cluster_fact_by_route(
+    spark: SparkSession, source: Source, output: str | None = None, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Store the facts once per leg for lookups by route, and read totals per route and carrier back.
 
     A leg without any of its three ids doesn't exist, so one-way trips stay out of the return copy.
     """
     facts, output = read_table(spark, source, "fato_compra"), output_folder(spark, output)
 
     def store_leg(leg: str) -> DataFrame:
-        stored = BY_ROUTE[leg].write(facts.dropna("all", subset=schemas.LEGS[leg]), output)
+        stored = BY_ROUTE[leg].write(facts.dropna("all", subset=schemas.LEGS[leg]), output, buckets)
         ids = dict(zip(schemas.LEG_COLUMNS, map(F.col, schemas.LEGS[leg]), strict=True))
         return stored.withColumns({"leg": F.lit(leg), **ids})
 
@@ -55,6 +65,63 @@ def cluster_fact_by_route(spark: SparkSession, source: Source, output: str | Non
     )
 
 
+def lookup_customer_purchases(
+    spark: SparkSession, source: Source, output: str | None = None, *, customers: Sequence[str] = ()
+) -> DataFrame:
+    """Fetch the whole purchase histories of some customers, by default the buyers in the newest delivery.
+
+    They are read from the copy that `cluster_fact_by_customer` keeps in `output`, which is made if absent.
+    """
+    output = output_folder(spark, output)
+    if not BY_CUSTOMER.is_stored(spark, output):
+        cluster_fact_by_customer(spark, source, output)
+    if customers:
+        requests = small_table(spark, zip(customers), schema_of(id_cliente=TEXT))
+    else:
+        requests = _newest_delivery(spark, source, ["id_cliente"])
+    return BY_CUSTOMER.fetch_all(output, requests)
+
+
+def lookup_route_purchases(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    origin: str | None = None,
+    destination: str | None = None,
+    carrier: str | None = None,
+) -> DataFrame:
+    """Fetch the purchases that travel a route on either leg, by default the routes sold in the newest delivery.
+
+    A request without a carrier accepts any. The rows are read from the copies that
+    `cluster_fact_by_route` keeps in `output`, which are made if absent.
+    """
+    output = output_folder(spark, output)
+    if not all(copy.is_stored(spark, output) for copy in BY_ROUTE.values()):
+        cluster_fact_by_route(spark, source, output)
+    if origin is None and destination is None and carrier is None:
+        requests = _newest_delivery(spark, source, schemas.LEGS["ida"])
+    else:
+        requests = small_table(spark, [(origin, destination, carrier)], _ROUTE_REQUEST)
+    requests = requests.toDF(*_ROUTE_REQUEST.names)
+    any_carrier = requests.where("carrier IS NULL").drop("carrier")
+    one_carrier = requests.join(any_carrier, any_carrier.columns, "left_anti")
+
+    def fetch(leg: str, wanted: DataFrame) -> DataFrame:
+        found = BY_ROUTE[leg].fetch_all(output, wanted.toDF(*schemas.LEGS[leg][: len(wanted.columns)]))
+        return found.select(F.lit(leg).alias("leg"), "*")
+
+    lookups = (partial(fetch, leg, wanted) for leg in schemas.LEGS for wanted in (any_carrier, one_carrier))
+    return union_all(in_parallel(spark, *lookups))
+
+
+def _newest_delivery(spark: SparkSession, source: Source, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of some fact keys among the raw purchases that were received last."""
+    raw = read_table(spark, source, "raw_purchases", [*schemas.KEY_FIELDS, "received_on"])
+    newest = raw.where(F.col("received_on").eqNullSafe(raw.agg(F.max("received_on")).first()[0]))
+    return materialize(newest.withColumnsRenamed(schemas.KEY_FIELDS).select(*keys).distinct())
+
+
 def cluster_customers_by_tier(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the customers in one folder per tier, and read the size of each tier back from the copy.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +19,17 @@ from tripcadence.functions.draws import DEFAULT_SEED
 from tripcadence.functions.identity import as_uuid, content_digest
 from tripcadence.functions.parsing import parse_amount, parse_count, parse_date
 from tripcadence.functions.text import longer_than
-from tripcadence.operators.keys import number_copies, offending_keys, orphan_keys, stacked_keys, union_all
+from tripcadence.operators.keys import key_mentions, number_copies, offending_keys, stacked_keys, union_all
 from tripcadence.plans.warehouse import enrichment
-from tripcadence.plans.warehouse.star import Warehouse
+from tripcadence.plans.warehouse.star import EXTRACT, OPENING, Warehouse
 from tripcadence.session import in_parallel
 from tripcadence.sources.files import report
-from tripcadence.sources.scratch import output_folder
+from tripcadence.sources.scratch import discard, materialize, output_folder
 from tripcadence.sources.stored import Commit, StoredTable
 from tripcadence.sources.tables import Source, read_table
 
 QUARANTINE = "quarantined_purchases"
 
-Enrichers = Mapping[str, Callable[[DataFrame], DataFrame]]
-
 
 class IntegrityError(ValueError):
     """A load would break a primary or foreign key."""
@@ -51,8 +49,8 @@ def quarantine_of(warehouse: Warehouse) -> StoredTable:
     return StoredTable(warehouse.spark, f"{warehouse.path}/{QUARANTINE}", schemas.QUARANTINED_PURCHASES)
 
 
-def purchase_facts(raw: DataFrame, load_id: str, carried: Sequence[str] = ()) -> DataFrame:
-    """One typed fact per raw purchase, repeats included, with the `carried` columns kept.
+def purchase_facts(raw: DataFrame, load_id: str) -> DataFrame:
+    """One typed fact per raw purchase, repeats included.
 
     `id_compra` is a digest of the fact, its number among identical facts and `load_id`. So it is
     unique within and across loads, and the same whenever the load is run.
@@ -63,18 +61,16 @@ def purchase_facts(raw: DataFrame, load_id: str, carried: Sequence[str] = ()) ->
         parse_date(F.col("date_purchase")).alias("data_compra"),
         parse_amount(F.col("gmv_success")).alias("valor_total_passagem"),
         parse_count(F.col("total_tickets_quantity_success")).alias("quantidade_passagens"),
-        *carried,
     )
     numbered = number_copies(typed, "copy").withColumn("load", F.lit(load_id))
     identified = numbered.withColumn("digest", content_digest(numbered.columns))
-    return identified.withColumn("id_compra", as_uuid(F.col("digest"))).select(*schemas.FACTS.names, *carried)
+    return identified.withColumn("id_compra", as_uuid(F.col("digest"))).select(*schemas.FACTS.names)
 
 
-def missing_keys(facts: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
-    """The distinct non-null keys that the facts use and the dimension `name` lacks."""
+def missing_keys(mentions: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
+    """The distinct `key_mentions` of the dimension `name` that it lacks."""
     key = schemas.PRIMARY_KEYS[name]
-    roles = [column for column, parent in schemas.FOREIGN_KEYS["fato_compra"].items() if parent == name]
-    used = facts.select(F.explode(F.array(*roles)).alias(key)).dropna().distinct()
+    used = mentions.where(F.col("parent") == name).select(F.col("key").alias(key))
     return used.join(dimension.select(key), key, "left_anti")
 
 
@@ -82,10 +78,12 @@ def extract_label(raw: DataFrame) -> str:
     """A name for an extract that depends on its purchases alone, not on their order or their files."""
     fingerprint = F.sum(F.xxhash64(F.to_json(F.struct(*schemas.PURCHASE_FIELDS.names))).cast("decimal(28)"))
     rows, total = raw.agg(F.count("*"), fingerprint).first()
-    return "extract-" + hashlib.sha256(f"{rows}:{total}".encode()).hexdigest()[:24]
+    return EXTRACT + hashlib.sha256(f"{rows}:{total}".encode()).hexdigest()[:24]
 
 
-def load_extract(warehouse: Warehouse, raw: DataFrame, label: str, enrichers: Enrichers | None = None) -> None:
+def load_extract(
+    warehouse: Warehouse, raw: DataFrame, label: str, enrichers: enrichment.Enrichers | None = None
+) -> None:
     """Add an extract to the warehouse under a label, finishing whatever an earlier attempt left undone.
 
     `enrichers` turn a dimension's new keys into whole rows; without them the attributes stay null.
@@ -95,23 +93,26 @@ def load_extract(warehouse: Warehouse, raw: DataFrame, label: str, enrichers: En
         return
     checked = raw.withColumn("reason", quarantine_reason())
     quarantine = quarantine_of(warehouse).create()
-    carried = [name for name in facts.schema.names if name not in schemas.FACTS.names]
-    new_facts = purchase_facts(checked.where("reason IS NULL"), f"{len(facts.commits())}:{label}", carried)
+    # The table only grows, also when it is copied, so its size tells apart loads that share a label.
+    stored_rows = sum(commit.rows for commit in facts.live_commits())
+    new_facts = purchase_facts(checked.where("reason IS NULL"), f"{stored_rows}:{label}")
     fact_commit, _ = in_parallel(
         spark,
         lambda: facts.stage(new_facts, label),
         lambda: quarantine.append(checked.where("reason IS NOT NULL").to(quarantine.schema), label),
     )
-    staged_facts = facts.read([fact_commit])
+    mentions = key_mentions(facts.read([fact_commit]), schemas.FOREIGN_KEYS["fato_compra"])
+    mentions = materialize(mentions.select("parent", "key").distinct())
 
     def stage_keys(name: str) -> Commit:
         table = warehouse.tables[name]
-        keys = missing_keys(staged_facts, name, table.read())
+        keys = missing_keys(mentions, name, table.read())
         return table.stage(enrichers[name](keys) if enrichers else keys.to(table.schema), label)
 
     pending = [name for name in schemas.FACT_DIMENSIONS if not warehouse.tables[name].find(label)]
     staged = dict(zip(pending, in_parallel(spark, *(partial(stage_keys, name) for name in pending)), strict=True))
-    _check_keys(warehouse, {**staged, "fato_compra": fact_commit})
+    _check_keys(warehouse, {**staged, "fato_compra": fact_commit}, mentions)
+    discard(mentions)
     for name, commit in staged.items():
         warehouse.tables[name].publish(commit)
     facts.publish(fact_commit)
@@ -157,39 +158,47 @@ def load_and_enrich(warehouse: Warehouse, source: Source, *, today: datetime.dat
     """Load the source's extract with invented attributes, report the counts, and return its label."""
     spark = warehouse.spark
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
-    label, places = in_parallel(spark, lambda: extract_label(raw), lambda: enrichment.Places.read(spark, source))
-    enrichers = {
-        "dim_cliente": partial(enrichment.invent_customers, today=today, seed=seed),
-        "dim_localidade": partial(enrichment.invent_locations, places=places, seed=seed),
-        "dim_viacao": partial(enrichment.invent_carriers, seed=seed),
-    }
+    label, enrichers = in_parallel(
+        spark, lambda: extract_label(raw), lambda: enrichment.enrichers(spark, source, today=today, seed=seed)
+    )
     load_extract(warehouse, raw, label, enrichers)
     loaded = {**warehouse.tables, QUARANTINE: quarantine_of(warehouse)}
     inserted = {name: commit.rows for name, table in loaded.items() if (commit := table.find(label))}
-    enriched = {name: inserted[name] for name in enrichers}
+    enriched = {name: inserted.get(name, 0) for name in enrichers}
     report(spark, warehouse.path, "load", extract=label, rows_inserted=inserted, rows_enriched=enriched)
     return label
 
 
-def _check_keys(warehouse: Warehouse, staged: Mapping[str, Commit]) -> None:
-    """Raise unless the staged rows have unique keys and, once published, no orphans."""
+def _check_keys(warehouse: Warehouse, staged: Mapping[str, Commit], mentions: DataFrame) -> None:
+    """Raise unless the staged rows have keys that no other row has and, once published, no orphans."""
     new = {name: warehouse.tables[name].read([commit]) for name, commit in staged.items()}
     dimensions = {
         name: table.read(table.live_commits() + ([staged[name]] if name in staged else []))
         for name, table in warehouse.tables.items()
         if name != "fato_compra"
     }
-    repeated = offending_keys(new, {name: schemas.PRIMARY_KEYS[name] for name in new})
     parents = stacked_keys(dimensions, {name: schemas.PRIMARY_KEYS[name] for name in dimensions})
-    orphans = orphan_keys(new, {name: keys for name, keys in schemas.FOREIGN_KEYS.items() if name in new}, parents)
-    if any(in_parallel(warehouse.spark, repeated.count, orphans.count)):
-        raise IntegrityError(f"The load was not published. Among the broken keys: {repeated.take(5) + orphans.take(5)}")
+    if "dim_cliente" in new:
+        tiers = key_mentions(new["dim_cliente"], schemas.FOREIGN_KEYS["dim_cliente"])
+        mentions = mentions.union(tiers.select("parent", "key").distinct())
+    faults = [
+        offending_keys(new, {name: schemas.PRIMARY_KEYS[name] for name in new}),
+        mentions.join(parents.toDF("parent", "key"), ["parent", "key"], "left_anti"),
+    ]
+    if (facts := warehouse.tables["fato_compra"]).commits():
+        faults.append(facts.read().select("id_compra").join(new["fato_compra"], "id_compra", "left_semi"))
+    if any(in_parallel(warehouse.spark, *(rows.count for rows in faults))):
+        examples = [row for rows in faults for row in rows.take(5)]
+        raise IntegrityError(f"The load was not published. Among the broken keys: {examples}")
 
 
 def _growth(name: str, table: StoredTable, label: str) -> DataFrame:
-    commit = table.find(label)
+    """The table's size around a load. An extract that came with the table's opening rows has added nothing."""
+    commit, opening = table.find(label), table.find(OPENING)
+    if commit and opening and commit.number < opening.number:
+        commit = None
     before = table.read(table.live_commits(before=commit)).selectExpr("false AS added")
-    rows = before.union(table.read([commit]).selectExpr("true AS added"))
+    rows = before.union(table.read([commit] if commit else []).selectExpr("true AS added"))
     return rows.selectExpr(
         f"'{name}' AS table_name",
         "count_if(NOT added) AS rows_before",

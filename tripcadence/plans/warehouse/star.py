@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tripcadence import schemas
 from tripcadence.functions.tiers import TIER_ROWS
@@ -14,37 +13,49 @@ from tripcadence.operators.keys import union_all
 from tripcadence.session import in_parallel
 from tripcadence.sources.scratch import output_folder, small_table
 from tripcadence.sources.stored import StoredTable
-from tripcadence.sources.tables import Source, read_table
+from tripcadence.sources.tables import Source, has_plain_files, locate, read_table, stored_at
 
 # The label of the rows that a table starts with.
 OPENING = "opening"
+# How the labels start that name a loaded extract by its content.
+EXTRACT = "extract-"
 
 
 class Warehouse:
     """The fact table and four dimensions under one folder, which other jobs can use as their source."""
 
-    def __init__(self, spark: SparkSession, path: str, fact_schema: StructType = schemas.FACTS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        declared = {**schemas.STAR, "fato_compra": fact_schema}
-        self.tables = {name: StoredTable(spark, f"{path}/{name}", schema) for name, schema in declared.items()}
+        self.tables = {name: StoredTable(spark, f"{path}/{name}", schema) for name, schema in schemas.STAR.items()}
 
     def create(self, source: Source | None = None, copied: Sequence[str] = ()) -> Warehouse:
         """Create absent tables, insert the tiers, and fill the `copied` tables from `source`.
 
         A table that has been written before is left alone, so this can be repeated at any time.
         """
+        starts = (partial(self.start, name, source if name in copied else None) for name in self.tables)
+        in_parallel(self.spark, *starts)
+        return self
 
-        def start(name: str) -> None:
-            table = self.tables[name].create()
-            if table.commits():
-                return
-            if name in copied:
-                table.append(read_table(self.spark, source, name), OPENING)
-            elif name == "dim_categoria_cliente":
-                table.append(small_table(self.spark, TIER_ROWS, schemas.TIERS), OPENING)
+    def start(self, name: str, source: Source | None = None) -> StoredTable:
+        """Create one table, filled from `source` or else from any plain files that it would supersede.
 
-        in_parallel(self.spark, *(partial(start, name) for name in self.tables))
-        return self
+        A copy remembers which extracts the original holds, so that they aren't loaded into it again.
+        """
+        spark, table = self.spark, self.tables[name].create()
+        if any(commit.rows or not commit.label.startswith(EXTRACT) for commit in table.commits()):
+            return table
+        if source is None and has_plain_files(spark, self.path, name):
+            source = self.path
+        if source is not None:
+            rows, original = read_table(spark, source, name), stored_at(spark, locate(spark, source, name))
+            for commit in original.commits() if original else ():
+                if commit.label.startswith(EXTRACT):
+                    table.append(rows.limit(0), commit.label)
+            table.append(rows, OPENING)
+        elif name == "dim_categoria_cliente":
+            table.append(small_table(spark, TIER_ROWS, schemas.TIERS), OPENING)
+        return table
 
     def create_views(self) -> None:
         """Offer the tables' present content to `spark.sql`, as temporary views under their names."""

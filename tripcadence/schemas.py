@@ -151,8 +151,24 @@ KEY_FIELDS = {
     "fk_return_ota_bus_company": "id_viacao_retorno",
 }
 
-# The most characters that the warehouse accepts in an extract field.
-FIELD_WIDTHS = {**dict.fromkeys(KEY_FIELDS, 64), "time_purchase": 20}
+# The most characters that the warehouse accepts in each text column, and so in each extract field.
+ID_WIDTH = 64
+COLUMN_WIDTHS = {
+    **{name: ID_WIDTH for schema in STAR.values() for name in schema.names if name.startswith("id_")},
+    "hora_compra": 20,
+    "nome_cliente": 150,
+    "email_cliente": 150,
+    "genero": 20,
+    "telefone": 20,
+    "nome_localidade": 200,
+    "cidade": 150,
+    "estado": 2,
+    "regiao": 20,
+    "nome_viacao": 200,
+    "nome_categoria": 50,
+    "descricao": 200,
+}
+FIELD_WIDTHS = {**dict.fromkeys(KEY_FIELDS, ID_WIDTH), "time_purchase": COLUMN_WIDTHS["hora_compra"]}
 
 STATE_COLUMNS = ("estado_ida_origem", "estado_ida_destino", "estado_retorno_origem", "estado_retorno_destino")
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcadence.operators.skew import lookup
 from tripcadence.sources.stored import StoredTable
 
+DEFAULT_BUCKETS = 16
+# The name of the partition column goes on with the number of buckets, so the stored definition tells it.
+_BUCKET = "bucket_of_"
+# Up to this many requested keys are also handed to the Parquet reader, which skips row groups by them.
+_PUSHED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class Clustering:
     """A layout that does the work of an index on `key`.
 
-    Rows go to one of `buckets` folders by the hash of their key, so a lookup lists one folder. There
+    Rows go to one of many folders by the hash of their key, so a lookup lists one folder. There
     they are sorted by key and then by `order`, so Parquet statistics skip the other keys' row
     groups. Files are cut by range over all those columns, which spreads a dominant key over many.
     """
@@ -24,30 +31,47 @@ class Clustering:
     name: str
     key: Sequence[str]
     order: Sequence[str]
-    buckets: int = 16
 
-    def write(self, rows: DataFrame, output: str) -> DataFrame:
-        """Store the rows in place of the earlier copy, and return them as stored."""
-        layout = [self._bucket_name, *self.key, *self.order]
-        laid_out = rows.withColumn(self._bucket_name, self._bucket([F.col(name) for name in self.key]))
-        table = StoredTable(rows.sparkSession, f"{output}/{self.name}", laid_out.schema, [self._bucket_name]).create()
+    def is_stored(self, spark: SparkSession, output: str) -> bool:
+        """Whether a complete copy lies under `output`."""
+        return StoredTable.exists(spark, f"{output}/{self.name}", published=True)
+
+    def write(self, rows: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        """Store the rows in place of the earlier copy, which must have as many buckets, and return them as stored."""
+        column = f"{_BUCKET}{buckets}"
+        layout = [column, *self.key, *self.order]
+        laid_out = rows.withColumn(column, _bucket(column, map(F.col, self.key)))
+        table = StoredTable(rows.sparkSession, f"{output}/{self.name}", laid_out.schema, [column]).create()
         commit = table.replace(laid_out.repartitionByRange(*layout).sortWithinPartitions(*layout), "clustered")
-        return table.read([commit]).drop(self._bucket_name)
+        return table.read([commit]).drop(column)
 
     def fetch(self, spark: SparkSession, output: str, *values: Any) -> DataFrame:
         """The stored rows whose key equals the values; None matches null."""
-        rows = StoredTable.open(spark, f"{output}/{self.name}").read()
+        rows, column = self._open(spark, output)
         wanted = {
             name: F.lit(value).cast(rows.schema[name].dataType) for name, value in zip(self.key, values, strict=True)
         }
         for name, value in wanted.items():
             rows = rows.where(F.col(name).eqNullSafe(value))
-        return rows.where(F.col(self._bucket_name) == self._bucket(list(wanted.values()))).drop(self._bucket_name)
+        return rows.where(F.col(column) == _bucket(column, wanted.values())).drop(column)
+
+    def fetch_all(self, output: str, requests: DataFrame) -> DataFrame:
+        """The stored rows that equal some request in all its columns, which include the key; null matches nothing."""
+        rows, column = self._open(requests.sparkSession, output)
+        requests = requests.dropna().distinct()
+        keys = requests.select(*self.key, _bucket(column, map(F.col, self.key)).alias(column)).distinct()
+        few = keys.limit(_PUSHED_KEYS + 1).toArrow()
+        if len(few) > _PUSHED_KEYS:
+            few = keys.select(column).distinct().toArrow()
+        for name in few.column_names:
+            rows = rows.where(F.col(name).isin(few[name].unique().to_pylist()))
+        found = lookup(rows, requests, requests.columns, "left_semi", spread_by=self.order[-1])
+        return found.select(*rows.drop(column).columns)
+
+    def _open(self, spark: SparkSession, output: str) -> tuple[DataFrame, str]:
+        table = StoredTable.open(spark, f"{output}/{self.name}")
+        return table.read(), table.partition_by[0]
 
-    @property
-    def _bucket_name(self) -> str:
-        """Carries the bucket count, so that a lookup under another count fails instead of missing rows."""
-        return f"bucket_of_{self.buckets}"
 
-    def _bucket(self, key: Sequence[Column]) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
+def _bucket(column: str, key: Iterable[Column]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(int(column.removeprefix(_BUCKET)))).cast("int")

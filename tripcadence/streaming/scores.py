@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcadence.functions.dates import calendar_features, elapsed_days
@@ -24,18 +24,35 @@ from tripcadence.streaming.runner import arriving, drain
 _GAPS = schema_of(
     row_seq=BIGINT, email_cliente=TEXT, purchase_ts=TIMESTAMP, next_seq=BIGINT, tempo_prox=BIGINT, evento=INT
 )
+# The partition of the gaps that no purchase has ended yet. It sorts after all months.
+_OPEN = 999_999
 _TOTALS = schema_of(purchases=BIGINT, spent=DOUBLE, priced=BIGINT)
 
 
 def stream_purchase_gaps(
     spark: SparkSession, source: Source, output: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each purchase's time to the next one current, revising the row before a late purchase."""
+    """Keep each purchase's time to the next one current, revising the row before a late purchase.
+
+    Gaps are partitioned by the month in which they end. A purchase can only cut a gap that ends after
+    it, so a batch reads the open gaps and the months from its earliest purchase on, not all history.
+    """
     output = output_folder(spark, output)
-    gaps = StoredTable(spark, f"{output}/purchase_gaps", _GAPS, key=["email_cliente", "row_seq"]).create()
-    purchases = timed_purchases(arriving(spark, source, "travel_export", files_per_batch).select(*TIMELINE_COLUMNS))
-    drain(purchases, output, "gaps", lambda batch, label: gaps.append(changed_gaps(gaps.versions(), batch), label))
-    return gaps.read().drop("purchase_ts")
+    schema, key = schema_of(_GAPS, end_month=INT), ["email_cliente", "row_seq"]
+    gaps = StoredTable(spark, f"{output}/purchase_gaps", schema, ["end_month"], key).create()
+
+    def revise(batch: DataFrame, label: str) -> None:
+        since = batch.agg(_month(F.min("purchase_ts"))).first()[0]
+        changed = changed_gaps(gaps.versions().where(F.col("end_month") >= since), batch)
+        gaps.append(changed.withColumn("end_month", _month(F.col("next_ts"))).hint("rebalance", "end_month"), label)
+
+    export = arriving(spark, source, "travel_export", output, files_per_batch)
+    drain(timed_purchases(export.select(*TIMELINE_COLUMNS)), output, "gaps", revise)
+    return gaps.read().drop("purchase_ts", "end_month")
+
+
+def _month(moment: Column) -> Column:
+    return F.coalesce(100 * F.year(moment) + F.month(moment), F.lit(_OPEN))
 
 
 def changed_gaps(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -72,7 +89,7 @@ def stream_repurchase_scores(
     """
     output = output_folder(spark, output)
     stored = load_or_install(spark, model, THIRTY_DAY_MODEL, output)
-    export = arriving(spark, source, "travel_export", files_per_batch)
+    export = arriving(spark, source, "travel_export", output, files_per_batch)
     purchases = timed_purchases(export.select(*TIMELINE_COLUMNS, *NUMBERS.values(), *stored.covariates.levels))
     schema = schema_of([*purchases.schema, *_TOTALS], previous_ts=TIMESTAMP, prob_30dias=DOUBLE)
     scores = StoredTable(spark, f"{output}/repurchase_scores", schema, key=["email_cliente"]).create()
@@ -116,20 +133,27 @@ def stream_event_interest(
     """Keep event-interest scores current; a newly visited state lowers the customer's other scores.
 
     Only the customers who gain a state are scored again. The calendar must stay the same between
-    runs. Returns the stored scores, and a row of 0 for each event that still matches nobody.
+    runs. An event that still matches nobody has one stored row, without an e-mail and with score 0.
     """
     output = output_folder(spark, output)
     events = read_events(spark, source)
     states = StoredTable(spark, f"{output}/customer_states", schema_of(email_cliente=TEXT, estado=TEXT)).create()
     schema = schema_of(event_seq=BIGINT, email_cliente=TEXT, probabilidade_evento=DOUBLE)
     scores = StoredTable(spark, f"{output}/event_scores", schema, key=["event_seq", "email_cliente"]).create()
+    scores.append(events.withColumn("probabilidade_evento", F.lit(0.0)).to(schema), "unmatched")
 
     def rescore(visited: DataFrame, label: str) -> None:
         states.append(visited.distinct().join(states.read(), states.schema.names, "left_anti"), label)
-        changed = states.read().join(states.read([states.find(label)]), "email_cliente", "left_semi")
-        scored = with_events(state_shares(changed), events)
-        scores.append(scored.withColumnRenamed("prob_historica", "probabilidade_evento"), label)
-
-    drain(visits(arriving(spark, source, "travel_export", files_per_batch)), output, "interest", rescore)
-    unmatched = events.join(states.read().select("estado").distinct(), "estado", "left_anti")
-    return scores.read().union(unmatched.selectExpr("event_seq", "NULL", "0D"))
+        gained = states.read([states.find(label)])
+        changed = states.read().join(gained, "email_cliente", "left_semi")
+        scored = with_events(state_shares(changed), events).withColumnRenamed("prob_historica", "probabilidade_evento")
+        scores.append(scored, label)
+        # Dropping an event's placeholder rewrites the table, which happens once per state at most.
+        placeholders = scores.versions().where("email_cliente IS NULL")
+        matched = events.join(gained.select("estado").distinct(), "estado")
+        if not placeholders.join(matched, "event_seq", "left_semi").isEmpty():
+            waiting = placeholders.join(matched, "event_seq", "left_anti").select(*schema.names)
+            scores.replace(scores.read().dropna(subset="email_cliente").union(waiting), "matched")
+
+    drain(visits(arriving(spark, source, "travel_export", output, files_per_batch)), output, "interest", rescore)
+    return scores.read()

@@ -2,41 +2,66 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcadence import schemas
-from tripcadence.operators.keys import key_mentions, stacked_keys, union_all
+from tripcadence.functions.parsing import parse_date
+from tripcadence.operators.keys import key_mentions, stacked_keys
 from tripcadence.operators.skew import lookup
 from tripcadence.operators.updates import latest_by_key
 from tripcadence.plans.warehouse.export import EXPORT_COLUMNS, ExportDimensions
-from tripcadence.plans.warehouse.loading import load_extract, quarantine_of
-from tripcadence.plans.warehouse.star import OPENING, Warehouse
+from tripcadence.plans.warehouse.loading import load_extract, quarantine_reason
+from tripcadence.plans.warehouse.star import Warehouse
 from tripcadence.plans.warehouse.tiers import purchase_counts, with_refreshed_tiers
 from tripcadence.schemas import BIGINT, DATE, TEXT, schema_of
-from tripcadence.session import in_parallel
-from tripcadence.sources.scratch import output_folder, small_table
-from tripcadence.sources.stored import StoredTable, store
-from tripcadence.sources.tables import Source, read_table
+from tripcadence.sources.scratch import discard, materialize, output_folder, small_table
+from tripcadence.sources.stored import Commit, StoredTable, store
+from tripcadence.sources.tables import Source, locate, read_table, stored_at
 from tripcadence.streaming.runner import arriving, drain, drain_aggregate
 
+_LOAD = "load"
+# Per batch, the rows of each `kind` and day, and the first day of each `key` of the dimension `kind`.
+_ARRIVALS = schema_of(kind=TEXT, key=TEXT, received_on=DATE, count=BIGINT)
+_ADDITIONS = {
+    "facts": ("dated", "undated"),
+    "quarantined": ("quarantined",),
+    "undated_facts": ("undated",),
+    "new_customers": ("dim_cliente",),
+    "new_locations": ("dim_localidade",),
+    "new_carriers": ("dim_viacao",),
+}
+
+
+def streamed_commits(table: StoredTable) -> list[Commit]:
+    """What `stream_load_purchases` has added to a table of the warehouse."""
+    return [commit for commit in table.commits() if commit.label.startswith(f"{_LOAD}-")]
+
+
+def applied_updates(warehouse: Warehouse) -> StoredTable:
+    """The table of each updated customer's winning `row_seq`, which is kept beside the dimension."""
+    schema = schema_of(id_cliente=TEXT, last_seq=BIGINT)
+    return StoredTable(warehouse.spark, f"{warehouse.path}/applied_updates", schema, key=["id_cliente"]).create()
+
 
 def stream_load_purchases(
     spark: SparkSession, source: Source, output: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load arriving raw purchases into a star, each row once and new dimension keys before their facts.
 
-    The dimensions start as copies of the source's, and new keys get no attributes until they are
-    enriched. Facts keep their `received_on`. Returns what each arrival day has added.
+    `output` may be any warehouse; in a new one the dimensions start as copies of the source's. New keys
+    get no attributes until `enrich_key_only_rows` runs. Returns what each arrival day has added.
     """
     output = output_folder(spark, output)
-    dated_facts = schema_of(schemas.FACTS, received_on=DATE)
-    warehouse = Warehouse(spark, output, dated_facts).create(source, schemas.FACT_DIMENSIONS)
-    raw = arriving(spark, source, "raw_purchases", files_per_batch).drop("order_note")
-    drain(raw, output, "load", partial(load_extract, warehouse))
-    return _additions_by_day(warehouse)
+    warehouse = Warehouse(spark, output).create(source, schemas.FACT_DIMENSIONS)
+    arrivals = StoredTable(spark, f"{output}/purchase_arrivals", _ARRIVALS).create()
+
+    def load(raw: DataFrame, label: str) -> None:
+        arrivals.append(_arrivals(raw), label)
+        load_extract(warehouse, raw, label)
+
+    drain(arriving(spark, source, "raw_purchases", output, files_per_batch).drop("order_note"), output, _LOAD, load)
+    return _additions_by_day(warehouse, arrivals.read())
 
 
 def refresh_tiers_incremental(
@@ -48,9 +73,11 @@ def refresh_tiers_incremental(
     someone who reaches the dimension after their purchases gets the right tier.
     """
     output = output_folder(spark, output)
-    totals = purchase_counts(arriving(spark, source, "fato_compra", files_per_batch))
+    totals = purchase_counts(arriving(spark, source, "fato_compra", output, files_per_batch))
     counts = StoredTable(spark, f"{output}/purchase_counts", totals.schema, key=["id_cliente"]).create()
-    drain_aggregate(totals, output, "tiers", counts)
+    # A stored table that has superseded plain files holds their rows again, so it is counted afresh.
+    job = "warehouse-tiers" if stored_at(spark, locate(spark, source, "fato_compra")) else "tiers"
+    drain_aggregate(totals, output, job, counts)
     refreshed = with_refreshed_tiers(read_table(spark, source, "dim_cliente"), counts.read())
     customers = store(refreshed.to(schemas.CUSTOMERS), output, "dim_cliente")
     counted = customers.join(counts.read(), "id_cliente", "left").fillna(0, "purchases")
@@ -62,14 +89,13 @@ def stream_upsert_customers(
 ) -> DataFrame:
     """Merge arriving updates into the customer dimension, inserting unknown customers.
 
-    The update with the highest `row_seq` wins whenever it arrives. One without a customer id, or
-    with an unknown tier, goes to `quarantined_updates`.
+    `output` may be any warehouse; otherwise the dimension starts as a copy of the source's. The update
+    with the highest `row_seq` wins whenever it arrives. One without a customer id, or with an unknown
+    tier, goes to `quarantined_updates`.
     """
     output = output_folder(spark, output)
-    stored = schema_of(schemas.CUSTOMERS, last_seq=BIGINT)
-    dimension = StoredTable(spark, f"{output}/dim_cliente", stored, key=["id_cliente"], newest_by="last_seq").create()
-    if not dimension.commits():
-        dimension.append(read_table(spark, source, "dim_cliente").to(stored), OPENING)
+    warehouse = Warehouse(spark, output)
+    dimension, applied = warehouse.start("dim_cliente", source), applied_updates(warehouse)
     refused = schema_of(schemas.TABLES["customer_updates"], reason=TEXT)
     quarantine = StoredTable(spark, f"{output}/quarantined_updates", refused).create()
     tiers = read_table(spark, source, "dim_categoria_cliente").selectExpr("id_categoria", "true AS known_tier")
@@ -80,15 +106,18 @@ def stream_upsert_customers(
 
     def merge(updates: DataFrame, label: str) -> None:
         checked = lookup(updates, tiers, ["id_categoria"], spread_by="row_seq").withColumn("reason", F.expr(reason))
-        accepted = checked.where("reason IS NULL").withColumnRenamed("row_seq", "last_seq").to(stored)
-        in_parallel(
-            spark,
-            lambda: quarantine.append(checked.where("reason IS NOT NULL"), label),
-            lambda: dimension.append(latest_by_key(accepted, "id_cliente", "last_seq"), label),
-        )
+        quarantine.append(checked.where("reason IS NOT NULL"), label)
+        latest = latest_by_key(checked.where("reason IS NULL"), "id_cliente", "row_seq")
+        newer = latest.join(applied.read(), "id_cliente", "left").where("last_seq IS NULL OR row_seq > last_seq")
+        winners = materialize(newer.withColumn("last_seq", F.col("row_seq")))
+        if not dimension.find(label):
+            others = dimension.read().join(winners, "id_cliente", "left_anti")
+            dimension.replace(others.union(winners.select(*others.columns)), label)
+        applied.append(winners, label)
+        discard(winners)
 
-    drain(arriving(spark, source, "customer_updates", files_per_batch), output, "updates", merge)
-    return dimension.read()
+    drain(arriving(spark, source, "customer_updates", output, files_per_batch), output, "updates", merge)
+    return dimension.read().join(applied.read(), "id_cliente", "left")
 
 
 def stream_travel_export(
@@ -103,34 +132,29 @@ def stream_travel_export(
 
     schema = flatten(small_table(spark, [], schemas.FACTS)).schema
     export = StoredTable(spark, f"{output}/export_by_year", schema, partition_by=["purchase_year"]).create()
-    facts = arriving(spark, source, "fato_compra", files_per_batch)
+    facts = arriving(spark, source, "fato_compra", output, files_per_batch)
     drain(facts, output, "export", lambda batch, label: export.append(flatten(batch), label))
     return export.read().select(*EXPORT_COLUMNS)
 
 
-def _additions_by_day(warehouse: Warehouse) -> DataFrame:
+def _arrivals(raw: DataFrame) -> DataFrame:
+    undated = parse_date(F.col("date_purchase")).isNull()
+    kind = F.when(quarantine_reason().isNotNull(), "quarantined").when(undated, "undated").otherwise("dated")
+    loaded = raw.where(quarantine_reason().isNull()).withColumnsRenamed(schemas.KEY_FIELDS)
+    keys = key_mentions(loaded, schemas.FOREIGN_KEYS["fato_compra"], ["received_on"])
+    first_uses = keys.groupBy(F.col("parent").alias("kind"), "key").agg(F.min("received_on").alias("received_on"))
+    return raw.groupBy(kind.alias("kind"), "received_on").count().unionByName(first_uses, allowMissingColumns=True)
+
+
+def _additions_by_day(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Per arrival day: facts, quarantined rows, and the added keys that were first used on it."""
-    facts = warehouse.tables["fato_compra"].read()
-    added = {
-        name: table.read([commit for commit in table.commits() if commit.label.startswith("load-")])
-        for name, table in warehouse.tables.items()
-        if name in schemas.FACT_DIMENSIONS
-    }
-    new_keys = stacked_keys(added, {name: schemas.PRIMARY_KEYS[name] for name in added}).toDF("parent", "key")
-    first_uses = key_mentions(facts, schemas.FOREIGN_KEYS["fato_compra"], ["received_on"]).groupBy("parent", "key")
-    first_uses = first_uses.agg(F.min("received_on").alias("received_on")).join(new_keys, ["parent", "key"])
-    entries = union_all(
-        [
-            facts.selectExpr("received_on", "nvl2(data_compra, 'dated', 'undated') AS kind"),
-            quarantine_of(warehouse).read().selectExpr("received_on", "'quarantined' AS kind"),
-            first_uses.selectExpr("received_on", "parent AS kind"),
-        ]
-    )
-    return entries.groupBy("received_on").agg(
-        F.expr("count_if(kind IN ('dated', 'undated')) AS facts"),
-        F.expr("count_if(kind = 'quarantined') AS quarantined"),
-        F.expr("count_if(kind = 'undated') AS undated_facts"),
-        F.expr("count_if(kind = 'dim_cliente') AS new_customers"),
-        F.expr("count_if(kind = 'dim_localidade') AS new_locations"),
-        F.expr("count_if(kind = 'dim_viacao') AS new_carriers"),
+    tables = {name: warehouse.tables[name] for name in schemas.FACT_DIMENSIONS}
+    added = {name: table.read(streamed_commits(table)) for name, table in tables.items()}
+    new_keys = stacked_keys(added, {name: schemas.PRIMARY_KEYS[name] for name in added}).toDF("kind", "key")
+    first_uses = arrivals.join(new_keys, ["kind", "key"], "left_semi").groupBy("kind", "key")
+    first_uses = first_uses.agg(F.min("received_on").alias("received_on"), F.lit(1).alias("count"))
+    totals = (
+        F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0)).alias(name)
+        for name, kinds in _ADDITIONS.items()
     )
+    return arrivals.where("key IS NULL").unionByName(first_uses).groupBy("received_on").agg(*totals)
