@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,26 +19,28 @@ from tripcadence.session import build_session
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import OTHER_TABLES
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tripcadence", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and return the exit status. A job that writes nothing itself has its result stored."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, folder, output, shown = (options.pop(key) for key in ("job", "input", "output", "show"))
     source = dict(options.pop("table")) | ({OTHER_TABLES: folder} if folder else {})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripcadence").setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session()
+    job, spark = jobs[name], build_session()
     try:
         if "output" in inspect.signature(job).parameters:
             result = job(spark, source, output, **options)
