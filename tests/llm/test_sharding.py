@@ -20,7 +20,8 @@ def test_the_matrix_has_exact_margins_and_the_hypergeometric_moments(scale):
     assert (matrices.sum(axis=2) == sources).all() and (matrices.sum(axis=1) == targets).all()
     shares = targets / targets.sum()
     assert matrices[:, 0].mean(axis=0) == pytest.approx(6 * shares, rel=0.05)
-    assert matrices[:, 0].var(axis=0) == pytest.approx(6 * shares * (1 - shares) * sources[1] / (20 * scale - 1), rel=0.1)
+    variances = 6 * shares * (1 - shares) * sources[1] / (sources.sum() - 1)
+    assert matrices[:, 0].var(axis=0) == pytest.approx(variances, rel=0.1)
 
 
 def test_copies_are_scattered_evenly_and_reproducibly(spark, tmp_path):

@@ -19,6 +19,7 @@ _MOST_QUERIES_PER_TASK = 8_192
 _LEAST_QUERIES_PER_TASK = 128
 # Each step of a search opens this share of its beam at once.
 _STEPS_PER_BEAM = 16
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int | None = 384) -> DataFrame:
@@ -48,7 +49,7 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, beam:
     nodes = nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     found = asked.groupBy("segment", "block").cogroup(nodes.groupBy("segment", "block"))
-    found = found.applyInArrow(lambda block, own: _search(block, own, k, beam), "query_id long, vec_id long, score double")
+    found = found.applyInArrow(lambda block, own: _search(block, own, k, beam), _FOUND)
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -157,7 +157,8 @@ def _vocabulary(frequent: pa.Table, word_units: int, ending_units: int) -> Vocab
     frequent = frequent.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = frequent["word"].cast(pa.large_binary()).combine_chunks(), frequent["count"].to_numpy()
     own = min(word_units, len(words))
-    endings = pc.binary_slice(words[own:], -_ENDING_BYTES, _LONGEST_FREQUENT_WORD).dictionary_encode().indices.to_numpy()
+    endings = pc.binary_slice(words[own:], -_ENDING_BYTES, _LONGEST_FREQUENT_WORD)
+    endings = endings.dictionary_encode().indices.to_numpy()
     rank = np.argsort(np.argsort(-np.bincount(endings, counts[own:]), kind="stable"))[endings]
     units = [_RARE + 1 + np.arange(own), np.where(rank < ending_units, _RARE + 1 + own + rank, _RARE), [END, _RARE]]
     return Vocabulary(words, np.append(counts, [ends, 0]), np.concatenate(units).astype(np.int32))

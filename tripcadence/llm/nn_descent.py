@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripcadence.llm import arrays
 from tripcadence.llm.corpus import store
+from tripcadence.sources.scratch import discard
 
 _GRAPH = "segment int, node int, neighbours array<int>, changed int"
 _NODES_PER_TASK = 2_048
@@ -59,6 +60,7 @@ def build_graph(
     nodes = distinct.withColumn("segment", F.pmod(F.xxhash64("vector"), F.lit(segments)).cast("int"))
     number = F.row_number().over(Window.partitionBy("segment").orderBy(F.hash("vector"), "first_id", "vector")) - 1
     nodes = store(nodes.select("segment", number.alias("node"), "vector"))
+    discard(distinct)
 
     sizes = nodes.groupBy("segment").count()
     edges = store(sizes.groupBy("segment").applyInArrow(lambda segment: _random_edges(segment, degree, seed), _GRAPH))
@@ -68,7 +70,8 @@ def build_graph(
         candidates = hops.join(neighbourhoods(edges).toDF("segment", "via", "candidates"), ["segment", "via"])
         candidates = candidates.withColumn("slice", F.col("node") % slices).groupBy("segment", "slice")
         scored = candidates.cogroup(vectors).applyInArrow(lambda offers, own: _keep_best(offers, own, degree), _GRAPH)
-        edges = store(scored)
+        earlier, edges = edges, store(scored)
+        discard(earlier)
         if (edges.agg(F.sum("changed")).first()[0] or 0) <= settled * degree * size:
             break
     return NeighbourGraph(rows, nodes, store(neighbourhoods(edges)), segments)

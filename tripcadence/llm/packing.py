@@ -80,7 +80,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout, *, run_
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, its `length`, its unpadded `ids`, and the `offsets` at which pieces start."""
+    """One row per sequence: `sequence_id`, its `length`, its unpadded `ids`, and its pieces' `offsets`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(ordered["ids"], F.lit(b""), lambda before, piece: F.concat(before, piece))
     totals = F.sum("length").alias("length"), ids.alias("ids"), ordered["offset"].alias("offsets")

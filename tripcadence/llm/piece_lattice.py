@@ -46,7 +46,8 @@ class PieceTable:
         probe = " A  ﬁ\n"
         if model.unk_id() in byte_ids or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
             raise ValueError(f"{model_file} lacks byte fallback or a leading space, or it normalises text")
-        spelt = [b"" if model.is_control(at) else model.id_to_piece(at).replace(_SPACE_MARK, " ").encode() for at in ids]
+        pieces = ("" if model.is_control(at) else model.id_to_piece(at) for at in ids)
+        spelt = [piece.replace(_SPACE_MARK, " ").encode() for piece in pieces]
         special = {model.unk_id(): _UNKNOWN_SURFACE.encode()} | {at: bytes([byte]) for byte, at in enumerate(byte_ids)}
         ordinary = np.array([at for at in ids if spelt[at] and at not in special and not model.is_unused(at)])
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tripcadence.llm import arrays
 from tripcadence.llm.corpus import batch_count, batch_number, id_and_text, store
 from tripcadence.llm.texts import Texts, hashes_of, lower_case_words
+from tripcadence.sources.scratch import discard
 
 _ROW_BITS = 15
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +65,9 @@ def blocked_sets(docs: DataFrame, width: int, threshold: Fraction, batch_bytes:
         return _assign_blocks(rows, answers, width, threshold, dropped_bits)
 
     answers = store(by_batch.applyInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answers, _ANSWERS))
-    return store(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(assign, _BLOCKED))
+    blocked = store(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(assign, _BLOCKED))
+    discard(answers)
+    return blocked
 
 
 def _questions(batch: int, rows: pa.Table, width: int, dropped_bits: np.uint64) -> pa.Table:
