@@ -6,9 +6,12 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcadence.cli import main
 from tripcadence.llm.corpus import spread, store
 from tripcadence.llm.jaccard_join import near_duplicate_classes
 from tripcadence.llm.language_id import fit_language_model, identify_language
@@ -16,6 +19,7 @@ from tripcadence.llm.packing import Layout, pack_documents
 from tripcadence.llm.quality_rules import judge_quality, learn_quality_rules
 from tripcadence.llm.queries import BYTE_BPE_FILE, read_corpus, tokenizer_file
 from tripcadence.llm.repeats import remove_repeats
+from tripcadence.sources.scratch import discard
 
 # Low enough for prose that mixes two languages; a text in none of the learned ones stays below it.
 MIN_LANGUAGE_SCORE = 0.3
@@ -69,12 +73,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared checkpoint folder and read back."""
-    rows = read_corpus(spark, sf_dir)
+    rows, spent = read_corpus(spark, sf_dir), []
     for _, stage in STAGES:
         rows = store(stage(spark, rows, sf_dir))
+        discard(*spent)
+        spent = [rows]
     return rows
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, so that the column that an operator adds cannot replace one of the row's."""
     return spread(docs).select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"packed_corpus": run}))
