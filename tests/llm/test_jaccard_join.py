@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, in_order, odd_documents, odd_rows, prose
 from tripcadence.llm.arrays import offsets_of
-from tripcadence.llm.jaccard_join import near_duplicate_classes
+from tripcadence.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from tripcadence.llm.shingle_blocks import blocked_sets
 from tripcadence.llm.signature_tree import Node, Traversal, bitmaps, build_tree
 
@@ -72,6 +72,16 @@ def test_classes_match_all_pairs(spark, sizes):
     assert in_order(found) == brute_force(ids, texts, 4, Fraction(85, 100))
 
 
+def test_every_pair_of_different_sets_is_listed_once(spark):
+    texts = [edited(prose(at % 2, 120), at % 50, at % 5) for at in range(80)] + [None, "alone"]
+    sets = [shingles(text, 5) for text in texts]
+    first = [sets.index(tokens) for tokens in sets]
+    pairs, membership = similar_pairs(documents(spark, texts), tile_shingles=1_500)
+    assert in_order(membership) == in_order(enumerate(first))
+    distinct = sorted(set(first))
+    assert in_order(pairs) == in_order(all_links(distinct, [sets[at] for at in distinct], Fraction(4, 5)))
+
+
 def test_a_passage_that_all_share_makes_no_block(spark):
     docs = documents(spark, [f"{prose(0, 200)} {prose(at, 90)}" for at in range(1, 80)])
     assert blocked_sets(docs, 5, Fraction(4, 5), 20_000).where("size(blocks) > 0").isEmpty()

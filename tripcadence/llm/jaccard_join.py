@@ -8,7 +8,7 @@ against tile, with all the others. No link between two classes is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import groupby
@@ -32,6 +32,8 @@ _SET_WEIGHT = 256
 _LEAST_SETS_PER_TILE = 8
 _LINKS_PER_BATCH = 100_000
 
+_NewTraversal = Callable[[], Traversal]
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -52,11 +54,9 @@ def near_duplicate_classes(
     with a null id links to nothing and has a null class. Rows that share an id are one node, which
     any of their texts can link. Other columns are ignored, and an empty table gives no rows.
     """
-    if not (0 < threshold <= 1 and shingle_words > 0):
-        raise ValueError("The threshold must lie above 0 and up to 1, and a shingle needs a word")
     similarity = Fraction(threshold).limit_denominator()
     sets = blocked_sets(docs, shingle_words, similarity, batch_bytes)
-    members = sets.select("doc_id", "size", "shared", F.inline("blocks")).withColumn("label", F.col("doc_id"))
+    members, traversal = _members(sets), partial(Traversal, similarity)
 
     # The largest set that a member's reach allows it to link to. The smaller set of a link can match its own size.
     partner = F.expr(f"reach * {similarity.numerator + similarity.denominator} div {similarity.numerator} - size")
@@ -71,16 +71,50 @@ def near_duplicate_classes(
 
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
     tile = F.xxhash64("block", "deal", F.pmod(F.xxhash64("block", "deal", "doc_id"), F.col("tiles")))
-    links = _links(dealt, tile, F.lit(0), similarity)
+    links = _links(dealt, tile, F.lit(0), traversal)
     classes = _classes(links)
     if not large.isEmpty():
-        missed = _links_of_outsiders(_labelled(members.where(is_split), classes), similarity, tile_shingles)
+        missed = _links_of_outsiders(_labelled(members.where(is_split), classes), traversal, tile_shingles)
         if missed is not None and not missed.isEmpty():
             classes = _classes(links.union(missed))
     return _labelled(sets, classes).selectExpr("doc_id", "size AS n_shingles", "label AS component_id")
 
 
-def _links_of_outsiders(members: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame | None:
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    batch_bytes: int = CHUNK_BYTES,
+    tile_shingles: int = 1 << 18,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, as the ids `left` < `right`; and each `doc_id`'s `representative`.
+
+    A set is represented by the smallest id that has it. Sets, links and odd rows are as in
+    `near_duplicate_classes`. Use that where classes are enough: the pairs of a family of near copies
+    grow with its square.
+    """
+    similarity = Fraction(threshold).limit_denominator()
+    sets = blocked_sets(docs, shingle_words, similarity, batch_bytes)
+    # A set with an equal one has all its shingles among the shared ones.
+    whole = sets.where("size > 0 AND length(shared) = 8 * size").selectExpr("doc_id", "sha2(shared, 256) AS digest")
+    smallest = store(whole.groupBy("digest").agg(F.min("doc_id").alias("smallest")))
+    copies = lookup(whole, smallest, ["digest"], spread_by="doc_id").groupBy("doc_id")
+    sets = _labelled(sets, store(copies.agg(F.min("smallest").alias("smallest"))))
+
+    members = _members(sets.where("label = doc_id"))
+    blocks = members.groupBy("block").agg(_tiles_for(F.sum(_weight(tile_shingles)), tile_shingles).alias("tiles"))
+    members = lookup(members, store(blocks.where("tiles > 1")), ["block"], spread_by="doc_id").fillna(1, "tiles")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    pairs = _links_across_tiles(members, own, F.col("tiles"), partial(Traversal, similarity, every_pair=True))
+    return pairs.distinct(), sets.selectExpr("doc_id", "label AS representative")
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.select("doc_id", "size", "shared", F.inline("blocks")).withColumn("label", F.col("doc_id"))
+
+
+def _links_of_outsiders(members: DataFrame, traversal: _NewTraversal, tile_shingles: int) -> DataFrame | None:
     """In each split block, join the members outside its largest class with all members; None if there are none."""
     classes = members.groupBy("block", "label").agg(F.sum(_weight(tile_shingles)).alias("weight"))
     blocks = classes.groupBy("block").agg(
@@ -93,12 +127,16 @@ def _links_of_outsiders(members: DataFrame, similarity: Fraction, tile_shingles:
         return None
     is_inside, inner, outer = F.col("label") == F.col("inside"), F.col("inner_tiles"), F.col("outer_tiles")
     draw = F.xxhash64("doc_id")
-    own, other = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)), F.col("other")
-    paired = lookup(members, blocks, ["block"], "inner", spread_by="doc_id").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1))
-    )
+    own = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    members = lookup(members, blocks, ["block"], "inner", spread_by="doc_id")
+    return _links_across_tiles(members, own, F.when(is_inside, outer).otherwise(outer + inner), traversal)
+
+
+def _links_across_tiles(members: DataFrame, own: Column, tiles: Column, traversal: _NewTraversal) -> DataFrame:
+    """Join each member, as part of its `own` tile, with the first `tiles` tiles of its block."""
+    paired, other = members.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))), F.col("other")
     tile = F.xxhash64("block", F.least(own, other), F.greatest(own, other))
-    return _links(paired, tile, F.sign(own - other).cast("int"), similarity)
+    return _links(paired, tile, F.sign(own - other).cast("int"), traversal)
 
 
 def _weight(tile_shingles: int) -> Column:
@@ -109,11 +147,11 @@ def _tiles_for(weight: Column, tile_shingles: int) -> Column:
     return F.ceil(weight / tile_shingles)
 
 
-def _links(members: DataFrame, tile: Column, side: Column, similarity: Fraction) -> DataFrame:
+def _links(members: DataFrame, tile: Column, side: Column, traversal: _NewTraversal) -> DataFrame:
     """Join each tile: its members of side 0 with each other, and those of side -1 with those of side 1."""
     tiles = members.select(tile.alias("tile"), side.alias("side"), "label", "size", "reach", "shared")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return store(tiles.mapInArrow(partial(_link_tiles, similarity), "left long, right long"))
+    return store(tiles.mapInArrow(partial(_link_tiles, traversal), "left long, right long"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -127,11 +165,11 @@ def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("label", F.coalesce("smallest", "doc_id"))
 
 
-def _link_tiles(similarity: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(traversal: _NewTraversal, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = []
     for _, parts in groupby(arrays.split_by(batches, "tile"), lambda part: part["tile"][0].as_py()):
         if len(tile := pa.concat_batches(list(parts))) > 1:
-            links += _link_tile(tile, similarity)
+            links += _link_tile(tile, traversal())
         if len(links) >= _LINKS_PER_BATCH:
             yield pa.record_batch(list(zip(*links, strict=True)), ["left", "right"])
             links = []
@@ -139,13 +177,12 @@ def _link_tiles(similarity: Fraction, batches: Iterable[pa.RecordBatch]) -> Iter
         yield pa.record_batch(list(zip(*links, strict=True)), ["left", "right"])
 
 
-def _link_tile(tile: pa.RecordBatch, similarity: Fraction) -> list[tuple[int, int]]:
+def _link_tile(tile: pa.RecordBatch, traversal: Traversal) -> list[tuple[int, int]]:
     shared, sides = Texts.of(tile["shared"]), {-1: [], 0: [], 1: []}
     columns = (tile[name].to_pylist() for name in ("side", "size", "reach", "label"))
     signatures = bitmaps(shared.data.view(np.uint64), shared.offsets // 8)
     for bitmap, side, size, reach, label in zip(signatures, *columns, strict=True):
         sides[side].append(Node(bitmap, size, size, reach, label))
-    traversal = Traversal(similarity)
     if sides[0]:
         traversal.within(build_tree(sides[0]))
     if sides[-1] and sides[1]:

@@ -52,6 +52,8 @@ def blocked_sets(docs: DataFrame, width: int, threshold: Fraction, batch_bytes:
     With each block goes a `reach`: how many shingles follow, in the order of rarity, from the first
     that put the document there. Two similar sets have a block in which both reaches cover their overlap.
     """
+    if not (0 < threshold <= 1 and width > 0):
+        raise ValueError("The threshold must lie above 0 and up to 1, and a shingle needs a word")
     docs = id_and_text(docs)
     batches = batch_count(docs, batch_bytes)
     by_batch = docs.groupBy(batch_number(batches))

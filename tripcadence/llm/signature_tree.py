@@ -57,9 +57,10 @@ def _parent(left: Node, right: Node) -> Node:
 
 
 class Traversal:
-    """Collects `links` between labels that connect all that the pairs at or above the threshold connect."""
+    """Collects `links` between labels: `every_pair` at or above the threshold, or else enough to connect the same."""
 
-    def __init__(self, threshold: Fraction) -> None:
+    def __init__(self, threshold: Fraction, every_pair: bool = False) -> None:
+        self._every_pair = every_pair
         self.links: list[tuple[int, int]] = []
         self.comparisons = 0
         self._part, self._whole = threshold.numerator, threshold.denominator
@@ -86,8 +87,9 @@ class Traversal:
                 self.between(child, other)
             self._notice_connection(one)
         else:
-            self._merged_into[self._class_of(one.label)] = self._class_of(other.label)
-            self.links.append((one.label, other.label))
+            self.links.append((min(one.label, other.label), max(one.label, other.label)))
+            if not self._every_pair:
+                self._merged_into[self._class_of(one.label)] = self._class_of(other.label)
 
     def _may_link(self, one: Node, other: Node) -> bool:
         """Whether the largest possible overlap is enough. For two leaves, the bitmaps give the overlap itself."""
