@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import itertools
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -135,12 +134,15 @@ class Lattice:
         """The scores and ids of up to `count` best paths of each chosen text."""
         is_chosen = np.repeat(np.isin(np.arange(len(self._texts)), chosen), self._texts.lengths)
         edges = np.flatnonzero(is_chosen[self._targets - 1])
-        columns = self._targets[edges], self._sources[edges], self._table.scores[self._pieces[edges]]
-        columns = *columns, self._best[columns[1]], self._pieces[edges]
-        incoming = {}
-        for target, *edge in zip(*(column.tolist() for column in columns), strict=True):
-            incoming.setdefault(target, []).append(edge)
-        return {text: best_paths(incoming.get, int(self._texts.offsets[text + 1]), count) for text in chosen.tolist()}
+        edges = edges[np.argsort(self._targets[edges], kind="stable")]
+        sources, pieces = self._sources[edges], self._pieces[edges]
+        records = np.asarray(np.rec.fromarrays([sources, self._table.scores[pieces], self._best[sources], pieces]))
+        bounds = arrays.offsets_of(np.bincount(self._targets[edges]))
+
+        def incoming(node: int) -> list[tuple[int, float, float, int]]:
+            return records[bounds[node] : bounds[node + 1]].tolist()
+
+        return {text: best_paths(incoming, int(self._texts.offsets[text + 1]), count) for text in chosen.tolist()}
 
     def _edges(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of every piece in the texts, by walking the trie from all characters at once."""
@@ -170,15 +172,16 @@ def best_paths(
     """The scores and edge labels of the best paths from node 0 to `end`, by A* search backwards from `end`.
 
     `incoming` lists a node's edges as source, score, the forward Viterbi score of the source, and label.
-    That heuristic is exact, so complete paths come off the agenda best first. Among equally promising
-    hypotheses the one nearest to the start goes on, which keeps ties from flooding the agenda.
+    That heuristic is exact, so complete paths come off the agenda best first, and the agenda need hold
+    no more hypotheses than paths are wanted. Of equally promising ones, that nearest to the start goes on.
     """
     agenda, found, serial = [(0.0, end, 0, 0.0, None)], [], itertools.count(1)
-    while agenda and len(found) < count:
-        _, node, _, behind, path = heapq.heappop(agenda)
+    while agenda:
+        _, node, _, behind, path = agenda.pop(0)
         if node:
             for source, score, ahead, label in incoming(node):
-                heapq.heappush(agenda, (-(behind + score + ahead), source, next(serial), behind + score, (label, path)))
+                agenda.append((-(behind + score + ahead), source, next(serial), behind + score, (label, path)))
+            agenda = sorted(agenda)[: count - len(found)]
         else:
             labels = []
             while path:
