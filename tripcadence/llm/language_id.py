@@ -43,11 +43,10 @@ class LanguageModel:
         """The language with the largest regression output for each prepared text, and its share of the outputs."""
         outputs = [presence.T @ self.weights for presence in _presence(texts, self.grams)]
         outputs = np.vstack([np.empty((0, len(self.languages))), *outputs]).clip(min=0)
-        # Column 0 stands for no language, and wins where no output is positive.
-        outputs = np.pad(outputs, ((0, 0), (1, 0)))
         # The outputs sum to about 1 for a text like the training texts. A text unlike all of them gets no full share.
-        scores = outputs.max(axis=1) / outputs.sum(axis=1).clip(min=0.5)
-        names = pa.array([UNDETERMINED, *self.languages]).take(outputs.argmax(axis=1))
+        scores = outputs.max(axis=1, initial=0) / outputs.sum(axis=1).clip(min=0.5)
+        best = 1 + outputs.argmax(axis=1) if self.languages else 0
+        names = pa.array([UNDETERMINED, *self.languages]).take(best * np.asarray(texts.is_valid(), int))
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["name", "score"])
 
 
@@ -84,8 +83,8 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the struct `language`: the predicted `name`, and a `score` from 0 to 1.
 
-    Only the whole `text` is read. A text that is null, has no letter or resembles no learned language
-    at all gets `und` and 0; ties go to the first language in alphabetical order. Each row is scored
+    Only the whole `text` is read. A text that is null or has no letter gets `und` and 0, as do all
+    if the model knows no language. Ties go to the first language by name. Each row is scored
     alone, without a shuffle, so null ids, repeated rows and an empty table need no care. Other columns
     pass through, but one named `language` is replaced.
     """

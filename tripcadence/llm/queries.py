@@ -45,7 +45,9 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's text statistics, whether it is kept, and the learned rule that rejects it, if any."""
     docs = spread(read_corpus(spark, source))
     rules = learn_quality_rules(docs, read_corpus(spark, source, "labels"))
-    return judge_quality(docs, rules).select("doc_id", "verdict.*")
+    verdicts = judge_quality(docs, rules).select("doc_id", "verdict.*")
+    main = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return verdicts.select(*main, *verdicts.drop(*main).columns)
 
 
 def duplicate_classes(spark: SparkSession, source: Source) -> DataFrame:
