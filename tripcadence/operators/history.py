@@ -41,7 +41,8 @@ def with_history(
     previous, following, earlier_sums = previous or {}, following or {}, earlier_sums or {}
     names = [*rows.columns, *previous, *following, *earlier_sums]
     if not key:
-        rows, key = rows.withColumn("_everything", F.lit(0)), ["_everything"]
+        # This is always 0. A literal would be folded away, and the joins on it would become nested loops.
+        rows, key = rows.withColumn("_everything", F.hash(order[-1]) % 1), ["_everything"]
 
     split = _plan_split(rows, key, order)
     if split is None:
