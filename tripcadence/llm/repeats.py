@@ -76,7 +76,9 @@ def remove_repeats(
     batch = batch_number(batches)
 
     parcel = "bucket int, anchor array<long>, copies array<int>, doc_id array<long>, start array<int>, stop array<int>"
-    sightings = id_and_text(docs).dropna().mapInArrow(partial(_sightings, min_bytes, math.ceil(batches / 2)), parcel)
+    # Sorting makes a retried task form the same chunks, and so send each run to the same bucket.
+    ordered = id_and_text(docs).dropna().sortWithinPartitions("doc_id", "text")
+    sightings = ordered.mapInArrow(partial(_sightings, min_bytes, math.ceil(batches / 2)), parcel)
     suspects = store(sightings.groupBy("bucket").applyInArrow(lambda seen: _suspects(seen, crowd), _SUSPECTS))
     crowded = suspects.select("crowded", "sightings").dropna().orderBy(F.desc("sightings"), "crowded")
     crowded = np.sort(crowded.limit(MAX_CROWDED_ANCHORS).toArrow()["crowded"])
