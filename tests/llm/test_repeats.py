@@ -40,7 +40,8 @@ def outcome(rows):
 )
 def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, strings, block_rows):
     texts, folder = Texts.of(pa.array(strings, pa.binary())), tmp_path_factory.mktemp("rounds")
-    suffixes = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
+    suffixes = [(text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1)]
+    suffixes.sort(key=lambda suffix: (suffix[0], -suffix[2]))
     transform, prefixes = bwt.transform_collection(texts, str(folder), block_rows)
     assert transform.tolist() == [strings[number][at - 1] + 1 if at else 0 for _, number, at in suffixes]
     spelt = [suffix for suffix, _, _ in suffixes]

@@ -1,17 +1,18 @@
 """The Burrows-Wheeler transform and longest common prefixes of many strings, built column by column.
 
-This is the method of Bauer, Cox, Rosone and Sciortino. Round `j` inserts the suffix of length `j` of
-every string. It reads the transform and the common prefixes of the shorter suffixes from one file,
-block by block, and writes the merged ones to the next file. On the way it works out where the next
-round's suffixes belong, so only a block and a few numbers per string are in memory.
+This is the method of Bauer, Cox, Rosone and Sciortino. Each round takes one column of the strings,
+from the last to the first, and inserts the suffixes that start there. It reads the transform and the
+common prefixes of the shorter suffixes from one file, block by block, and writes the merged ones to
+the next file. On the way it works out where the next round's suffixes belong, so only a block and a
+few numbers per string are in memory. A short string joins late, which keeps the early files small.
 """
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -27,22 +28,26 @@ TERMINATOR = 0
 def transform_collection(strings: Texts, folder: str, block_rows: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
     """For all suffixes in sorted order: the symbol before each, and the bytes that it shares with the one above.
 
-    The empty suffixes come first, and equal suffixes are in the order of their strings. The round
-    files live in a private subfolder of `folder`, which is removed again.
+    The empty suffixes come first, and equal suffixes are in the order of their strings, longest first.
+    The round files live in a private subfolder of `folder`, which is removed again.
     """
     alphabet = int(strings.data.max(initial=0)) + 2
     cell = np.min_scalar_type(max(alphabet, strings.lengths.max(initial=0) + 1))
+    # A row is stored as one integer, with its symbol in the low half and its common prefix in the high half.
     record = np.dtype(f"<u{2 * cell.itemsize}")
     preceding = np.append(cell.type(TERMINATOR), strings.data.astype(cell) + 1)
-    # For each unfinished string, in the order of `rows`: where it starts, and where its newest suffix starts.
-    starts, cursors, rows = strings.offsets[:-1], strings.offsets[1:], np.arange(len(strings))
-    changed_rows, changed_prefixes, size = rows, np.zeros(len(rows), cell), 0
+    order, longest = _longest_first(strings), int(strings.lengths.max(initial=-1))
+    joined = arrays.offsets_of(np.bincount(longest - strings.lengths, minlength=longest + 1))
+    # For each string under way, in the order of `rows`: where it starts, and where its newest suffix starts.
+    starts = cursors = rows = changed_rows = np.empty(0, np.int64)
+    changed_prefixes, size = np.empty(0, cell), 0
 
     with _private_folder(folder) as files:
         files.open_output_stream("0").close()
-        for generation in itertools.count():
-            if not len(rows):
-                break
+        for generation, (before, after) in enumerate(pairwise(joined)):
+            starts = np.append(strings.offsets[order[before:after]], starts)
+            cursors = np.append(strings.offsets[order[before:after] + 1], cursors)
+            rows, changed_rows = np.append(np.arange(before, after), after + rows), after + changed_rows
             symbols = np.where(cursors > starts, preceding[cursors], cell.type(TERMINATOR))
             size, scan = size + len(rows), _Scan(alphabet, cell)
             with files.open_input_stream(str(generation)) as old, files.open_output_stream(str(generation + 1)) as new:
@@ -52,16 +57,15 @@ def transform_collection(strings: Texts, folder: str, block_rows: int = 1 << 17)
                     is_new[rows[added] - part.start] = True
                     block = np.empty(len(is_new), record)
                     block[~is_new] = np.frombuffer(old.read((len(block) - len(rows[added])) * record.itemsize), record)
-                    block_symbols, block_prefixes = block.view(cell).reshape(-1, 2).T
-                    block_symbols[rows[added] - part.start] = symbols[added]
-                    block_prefixes[changed_rows[changed] - part.start] = changed_prefixes[changed]
+                    block[rows[added] - part.start] = symbols[added]
+                    block.view(cell)[1::2][changed_rows[changed] - part.start] = changed_prefixes[changed]
                     new.write(block)
                     scan.add(block.astype(cell), (block >> 8 * cell.itemsize).astype(cell), is_new)
             files.delete_file(str(generation))
-            changed_rows, changed_prefixes, inserted = scan.next_round(len(strings))
+            changed_rows, changed_prefixes, inserted = scan.next_round()
             going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
             starts, cursors, rows = starts[going_on], cursors[going_on] - 1, changed_rows[inserted]
-        with files.open_input_stream(str(generation)) as last:
+        with files.open_input_stream(str(longest + 1)) as last:
             transform, prefixes = np.frombuffer(last.read(), cell).reshape(-1, 2).T.copy()
     return transform, prefixes
 
@@ -71,7 +75,7 @@ def suffix_array(strings: Texts, transform: np.ndarray) -> np.ndarray:
     index = np.min_scalar_type(len(transform))
     one_longer, suffixes = np.empty(len(transform), index), np.empty(len(transform), index)
     one_longer[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=index)
-    rows, cursors = np.arange(len(strings)), strings.offsets[1:]
+    rows, cursors = np.arange(len(strings)), strings.offsets[_longest_first(strings) + 1]
     while len(rows):
         suffixes[rows] = cursors
         going_on = transform[rows] != TERMINATOR
@@ -122,10 +126,10 @@ class _Scan:
         self.last_was_new[present] = is_new[lasts]
         self.seen += np.diff(edges)
 
-    def next_round(self, strings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending rows whose common prefix is new, those prefixes, and which of the rows are inserted."""
+    def next_round(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of non-empty suffixes whose common prefix is new, those prefixes, and which rows are new."""
         symbol, rank, prefix, inserted = map(np.concatenate, zip(*self.found, strict=True))
-        first_row = arrays.offsets_of(np.append(strings, self.seen[1:]))
+        first_row = arrays.offsets_of(np.append(0, self.seen[1:]))
         order = np.argsort(symbol, kind="stable")
         return (first_row.take(symbol) + rank)[order], prefix[order], inserted[order]
 
@@ -137,6 +141,10 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray | in
     return np.minimum.reduceat(values, edges.ravel())[::2][::-1]
 
 
+def _longest_first(strings: Texts) -> np.ndarray:
+    return np.argsort(-strings.lengths, kind="stable")
+
+
 def _within(rows: np.ndarray, part: slice) -> slice:
     return slice(*np.searchsorted(rows, (part.start, part.stop)))
 

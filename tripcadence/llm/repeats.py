@@ -53,7 +53,7 @@ def remove_repeats(
     whole_characters: bool = False,
     batch_bytes: int = CHUNK_BYTES,
     collection_bytes: int = 4 << 20,
-    crowd: int = 1_000,
+    crowd: int = 4_000,
 ) -> DataFrame:
     """Remove every byte covered by a string of `min_bytes` that also starts earlier in the corpus.
 
