@@ -37,7 +37,7 @@ def test_held_out_texts_are_recognised_from_all_of_their_text(spark):
     assert identify_language(docs.where("doc_id % 2 = 1"), model).where("lang <> language.name").isEmpty()
     unusual = documents(spark, ["ka " * 5000 + prose(0, 500, "cc"), "これは別の文字です"])
     late, foreign = (row.language for row in identify_language(unusual, model).collect())
-    assert late.name == "cc" and foreign.name in LANGUAGES and foreign.score < 0.3
+    assert late.name == "cc" and foreign.name in LANGUAGES and foreign.score < 0.2
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -50,8 +50,8 @@ def test_a_conjunction_is_learned_through_label_noise(spark):
 
 
 def test_learned_rules_reject_unlabelled_junk_without_python(spark):
-    spoilers = [lambda text: text.replace(" ", " | "), str.upper, str, str, str]
-    docs = documents(spark, [spoilers[at % 5](prose(at, 80)) for at in range(200)])
+    spoilers = [lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", " ha ha "), str, str, str]
+    docs = documents(spark, [spoilers[at % 5](prose(at, 40_000 if at == 199 else 80)) for at in range(200)])
     given = [(at, int(at % 5 > 1)) for at in range(100)] + [(None, 1), (150, None), (152, 0), (152, 1)]
     judged = judge_quality(docs, learn_quality_rules(docs, labels(spark, "quality", given)))
     assert all(row.verdict.kept == (row.doc_id % 5 > 1) == (row.verdict.rule is None) for row in judged.collect())

@@ -48,6 +48,10 @@ class Rule:
         """Whether all thresholds hold."""
         return reduce(operator.and_, (threshold.holds(features) for threshold in self.thresholds), F.lit(True))
 
+    def simplified(self) -> Rule:
+        """The same rule with only the last, and so tightest, of its grown thresholds on each side of a feature."""
+        return Rule(tuple({(test.feature, test.above): test for test in self.thresholds}.values()))
+
     def __str__(self) -> str:
         return " and ".join(map(str, self.thresholds))
 
@@ -91,7 +95,7 @@ def learn_decision_list(
         rule, hits, misses = _prune(remaining, columns, grown)
         if hits < min_support or hits < min_precision * (hits + misses):
             break
-        rules.append(rule)
+        rules.append(rule.simplified())
         remaining = remaining.where(~rule.holds(columns))
     return DecisionList(tuple(rules))
 

@@ -15,13 +15,14 @@ from tripcadence.llm.text_statistics import text_statistics
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# What a rule may test: each feature is one count of `text_statistics` over another.
+# What a rule may test: each feature is one count of `text_statistics` over another. None drifts with
+# the length of a text, so rules learned from short documents hold for very long ones.
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "duplicate_lines_per_word": ("n_dup_lines", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "echo_word_share": ("n_echo_words", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "non_letter_share": ("n_non_letters", "word_chars"),
 }

@@ -22,7 +22,7 @@ WINDOW_WORDS = 2 * _WINDOW_HALVES[-1]
 def text_statistics(text: Column) -> Column:
     """A struct of counts, all 0 for a null or empty text. A word is a run of anything but ASCII white space.
 
-    * `n_words`, `n_distinct_words`, and `word_chars`, the code points in words.
+    * `n_words`; `word_chars`, the code points in them; and `n_echo_words`, those that equal the word before.
     * `n_symbols`, `n_capitals` and `n_non_letters`: characters of each kind.
     * `n_dup_lines`: lines that hold a word and equal an earlier line.
     * `n_repeat_words`: words in eight-word windows that occur twice or more, the first time included.
@@ -37,7 +37,7 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _repeats),
             "n_repeat_words": let(_windows(words), _words_in_repeated_windows),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
             "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
         }
