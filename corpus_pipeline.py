@@ -21,8 +21,8 @@ from tripcadence.llm.queries import BYTE_BPE_FILE, read_corpus, tokenizer_file
 from tripcadence.llm.repeats import remove_repeats
 from tripcadence.sources.scratch import discard
 
-# Low enough for prose that mixes two languages; a text in none of the learned ones stays below it.
-MIN_LANGUAGE_SCORE = 0.3
+# Low enough for prose that mixes several languages; a text in none of the learned ones stays below it.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
