@@ -82,6 +82,11 @@ def test_every_pair_of_different_sets_is_listed_once(spark):
     assert in_order(pairs) == in_order(all_links(distinct, [sets[at] for at in distinct], Fraction(4, 5)))
 
 
+@pytest.mark.parametrize("texts", [[None, ""], [prose(0, 90), "short"]])
+def test_a_corpus_without_shared_shingles_has_no_links(spark, texts):
+    assert in_order(near_duplicate_classes(documents(spark, texts))) == brute_force(range(2), texts, 5, Fraction(4, 5))
+
+
 def test_a_passage_that_all_share_makes_no_block(spark):
     docs = documents(spark, [f"{prose(0, 200)} {prose(at, 90)}" for at in range(1, 80)])
     assert blocked_sets(docs, 5, Fraction(4, 5), 20_000).where("size(blocks) > 0").isEmpty()

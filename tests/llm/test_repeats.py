@@ -66,6 +66,11 @@ def test_short_windows_over_two_letters(spark):
     assert outcome(remove_repeats(documents(spark, texts), min_bytes=13)) == brute_force(range(100), texts, 13)
 
 
+@pytest.mark.parametrize("texts", [[None, ""], [prose(0, 90), "short"]])
+def test_a_corpus_without_repeats_is_left_alone(spark, texts):
+    assert outcome(remove_repeats(documents(spark, texts))) == brute_force(range(2), texts, 100)
+
+
 def test_whole_characters_keep_the_text_valid(spark):
     docs = documents(spark, [f"é{'-+' * 5}é", f"<ũ{'-+' * 5}è>"])
     rows = remove_repeats(docs, min_bytes=11, whole_characters=True).orderBy("doc_id").collect()
