@@ -58,8 +58,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and return their pieces, with the ids, in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE), Layout())
+    """Tokenise the documents and return their pieces, with ids and checksum, in sequences of 2,048 tokens."""
+    return pack_documents(docs, tokenizer_file(BYTE_BPE_FILE), Layout()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
