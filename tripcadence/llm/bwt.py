@@ -16,6 +16,7 @@ from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 
 from tripcadence.llm import arrays
@@ -24,6 +25,8 @@ from tripcadence.llm.texts import Texts
 # The symbol that precedes a whole string; byte `b` is symbol `b + 1`.
 TERMINATOR = 0
 
+_Updates = tuple[np.ndarray, np.ndarray]
+
 
 def transform_collection(strings: Texts, folder: str, block_rows: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
     """For all suffixes in sorted order: the symbol before each, and the bytes that it shares with the one above.
@@ -33,8 +36,6 @@ def transform_collection(strings: Texts, folder: str, block_rows: int = 1 << 17)
     """
     alphabet = int(strings.data.max(initial=0)) + 2
     cell = np.min_scalar_type(max(alphabet, strings.lengths.max(initial=0) + 1))
-    # A row is stored as one integer, with its symbol in the low half and its common prefix in the high half.
-    record = np.dtype(f"<u{2 * cell.itemsize}")
     preceding = np.append(cell.type(TERMINATOR), strings.data.astype(cell) + 1)
     order, longest = _longest_first(strings), int(strings.lengths.max(initial=-1))
     joined = arrays.offsets_of(np.bincount(longest - strings.lengths, minlength=longest + 1))
@@ -52,15 +53,8 @@ def transform_collection(strings: Texts, folder: str, block_rows: int = 1 << 17)
             size, scan = size + len(rows), _Scan(alphabet, cell)
             with files.open_input_stream(str(generation)) as old, files.open_output_stream(str(generation + 1)) as new:
                 for part in arrays.slices(size, block_rows):
-                    added, changed = _within(rows, part), _within(changed_rows, part)
-                    is_new = np.zeros(part.stop - part.start, bool)
-                    is_new[rows[added] - part.start] = True
-                    block = np.empty(len(is_new), record)
-                    block[~is_new] = np.frombuffer(old.read((len(block) - len(rows[added])) * record.itemsize), record)
-                    block[rows[added] - part.start] = symbols[added]
-                    block.view(cell)[1::2][changed_rows[changed] - part.start] = changed_prefixes[changed]
-                    new.write(block)
-                    scan.add(block.astype(cell), (block >> 8 * cell.itemsize).astype(cell), is_new)
+                    added, changed = _within(part, rows, symbols), _within(part, changed_rows, changed_prefixes)
+                    scan.add(*_merge_block(old, new, part.stop - part.start, added, changed))
             files.delete_file(str(generation))
             changed_rows, changed_prefixes, inserted = scan.next_round()
             going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == TERMINATOR) :]
@@ -145,8 +139,27 @@ def _longest_first(strings: Texts) -> np.ndarray:
     return np.argsort(-strings.lengths, kind="stable")
 
 
-def _within(rows: np.ndarray, part: slice) -> slice:
-    return slice(*np.searchsorted(rows, (part.start, part.stop)))
+def _within(part: slice, rows: np.ndarray, values: np.ndarray) -> _Updates:
+    """Those of the ascending rows that lie in a block, counted from its start, with their values."""
+    inside = slice(*np.searchsorted(rows, (part.start, part.stop)))
+    return rows[inside] - part.start, values[inside]
+
+
+def _merge_block(
+    old: pa.NativeFile, new: pa.NativeFile, size: int, added: _Updates, changed: _Updates
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Copy one block, with symbols `added` and common prefixes `changed`; return both columns and which rows are new.
+
+    In the files a row is one integer, with its symbol in the low half and its common prefix in the high half.
+    """
+    (rows, symbols), (changed_rows, prefixes) = added, changed
+    block, is_new = np.empty(size, f"<u{2 * symbols.itemsize}"), np.zeros(size, bool)
+    is_new[rows] = True
+    block[~is_new] = np.frombuffer(old.read((size - len(rows)) * block.itemsize), block.dtype)
+    block[rows] = symbols
+    block.view(symbols.dtype)[1::2][changed_rows] = prefixes
+    new.write(block)
+    return block.astype(symbols.dtype), (block >> 8 * symbols.itemsize).astype(symbols.dtype), is_new
 
 
 @contextmanager

@@ -44,8 +44,17 @@ def label_tokens(
     """
     counts = sample.mapInArrow(_count_holders, "word string, toxic long, holders long, uses long").groupBy("word")
     counts = store(counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "holders", "uses"))))
-    words, toxic, holders, uses = counts.agg(F.count("*"), F.sum("toxic"), F.sum("holders"), F.sum("uses")).first()
+    lexicon = _lexicon(sample, counts, max_words, min_precision)
+    # Every use of a word has been counted once for each of its forms.
+    uses = counts.agg(F.sum("uses")).first()[0] or 0
+    available = np.array([uses / _PASSAGE_TOKENS, lexicon["uses"].to_numpy().sum()]) / FORMS_PER_WORD
+    cut = partial(_passages, lexicon["word"].combine_chunks(), passages / 2 / available.clip(min=1))
+    return sample.mapInArrow(cut, "tokens array<string>, tags array<boolean>")
+
 
+def _lexicon(sample: DataFrame, counts: DataFrame, max_words: int, min_precision: float) -> pa.Table:
+    """The counts of the words and stems that are taken as toxic."""
+    words, toxic, holders = counts.agg(F.count("*"), F.sum("toxic"), F.sum("holders")).first()
     # By Chernoff's bound, chance gives a word this much evidence with a probability of exp(-evidence) at most.
     rate, share = ((toxic or 0) + 1) / ((holders or 0) + 2), F.col("toxic") / F.col("holders")
     divergence = share * F.log(share / rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - rate)), F.lit(0))
@@ -58,12 +67,7 @@ def label_tokens(
     variety = F.least(F.count_distinct("before"), F.count_distinct("after")).alias("variety")
     suspects = suspects.join(neighbours.groupBy("word").agg(variety).toArrow(), "word")
     independent = np.minimum(1, suspects["variety"].to_numpy() / suspects["toxic"].to_numpy())
-    lexicon = suspects.filter(independent * suspects["evidence"].to_numpy() >= enough)
-
-    # Every use of a word has been counted once for each of its forms.
-    available = np.array([(uses or 0) / _PASSAGE_TOKENS, lexicon["uses"].to_numpy().sum()]) / FORMS_PER_WORD
-    cut = partial(_passages, lexicon["word"].combine_chunks(), passages / 2 / available.clip(min=1))
-    return sample.mapInArrow(cut, "tokens array<string>, tags array<boolean>")
+    return suspects.filter(independent * suspects["evidence"].to_numpy() >= enough)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
