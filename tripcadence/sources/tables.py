@@ -2,7 +2,7 @@
 
 A job's `source` is either a folder that holds each table as `<name>.parquet`, `<name>.csv` or
 `<name>/`, or a mapping from table names to paths. A table may be Parquet, CSV with a header, or a
-stored table that another job wrote; Parquet and CSV may be one file or a folder of files at any depth.
+stored table that another job wrote; Parquet and CSV may be one file or a folder, partitioned or not.
 What a job has stored as `<name>/` supersedes the plain files of that name beside it.
 """
 
