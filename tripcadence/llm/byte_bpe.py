@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,7 @@ from tripcadence.llm.texts import Texts, fragments
 # The first bytes, in UTF-8, of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SENTENCE_MARKS = (".", "!", "?", "。")
-_WORDS_PER_CALL = 512
+_WORDS_PER_STRING = 128
 _REMEMBERED_BYTES = 12 << 20
 
 
@@ -56,15 +57,12 @@ class ByteBpe:
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens around them, and each text's offsets into them."""
-        # The tokenizer never merges across the last white space before a word.
-        spaces = (texts.data == ord(" ")) | (texts.data == ord("\n"))
-        spaces[texts.offsets[texts.offsets > 0] - 1] = False
-        words = fragments(texts, spaces[:-1] & self._opens_word.take(texts.data[1:]))
+        """The ids of valid UTF-8 texts, without special tokens around them, and each text's offsets into them."""
+        words = fragments(texts, self._word_starts(texts))
         entries = np.array(pc.index_in(words.distinct, self._words).fill_null(-1))
         unseen = words.distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(unseen))
-        new_ids, new_offsets = self._encode_words(unseen)
+        new_ids, new_offsets = self._encode_words(Texts.of(unseen))
         known_ids = np.concatenate([self._ids, new_ids])
         known_offsets = np.concatenate([self._offsets[:-1], len(self._ids) + new_offsets])
         if self._words.nbytes + unseen.nbytes <= _REMEMBERED_BYTES:
@@ -77,12 +75,18 @@ class ByteBpe:
         ends = self._ends_line[ids[:-1]] | (self._ends_clause[ids[:-1]] & self._is_spaced[ids[1:]])
         return np.flatnonzero(ends) + 1
 
-    def _encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        spelt = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = (
-            self._tokenizer.encode(spelt[part], is_pretokenized=True, add_special_tokens=False).ids
-            for part in arrays.slices(len(spelt), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
-        word_edges = Texts.of(pa.array(spelt, pa.large_string())).offsets
-        return ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_edges)
+    def _word_starts(self, texts: Texts) -> np.ndarray:
+        """Flag the last white space before each word. Nothing before it merges with anything from there on."""
+        spaces = (texts.data == ord(" ")) | (texts.data == ord("\n"))
+        spaces[texts.offsets[texts.offsets > 0] - 1] = False
+        spaces[:-1] &= self._opens_word.take(texts.data[1:])
+        return spaces
+
+    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Words that bring their own white space are encoded as running text, which is twice as fast as one by one."""
+        opens_string = ~self._word_starts(words)[words.offsets[:-1]]
+        opens_string[::_WORDS_PER_STRING] = True
+        strings = Texts(words.data, words.offsets[np.append(opens_string, True)]).to_arrow().cast(pa.large_string())
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in strings.to_pylist()), np.uint32)
+        return ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), words.offsets)

@@ -75,7 +75,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout, *, run_
     # Tasks are long where cores allow it, since a tokenizer gets faster as it remembers words.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(runs, max(min(3 * cores, shuffle_partitions(docs.sparkSession)), math.ceil(runs / 32)))
-    dealt = docs.withColumn("run", run_of("doc_id")).repartitionById(tasks, F.col("run") % tasks)
+    dealt = docs.withColumns({"run": run_of("doc_id"), "text": F.make_valid_utf8("text")})
+    dealt = dealt.repartitionById(tasks, F.col("run") % tasks)
     return dealt.sortWithinPartitions("run", "doc_id", "text").mapInArrow(partial(_pack, definition, layout), _PIECES)
 
 
