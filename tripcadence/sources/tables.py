@@ -43,7 +43,9 @@ def has_plain_files(spark: SparkSession, folder: str, name: str) -> bool:
 
 def stored_at(spark: SparkSession, path: str) -> StoredTable | None:
     """The stored table at a path; None if the path holds plain files."""
-    return StoredTable.open(spark, path) if files.exists(spark, f"{path}/{DEFINITION}") else None
+    if path.endswith(_PLAIN_SUFFIXES) or not files.exists(spark, f"{path}/{DEFINITION}"):
+        return None
+    return StoredTable.open(spark, path)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
