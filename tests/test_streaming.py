@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,10 +25,20 @@ STREAMS = {
     "stream_daily_carrier_sales": ("raw_purchases", "daily_carrier_sales", "sales-1", "daily_carrier_sales"),
     "stream_purchase_gaps": ("travel_export", "purchase_gaps", "gaps-1", "purchase_gaps"),
     "stream_repurchase_scores": ("travel_export", "repurchase_scores", "scores-1", "latest_scores"),
-    "stream_event_interest": ("travel_export", "event_scores", "interest-1", "event_scores"),
+    "stream_event_interest": ("travel_export", "event_scores", "visits-1", "event_scores"),
 }
 
 
+@contextmanager
+def unreadable(paths):
+    contents = {file: file.read_bytes() for file in paths}
+    for file in contents:
+        file.write_bytes(b"made unreadable for the test")
+    yield list(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_deliveries_with_stops_give_the_batch_result(spark, odd, tmp_path, output, job):
     arriving, table, label, statement = STREAMS[job]
@@ -152,17 +163,29 @@ def test_an_on_time_batch_reads_only_the_open_gaps(spark, tmp_path, output):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
     deliver(range(1, 12))
-    closed = {file: file.read_bytes() for file in Path(output).glob("purchase_gaps/*/end_month=2024*/*.parquet")}
-    assert len(closed) == 10
-    for file in closed:
-        file.write_bytes(b"made unreadable for the test")
-    deliver([12])
-    for file, content in closed.items():
-        file.write_bytes(content)
+    with unreadable(Path(output).glob("purchase_gaps/*/end_month=2024*/*.parquet")) as closed:
+        assert len(closed) == 10
+        deliver([12])
     following = stored(spark, output, "purchase_gaps").orderBy("row_seq").select("next_seq")
     assert [row.next_seq for row in following.collect()] == [*range(2, 13), None]
 
 
+@pytest.mark.parametrize("job", ["stream_repurchase_scores", "stream_event_interest"])
+def test_a_batch_is_scored_without_reading_history_or_stored_scores(spark, sample, tmp_path, output, job):
+    _, table, _, statement = STREAMS[job]
+    rows, arrivals = pq.read_table(f"{sample}/travel_export.parquet"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    source = {"*": sample, "travel_export": str(arrivals)}
+    pq.write_table(rows[50:], arrivals / "history.parquet")
+    JOBS[job](spark, source, output)
+    pq.write_table(rows[:50], arrivals / "late.parquet")
+    per_customer = [file for file in tmp_path.rglob("part-*.parquet") if "email_cliente" in pq.read_schema(file).names]
+    assert per_customer
+    with unreadable([arrivals / "history.parquet", *per_customer]):
+        JOBS[job](spark, source, output)
+    assert_same_rows(stored(spark, output, table), stated(sample, statement))
+
+
 def test_events_that_match_nobody_are_in_the_stored_table(spark, odd, output):
     JOBS["stream_event_interest"](spark, odd, output)
     assert_same_rows(stored(spark, output, "event_scores"), stated(odd, "event_scores"))

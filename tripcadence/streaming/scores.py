@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from tripcadence.functions.dates import calendar_features, elapsed_days
 from tripcadence.models.cox import CoxModel
 from tripcadence.operators.history import with_history
 from tripcadence.operators.skew import lookup
-from tripcadence.plans.events.customers import state_shares, visits
+from tripcadence.plans.events.customers import visits
 from tripcadence.plans.events.interest import read_events, with_events
 from tripcadence.plans.purchases import NUMBERS, TIMELINE_COLUMNS, timed_purchases
 from tripcadence.plans.repurchase.customers import HORIZON_DAYS
 from tripcadence.plans.repurchase.features import TIME_ORDER, durations
 from tripcadence.plans.repurchase.saved_models import THIRTY_DAY_MODEL, load_or_install
 from tripcadence.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
-from tripcadence.sources.scratch import output_folder
+from tripcadence.sources.scratch import discard, materialize, output_folder
 from tripcadence.sources.stored import StoredTable
 from tripcadence.sources.tables import Source
-from tripcadence.streaming.runner import arriving, drain
+from tripcadence.streaming.runner import arriving, drain, drain_aggregate
 
 _GAPS = schema_of(
     row_seq=BIGINT, email_cliente=TEXT, purchase_ts=TIMESTAMP, next_seq=BIGINT, tempo_prox=BIGINT, evento=INT
 )
 # The partition of the gaps that no purchase has ended yet. It sorts after all months.
 _OPEN = 999_999
-_TOTALS = schema_of(purchases=BIGINT, spent=DOUBLE, priced=BIGINT)
+_SCORES = schema_of(email_cliente=TEXT, purchases=BIGINT, last_ts=TIMESTAMP, prob_30dias=DOUBLE)
+_INTEREST = schema_of(event_seq=BIGINT, email_cliente=TEXT, probabilidade_evento=DOUBLE)
 
 
 def stream_purchase_gaps(
@@ -84,47 +86,41 @@ def stream_repurchase_scores(
 ) -> DataFrame:
     """Keep each customer's 30-day repurchase score current from their latest purchase.
 
-    `model` is the folder of a stored customer model. A customer's row holds all that scoring needs,
-    their latest purchase, the time of the one before and running totals, so no history is read again.
+    `model` is the folder of a stored customer model. The stream's state holds all that scoring needs, a
+    customer's last two purchases and running totals, so a batch reads neither history nor stored scores.
     """
     output = output_folder(spark, output)
     stored = load_or_install(spark, model, THIRTY_DAY_MODEL, output)
     export = arriving(spark, source, "travel_export", output, files_per_batch)
     purchases = timed_purchases(export.select(*TIMELINE_COLUMNS, *NUMBERS.values(), *stored.covariates.levels))
-    schema = schema_of([*purchases.schema, *_TOTALS], previous_ts=TIMESTAMP, prob_30dias=DOUBLE)
-    scores = StoredTable(spark, f"{output}/repurchase_scores", schema, key=["email_cliente"]).create()
-
-    def rescore(batch: DataFrame, label: str) -> None:
-        known = scores.versions().join(batch.select("email_cliente").distinct(), "email_cliente", "left_semi")
-        scores.append(changed_scores(scores.newest(known), batch, stored), label)
-
-    drain(purchases, output, "scores", rescore)
-    return scores.read().selectExpr("email_cliente", "purchases", "purchase_ts AS last_ts", "prob_30dias")
+    scores = StoredTable(spark, f"{output}/repurchase_scores", _SCORES, key=["email_cliente"]).create()
+    drain_aggregate(purchase_summaries(purchases), output, "scores", scores, lambda changed: scored(changed, stored))
+    return scores.read()
 
 
-def changed_scores(known: DataFrame, batch: DataFrame, model: CoxModel) -> DataFrame:
-    """The new summary and score of each customer in the batch, given the `known` ones' stored rows."""
-    added = batch.groupBy("email_cliente").agg(
-        F.count("*").alias("purchases"), F.sum("amount").alias("spent"), F.count("amount").alias("priced")
+def purchase_summaries(purchases: DataFrame) -> DataFrame:
+    """Per customer, their totals and their `last_two` purchases, latest first. The purchases may be a stream."""
+    purchase = F.struct(*TIME_ORDER, *purchases.drop("email_cliente", *TIME_ORDER).columns)
+    return purchases.groupBy("email_cliente").agg(
+        F.count("*").alias("purchases"),
+        F.sum("amount").alias("spent"),
+        F.count("amount").alias("priced"),
+        # Streams have no ranking windows. This aggregate keeps two rows per task, even of a dominant customer.
+        InternalFunction.collect_top_k(purchase, 2, reverse=False).alias("last_two"),
     )
-    totals = added.union(known.select(*added.columns)).groupBy("email_cliente")
-    totals = totals.agg(*(F.sum(name).alias(name) for name in _TOTALS.names))
 
-    before_last = known.selectExpr("email_cliente", "previous_ts AS purchase_ts")
-    contenders = batch.union(known.select(*batch.columns)).unionByName(before_last, allowMissingColumns=True)
-    newest_first = Window.partitionBy("email_cliente").orderBy(*map(F.desc, TIME_ORDER))
-    # Spark applies this limit in each task before the shuffle, so a dominant customer stays small.
-    last_two = contenders.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
-    latest = last_two.withColumn("previous_ts", F.lead("purchase_ts").over(newest_first)).where("age = 1")
 
+def scored(summaries: DataFrame, model: CoxModel) -> DataFrame:
+    """Score the latest purchase in each of the `purchase_summaries`."""
+    latest = summaries.withColumn("last", F.get("last_two", 0)).select(*summaries.columns, "last.*")
     features = {
-        "dias_desde_ultima": elapsed_days(F.col("previous_ts"), F.col("purchase_ts")),
+        "last_ts": F.col("purchase_ts"),
+        "dias_desde_ultima": elapsed_days(F.get("last_two", 1)["purchase_ts"], F.col("purchase_ts")),
         "compras_ate_agora": F.expr("purchases - 1"),
         "valor_medio_historico": F.expr("try_divide(spent - coalesce(amount, 0), priced - nvl2(amount, 1, 0))"),
         **calendar_features(F.col("purchase_ts")),
     }
-    summaries = latest.join(totals, "email_cliente").withColumns(features)
-    return summaries.withColumn("prob_30dias", model.probability(HORIZON_DAYS))
+    return latest.withColumns(features).withColumn("prob_30dias", model.probability(HORIZON_DAYS))
 
 
 def stream_event_interest(
@@ -132,28 +128,31 @@ def stream_event_interest(
 ) -> DataFrame:
     """Keep event-interest scores current; a newly visited state lowers the customer's other scores.
 
-    Only the customers who gain a state are scored again. The calendar must stay the same between
-    runs. An event that still matches nobody has one stored row, without an e-mail and with score 0.
+    The stream remembers where each customer has been, and only those in a batch are scored again. The
+    calendar must stay the same between runs. An event that still matches nobody has one stored row,
+    without an e-mail and with score 0.
     """
     output = output_folder(spark, output)
     events = read_events(spark, source)
-    states = StoredTable(spark, f"{output}/customer_states", schema_of(email_cliente=TEXT, estado=TEXT)).create()
-    schema = schema_of(event_seq=BIGINT, email_cliente=TEXT, probabilidade_evento=DOUBLE)
-    scores = StoredTable(spark, f"{output}/event_scores", schema, key=["event_seq", "email_cliente"]).create()
-    scores.append(events.withColumn("probabilidade_evento", F.lit(0.0)).to(schema), "unmatched")
-
-    def rescore(visited: DataFrame, label: str) -> None:
-        states.append(visited.distinct().join(states.read(), states.schema.names, "left_anti"), label)
-        gained = states.read([states.find(label)])
-        changed = states.read().join(gained, "email_cliente", "left_semi")
-        scored = with_events(state_shares(changed), events).withColumnRenamed("prob_historica", "probabilidade_evento")
-        scores.append(scored, label)
-        # Dropping an event's placeholder rewrites the table, which happens once per state at most.
-        placeholders = scores.versions().where("email_cliente IS NULL")
-        matched = events.join(gained.select("estado").distinct(), "estado")
-        if not placeholders.join(matched, "event_seq", "left_semi").isEmpty():
-            waiting = placeholders.join(matched, "event_seq", "left_anti").select(*schema.names)
-            scores.replace(scores.read().dropna(subset="email_cliente").union(waiting), "matched")
-
-    drain(visits(arriving(spark, source, "travel_export", output, files_per_batch)), output, "interest", rescore)
+    matched = StoredTable(spark, f"{output}/matched_events", schema_of(event_seq=BIGINT)).create()
+    scores = StoredTable(spark, f"{output}/event_scores", _INTEREST, key=["event_seq", "email_cliente"]).create()
+    scores.append(events.withColumn("probabilidade_evento", F.lit(0.0)).to(_INTEREST), "unmatched")
+
+    def rescore(changed: DataFrame, label: str) -> None:
+        share = (1 / F.size("states")).alias("probabilidade_evento")
+        shares = materialize(changed.select("email_cliente", F.explode("states").alias("estado"), share))
+        scores.append(with_events(shares, events), label)
+        reached = events.join(shares.select("estado").distinct(), "estado")
+        reached = reached.join(matched.read(), "event_seq", "left_anti")
+        if not reached.isEmpty():
+            # Dropping an event's placeholder rewrites the table, which happens once per state at most.
+            current = scores.read()
+            waiting = current.where("email_cliente IS NULL").join(reached, "event_seq", "left_anti")
+            scores.replace(current.dropna(subset="email_cliente").unionByName(waiting), "matched")
+            matched.append(reached, label)
+        discard(shares)
+
+    visited = visits(arriving(spark, source, "travel_export", output, files_per_batch))
+    states = visited.groupBy("email_cliente").agg(F.collect_set("estado").alias("states"))
+    drain(states, output, "visits", rescore, mode="update")
     return scores.read()
