@@ -46,11 +46,11 @@ def write_as_csv(path, name, rows):
             writer.writerow(row.get(column) for column in columns)
 
 
-def sql(folder, query):
-    """Run a query in DuckDB over the tables of a folder."""
+def sql(folder, query, tables=schemas.TABLES):
+    """Run a query in DuckDB over the named tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in schemas.TABLES:
+            if path.stem in tables:
                 connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(query).to_arrow_table()
 
