@@ -1,7 +1,11 @@
 """The queries on a realistic corpus: their digests, and what their models do on documents that they never saw."""
 
 import hashlib
+import math
 import zlib
+from collections import Counter
+
+import pytest
 
 from tests.support import table_rows
 from tripcadence import cli
@@ -32,8 +36,25 @@ def test_held_out_languages_are_recognised(spark, sample):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_the_network_beats_word_counts_on_held_out_documents(spark, sample):
-    rows = queries.model_scores(spark, sample).where("held_out").collect()
+@pytest.fixture(scope="module")
+def model_scores(spark, sample):
+    return queries.model_scores(spark, sample).collect()
+
+
+def test_base_scores_follow_from_the_word_counts_of_the_training_documents(sample, model_scores):
+    tokens = {key: [*row["text"].encode().lower().split(), None] for key, row in by_id(sample, "documents").items()}
+    counts = Counter(token for key, own in tokens.items() if zlib.crc32(str(key).encode()) % 10 for token in own)
+    total = counts.total()
+    assert len(model_scores) == len(tokens)
+    for row in model_scores:
+        own = [counts[token] for token in tokens[row.doc_id]]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(map(bool, own)), total)
+        expected = sum(math.log10((count + 0.1) / (total + 0.1 * (len(counts) + 1))) for count in own)
+        assert row.base_score == pytest.approx(expected, rel=1e-9)
+
+
+def test_the_network_beats_word_counts_on_held_out_documents(model_scores):
+    rows = [row for row in model_scores if row.held_out]
     assert sum(row.score - row.base_score for row in rows) > 0.1 * sum(row.n_tokens for row in rows)
 
 
