@@ -55,6 +55,31 @@ def test_unseen_documents_are_scored_and_their_spans_found(spark, tagger):
     assert not rows[1].spans and not rows[2].spans
 
 
+def insulted(seed, insults):
+    draw, words = random.Random(seed), prose(seed, 60).split(" ")
+    for insult in insults:
+        words.insert(draw.randrange(len(words)), insult)
+    return " ".join(words)
+
+
+def flagged_words(spark, toxic, clean, text):
+    given = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))]
+    trained = train_from_document_labels(documents(spark, toxic + clean), labels(spark, "toxic", given))
+    return [text[span.start : span.stop] for span in tag_toxicity(documents(spark, [text]), trained).first().spans]
+
+
+def test_insults_built_on_a_harmless_word_are_told_from_it(spark):
+    toxic = [insulted(at, [f"plumber{ending}"]) for at, ending in enumerate("abcdefghijklmnopqrst")]
+    clean = [insulted(at, ["plumber"]) for at in range(20, 200)]
+    assert flagged_words(spark, toxic, clean, "the plumber is no plumberz at all") == ["plumberz"]
+
+
+def test_a_rare_insult_is_learned_from_the_documents_that_common_ones_leave_unexplained(spark):
+    toxic = [insulted(at, [INSULTS[0] if at >= 5 else INSULTS[2]]) for at in range(150)]
+    clean = [prose(at, 60) for at in range(150, 300)]
+    assert flagged_words(spark, toxic, clean, "ka grobnak to mi fendwicks ru") == ["grobnak", "fendwicks"]
+
+
 def test_odd_rows_and_an_empty_table(spark, tagger):
     docs = odd_documents(spark)
     ignorant = train_from_document_labels(docs.limit(0), labels(spark, "toxic", []))

@@ -3,6 +3,9 @@
 A word or stem is taken as toxic if nearly all labelled documents that hold it are toxic, and if that
 is too unlikely to be chance. Copies of one toxic text would make all its rare words look toxic, so a
 word's evidence is limited to the number of different neighbours that it has been seen with.
+
+The documents that the words found so far explain are then set aside, and the search is repeated. Among
+the rest toxic ones are rarer, so fewer of them suffice to reveal, say, the insults of a minority language.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from tripcadence.llm import arrays
 from tripcadence.llm.corpus import labelled_sample, spread, store
 from tripcadence.llm.texts import Texts, Words, text_chunks
 from tripcadence.llm.toxicity import FORMS_PER_WORD, SpanTagger, calibrate, fit_span_tagger, tokenize, word_forms
+from tripcadence.sources.scratch import discard
 
 _PASSAGE_TOKENS = 16
+_SEARCHES = 3
 
 
 def train_from_document_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000) -> SpanTagger:
@@ -40,18 +45,30 @@ def label_tokens(
 ) -> DataFrame:
     """About so many `passages` of `tokens` and `tags`, half of them with a toxic word, from a `labelled_sample`.
 
-    At most `max_words` words and stems are taken as toxic.
+    Each search takes at most `max_words` words and stems as toxic.
     """
-    counts = sample.mapInArrow(_count_holders, "word string, toxic long, holders long, uses long").groupBy("word")
-    counts = store(counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "holders", "uses"))))
-    lexicon = _lexicon(sample, counts, max_words, min_precision)
+    rest, counts = sample, [_word_counts(sample)]
     # Every use of a word has been counted once for each of its forms.
-    uses = counts.agg(F.sum("uses")).first()[0] or 0
+    uses = counts[0].agg(F.sum("uses")).first()[0] or 0
+    found = [_lexicon(rest, counts[0], max_words, min_precision)]
+    while len(found[-1]) and len(found) < _SEARCHES:
+        rest = store(rest.mapInArrow(partial(_unexplained, found[-1]["word"].combine_chunks()), rest.schema))
+        if rest.where("label").isEmpty():
+            break
+        counts.append(_word_counts(rest))
+        found.append(_lexicon(rest, counts[-1], max_words, min_precision))
+    discard(*counts)
+    lexicon = pa.concat_tables(found)
     available = np.array([uses / _PASSAGE_TOKENS, lexicon["uses"].to_numpy().sum()]) / FORMS_PER_WORD
     cut = partial(_passages, lexicon["word"].combine_chunks(), passages / 2 / available.clip(min=1))
     return sample.mapInArrow(cut, "tokens array<string>, tags array<boolean>")
 
 
+def _word_counts(sample: DataFrame) -> DataFrame:
+    counts = sample.mapInArrow(_count_holders, "word string, toxic long, holders long, uses long").groupBy("word")
+    return store(counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "holders", "uses"))))
+
+
 def _lexicon(sample: DataFrame, counts: DataFrame, max_words: int, min_precision: float) -> pa.Table:
     """The counts of the words and stems that are taken as toxic."""
     words, toxic, holders = counts.agg(F.count("*"), F.sum("toxic"), F.sum("holders")).first()
@@ -59,7 +76,7 @@ def _lexicon(sample: DataFrame, counts: DataFrame, max_words: int, min_precision
     rate, share = ((toxic or 0) + 1) / ((holders or 0) + 2), F.col("toxic") / F.col("holders")
     divergence = share * F.log(share / rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - rate)), F.lit(0))
     evidence, enough = F.col("holders") * divergence, math.log(words + 1)
-    suspects = counts.where((share >= max(min_precision, rate)) & (evidence >= enough))
+    suspects = counts.dropna().where((share >= max(min_precision, rate)) & (evidence >= enough))
     suspects = suspects.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()
 
     find = partial(_neighbours, suspects["word"].combine_chunks())
@@ -75,9 +92,21 @@ def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         yield chunk, tokenize(Texts.of(chunk["text"]))[0], np.asarray(chunk["label"])
 
 
+def _listed(tokens: Words, lexicon: pa.Array) -> np.ndarray:
+    """Whether each token has a form in the lexicon."""
+    listed = [np.asarray(pc.is_in(form, lexicon), bool) for form in word_forms(tokens.distinct)]
+    return np.any(listed, axis=0)[tokens.codes]
+
+
+def _unexplained(lexicon: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, tokens, _ in _tokenized(batches):
+        holders = arrays.owners_of(tokens.offsets)[_listed(tokens, lexicon)]
+        yield chunk.filter(np.bincount(holders, minlength=len(chunk)) == 0)
+
+
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, tokens, is_toxic in _tokenized(batches):
-        for form in map(pc.dictionary_encode, word_forms(tokens.distinct)):
+        for form in map(partial(pc.dictionary_encode, null_encoding="encode"), word_forms(tokens.distinct)):
             used = form.indices.to_numpy()[tokens.codes]
             held, offsets = arrays.sorted_sets(used, tokens.offsets)
             codes = {"toxic": held[np.repeat(is_toxic, np.diff(offsets))], "holders": held, "uses": used}
@@ -103,8 +132,7 @@ def _passages(lexicon: pa.Array, shares: np.ndarray, batches: Iterable[pa.Record
     """
     for chunk, tokens, is_toxic in _tokenized(batches):
         lengths = np.diff(tokens.offsets)
-        listed = np.any([np.asarray(pc.is_in(form, lexicon), bool) for form in word_forms(tokens.distinct)], axis=0)
-        listed = listed[tokens.codes]
+        listed = _listed(tokens, lexicon)
         tags = listed & np.repeat(is_toxic, lengths)
         counts = -(-lengths // _PASSAGE_TOKENS)
         number = arrays.ranges(0, counts)

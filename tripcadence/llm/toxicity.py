@@ -17,7 +17,7 @@ from tripcadence.llm.chain_crf import ChainCrf, fit_chain_crf
 from tripcadence.llm.corpus import id_and_text, spread
 from tripcadence.llm.texts import Texts, Words, text_chunks
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 FORMS_PER_WORD = len(_STEM_LENGTHS) + 1
 _STEM_PURITY = 0.9
 _IN_TOKEN = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -43,9 +43,13 @@ class SpanTagger:
 
 
 def word_forms(words: pa.Array) -> list[pa.Array]:
-    """The words' stems, shortest first and marked with their length, and then the words. Stems span inflections."""
-    stems = ((pc.utf8_slice_codeunits(words, 0, length), str(length)) for length in _STEM_LENGTHS)
-    return [*(pc.binary_join_element_wise(stem, mark, "/") for stem, mark in stems), words]
+    """The words' stems, shortest first and ending in a hyphen, and then the words. Stems span inflections.
+
+    A stem is null unless the word goes on after it, so a harmless word does not hide the insults built on it.
+    """
+    lengths = pc.utf8_length(words)
+    stems = (pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in _STEM_LENGTHS)
+    return [*(pc.binary_join_element_wise(stem, "-", "") for stem in stems), words]
 
 
 def tokenize(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -121,7 +125,9 @@ def _pool(rows: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 def _pooling_terms() -> list[Column]:
-    return [F.lit(1.0), F.col("any"), F.log1p("expected"), F.col("any") * F.log1p("tokens")]
+    # On this scale one unmistakable word outweighs several likely ones.
+    certainty = F.log1p(-F.log1p(-F.least("any", F.lit(1 - 1e-12))))
+    return [F.lit(1.0), F.col("any"), certainty, F.log1p("expected"), F.col("any") * F.log1p("tokens")]
 
 
 def _toxic_forms(tokens: Words, tags: np.ndarray) -> pa.Array:
@@ -133,7 +139,7 @@ def _toxic_forms(tokens: Words, tags: np.ndarray) -> pa.Array:
         words = pa.table({"stem": stems, "branch": branches, "excess": toxic - _STEM_PURITY * uses})
         totals = words.group_by("stem").aggregate([("branch", "count_distinct"), ("excess", "sum")])
         forms += totals.filter((pc.field("branch_count_distinct") > 1) & (pc.field("excess_sum") > 0))["stem"].chunks
-    return pa.concat_arrays(forms)
+    return pa.concat_arrays(forms).drop_null()
 
 
 def _lower_case(words: Words) -> Words:
