@@ -13,7 +13,7 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "x", "a\x00b \x00", "naïve 日本語 🙂 end  ▁", "ha " * 4000, "z" * 9000]
 
 # Names that the operators give their own columns, inside or in their results.
-CLASHING = "row rank block cell batch bucket run label score size start kept turn language verdict count".split()
+CLASHING = "row rank block cell batch bucket run label score size start kept turn language verdict count place".split()
 
 
 def prose(seed, words, language="aa"):
@@ -56,6 +56,18 @@ def odd_documents(spark):
     return documents(spark, texts, ids, lang=pa.array(["aa", "aa", None] * len(ids))[: len(ids)], **extra)
 
 
+def crowded_rows():
+    """Ids and texts of which a third have no id and a third share one; half of either kind are wholly equal rows."""
+    ids = [[at, None, 150][at % 3] for at in range(450)]
+    return ids, [prose(0, 40) if at % 2 else f"{prose(at, 30)} {prose(at % 8, 25)}" for at in range(450)]
+
+
+def crowded_documents(spark):
+    """The crowded rows as a table."""
+    ids, texts = crowded_rows()
+    return documents(spark, texts, ids)
+
+
 def in_order(rows):
     """A DataFrame's rows, or any tuples, in an order that copes with nulls."""
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=repr)

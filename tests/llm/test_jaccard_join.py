@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, edited, in_order, odd_documents, odd_rows, prose
+from tests.llm.corpora import crowded_rows, documents, edited, in_order, odd_documents, odd_rows, prose
 from tripcadence.llm.arrays import offsets_of
 from tripcadence.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from tripcadence.llm.shingle_blocks import blocked_sets
@@ -96,3 +96,9 @@ def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert in_order(near_duplicate_classes(docs)) == brute_force(*odd_rows(), 5, Fraction(4, 5))
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_crowded_and_missing_ids_give_the_same_classes(spark):
+    ids, texts = crowded_rows()
+    found = near_duplicate_classes(documents(spark, texts, ids), batch_bytes=20_000, tile_shingles=8_000)
+    assert in_order(found) == brute_force(ids, texts, 5, Fraction(4, 5))

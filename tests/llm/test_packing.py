@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import documents, in_order, odd_documents, odd_rows, prose
+from tests.llm.corpora import crowded_rows, documents, in_order, odd_documents, odd_rows, prose
 from tripcadence.llm.byte_bpe import ByteBpe
 from tripcadence.llm.packing import Layout, assemble_sequences, cheapest_cuts, pack_documents
 from tripcadence.llm.queries import BYTE_BPE_FILE, tokenizer_file
@@ -90,3 +91,10 @@ def test_odd_rows_and_an_empty_table(spark, tokenizers):
 def test_a_tokenizer_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         pack_documents(documents(spark, ["a"]), tokenizer_file("word_bpe_49k.json"), Layout())
+
+
+def test_crowded_and_missing_ids_are_packed_in_order_by_several_runs(spark, tokenizers):
+    ids, texts = crowded_rows()
+    pieces = pack_documents(documents(spark, texts, ids), FILE, Layout(), run_bytes=10_000).collect()
+    assert_packed(pieces, list(zip(ids, texts, strict=True)), tokenizers[0], 2048)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0).values()) < len(ids) / 5

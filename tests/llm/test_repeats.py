@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import CLASHING, documents, edited, in_order, odd_documents, odd_rows, prose
+from tests.llm.corpora import CLASHING, crowded_rows, documents, edited, in_order, odd_documents, odd_rows, prose
 from tripcadence.llm import bwt
 from tripcadence.llm.repeats import remove_repeats
 from tripcadence.llm.texts import Texts
@@ -84,3 +84,8 @@ def test_odd_rows_and_an_empty_table(spark):
     others = ["doc_id", *(name for name in CLASHING if name != "kept")]
     assert in_order(cut.select(*others)) == in_order(docs.select(*others))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_crowded_and_missing_ids_keep_their_precedence(spark):
+    ids, texts = crowded_rows()
+    assert outcome(remove_repeats(documents(spark, texts, ids), batch_bytes=20_000)) == brute_force(ids, texts, 100)

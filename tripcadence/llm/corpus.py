@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcadence.operators.skew import input_bytes
 from tripcadence.session import session_setting
-from tripcadence.sources.scratch import materialize
+from tripcadence.sources.scratch import discard, materialize
+
+# Work is divided by id. An id with more rows than this, null included, is crowded and has to be split.
+MAX_ROWS_PER_ID = 64
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Below this many stored bytes per core, a table may well lie in fewer row groups than there are cores.
@@ -23,6 +26,36 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
+def without_clashes(docs: DataFrame) -> DataFrame:
+    """Name all columns but `doc_id` and `text` by their position, so that none bears a name that an operator uses."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"_{at}" for at, name in enumerate(docs.columns)))
+
+
+def is_crowded(rows: DataFrame, key: str = "doc_id") -> bool:
+    """Whether any value of the key, null included, has over `MAX_ROWS_PER_ID` rows. Only the key is read."""
+    most = rows.groupBy(F.col(key).alias("key")).count().agg(F.max("count")).first()[0]
+    return (most or 0) > MAX_ROWS_PER_ID
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Give each row a `place` of its own, ascending in the rows' order. They are stored, so no retry changes it."""
+    return store(rows.withColumn("place", F.monotonically_increasing_id()))
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add `place`, a number by which the rows can be divided evenly, and which ascends with `doc_id`.
+
+    It is the id itself, unless one is crowded. Then the rows are numbered in the order of id and text,
+    for one more shuffle; a first numbering lets that sort divide even wholly equal rows.
+    """
+    if not is_crowded(docs):
+        return docs.withColumn("place", F.col("doc_id"))
+    unsorted = numbered(docs)
+    placed = numbered(unsorted.orderBy("doc_id", "text", "place"))
+    discard(unsorted)
+    return placed
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a small table out over the cores; a large one is left as it is read."""
     cores, size = docs.sparkSession.sparkContext.defaultParallelism, input_bytes(docs)
@@ -42,8 +75,8 @@ def batch_count(docs: DataFrame, batch_bytes: int) -> int:
 
 
 def batch_number(batches: int) -> Column:
-    """The batch of a document, which follows from its id."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
+    """The batch of a document, which follows from its `place`."""
+    return F.pmod(F.xxhash64("place"), F.lit(batches)).cast("int")
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -55,14 +88,20 @@ def store(rows: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """The `doc_id`, `text` and boolean `label` of at most `most` labelled ids, chosen by their hash.
 
-    Null labels are ignored, and so is an id whose labels contradict each other.
+    Null labels are ignored, and so is an id whose labels contradict each other. A repeated id gives
+    `MAX_ROWS_PER_ID` rows at most.
     """
     flag = F.col(label).cast("boolean")
     agreed = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.when(F.min(flag) == F.max(flag), F.min(flag)).alias("label")
     )
     chosen = agreed.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    docs = id_and_text(docs)
+    sample = docs.join(F.broadcast(chosen), "doc_id")
+    if not is_crowded(docs):
+        return sample
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return sample.withColumn("turn", turn).where(F.col("turn") <= MAX_ROWS_PER_ID).drop("turn")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

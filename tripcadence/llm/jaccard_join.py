@@ -51,8 +51,8 @@ def near_duplicate_classes(
     the plan and never the result.
 
     A null or wordless text has an empty set and links to nothing, and long texts are used whole. A row
-    with a null id links to nothing and has a null class. Rows that share an id are one node, which
-    any of their texts can link. Other columns are ignored, and an empty table gives no rows.
+    with a null id links to nothing and has a null class. Rows that share an id, however many, are one
+    node, which any of their texts can link. Other columns are ignored, and an empty table gives no rows.
     """
     similarity = Fraction(threshold).limit_denominator()
     sets = blocked_sets(docs, shingle_words, similarity, batch_bytes)
@@ -65,12 +65,12 @@ def near_duplicate_classes(
         F.min(F.when(partner >= F.col("size"), F.col("size"))).alias("least_partner"),
     )
     large = store(large.where("tiles > 1"))
-    members = lookup(members, large, ["block"], spread_by="doc_id")
+    members = lookup(members, large, ["block"], spread_by="place")
     is_split = F.col("tiles").isNotNull()
     members = members.where(~is_split | (partner >= F.col("least_partner")))
 
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
-    tile = F.xxhash64("block", "deal", F.pmod(F.xxhash64("block", "deal", "doc_id"), F.col("tiles")))
+    tile = F.xxhash64("block", "deal", F.pmod(F.xxhash64("block", "deal", "place"), F.col("tiles")))
     links = _links(dealt, tile, F.lit(0), traversal)
     classes = _classes(links)
     if not large.isEmpty():
@@ -97,21 +97,22 @@ def similar_pairs(
     similarity = Fraction(threshold).limit_denominator()
     sets = blocked_sets(docs, shingle_words, similarity, batch_bytes)
     # A set with an equal one has all its shingles among the shared ones.
-    whole = sets.where("size > 0 AND length(shared) = 8 * size").selectExpr("doc_id", "sha2(shared, 256) AS digest")
+    whole = sets.where("size > 0 AND length(shared) = 8 * size")
+    whole = whole.selectExpr("doc_id", "place", "sha2(shared, 256) AS digest")
     smallest = store(whole.groupBy("digest").agg(F.min("doc_id").alias("smallest")))
-    copies = lookup(whole, smallest, ["digest"], spread_by="doc_id").groupBy("doc_id")
+    copies = lookup(whole, smallest, ["digest"], spread_by="place").groupBy("doc_id")
     sets = _labelled(sets, store(copies.agg(F.min("smallest").alias("smallest"))))
 
     members = _members(sets.where("label = doc_id"))
     blocks = members.groupBy("block").agg(_tiles_for(F.sum(_weight(tile_shingles)), tile_shingles).alias("tiles"))
-    members = lookup(members, store(blocks.where("tiles > 1")), ["block"], spread_by="doc_id").fillna(1, "tiles")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    members = lookup(members, store(blocks.where("tiles > 1")), ["block"], spread_by="place").fillna(1, "tiles")
+    own = F.pmod(F.xxhash64("place"), F.col("tiles"))
     pairs = _links_across_tiles(members, own, F.col("tiles"), partial(Traversal, similarity, every_pair=True))
     return pairs.distinct(), sets.selectExpr("doc_id", "label AS representative")
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    return sets.select("doc_id", "size", "shared", F.inline("blocks")).withColumn("label", F.col("doc_id"))
+    return sets.select("doc_id", "place", "size", "shared", F.inline("blocks")).withColumn("label", F.col("doc_id"))
 
 
 def _links_of_outsiders(members: DataFrame, traversal: _NewTraversal, tile_shingles: int) -> DataFrame | None:
@@ -126,9 +127,9 @@ def _links_of_outsiders(members: DataFrame, traversal: _NewTraversal, tile_shing
     if blocks.isEmpty():
         return None
     is_inside, inner, outer = F.col("label") == F.col("inside"), F.col("inner_tiles"), F.col("outer_tiles")
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("place")
     own = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    members = lookup(members, blocks, ["block"], "inner", spread_by="doc_id")
+    members = lookup(members, blocks, ["block"], "inner", spread_by="place")
     return _links_across_tiles(members, own, F.when(is_inside, outer).otherwise(outer + inner), traversal)
 
 
@@ -162,7 +163,7 @@ def _classes(links: DataFrame) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, "doc_id", "left").withColumn("label", F.coalesce("smallest", "doc_id"))
+    return lookup(rows, classes, ["doc_id"], spread_by="place").withColumn("label", F.coalesce("smallest", "doc_id"))
 
 
 def _link_tiles(traversal: _NewTraversal, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,7 +104,7 @@ def _balanced_sample(docs: DataFrame, most: int) -> DataFrame:
     # Thinning first leaves about twice its quota of even the largest language to be ranked.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**48)) / 2**48
     thinned = ids.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
-    thinned = thinned.where(draw * F.col("count") < 2 * quota)
+    thinned = thinned.where(draw * F.col("count") < 2 * quota).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
     chosen = thinned.withColumn("turn", turn).where(F.col("turn") <= quota).select("doc_id")
     rows = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").where(F.col("text").rlike(_LETTER))

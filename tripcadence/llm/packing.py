@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tripcadence.llm import arrays
 from tripcadence.llm.byte_bpe import ByteBpe, check_definition
-from tripcadence.llm.corpus import id_and_text, store, text_size
+from tripcadence.llm.corpus import id_and_text, store, text_size, with_places
 from tripcadence.llm.texts import Texts, text_chunks
 from tripcadence.session import shuffle_partitions
 
-# At most this many ids are collected to divide the corpus into runs.
+# At most this many places are collected to divide the corpus into runs.
 MAX_MARKS = 1 << 22
 _MARKS_PER_RUN = 8
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -56,7 +56,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout, *, run_
     A piece has `doc_id`; `start`, the document's ids before it; `length`; `doc_tokens`; `sequence_id`;
     `offset`, gapless from 0 in its sequence; and `ids`, as little-endian unsigned 32-bit integers.
     Sequence ids ascend with `doc_id` but have gaps between runs of about `run_bytes` of text. The
-    result does not depend on how the input is partitioned.
+    result does not depend on how the input is partitioned, unless an id is crowded (see `with_places`).
 
     A null or empty text is the end id alone, and a long one spans many sequences. Null ids come
     first. Rows with one id are all packed, in the order of their texts. Other columns are ignored,
@@ -64,18 +64,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout, *, run_
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_definition(definition)
-    docs = id_and_text(docs)
-    first_ids = _run_starts(docs, run_bytes)
-    runs = len(first_ids) + 1
+    docs = with_places(id_and_text(docs))
+    run_starts = _run_starts(docs, run_bytes)
+    runs = len(run_starts) + 1
 
     @F.arrow_udf("int")
-    def run_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(first_ids, ids.fill_null(-(2**63)), side="right"), pa.int32())
+    def run_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(run_starts, places.fill_null(-(2**63)), side="right"), pa.int32())
 
     # Tasks are long where cores allow it, since a tokenizer gets faster as it remembers words.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(runs, max(min(3 * cores, shuffle_partitions(docs.sparkSession)), math.ceil(runs / 32)))
-    dealt = docs.withColumns({"run": run_of("doc_id"), "text": F.make_valid_utf8("text")})
+    dealt = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), run_of("place").alias("run"))
     dealt = dealt.repartitionById(tasks, F.col("run") % tasks)
     return dealt.sortWithinPartitions("run", "doc_id", "text").mapInArrow(partial(_pack, definition, layout), _PIECES)
 
@@ -112,15 +112,15 @@ def cheapest_cuts(positions: list[int], penalties: list[int], capacity: int) ->
 
 
 def _run_starts(docs: DataFrame, run_bytes: int) -> np.ndarray:
-    """Ids that divide the corpus into runs of near-equal size. A document is marked by hash, in line with its size."""
+    """Places that divide the corpus into near-equal runs. A document is marked by hash, in line with its size."""
     spacing = max(1, run_bytes // _MARKS_PER_RUN)
-    ticks = F.floor((F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) + text_size()) / spacing)
-    marks = store(docs.select("doc_id", ticks.alias("ticks")).where("ticks > 0").dropna())
+    ticks = F.floor((F.pmod(F.xxhash64("place"), F.lit(spacing)) + text_size()) / spacing)
+    marks = store(docs.select("place", ticks.alias("ticks")).where("ticks > 0").dropna())
     thinning = max(1, math.ceil(marks.count() / MAX_MARKS))
-    marks = marks.where(F.pmod(F.hash("doc_id"), F.lit(thinning)) == 0).toArrow()
-    marks = marks.sort_by([("doc_id", "ascending"), ("ticks", "ascending")])
+    marks = marks.where(F.pmod(F.hash("place"), F.lit(thinning)) == 0).toArrow()
+    marks = marks.sort_by([("place", "ascending"), ("ticks", "ascending")])
     runs = arrays.offsets_of(marks["ticks"].to_numpy())[:-1] // _MARKS_PER_RUN
-    return np.unique(marks["doc_id"].to_numpy()[arrays.run_offsets(runs)[1:-1]])
+    return np.unique(marks["place"].to_numpy()[arrays.run_offsets(runs)[1:-1]])
 
 
 def _pack(definition: str, layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

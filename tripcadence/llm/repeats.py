@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripcadence.llm import arrays, bwt, minimizers
-from tripcadence.llm.corpus import batch_count, batch_number, id_and_text, store
+from tripcadence.llm.corpus import batch_count, batch_number, store, with_places, without_clashes
 from tripcadence.llm.minimizers import Runs, anchored_runs
 from tripcadence.llm.texts import CHUNK_BYTES, Texts, hashes_of, text_chunks
 from tripcadence.sources import files
@@ -38,11 +38,11 @@ from tripcadence.sources.scratch import scratch_folder
 # At most this many crowded anchors are sent to the tasks. Any other holds under a millionth of the runs.
 MAX_CROWDED_ANCHORS = 1 << 20
 
-# The windows that start from `start` up to `stop`. `variant` tells rows with one id apart.
-_WINDOWS = pa.schema({"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "stop": pa.int32()})
+# A document's windows that start from `start` up to `stop`. `variant` tells rows with one place apart.
+_WINDOWS = pa.schema({"place": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "stop": pa.int32()})
 # A segment without bytes is already known to repeat.
 _SEGMENTS = pa.schema([*_WINDOWS, ("anchor", pa.int64()), ("bytes", pa.binary())])
-_SUSPECTS = "doc_id long, start int, stop int, crowded long, sightings long"
+_SUSPECTS = "place long, start int, stop int, crowded long, sightings long"
 _ADDED = "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
 
 
@@ -72,57 +72,60 @@ def remove_repeats(
         raise ValueError(f"min_bytes must lie between 2 and {minimizers.BLOCK}")
     spark, added = docs.sparkSession, StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names).withColumn("doc_id", F.col("doc_id").cast("long"))
+    names = [*docs.drop("text").columns, *added.names]
+    docs = with_places(without_clashes(docs))
     batches = batch_count(docs, batch_bytes)
     batch = batch_number(batches)
 
-    parcel = "bucket int, anchor array<long>, copies array<int>, doc_id array<long>, start array<int>, stop array<int>"
+    parcel = "bucket int, anchor array<long>, copies array<int>, place array<long>, start array<int>, stop array<int>"
     # Sorting makes a retried task form the same chunks, and so send each run to the same bucket.
-    ordered = id_and_text(docs).dropna().sortWithinPartitions("doc_id", "text")
+    ordered = docs.dropna(subset=["doc_id", "text"]).select("place", "text").sortWithinPartitions("place", "text")
     sightings = ordered.mapInArrow(partial(_sightings, min_bytes, math.ceil(batches / 2)), parcel)
     suspects = store(sightings.groupBy("bucket").applyInArrow(lambda seen: _suspects(seen, crowd), _SUSPECTS))
     crowded = suspects.select("crowded", "sightings").dropna().orderBy(F.desc("sightings"), "crowded")
     crowded = np.sort(crowded.limit(MAX_CROWDED_ANCHORS).toArrow()["crowded"])
 
-    segments = docs.groupBy(batch).cogroup(suspects.select("doc_id", "start", "stop").groupBy(batch))
+    segments = docs.groupBy(batch).cogroup(suspects.select("place", "start", "stop").groupBy(batch))
     segments = segments.applyInArrow(
         lambda rows, ranges: _segments(_Batch.of(rows), ranges, min_bytes, crowded), from_arrow_schema(_SEGMENTS)
     )
     search = partial(_repeated_windows, min_bytes, collection_bytes, files.qualified(spark, scratch_folder(spark)))
-    segments = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "variant", "start")
+    segments = segments.repartition("anchor").sortWithinPartitions("anchor", "place", "variant", "start")
     repeated = segments.mapInArrow(search, from_arrow_schema(_WINDOWS))
-    return docs.groupBy(batch).cogroup(repeated.groupBy(batch)).applyInArrow(
+    cut = docs.groupBy(batch).cogroup(repeated.groupBy(batch)).applyInArrow(
         lambda rows, windows: _cut(_Batch.of(rows), windows, min_bytes, whole_characters),
-        StructType([*docs.drop("text").schema, *added]).toNullable(),
+        StructType([*docs.drop("text", "place").schema, *added]).toNullable(),
     )
+    return cut.toDF(*names)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Documents in their order of precedence. Those without an id come last and have no entry in `ids`."""
+    """Documents in their order of precedence. Those without an id come last and have no entry in `places`."""
 
     rows: pa.Table
-    ids: np.ndarray
+    places: np.ndarray
     texts: Texts
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Batch:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(rows, rows["doc_id"].drop_null().to_numpy(), Texts.of(rows["text"]))
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "place", "text")])
+        return cls(rows, rows["place"].filter(rows["doc_id"].is_valid()).to_numpy(), Texts.of(rows["text"]))
 
     def segments(self, runs: Runs, contents: pa.Array) -> pa.Table:
         row = self.texts.owners(runs.starts)
-        ids, base = self.ids[row], self.texts.offsets[row]
-        place = [ids, row - np.searchsorted(self.ids, ids), runs.starts - base, runs.stops - base]
-        return pa.table([*place, runs.anchors, contents], _SEGMENTS.names).cast(_SEGMENTS)
+        places, base = self.places[row], self.texts.offsets[row]
+        windows = [places, row - np.searchsorted(self.places, places), runs.starts - base, runs.stops - base]
+        return pa.table([*windows, runs.anchors, contents], _SEGMENTS.names).cast(_SEGMENTS)
 
 
 def _sightings(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Report each anchor once per chunk. Its further runs are suspect anyway, and travel under anchors of their own."""
     for chunk in text_chunks(batches):
-        texts, ids = Texts.of(chunk["text"]), chunk["doc_id"].to_numpy()
+        texts, places = Texts.of(chunk["text"]), chunk["place"].to_numpy()
         for runs in anchored_runs(texts, length):
             _, first, copies = np.unique(runs.anchors, return_index=True, return_counts=True)
-            further = _merged(runs.take(np.delete(np.arange(len(runs.starts)), first)), texts, ids)
+            further = _merged(runs.take(np.delete(np.arange(len(runs.starts)), first)), texts, places)
             runs = Runs(*map(np.concatenate, zip(runs.take(first), further, strict=True)))
             row = texts.owners(runs.starts)
             yield arrays.parcels(
@@ -130,18 +133,18 @@ def _sightings(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) ->
                 runs.anchors % buckets,
                 anchor=runs.anchors,
                 copies=np.append(copies, np.full(len(further.starts), 2)).astype(np.int32),
-                doc_id=ids[row],
+                place=places[row],
                 start=(runs.starts - texts.offsets[row]).astype(np.int32),
                 stop=(runs.stops - texts.offsets[row]).astype(np.int32),
             )
 
 
-def _merged(runs: Runs, texts: Texts, ids: np.ndarray) -> Runs:
+def _merged(runs: Runs, texts: Texts, places: np.ndarray) -> Runs:
     """Join adjacent runs that need no comparing, and give them arbitrary anchors that spread them evenly."""
     starts, stops = arrays.merge_intervals(runs.starts, runs.stops)
     row = texts.owners(starts)
-    place = arrays.scramble(ids[row]).view(np.int64) ^ (starts - texts.offsets[row])
-    return Runs(starts, stops, arrays.scramble(place).view(np.int64))
+    origins = arrays.scramble(places[row]).view(np.int64) ^ (starts - texts.offsets[row])
+    return Runs(starts, stops, arrays.scramble(origins).view(np.int64))
 
 
 def _suspects(seen: pa.Table, crowd: int) -> pa.Table:
@@ -150,14 +153,14 @@ def _suspects(seen: pa.Table, crowd: int) -> pa.Table:
     _, first, group = np.unique(anchors, return_index=True, return_inverse=True)
     sightings = np.bincount(group, arrays.list_values(seen["copies"])).astype(np.int64)[group]
     silent = (sightings <= crowd) | (first[group] != np.arange(len(group)))
-    place = {name: arrays.list_values(seen[name]) for name in ("doc_id", "start", "stop")}
+    runs = {name: arrays.list_values(seen[name]) for name in ("place", "start", "stop")}
     crowding = {"crowded": pa.array(anchors, mask=silent), "sightings": pa.array(sightings, mask=silent)}
-    return pa.table(place | crowding).filter(sightings > 1)
+    return pa.table(runs | crowding).filter(sightings > 1)
 
 
 def _segments(batch: _Batch, suspects: pa.Table, length: int, crowded: np.ndarray) -> pa.Table:
     """The segments of a batch's suspect runs."""
-    identified = Texts.of(batch.rows["text"][: len(batch.ids)])
+    identified = Texts.of(batch.rows["text"][: len(batch.places)])
     starts, stops = _suspect_ranges(batch, suspects)
     windows = sliding_window_view(np.append(identified.data, np.zeros(2 * length, np.uint8)), 2 * length)
     tables = [_SEGMENTS.empty_table()]
@@ -169,7 +172,7 @@ def _segments(batch: _Batch, suspects: pa.Table, length: int, crowded: np.ndarra
         firsts, contents = runs.take(is_first), contents.to_arrow().filter(is_first)
         if own_anchors:
             firsts = firsts._replace(anchors=hashes_of(contents.to_pylist()).view(np.int64))
-        copies = _merged(runs.take(~is_first), identified, batch.ids)
+        copies = _merged(runs.take(~is_first), identified, batch.places)
         tables.extend([batch.segments(firsts, contents), batch.segments(copies, pa.nulls(len(copies.starts)))])
 
     for runs in anchored_runs(identified, length):
@@ -185,11 +188,11 @@ def _segments(batch: _Batch, suspects: pa.Table, length: int, crowded: np.ndarra
 
 
 def _suspect_ranges(batch: _Batch, suspects: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The suspect window starts as ranges of the batch's buffer. Rows that share an id are suspect throughout."""
-    offsets, same_id = batch.texts.offsets, np.flatnonzero(batch.ids[1:] == batch.ids[:-1])
-    base = offsets[np.searchsorted(batch.ids, suspects["doc_id"].to_numpy())]
+    """The suspect window starts as ranges of the batch's buffer. Rows that share a place are suspect throughout."""
+    offsets, shared = batch.texts.offsets, np.flatnonzero(batch.places[1:] == batch.places[:-1])
+    base = offsets[np.searchsorted(batch.places, suspects["place"].to_numpy())]
     starts, stops = base + suspects["start"].to_numpy(), base + suspects["stop"].to_numpy()
-    return arrays.merge_intervals(np.append(starts, offsets[same_id]), np.append(stops, offsets[same_id + 2]))
+    return arrays.merge_intervals(np.append(starts, offsets[shared]), np.append(stops, offsets[shared + 2]))
 
 
 def _is_first(contents: pa.Array) -> np.ndarray:
@@ -232,12 +235,12 @@ def _search_collection(segments: pa.Table, length: int, folder: str) -> pa.Table
     segment = strings.owners(starts)
     found = segments.select(_WINDOWS.names).take(segment)
     shift = found["start"].to_numpy() - strings.offsets[segment]
-    return pa.table([found["doc_id"], found["variant"], starts + shift, stops + shift], _WINDOWS.names).cast(_WINDOWS)
+    return pa.table([found["place"], found["variant"], starts + shift, stops + shift], _WINDOWS.names).cast(_WINDOWS)
 
 
 def _cut(batch: _Batch, windows: pa.Table, length: int, whole_characters: bool) -> pa.Table:
     texts = batch.texts
-    row = np.searchsorted(batch.ids, windows["doc_id"].to_numpy()) + windows["variant"].to_numpy()
+    row = np.searchsorted(batch.places, windows["place"].to_numpy()) + windows["variant"].to_numpy()
     starts = texts.offsets[row] + windows["start"].to_numpy()
     stops = texts.offsets[row] + windows["stop"].to_numpy() + length - 1
     if whole_characters:
@@ -255,6 +258,6 @@ def _cut(batch: _Batch, windows: pa.Table, length: int, whole_characters: bool)
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = Texts(texts.data[stays], texts.offsets - arrays.offsets_of(stops - starts)[spans])
     removed = pa.StructArray.from_arrays([starts - texts.offsets[row], stops - texts.offsets[row]], ["start", "stop"])
-    others = batch.rows.drop_columns("text")
+    others = batch.rows.drop_columns(["text", "place"])
     added = [texts.lengths, arrays.as_lists(removed, spans), kept.to_arrow().cast(pa.binary())]
     return pa.table([*others.columns, *added], [*others.column_names, "n_bytes", "removed", "kept"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripcadence.llm import arrays
-from tripcadence.llm.corpus import batch_count, batch_number, id_and_text, store
+from tripcadence.llm.corpus import batch_count, batch_number, id_and_text, numbered, store, with_places
 from tripcadence.llm.texts import Texts, hashes_of, lower_case_words
 from tripcadence.sources.scratch import discard
 
@@ -51,10 +51,11 @@ def blocked_sets(docs: DataFrame, width: int, threshold: Fraction, batch_bytes:
 
     With each block goes a `reach`: how many shingles follow, in the order of rarity, from the first
     that put the document there. Two similar sets have a block in which both reaches cover their overlap.
+    Each row also has a `place` of its own, by which even the rows of one id can be dealt out.
     """
     if not (0 < threshold <= 1 and width > 0):
         raise ValueError("The threshold must lie above 0 and up to 1, and a shingle needs a word")
-    docs = id_and_text(docs)
+    docs = with_places(id_and_text(docs))
     batches = batch_count(docs, batch_bytes)
     by_batch = docs.groupBy(batch_number(batches))
     # Shingles are counted by their leading bits: a bucket and a 32-bit key. A collision only widens a block.
@@ -67,7 +68,7 @@ def blocked_sets(docs: DataFrame, width: int, threshold: Fraction, batch_bytes:
         return _assign_blocks(rows, answers, width, threshold, dropped_bits)
 
     answers = store(by_batch.applyInArrow(ask, _QUESTIONS).groupBy("bucket").applyInArrow(_answers, _ANSWERS))
-    blocked = store(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(assign, _BLOCKED))
+    blocked = numbered(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(assign, _BLOCKED))
     discard(answers)
     return blocked
 
