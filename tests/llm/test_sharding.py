@@ -1,10 +1,11 @@
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import documents, in_order, odd_documents
+from tests.llm.corpora import crowded_documents, documents, in_order, odd_documents
 from tripcadence.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 
 
@@ -45,3 +46,17 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_balanced(placed.collect(), 16)
     assert in_order(placed.drop("shard", "slot")) == in_order(docs)
     assert shuffle_into_shards(docs.limit(0), 16).count() == 0
+
+
+def test_rows_of_one_key_are_dealt_alike_in_whatever_order_they_arrive(spark):
+    texts, ids = [str(at) for at in range(120)], [at % 6 or None for at in range(120)]
+    forward, backward = (shuffle_into_shards(documents(spark, texts[::step], ids[::step]), 4) for step in (1, -1))
+    assert in_order(forward) == in_order(backward)
+
+
+def test_the_rows_of_a_crowded_key_are_scattered(spark):
+    docs = crowded_documents(spark)
+    rows = shuffle_into_shards(docs, 3).orderBy("shard", "slot").collect()
+    assert_balanced(rows, 3)
+    assert in_order(row[:2] for row in rows) == in_order(docs)
+    assert max(len(list(streak)) for _, streak in groupby(row.doc_id for row in rows)) < 15

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcadence.llm import arrays
+from tripcadence.llm.corpus import is_crowded, numbered
 
 # The matrix has at most this many blocks, and as many cells or one per shard, which bounds its broadcast.
 MAX_BLOCKS = 4_096
@@ -31,9 +32,10 @@ def shuffle_into_shards(
     """Add `shard`, from 0, and `slot`, the row's gapless position in it. Shard sizes differ by one row at most.
 
     The result depends on the keys, the seed and `block_rows`, not on how the input is partitioned.
-    Equal texts are scattered like any others. Every row is kept once, whatever it holds; rows whose
-    key is null or repeated get places of their own, in no promised order among themselves. An empty
-    table stays empty. Other columns pass through, but those named `shard` or `slot` are replaced.
+    Equal texts are scattered like any others. Every row is kept once, whatever it holds, and rows whose
+    key is null or repeated get slots of their own. If a key is crowded, the rows' positions in the input
+    stand in for the keys, so that no block is overfilled. An empty table stays empty. Other columns pass
+    through, but those named `shard` or `slot` are replaced.
     """
     if not 0 < shards <= MAX_MATRIX_ENTRIES:
         raise ValueError(f"The number of shards must lie between 1 and {MAX_MATRIX_ENTRIES}")
@@ -41,13 +43,17 @@ def shuffle_into_shards(
     blocks = max(1, min(math.ceil(total / block_rows), MAX_BLOCKS, MAX_MATRIX_ENTRIES // shards))
     cells = _cells(total, shards, max(1, blocks // shards))
 
+    sourced = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
+    sourced = numbered(sourced) if is_crowded(rows, key) else sourced.withColumn("place", F.col("row")[key])
+    # Were ties left open, a retried task could deal two rows of one key the other way round, and lose one.
+    sourced = sourced.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+
     def draw(purpose: str) -> Column:
-        return F.xxhash64(F.lit(purpose), F.lit(seed), F.col("row")[key])
+        return F.xxhash64(F.lit(purpose), F.lit(seed), "place")
 
     def rank_in(group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(group).orderBy(draw(group), F.col("row")[key])) - 1
+        return F.row_number().over(Window.partitionBy(group).orderBy(draw(group), "place", "content")) - 1
 
-    sourced = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
     sourced = sourced.withColumn("block", F.pmod(draw("source"), F.lit(blocks)))
     block_sizes = np.zeros(blocks, np.int64)
     for block, size in sourced.groupBy("block").count().collect():
