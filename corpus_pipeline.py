@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcadence.cli import main
-from tripcadence.llm.corpus import spread, store
+from tripcadence.llm.corpus import spread, store, without_clashes
 from tripcadence.llm.jaccard_join import near_duplicate_classes
 from tripcadence.llm.language_id import fit_language_model, identify_language
 from tripcadence.llm.packing import Layout, pack_documents
@@ -43,15 +43,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates, and one row of a repeated id. Rows without an id stay."""
     copies = near_duplicate_classes(docs, shingle_words=5, threshold=0.8).where("doc_id <> component_id")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    rows = rows.join(copies.select("doc_id"), "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("turn", turn).where("turn = 1 OR doc_id IS NULL").select("row.*")
+    rows = without_clashes(docs)
+    # Spark applies this limit before its shuffle, so a task sends one row per id. Rows without one aren't shuffled.
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    single = rows.dropna(subset="doc_id").withColumn("turn", turn).where("turn = 1")
+    originals = single.join(copies.select("doc_id"), "doc_id", "left_anti").select(*rows.columns)
+    return originals.union(rows.where("doc_id IS NULL")).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each passage of 100 bytes or more that also occurs earlier, and recount `n_chars`. Null texts turn empty."""
-    renamed = docs.toDF(*(name if name in ("doc_id", "text") else f"_{at}" for at, name in enumerate(docs.columns)))
+    renamed = without_clashes(docs)
     cut = remove_repeats(renamed, min_bytes=100, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     cut = cut.select(*renamed.columns).toDF(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
