@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, edited, in_order, labels, odd_documents, prose
+from tests.llm.corpora import crowded_documents, documents, edited, in_order, labels, odd_documents, prose
 from tripcadence.llm.corpus import store
 
 
@@ -54,3 +54,9 @@ def test_odd_rows_pass_through_every_stage(spark, folder):
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     odd_documents(spark).limit(0).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_crowded_id_leaves_one_row_and_rows_without_an_id_all_stay(spark, folder):
+    docs = crowded_documents(spark).where("doc_id = 150 OR doc_id IS NULL")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert in_order(kept.groupBy("doc_id").count()) == in_order([(150, 1), (None, 150)])
