@@ -48,7 +48,8 @@ def test_word_order_is_learned_and_all_tokens_share_one_distribution(spark):
     draw, cycle = random.Random(0), [f"w{at}" for at in range(12)]
     texts = [" ".join((cycle * 6)[draw.randrange(12) :][:50] + [f"rare{at % 40}"]) for at in range(300)]
     model = train_corpus_model(documents(spark, texts), max_frequent_words=40, word_units=10, ending_units=3)
-    ordered, backwards = score_documents(documents(spark, [" ".join(cycle), " ".join(cycle[::-1])]), model).collect()
+    both_ways = documents(spark, [" ".join(cycle), " ".join(cycle[::-1])])
+    ordered, backwards = score_documents(both_ways, model).orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert ordered.score > ordered.base_score + 4 > backwards.score + 4
 
