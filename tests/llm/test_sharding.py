@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
@@ -6,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import crowded_documents, documents, in_order, odd_documents
+from tests.support import physical_plan
+from tripcadence.llm import sharding
 from tripcadence.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 
 
@@ -60,3 +63,23 @@ def test_the_rows_of_a_crowded_key_are_scattered(spark):
     assert_balanced(rows, 3)
     assert in_order(row[:2] for row in rows) == in_order(docs)
     assert max(len(list(streak)) for _, streak in groupby(row.doc_id for row in rows)) < 15
+
+
+def test_the_largest_matrix_is_neither_held_whole_nor_broadcast(spark):
+    docs = spark.range(sharding.MAX_BLOCKS).toDF("doc_id")
+    tracemalloc.start()
+    try:
+        placed = shuffle_into_shards(docs, 16, block_rows=1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 4 * sharding.MAX_MATRIX_ENTRIES
+    assert_balanced(placed.collect(), 16)
+    assert "BroadcastHashJoin [block" not in physical_plan(placed)
+
+
+def test_the_bands_of_the_matrix_do_not_affect_any_place(spark, monkeypatch):
+    docs = spark.range(1000).toDF("doc_id")
+    at_once = sorted(shuffle_into_shards(docs, 4, block_rows=20).collect())
+    monkeypatch.setattr(sharding, "_BAND_BLOCKS", 7)
+    assert sorted(shuffle_into_shards(docs, 4, block_rows=20).collect()) == at_once

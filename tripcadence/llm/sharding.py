@@ -4,12 +4,16 @@ The rows are hashed into source blocks, and each shard is divided into cells of
 Under a uniform permutation, the numbers of rows that go from each block to each cell follow a
 multivariate hypergeometric law. That matrix is drawn first. Each block then permutes its rows and
 deals them out by its line of the matrix, and each cell permutes what it receives. No step sorts or
-numbers more than one block or one cell, however few the shards are.
+numbers more than one block or one cell, however few the shards are. No process holds the whole
+matrix: tasks draw it in bands of lines, and each line is shuffled to its own block.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +22,14 @@ from pyspark.sql import functions as F
 
 from tripcadence.llm import arrays
 from tripcadence.llm.corpus import is_crowded, numbered
+from tripcadence.operators.blocks import ship_with_tasks
 
-# The matrix has at most this many blocks, and as many cells or one per shard, which bounds its broadcast.
+ship_with_tasks(__name__)
+
+# The matrix has at most this many blocks, and as many cells or one per shard, which bounds the work of drawing it.
 MAX_BLOCKS = 4_096
 MAX_MATRIX_ENTRIES = MAX_BLOCKS**2
+_BAND_BLOCKS = 128
 # NumPy's hypergeometric sampler takes only smaller populations than this.
 _NUMPY_POPULATION = 10**9
 
@@ -58,11 +66,11 @@ def shuffle_into_shards(
     block_sizes = np.zeros(blocks, np.int64)
     for block, size in sourced.groupBy("block").count().collect():
         block_sizes[block] = size
-    matrix = communication_matrix(block_sizes, cells["size"].to_numpy(), np.random.default_rng(seed))
-    limits = arrays.as_lists(matrix.cumsum(axis=1, dtype=np.int32).ravel(), np.arange(blocks + 1) * len(cells))
-    routes = spark.createDataFrame(pa.table({"block": np.arange(blocks), "limits": limits}))
+    bands = _bands(block_sizes, cells["size"].to_numpy(), np.random.default_rng(seed))
+    routes = spark.createDataFrame(bands).mapInArrow(_draw_routes, "block long, limits array<int>")
 
-    permuted = sourced.withColumn("rank", rank_in("block")).join(F.broadcast(routes), "block")
+    # Spark would judge the routes by the size of the bands, and broadcast them. The rows lie sorted by block anyway.
+    permuted = sourced.withColumn("rank", rank_in("block")).join(routes.hint("merge"), "block")
     received = _with_cell(permuted, len(cells)).select("row", "cell", rank_in("cell").alias("rank"))
     placed = received.join(F.broadcast(spark.createDataFrame(cells)), "cell")
     return placed.select("row.*", "shard", (F.col("first_slot") + F.col("rank")).alias("slot"))
@@ -82,6 +90,29 @@ def communication_matrix(sources: np.ndarray, targets: np.ndarray, random: np.ra
     return matrix
 
 
+def _bands(sources: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> pa.Table:
+    """Per band of sources, what a task needs to draw its lines: the generator and the targets' room at its start."""
+    bands, room = [], np.array(targets, np.int64)
+    for first in range(0, len(sources), _BAND_BLOCKS):
+        sizes = sources[first : first + _BAND_BLOCKS]
+        start = pickle.dumps((sizes, room, random))
+        lines = communication_matrix(sizes, room, random)
+        bands.append({"first": first, "start": start, "checksum": zlib.crc32(lines)})
+        room -= lines.sum(axis=0)
+    return pa.Table.from_pylist(bands)
+
+
+def _draw_routes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block of the bands with its `limits`, the running sums of its line of the matrix."""
+    for band in (band for batch in batches for band in batch.to_pylist()):
+        lines = communication_matrix(*pickle.loads(band["start"]))
+        if zlib.crc32(lines) != band["checksum"]:
+            raise RuntimeError("NumPy draws differently on this executor; install one version on all machines")
+        limits = lines.cumsum(axis=1, dtype=np.int32)
+        lists = arrays.as_lists(limits.ravel(), np.arange(len(lines) + 1) * lines.shape[1])
+        yield pa.record_batch({"block": band["first"] + np.arange(len(lines)), "limits": lists})
+
+
 def _draw_places(room: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
     """How many of `draws` distinct random places fall in each target. A huge population is halved first."""
     if len(room) == 1:
