@@ -83,3 +83,19 @@ def test_the_bands_of_the_matrix_do_not_affect_any_place(spark, monkeypatch):
     at_once = sorted(shuffle_into_shards(docs, 4, block_rows=20).collect())
     monkeypatch.setattr(sharding, "_BAND_BLOCKS", 7)
     assert sorted(shuffle_into_shards(docs, 4, block_rows=20).collect()) == at_once
+
+
+def test_planning_takes_no_more_memory_for_many_cells_than_for_few(spark):
+    docs = spark.range(sharding.MAX_BLOCKS).toDF("doc_id")
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+    counters = spark._jvm.java.lang.Class.forName("com.sun.management.ThreadMXBean")
+    allocated = counters.getMethod("getCurrentThreadAllocatedBytes", None)
+
+    def planning_bytes(block_rows):
+        placed = shuffle_into_shards(docs, 16, block_rows=block_rows)
+        before = allocated.invoke(threads, None)
+        physical_plan(placed)
+        return allocated.invoke(threads, None) - before
+
+    few, many = planning_bytes(256), planning_bytes(1)
+    assert many < 2 * few

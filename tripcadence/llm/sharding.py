@@ -149,10 +149,14 @@ def _cells(total: int, shards: int, per_shard: int) -> pa.Table:
 
 
 def _with_cell(rows: DataFrame, cells: int) -> DataFrame:
-    """Add `cell`, the number of `limits` that `rank` has reached, by a binary search in generated code."""
-    rows = rows.withColumn("cell", F.lit(0))
-    for bit in reversed(range(cells.bit_length())):
-        further = F.col("cell") + (1 << bit)
-        reached = F.get("limits", further - 1) <= F.col("rank")
-        rows = rows.withColumn("cell", F.when(reached, further).otherwise(F.col("cell")))
-    return rows
+    """Add `cell`, the number of `limits` that `rank` has reached, by a binary search.
+
+    The steps are folded over an array. As a chain of columns, Spark would inline each into the next
+    while planning, and the expression would triple in size with every step.
+    """
+
+    def advance(cell: Column, step: Column) -> Column:
+        return F.when(F.get("limits", cell + step - 1) <= F.col("rank"), cell + step).otherwise(cell)
+
+    steps = F.lit([1 << bit for bit in reversed(range(cells.bit_length()))])
+    return rows.withColumn("cell", F.aggregate(steps, F.lit(0), advance))
