@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import csv
+import gzip
 import json
 import math
 from contextlib import contextmanager
@@ -88,6 +89,21 @@ def published_csv(output, name):
     return rows
 
 
+def gzipped_csv(output, name):
+    """Like `published_csv`, for a folder whose files must all be gzipped."""
+    rows = []
+    for path in sorted(Path(output, f"{name}.csv").glob("part-*")):
+        with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def shuffled_columns(plans, partitioning):
+    """The lines of the plans that feed the exchanges with this partitioning, and so name what is shuffled."""
+    lines = "\n".join(plans).splitlines()
+    return [lines[at + 1] for at, line in enumerate(lines) if f"Exchange {partitioning}" in line]
+
+
 def report_of(output, job):
     return json.loads(Path(output, f"{job}_report.json").read_text(encoding="utf-8"))
 

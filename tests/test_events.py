@@ -8,14 +8,18 @@ import pytest
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
+    gzipped_csv,
     published_csv,
     records,
     report_of,
+    settings,
+    shuffled_columns,
     sql,
     stated,
     table_rows,
     write_as_csv,
     write_tables,
+    written_plans,
 )
 from tripcadence.models.logistic import LogisticModel
 from tripcadence.operators import pairing
@@ -92,6 +96,32 @@ def test_every_pair_is_scored_by_a_fit_without_the_held_out_rows(spark, odd, out
     assert report_of(output, "event_interest_logistic")["test_rows"] == len(testing)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_many_predictions_are_sorted_narrow_in_bounded_tasks_and_gzipped(
+    spark, tmp_path, output, monkeypatch, broadcast
+):
+    calendar = [(None, "Feira", "SP"), (1, "Festa", "RJ"), (1, None, "SP"), (2, "Show", "RJ"), (2, "Show", "RJ")]
+    states = {"a": "SP", "b": "RJ", "c": "SP"}
+    source = write_tables(
+        tmp_path,
+        travel_export=[{"row_seq": 1, "email_cliente": email, "estado_ida_origem": at} for email, at in states.items()],
+        event_calendar=[{"row_seq": seq, "evento": name, "cidade": at, "estado": at} for seq, name, at in calendar],
+    )
+    monkeypatch.setattr(interest, "PAIRS_PER_TASK", 5)
+    threshold = {} if broadcast else {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {"spark.tripcadence.plainCsvRows": "14", **threshold}), written_plans() as plans:
+        classifier.event_interest_logistic(spark, source, output)
+
+    ranked = sorted(
+        (at != home, seq or 0, name or "", email, at) for seq, name, at in calendar for email, home in states.items()
+    )
+    expected = [(email, "0.0" if away else "1.0", name, "", at) for away, _, name, email, at in ranked]
+    assert [tuple(row.values()) for row in gzipped_csv(output, "event_interest_logistic")] == expected
+    assert len(list(tmp_path.glob("output/event_interest_logistic.csv/part-*"))) == 3
+    (shuffled,) = shuffled_columns(plans, "rangepartitioning")
+    assert ("event#" not in shuffled and "cidade" not in shuffled) == broadcast
+
+
 def test_accuracy_is_measured_on_about_a_fifth_of_the_pairs(spark, sample):
     _, complete, _ = pairs_and_weights(sample)
     training, testing = split(spark, sample, complete)

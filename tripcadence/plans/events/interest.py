@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcadence.functions.parsing import parse_day_first_date
-from tripcadence.operators.skew import lookup
+from tripcadence.operators.skew import fits_broadcast, lookup
 from tripcadence.plans.events.customers import PROFILE_COLUMNS, VISIT_COLUMNS, profiles, state_shares, visits
 from tripcadence.plans.purchases import purchase_date
 from tripcadence.plans.quality.dates import EXPORT_DATES, count_invalid_dates, invalid_dates
@@ -27,6 +29,10 @@ PREDICTION_HEADERS = {
 
 PROFILE_FEATURES = ("last_amount", "last_tickets", "compras_historicas", "valor_medio_historico")
 
+# A task sorts this many pairs of a customer and an event in about 350 MB, so it need not spill.
+PAIRS_PER_TASK = 3_000_000
+_LEAST_PAIRS_PER_FILE = 20_000
+
 
 def typed_events(calendar: DataFrame) -> DataFrame:
     """The calendar with `row_seq` as `event_seq`, and its dates parsed; an invalid date is null."""
@@ -67,10 +73,22 @@ def event_candidates(customer_states: DataFrame, events: DataFrame) -> DataFrame
     return with_events(customer_states, events).unionByName(unmatched, allowMissingColumns=True)
 
 
-def write_event_predictions(predictions: DataFrame, output: str, name: str) -> None:
-    """Publish scored pairs by descending probability; the tie-breakers keep the files even in size."""
-    ranked = predictions.orderBy(F.desc("probabilidade_evento"), "event_seq", "email_cliente")
-    write_csv(ranked, output, name, PREDICTION_HEADERS)
+def write_event_predictions(predictions: DataFrame, events: DataFrame, output: str, name: str) -> None:
+    """Publish the scored pairs of the `events` by descending probability.
+
+    If the calendar can be broadcast, a pair is sorted with just its event's place in it, and gets the
+    event's name, date and city back afterwards.
+    """
+    event, count = F.struct("event_seq", "evento", "data_evento", "cidade"), predictions.count()
+    pairs = predictions.select("probabilidade_evento", "email_cliente", event.alias("event"))
+    if fits_broadcast(events):
+        listed = events.agg(F.sort_array(F.collect_set(event)).alias("events"))
+        places = listed.select(F.posexplode("events").alias("place", "event"))
+        ranked = _ranked(pairs.join(F.broadcast(places), "event").drop("event"), "place", count)
+        ranked = ranked.withColumn("event", F.get(listed.scalar(), F.col("place")))
+    else:
+        ranked = _ranked(pairs, "event", count)
+    write_csv(ranked.select("*", "event.*"), output, name, PREDICTION_HEADERS, row_count=count)
 
 
 def publish_event_interest(export: DataFrame, calendar: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
@@ -80,7 +98,8 @@ def publish_event_interest(export: DataFrame, calendar: DataFrame, output: str,
         lambda: materialize(state_shares(visits(export))),
         lambda: count_invalid_dates(invalid_dates(export, calendar), strict=strict),
     )
-    write_event_predictions(_historical_interest(shares, typed_events(calendar)), output, "event_interest")
+    events = typed_events(calendar)
+    write_event_predictions(_historical_interest(shares, events), events, output, "event_interest")
     scored_by = "historical share, because every candidate has visited the state and one class trains no model"
     report(export.sparkSession, output, "event_interest", scored_by=scored_by, invalid_dates=bad_dates)
     return shares
@@ -131,6 +150,14 @@ def top_events_per_customer(
     return recommendations
 
 
+def _ranked(pairs: DataFrame, event: str, count: int) -> DataFrame:
+    """Sort `count` pairs in tasks of bounded size; the tie-breakers keep the files even in size."""
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(count / PAIRS_PER_TASK), min(cores, count // _LEAST_PAIRS_PER_FILE))
+    order = (F.desc("probabilidade_evento"), event, "email_cliente")
+    return pairs.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _historical_interest(shares: DataFrame, events: DataFrame) -> DataFrame:
     scored = event_candidates(shares, events).withColumn("probabilidade_evento", F.expr("coalesce(prob_historica, 0)"))
     return scored.select("event_seq", *PREDICTION_HEADERS)
