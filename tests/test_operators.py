@@ -86,6 +86,17 @@ def test_a_huge_group_of_copies_is_numbered_across_tasks(spark, monkeypatch):
     assert largest_task_share(spark, numbered) < 0.3
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_rows_without_a_copy_bypass_the_shuffle_and_equal_hashes_are_no_copies(spark, threshold):
+    # Spark's hash skips nulls, so the first two rows share one.
+    copies = {("a", None): 1, (None, "a"): 1, (None, None): 2, ("b", "b"): 3, ("c", "d"): 1}
+    rows = spark.createDataFrame(list(Counter(copies).elements()), "left string, right string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        numbered = keys.number_copies(rows, "copy")
+        assert ("LeftAnti" in physical_plan(numbered)) == (threshold != "-1")
+        assert Counter(numbered.collect()) == {(*row, n + 1): 1 for row, count in copies.items() for n in range(count)}
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = [f"n{n}" for n in random.Random(1).sample(range(1500), 1500)]
     chain, star, ring = nodes[:1000], nodes[1000:1400], nodes[1400:]

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    gzipped_csv,
     physical_plan,
     published_csv,
     records,
     report_of,
+    settings,
+    shuffled_columns,
     stated,
     stopped_at,
     stored,
     table_rows,
     write_as_csv,
     write_tables,
+    written_plans,
 )
 from tripcadence import schemas
 from tripcadence.plans.quality.integrity import column_width_audit, foreign_key_violations, primary_key_audit
@@ -30,6 +34,7 @@ from tripcadence.plans.warehouse.export import build_travel_export
 from tripcadence.plans.warehouse.star import Warehouse, create_warehouse
 from tripcadence.plans.warehouse.tiers import refresh_customer_tiers
 from tripcadence.plans.warehouse.updates import update_customers_by_key
+from tripcadence.sources.tables import read_table
 
 LOAD_INPUTS = ("raw_purchases", "estados", "municipios")
 
@@ -299,3 +304,30 @@ def test_overlong_values_are_stored_with_their_row(spark, tmp_path, output):
     assert column_width_audit(spark, folder, output).count() == 28
     expected = ("customer_updates", "7", "email_cliente", updates[0]["email_cliente"])
     assert stored(spark, output, "overlong_values").collect() == [expected]
+
+
+def test_a_large_export_is_gzipped_and_shuffles_no_place_names(spark, tmp_path, output):
+    places = ("a", "b", "unknown", None)
+    trips = [{"id_localidade_ida_origem": a, "id_localidade_retorno_destino": b} for a in places for b in places]
+    source = write_tables(
+        tmp_path,
+        fato_compra=[{"id_compra": str(n), "id_cliente": str(n), **trip} for n, trip in enumerate(trips)],
+        dim_cliente=[{"id_cliente": str(n), "email_cliente": f"{n}@mail.example"} for n in range(1, 10_000)],
+        dim_localidade=[{"id_localidade": key, "cidade": f"{key}{n}", "estado": str(n)} for n, key in enumerate("abb")],
+        dim_categoria_cliente=[],
+    )
+    large = {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.tripcadence.plainCsvRows": "10"}
+    with settings(spark, large), written_plans() as plans:
+        export = records(build_travel_export(spark, source, output))
+    assert_same_rows(export, stated(source, "flattened_star"))
+    shuffled = shuffled_columns(plans, "hashpartitioning(id_cliente")
+    assert shuffled and not any("cidade" in columns for columns in shuffled)
+    published = Counter((row["ID_COMPRA"], row["CIDADE_IDA_ORIGEM"]) for row in gzipped_csv(output, "travel_export"))
+    assert published == Counter((row["id_compra"], row["cidade_ida_origem"] or "") for row in export)
+    assert read_table(spark, output, "travel_export").count() == len(export)
+
+
+def test_stored_tables_use_a_codec_that_shrinks_hexadecimal_ids(spark, output):
+    Warehouse(spark, output).create()
+    parts = [pq.read_metadata(part) for part in Path(output).rglob("part-*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}

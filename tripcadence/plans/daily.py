@@ -91,7 +91,7 @@ def daily_scoring_run(
     flattened = run.stage(
         "flat_purchases",
         lambda: ExportDimensions(refreshed, tiers, locations).flatten(facts),
-        finish=lambda stored: write_export(stored, output),
+        finish=lambda stored: write_export(stored, output, stored.count()),
     )
     export = as_predictor_input(flattened)
     customer_scores, route_scores, shares = in_parallel(

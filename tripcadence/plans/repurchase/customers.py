@@ -25,7 +25,7 @@ from tripcadence.schemas import BIGINT, DOUBLE, schema_of
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
 from tripcadence.sources.files import report
-from tripcadence.sources.scratch import discard, materialize, output_folder, small_table
+from tripcadence.sources.scratch import COMPACT_CODEC, discard, materialize, output_folder, small_table
 from tripcadence.sources.tables import Source, read_table
 
 HORIZON_DAYS = 30
@@ -50,7 +50,7 @@ class FittedCustomerModel:
         cls, purchases: DataFrame, *, censored_at: Column | None = None, diagnostics: bool = False
     ) -> FittedCustomerModel:
         """Fit on timed purchases. Incomplete rows are left out, but their levels count."""
-        survival = materialize(customer_survival_rows(purchases, censored_at))
+        survival = materialize(customer_survival_rows(purchases, censored_at), COMPACT_CODEC)
         covariates = Covariates(PURCHASE_FEATURES, indicator_levels(survival, CATEGORIES))
         return cls(fit_cox(survival, covariates, outcome(), diagnostics=diagnostics), survival)
 
@@ -105,7 +105,8 @@ def publish_customer_predictions(
         lambda: [row.asDict() for row in fitted.top_purchases(horizon=horizon).drop("email_cliente").collect()],
     )
     discard(fitted.survival)
-    write_csv(predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE"), output, "customer_repurchase")
+    published = predictions.withColumnRenamed("email_cliente", "EMAIL_CLIENTE")
+    write_csv(published, output, "customer_repurchase", row_count=predictions.count())
     report(export.sparkSession, output, "customer_repurchase", **counts, fit=fitted.model.fit, top_purchases=top)
     return predictions
 

@@ -22,7 +22,7 @@ from tripcadence.plans.repurchase.sampling import run_on_sample
 from tripcadence.session import in_parallel
 from tripcadence.sources.csv_files import write_csv
 from tripcadence.sources.files import read_json, report, write_json
-from tripcadence.sources.scratch import discard, materialize, output_folder
+from tripcadence.sources.scratch import COMPACT_CODEC, discard, materialize, output_folder
 from tripcadence.sources.stored import StoredTable, store
 from tripcadence.sources.tables import Source, read_table
 
@@ -102,7 +102,9 @@ def best_routes(rows: DataFrame, model: CoxModel, horizon: int = HORIZON_DAYS) -
 
 def fit_and_predict(purchases: DataFrame, penalty: float, horizon: int) -> tuple[DataFrame, CoxModel]:
     """Fit the model on routed purchases, and return each customer's best route along with it."""
-    survival = materialize(route_survival_rows(purchases))
+    # Once the history is known, `row_seq` only spreads rows over tasks, for which its hash will do.
+    survival = route_survival_rows(purchases).withColumn("row_seq", F.hash("row_seq")).drop("purchase_ts")
+    survival = materialize(survival, COMPACT_CODEC)
     rows, encoder = _encoded(survival)
     model = fit_cox(rows, encoder.covariates, outcome(), penalty=penalty)
     predictions = materialize(best_routes(rows, model, horizon))
@@ -125,7 +127,8 @@ def publish_route_predictions(
 
     (predictions, model), counts = run_on_sample(predict, export.select(*_INPUT_COLUMNS), sample_fraction, seed)
     ranked = predictions.orderBy(F.desc(probability_name(horizon)), "email_cliente")
-    write_csv(ranked.toDF("EMAIL_CLIENTE", "ORIGEM", "DESTINO", probability_name(horizon)), output, "route_repurchase")
+    published = ranked.toDF("EMAIL_CLIENTE", "ORIGEM", "DESTINO", probability_name(horizon))
+    write_csv(published, output, "route_repurchase", row_count=predictions.count())
     report(export.sparkSession, output, "route_repurchase", **counts, fit=model.fit)
     return predictions
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcadence import schemas
-from tripcadence.operators.skew import lookup
+from tripcadence.operators.skew import fits_broadcast, lookup
 from tripcadence.sources.csv_files import write_csv
-from tripcadence.sources.scratch import output_folder
+from tripcadence.sources.scratch import COMPACT_CODEC, materialize, output_folder
 from tripcadence.sources.tables import Source, read_table, read_tables
 
 EXPORT_COLUMNS = ("id_compra", *schemas.TRAVEL_EXPORT.names[1:])
@@ -38,17 +40,32 @@ class ExportDimensions:
     def flatten(self, facts: DataFrame) -> DataFrame:
         """One export row per fact; a null or unknown key gives nulls."""
         rows = facts
+        customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
         # Locations come first: their attributes are shorter than their ids, which lightens any later shuffle.
+        # Where they can be broadcast, just their numbers are shuffled, and the attributes are joined afterwards.
+        by_number = fits_broadcast(self.locations) and not fits_broadcast(customers)
         for role, attributes in _ROLE_ATTRIBUTES.items():
-            columns = ["id_localidade", *attributes]
-            places = self.locations.selectExpr(*(f"{column} AS {column}_{role}" for column in columns))
+            locations, columns = (self._numbered_locations, ["number"]) if by_number else (self.locations, attributes)
+            places = _in_role(locations, role, "id_localidade", *columns)
             rows = lookup(rows, places, [f"id_localidade_{role}"], spread_by="id_compra", keys_from=facts)
-        customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
         rows = lookup(rows, customers, ["id_cliente"], spread_by="id_compra", keys_from=facts)
+        if by_number:
+            for role, attributes in _ROLE_ATTRIBUTES.items():
+                places = _in_role(self._numbered_locations, role, "number", *attributes)
+                rows = rows.join(F.broadcast(places), f"number_{role}", "left")
         buyers = facts.join(customers, "id_cliente", "left")
         rows = lookup(rows, self.tiers, ["id_categoria"], spread_by="id_compra", keys_from=buyers)
         return rows.select(*EXPORT_COLUMNS)
 
+    @cached_property
+    def _numbered_locations(self) -> DataFrame:
+        """The locations, each with a `number` of its own. They are stored, so no retry changes it."""
+        return materialize(self.locations.withColumn("number", F.monotonically_increasing_id()), COMPACT_CODEC)
+
+
+def _in_role(locations: DataFrame, role: str, *columns: str) -> DataFrame:
+    return locations.selectExpr(*(f"{column} AS {column}_{role}" for column in columns))
+
 
 def as_predictor_input(export: DataFrame) -> DataFrame:
     """The flattened star as the text columns that the predictors expect, ordered by `id_compra`."""
@@ -56,13 +73,14 @@ def as_predictor_input(export: DataFrame) -> DataFrame:
     return export.selectExpr("id_compra AS row_seq", *as_text)
 
 
-def write_export(export: DataFrame, output: str) -> None:
-    """Publish the export as `travel_export.csv`, with an upper-case header."""
-    write_csv(export, output, "travel_export", {name: name.upper() for name in EXPORT_COLUMNS})
+def write_export(export: DataFrame, output: str, purchases: int) -> None:
+    """Publish the export of so many purchases as `travel_export.csv`, with an upper-case header."""
+    write_csv(export, output, "travel_export", {name: name.upper() for name in EXPORT_COLUMNS}, row_count=purchases)
 
 
 def build_travel_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Flatten the star into one row per purchase, and publish it as CSV for the predictors."""
-    export = ExportDimensions.read(spark, source).flatten(read_table(spark, source, "fato_compra"))
-    write_export(export, output_folder(spark, output))
+    facts = read_table(spark, source, "fato_compra")
+    export = ExportDimensions.read(spark, source).flatten(facts)
+    write_export(export, output_folder(spark, output), facts.count())
     return export

@@ -19,7 +19,14 @@ from tripcadence.functions.draws import DEFAULT_SEED
 from tripcadence.functions.identity import as_uuid, content_digest
 from tripcadence.functions.parsing import parse_amount, parse_count, parse_date
 from tripcadence.functions.text import longer_than
-from tripcadence.operators.keys import key_mentions, number_copies, offending_keys, stacked_keys, union_all
+from tripcadence.operators.keys import (
+    key_mentions,
+    number_copies,
+    offending_keys,
+    repeated_hashes,
+    stacked_keys,
+    union_all,
+)
 from tripcadence.plans.warehouse import enrichment
 from tripcadence.plans.warehouse.star import EXTRACT, OPENING, Warehouse
 from tripcadence.session import in_parallel
@@ -181,12 +188,17 @@ def _check_keys(warehouse: Warehouse, staged: Mapping[str, Commit], mentions: Da
     if "dim_cliente" in new:
         tiers = key_mentions(new["dim_cliente"], schemas.FOREIGN_KEYS["dim_cliente"])
         mentions = mentions.union(tiers.select("parent", "key").distinct())
+    ids = warehouse.tables["fato_compra"].read().select("id_compra")
+    # Ids with distinct hashes are distinct, and then only a null one can be at fault.
+    may_repeat = repeated_hashes(ids.union(new["fato_compra"].select("id_compra"))).count() > 0
+    if not may_repeat:
+        new["fato_compra"] = new["fato_compra"].where("id_compra IS NULL")
     faults = [
         offending_keys(new, {name: schemas.PRIMARY_KEYS[name] for name in new}),
         mentions.join(parents.toDF("parent", "key"), ["parent", "key"], "left_anti"),
     ]
-    if (facts := warehouse.tables["fato_compra"]).commits():
-        faults.append(facts.read().select("id_compra").join(new["fato_compra"], "id_compra", "left_semi"))
+    if may_repeat:
+        faults.append(ids.join(new["fato_compra"], "id_compra", "left_semi"))
     if any(in_parallel(warehouse.spark, *(rows.count for rows in faults))):
         examples = [row for rows in faults for row in rows.take(5)]
         raise IntegrityError(f"The load was not published. Among the broken keys: {examples}")
