@@ -157,6 +157,26 @@ def test_the_export_reads_back_unchanged_under_an_upper_case_header(spark, odd,
     assert_same_rows(published_csv(output, "travel_export"), as_text)
 
 
+def test_the_export_shuffles_the_facts_once_for_its_files_and_its_result(spark, odd, output, as_if_huge):
+    with written_plans() as plans:
+        export = build_travel_export(spark, odd, output)
+    assert sum("Exchange hashpartitioning(id_cliente" in plan for plan in [*plans, physical_plan(export)]) == 1
+
+
+@pytest.mark.parametrize("buyers", [[], ["once", "once", "twice", "unknown", "", None]])
+def test_the_export_keeps_facts_with_null_unknown_and_repeated_keys(spark, tmp_path, output, as_if_huge, buyers):
+    source = write_tables(
+        tmp_path,
+        fato_compra=[{"id_compra": key, "id_cliente": key, "id_localidade_ida_origem": key} for key in buyers],
+        dim_cliente=[{"id_cliente": key, "genero": key, "id_categoria": 1} for key in ("once", "twice", "twice", None)],
+        dim_localidade=[{"id_localidade": key, "cidade": ""} for key in ("", None)],
+        dim_categoria_cliente=[{"id_categoria": 1, "nome_categoria": "Novo"}],
+    )
+    export = records(build_travel_export(spark, source, output))
+    assert_same_rows(export, stated(source, "flattened_star"))
+    assert len(published_csv(output, "travel_export")) == len(export)
+
+
 def test_invented_customers_follow_the_rules_and_depend_only_on_their_id(spark, tmp_path, output):
     source = write_tables(tmp_path, dim_cliente=[{"id_cliente": str(n), "telefone": "0"} for n in range(12_000)])
     rows = enrichment.enrich_customers(spark, source, output).collect()

Shuffle the facts once in build_travel_export

Symptom: build_travel_export shuffled 159 MB for 41 MB of input (700,000 facts).
Evidence: The plan held the customer join twice, at 80 MB each: once for the CSV files and again for the returned rows.
Fix: Where the joins shuffle, store the joined rows before place and tier names are added, and feed both readers from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 409 -> 410 s, shuffle 1.49 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 190 -> 189 MB; at 6 GB of input CPU 1616 -> 1153 s, shuffle 8.97 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 8.16 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 194 -> 193 MB; with hot keys, at 1 GB of input CPU 423 -> 408 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 194 -> 193 MB.

@@ -37,8 +37,11 @@ class ExportDimensions:
     def read(cls, spark: SparkSession, source: Source) -> ExportDimensions:
         return cls(*read_tables(spark, source, ["dim_cliente", "dim_categoria_cliente", "dim_localidade"]).values())
 
-    def flatten(self, facts: DataFrame) -> DataFrame:
-        """One export row per fact; a null or unknown key gives nulls."""
+    def flatten(self, facts: DataFrame, *, reused: bool = False) -> DataFrame:
+        """One export row per fact; a null or unknown key gives nulls.
+
+        For a result that is `reused`, joins that shuffle the facts run now and are stored, so no reader repeats them.
+        """
         rows = facts
         customers = self.customers.select("id_cliente", "email_cliente", "genero", "data_cadastro", "id_categoria")
         # Locations come first: their attributes are shorter than their ids, which lightens any later shuffle.
@@ -49,6 +52,8 @@ class ExportDimensions:
             places = _in_role(locations, role, "id_localidade", *columns)
             rows = lookup(rows, places, [f"id_localidade_{role}"], spread_by="id_compra", keys_from=facts)
         rows = lookup(rows, customers, ["id_cliente"], spread_by="id_compra", keys_from=facts)
+        if reused and not (fits_broadcast(self.locations) and fits_broadcast(customers)):
+            rows = materialize(rows.drop(*schemas.FOREIGN_KEYS["fato_compra"]))
         if by_number:
             for role, attributes in _ROLE_ATTRIBUTES.items():
                 places = _in_role(self._numbered_locations, role, "number", *attributes)
@@ -81,6 +86,6 @@ def write_export(export: DataFrame, output: str, purchases: int) -> None:
 def build_travel_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Flatten the star into one row per purchase, and publish it as CSV for the predictors."""
     facts = read_table(spark, source, "fato_compra")
-    export = ExportDimensions.read(spark, source).flatten(facts)
+    export = ExportDimensions.read(spark, source).flatten(facts, reused=True)
     write_export(export, output_folder(spark, output), facts.count())
     return export
