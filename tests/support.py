@@ -112,6 +112,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Run a frame, and list how many rows each of its shuffles wrote."""
+
+    def written(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+        return list(written(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def written_plans():
     """Collect the physical plans of all the frames that the enclosed code writes."""

Drop single orders before repeated_orders shuffles their fields

Symptom: repeated_orders shuffled 143 MB for 19 MB of input (500,000 rows), to report 3,975 orders.
Evidence: Every order went through three shuffles; the first carried all twelve text fields of 496,422 rows (103 MB).
Fix: Count hashes of the order codes first, and compare fields, still as exact text, only where a hash repeats. Repeated hashes over the broadcast threshold are joined by a shuffle, behind a bucket list of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 263 -> 148 s, shuffle 1.48 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 226 -> 68 MB; at 6 GB of input CPU 703 -> 239 s, shuffle 8.84 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.45 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 253 -> 155 s, shuffle 1.42 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 226 -> 68 MB.

@@ -14,6 +14,10 @@ from tripcadence.sources.scratch import materialize
 
 # Equal rows are numbered in runs of this length, each of which may go to another task.
 COPIES_PER_RUN = 20_000
+# Hashes fall into this many buckets, which bounds a broadcast list of buckets at any data size.
+HASH_BUCKETS = 1 << 20
+# With more repeated keys per row than this, a shuffle that drops the single rows costs about what it saves.
+MAX_REPEATED_KEYS_PER_ROW = 0.15
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +44,23 @@ def repeated_hashes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.xxhash64(*rows.columns).alias("_hash")).count().where("count > 1").select("_hash")
 
 
+def repeat_candidates(rows: DataFrame, key: str) -> DataFrame:
+    """All the rows whose `key` occurs more than once, and possibly others: the caller still compares the keys.
+
+    A row is dropped if no other has its key's hash. If the repeated hashes are too many to broadcast, they are
+    joined by a shuffle, which only the rows in their buckets enter.
+    """
+    repeated = materialize(repeated_hashes(rows.select(key)))
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    if not fits_broadcast(repeated):
+        if repeated.count() > MAX_REPEATED_KEYS_PER_ROW * rows.count():
+            return rows
+        bucket = F.pmod("_hash", HASH_BUCKETS)
+        buckets = repeated.select(bucket.alias("_bucket")).distinct()
+        hashed = hashed.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
+    return hashed.join(repeated, "_hash", "semi").drop("_hash")
+
+
 def key_mentions(rows: DataFrame, parents: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
     """One row per non-null foreign key, as `column_name`, its `parent` table and a text `key`."""
     fields = ", ".join(

@@ -9,7 +9,7 @@ from tripcadence import schemas
 from tripcadence.functions.parsing import is_valid_time, parse_amount, parse_count, parse_date, parse_number
 from tripcadence.functions.text import longer_than
 from tripcadence.operators.encoding import stack_columns
-from tripcadence.operators.keys import key_mentions, stacked_keys
+from tripcadence.operators.keys import key_mentions, repeat_candidates, stacked_keys
 from tripcadence.sources.scratch import output_folder, small_table
 from tripcadence.sources.stored import store
 from tripcadence.sources.tables import Source, read_table
@@ -61,7 +61,7 @@ def profile_raw_purchases(spark: SparkSession, source: Source) -> DataFrame:
 def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Find orders delivered more than once. The load drops the order code, so it would count each delivery."""
     raw = read_table(spark, source, "raw_purchases", schemas.DELIVERED_PURCHASES.names)
-    versions = raw.where("nk_ota_localizer_id IS NOT NULL").groupBy(*_FIELDS)
+    versions = repeat_candidates(raw.where("nk_ota_localizer_id IS NOT NULL"), "nk_ota_localizer_id").groupBy(*_FIELDS)
     versions = versions.agg(
         F.count("*").alias("copies"), F.min("received_on").alias("first"), F.max("received_on").alias("last")
     )
