Shuffle one row per customer in customer_state_shares

Symptom: customer_state_shares shuffled 60 MB for 39 MB of input (1.5 million purchases).
Evidence: The e-mail address was shuffled twice for each visited state: 1,125,090 rows (36 MB) to count visits, then 764,566 rows (24 MB) for the window by customer.
Fix: Find the states that occur, then count a customer's visits in one aggregate with a counter per state. Data with over 40 spellings of states keeps the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 292 -> 230 s, shuffle 0.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 151 MB; at 6 GB of input CPU 830 -> 658 s, shuffle 3.63 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.99 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 305 -> 218 s, shuffle 0.54 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 134 -> 151 MB.

@@ -12,6 +12,9 @@ from tripcadence.sources.tables import Source, read_table
 VISIT_COLUMNS = ("email_cliente", *STATE_COLUMNS)
 PROFILE_COLUMNS = (*VISIT_COLUMNS, "row_seq", "data_compra", *NUMBERS.values())
 
+# Room for Brazil's 27 states and some other spellings. Each costs every customer a counter in a task's memory.
+MAX_STATE_COUNTERS = 40
+
 
 def visits(export: DataFrame) -> DataFrame:
     """One row of `email_cliente` and `estado` per known end of each leg, whatever the purchase's date."""
@@ -19,20 +22,38 @@ def visits(export: DataFrame) -> DataFrame:
 
 
 def state_shares(visited: DataFrame) -> DataFrame:
-    """Per customer and visited state, the state's share of their distinct states and of their visits."""
-    customer = Window.partitionBy("email_cliente")
-    states = F.count("*").over(customer)
-    counted = visited.groupBy("email_cliente", "estado").agg(F.count("*").alias("visits"))
-    return counted.select(
-        "email_cliente",
-        "estado",
-        states.alias("states"),
-        (1 / states).alias("prob_historica"),
-        "visits",
-        (F.col("visits") / F.sum("visits").over(customer)).alias("visit_share"),
+    """Per customer and visited state, the state's share of their distinct states and of their visits.
+
+    The `visits` are scanned at once for the states that occur, and again when the result is read.
+    """
+    commonest = visited.groupBy("estado").count().orderBy(F.desc("count")).limit(MAX_STATE_COUNTERS + 1)
+    # Collected as bytes, so that a name that is not valid UTF-8 still matches its rows.
+    names = [name for (name,) in commonest.select(F.col("estado").cast("binary")).collect()]
+    few = 0 < len(names) <= MAX_STATE_COUNTERS and None not in names
+    counted = _counted_by_customer(visited, names) if few else _counted_by_pair(visited)
+    return counted.selectExpr(
+        "email_cliente", "estado", "states", "1 / states AS prob_historica", "visits", "visits / total AS visit_share"
     )
 
 
+def _counted_by_customer(visited: DataFrame, names: list[bytes]) -> DataFrame:
+    """Each state's `visits`, with the customer's `states` and `total`. One shuffle, of a row per customer and task."""
+    states = F.lit(names).cast("array<string>")
+    numbered = visited.withColumn("number", F.array_position(states, F.col("estado")) - 1)
+    counters = F.array(*(F.expr(f"count_if(number = {number})") for number in range(len(names))))
+    customers = numbered.groupBy("email_cliente").agg(counters.alias("counters"), F.count("*").alias("total"))
+    customers = customers.withColumn("states", F.size(F.array_remove("counters", 0)).cast("long"))
+    pairs = customers.select("email_cliente", "states", "total", F.posexplode("counters").alias("number", "visits"))
+    return pairs.where("visits > 0").withColumn("estado", F.get(states, "number"))
+
+
+def _counted_by_pair(visited: DataFrame) -> DataFrame:
+    """The same counts for any number of states. Two shuffles, each of a row per customer and state."""
+    customer = Window.partitionBy("email_cliente")
+    pairs = visited.groupBy("email_cliente", "estado").agg(F.count("*").alias("visits"))
+    return pairs.withColumns({"states": F.count("*").over(customer), "total": F.sum("visits").over(customer)})
+
+
 def profiles(export: DataFrame) -> DataFrame:
     """One row per customer. "Last" values are the last usable ones in file order, column by column."""
     customers = with_numbers(export).where("email_cliente IS NOT NULL").groupBy("email_cliente")
