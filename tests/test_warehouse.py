@@ -30,7 +30,7 @@ from tests.support import (
 from tripcadence import schemas
 from tripcadence.plans.quality.integrity import column_width_audit, foreign_key_violations, primary_key_audit
 from tripcadence.plans.warehouse import enrichment, layouts, loading
-from tripcadence.plans.warehouse.export import build_travel_export
+from tripcadence.plans.warehouse.export import build_travel_export, write_export
 from tripcadence.plans.warehouse.star import Warehouse, create_warehouse
 from tripcadence.plans.warehouse.tiers import refresh_customer_tiers
 from tripcadence.plans.warehouse.updates import update_customers_by_key
@@ -347,6 +347,16 @@ def test_a_large_export_is_gzipped_and_shuffles_no_place_names(spark, tmp_path,
     assert read_table(spark, output, "travel_export").count() == len(export)
 
 
+def test_a_large_export_holds_the_same_rows_under_lighter_compression(spark, sample, tmp_path):
+    light, full = tmp_path / "light", tmp_path / "full"
+    with settings(spark, {"spark.tripcadence.plainCsvRows": "10"}):
+        export = build_travel_export(spark, sample, str(light))
+        write_export(export, str(full), export.count())
+    assert_same_rows(gzipped_csv(light, "travel_export"), gzipped_csv(full, "travel_export"))
+    sizes = {folder: sum(part.stat().st_size for part in folder.rglob("part-*")) for folder in (light, full)}
+    assert sizes[full] < sizes[light] < 1.3 * sizes[full]
+
+
 def test_stored_tables_use_a_codec_that_shrinks_hexadecimal_ids(spark, output):
     Warehouse(spark, output).create()
     parts = [pq.read_metadata(part) for part in Path(output).rglob("part-*.parquet")]

Gzip a large build_travel_export at the fastest level

Symptom: build_travel_export's CPU grew faster than its input: 13.5 s for 700,000 facts, 153 s for 7 million.
Evidence: Exports of over a million rows are gzipped, and the CSV stage then took 64 of those 153 s.
Fix: This job writes its gzipped parts at the fastest level. The rows and the file format are the same, and other jobs keep their level.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 409 -> 410 s, shuffle 1.49 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 190 -> 189 MB; at 6 GB of input CPU 1616 -> 1153 s, shuffle 8.97 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 8.16 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 194 -> 193 MB; with hot keys, at 1 GB of input CPU 423 -> 408 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 194 -> 193 MB.

@@ -78,14 +78,15 @@ def as_predictor_input(export: DataFrame) -> DataFrame:
     return export.selectExpr("id_compra AS row_seq", *as_text)
 
 
-def write_export(export: DataFrame, output: str, purchases: int) -> None:
+def write_export(export: DataFrame, output: str, purchases: int, *, fast_gzip: bool = False) -> None:
     """Publish the export of so many purchases as `travel_export.csv`, with an upper-case header."""
-    write_csv(export, output, "travel_export", {name: name.upper() for name in EXPORT_COLUMNS}, row_count=purchases)
+    headers = {name: name.upper() for name in EXPORT_COLUMNS}
+    write_csv(export, output, "travel_export", headers, row_count=purchases, fast_gzip=fast_gzip)
 
 
 def build_travel_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Flatten the star into one row per purchase, and publish it as CSV for the predictors."""
     facts = read_table(spark, source, "fato_compra")
     export = ExportDimensions.read(spark, source).flatten(facts, reused=True)
-    write_export(export, output_folder(spark, output), facts.count())
+    write_export(export, output_folder(spark, output), facts.count(), fast_gzip=True)
     return export

@@ -81,7 +81,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None, *, row_count: int = 0
+    rows: DataFrame,
+    output: str,
+    name: str,
+    headers: Mapping[str, str] | None = None,
+    *,
+    row_count: int = 0,
+    fast_gzip: bool = False,
 ) -> None:
     """Publish rows as the CSV folder `<output>/<name>.csv`, in place of its earlier content.
 
@@ -89,6 +95,7 @@ def write_csv(
     files. The new folder is written in full before it takes the earlier one's place, and that one is
     kept under `<output>/_superseded`. A path that holds anything but an earlier Spark output is refused.
     The parts are gzipped if `row_count` is over the session setting `spark.tripcadence.plainCsvRows`.
+    With `fast_gzip`, that takes much less CPU and gives somewhat larger files.
     """
     spark, path = rows.sparkSession, f"{output}/{name}.csv"
     foreign = files.count_matches(spark, f"{path}/[^_.]*") - files.count_matches(spark, f"{path}/part-*")
@@ -100,6 +107,8 @@ def write_csv(
     staged = f"{output}/_staged/{version}"
     plain = row_count <= int(spark.conf.get(PLAIN_CSV_ROWS, str(_DEFAULT_PLAIN_ROWS)))
     writer = rows.write if plain else rows.write.option("compression", "gzip")
+    if fast_gzip:
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.csv(staged, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if files.exists(spark, path):
         files.move(spark, path, f"{output}/_superseded/{version}")
